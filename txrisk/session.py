@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -48,9 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared checkpoint folder. It lasts as long as the application."""
-    folder = Location(spark, checkpoint_root(spark)) / f"txrisk-{purpose}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return str(folder)
+    return str(Location.of(spark, checkpoint_root(spark)).add_temporary_folder(f"txrisk-{purpose}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,65 +3,81 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Part of every name that this process gives out. Nothing without it is ever removed.
+RUN_ID = uuid.uuid4().hex[:16]
 
+
+def new_name(prefix: str, suffix: str = "") -> str:
+    """A file or folder name that is unique and marked as made by this run."""
+    return f"{prefix}-{RUN_ID}-{uuid.uuid4().hex[:12]}{suffix}"
+
+
+@dataclass(frozen=True, eq=False)
 class Location:
-    """A file or folder. Only a folder that this class has just made can be removed through it."""
+    """A file or folder, by its full URI."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._text = str(path).rstrip("/")
-        self._path = self._java_class("org.apache.hadoop.fs.Path")(self._text)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri: str
+    path: JavaObject
+    system: JavaObject
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Location:
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        qualified = system.makeQualified(given)
+        return cls(qualified.toString(), qualified, system)
 
     def __str__(self) -> str:
-        return self._text
+        return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self._text}/{name}")
+        return Location(f"{self.uri}/{name}", self.path.suffix(f"/{name}"), self.system)
+
+    @property
+    def made_by_this_run(self) -> bool:
+        return RUN_ID in self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._system.exists(self._path)
+        return self.system.exists(self.path)
 
     def names(self) -> list[str]:
         """The sorted entries of this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path)
-        found = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        found = (status.getPath().getName() for status in self.system.listStatus(self.path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
         if not self.exists():
-            raise FileNotFoundError(self._text)
-        stream = self._system.open(self._path)
+            raise FileNotFoundError(self.uri)
+        stream = self.system.open(self.path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create this file so that readers find either all of it or nothing."""
-        draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft._path, False)
+    def add_text(self, name: str, text: str) -> None:
+        """Create a file in this folder so that readers find either all of it or nothing."""
+        draft = self / new_name(".draft")
+        stream = self.system.create(draft.path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.move_to(self)
+        draft.move_to(self / name)
 
     def move_to(self, target: Location) -> None:
         """Rename this file. A move that has already happened counts as done, so it is safe to repeat."""
-        self._system.mkdirs(target._path.getParent())
+        self.system.mkdirs(target.path.getParent())
         failure = None
         try:
-            if self._system.rename(self._path, target._path):
+            if self.system.rename(self.path, target.path):
                 return
         except Py4JJavaError as error:
             failure = error
@@ -69,24 +85,17 @@ class Location:
             raise OSError(f"could not move {self} to {target}") from failure
 
     def set_modified(self, epoch_ms: int) -> None:
-        self._system.setTimes(self._path, epoch_ms, -1)
-
-    def make_temporary_folder(self) -> None:
-        """Create this folder, to be removed when the application ends."""
-        self._make_new_folder()
-        self._system.deleteOnExit(self._path)
-
-    @contextmanager
-    def as_work_folder(self) -> Iterator[Location]:
-        """Create this folder and remove it after the block. After an error it stays, for recovery."""
-        self._make_new_folder()
-        yield self
-        self._system.delete(self._path, True)
-
-    def _make_new_folder(self) -> None:
-        if self.exists():
-            raise FileExistsError(self._text)
-        self._system.mkdirs(self._path)
-
-    def _java_class(self, name: str) -> JavaClass:
-        return JavaClass(name, self._spark.sparkContext._gateway._gateway_client)
+        self.system.setTimes(self.path, epoch_ms, -1)
+
+    def add_temporary_folder(self, prefix: str) -> Location:
+        """Create a new folder in this one, to be removed when the application ends."""
+        folder = self / new_name(prefix)
+        self.system.mkdirs(folder.path)
+        self.system.deleteOnExit(folder.path)
+        return folder
+
+    def discard(self) -> None:
+        """Remove a file or folder that this run made under a :func:`new_name`. Any other is refused."""
+        if not self.made_by_this_run:
+            raise PermissionError(f"{self} was not made by this run")
+        self.system.delete(self.path, True)
