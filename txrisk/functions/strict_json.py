@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
-
+from txrisk.functions.reuse import computed_once
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters read them instead of computing them again.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-    Spark pushes a filter below a projection by copying in the expressions it refers to, but not below a generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+# JSON's name for each type of variant, by the first letters of Spark's name for it.
+TYPE_NAMES = "STR:string,DEC:number,BIG:number,DOU:number,OBJ:object,ARR:array,BOO:boolean,VOI:null"
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -25,36 +22,28 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     digest, sealed = F.col("_digest"), F.col("_sealed")
-    rows = rows.withColumn("_digest", F.sha1(text.cast("binary")))
-    rows = computed_once(rows, _sealed=F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))))
-    whole = F.try_variant_get(sealed, "$[1]", "string") == digest
-    return rows.withColumn(name, F.when(whole, member(sealed, "$[0]"))).drop("_digest", "_sealed")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    rows = computed_once(rows.withColumn("_digest", F.sha2(text, 256)), "_sealed", F.try_parse_json(wrapped))
+    whole = member(sealed, 1, kind="string") == digest
+    return rows.withColumn(name, F.when(whole, member(sealed, 0))).drop("_digest", "_sealed")
+
 
+def member(value: Column, *path: str | int, kind: str = "variant") -> Column:
+    """What the keys and positions in ``path`` lead to, cast to ``kind``; null if it is missing or cannot be cast.
 
-def member(value: Column, path: str) -> Column:
-    """The value at a JSON path. A missing one is SQL null, whereas JSON ``null`` is a value."""
-    return F.try_variant_get(value, path, "variant")
+    As a variant, JSON's ``null`` is a value like any other.
+    """
 
+    def step(part: str | int) -> str:
+        quote = "" if isinstance(part, int) else "'" if '"' in part else '"'
+        return f"[{quote}{part}{quote}]"
 
-def members(value: Column) -> Column:
-    """An object as a map from its keys to their values; null for anything else."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.try_variant_get(value, "$" + "".join(map(step, path)), kind)
 
 
 def json_type(value: Column) -> Column:
     """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``; SQL null for a missing value."""
-    names = {
-        "STR": "string",
-        "DEC": "number",
-        "OBJ": "object",
-        "BIG": "number",
-        "DOU": "number",
-        "ARR": "array",
-        "BOO": "boolean",
-        "VOI": "null",
-    }
-    by_prefix = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    return F.try_element_at(F.str_to_map(F.lit(TYPE_NAMES)), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def number(value: Column) -> Column:

@@ -6,6 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.jobs.archive import score_table
 from txrisk.operators import messages as ops
@@ -84,11 +85,12 @@ def recover_dead_letters(dead_letters: Table, contract: Contract, recovered: Tab
 
     def stage(staging: Staging) -> None:
         files = dead_letters.files()
-        decoded = _decode_once(dead_letters.read(files), contract)
+        decoded = _decode_once(dead_letters.read(files).withColumnRenamed("violations", "as_found"), contract)
+        remaining = decoded.where(~ops.is_valid()).withColumn("violations", F.col("as_found"))
         run_together(
             dead_letters.spark,
             lambda: staging.add(recovered, ops.valid_transactions(decoded)),
-            lambda: staging.add(dead_letters, decoded.where(~ops.is_valid()), replacing=files),
+            lambda: staging.add(dead_letters, remaining, replacing=files),
         )
 
     write_once(dead_letters, stage)

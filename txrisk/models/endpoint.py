@@ -18,6 +18,7 @@ from http import HTTPStatus
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from txrisk.functions.reuse import bind
 from txrisk.operators.scoring import Prediction, reply_probability
 from txrisk.schemas import MODEL_INPUT
 
@@ -113,9 +114,8 @@ def hosted_prediction(transport: Transport, version: str, policy: CallPolicy | N
             instances = list(zip(*(column.to_pylist() for column in features), strict=True))
             yield pa.array(client.predict(instances), pa.string())
 
-    replies = F.array(F.try_parse_json(call.asNondeterministic()(*MODEL_INPUT.names)))
-    # Reading a reply looks at it several times. Binding it to a lambda's variable keeps that to one call.
-    return Prediction(F.transform(replies, lambda reply: reply_probability(reply))[0], F.lit(version))
+    reply = F.try_parse_json(call.asNondeterministic()(*MODEL_INPUT.names))
+    return Prediction(bind(reply, reply_probability), F.lit(version))
 
 
 def _match_predictions(instances: list[tuple], body: bytes) -> dict[tuple, str]:

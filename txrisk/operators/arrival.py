@@ -8,6 +8,7 @@ the row that arrived last. For a card whose rows arrive in time order, this equa
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,13 +20,14 @@ from txrisk.functions.clock import SECOND
 from txrisk.operators.features import SPEND_WINDOW_S, hop_from, spend_columns, spend_parts, visit
 from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
 from txrisk.operators.running import RunningMax, RunningSum, running_columns, with_running
-from txrisk.operators.skew import SLICE, UNSLICED, slice_heavy_keys
+from txrisk.operators.skew import SLICE, slice_heavy_keys, slice_rows
 from txrisk.schemas import BOOLEAN, CARD_FEATURES, DOUBLE, record
 from txrisk.session import materialize
 
 MEMORY_SPAN = SPEND_WINDOW_S * SECOND
 PARTS = ("rows", "wholes", "nanos")
 MEMORY_COLUMNS = ("card_id", "event_ts", "amount", "location_latitude", "location_longitude", "is_last")
+SLICES_PER_STEP = 8
 END_OF_TIME = 2**63 - 1
 
 
@@ -47,10 +49,11 @@ def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq"
     hop = hop_from(F.col("_previous"))
     rows = rows.withColumns({name: hop[name] for name in ("prev_seq", "impossible_travel")}).drop("_previous")
 
-    recalled = _recall_within_slices(rows.where(F.col(SLICE) == UNSLICED), order)
-    if sliced.has_heavy_keys:
-        heavy = materialize(_recall_within_slices(rows.where(F.col(SLICE) != UNSLICED), order))
-        recalled = recalled.unionByName(_recall_across_slices(heavy))
+    if sliced.is_heavy is None:
+        recalled = _recall_within_slices(rows, order)
+    else:
+        heavy = materialize(_recall_within_slices(rows.where(sliced.is_heavy), order))
+        recalled = _recall_within_slices(rows.where(~sliced.is_heavy), order).union(_recall_across_slices(heavy))
     spend = spend_columns({part: F.col(f"_sum_{part}") for part in PARTS})
     return recalled.withColumns(spend).select(*transactions.columns, "prev_seq", *CARD_FEATURES.names)
 
@@ -107,11 +110,12 @@ def memory_from_archive(archive: DataFrame) -> DataFrame:
 def _recall_within_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sum what each row remembers of its own slice, and mark the rows that outlast the slice."""
     schema = record(rows.schema, _outlasts_slice=BOOLEAN, **{f"_sum_{part}": DOUBLE for part in PARTS})
-    return rows.sortWithinPartitions("card_id", SLICE, *order).mapInArrow(_recall_partition, schema)
+    recall = partial(_recall_partition, rows_per_step=SLICES_PER_STEP * slice_rows(rows.sparkSession))
+    return rows.sortWithinPartitions("card_id", SLICE, *order).mapInArrow(recall, schema)
 
 
-def _recall_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_slices(batches):
+def _recall_partition(batches: Iterator[pa.RecordBatch], rows_per_step: int) -> Iterator[pa.RecordBatch]:
+    for table in _whole_slices(batches, rows_per_step):
         times = table["_at"].to_numpy()
         ends = group_ends(table["_starts_slice"].to_numpy())
         forgotten_at = first_above(times, np.arange(1, len(times) + 1), ends, times + MEMORY_SPAN)
@@ -122,15 +126,15 @@ def _recall_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from table.to_batches()
 
 
-def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no slice is divided. At most one slice and one batch are held at a time."""
+def _whole_slices(batches: Iterator[pa.RecordBatch], rows_per_step: int) -> Iterator[pa.Table]:
+    """Regroup sorted batches into tables that end with a slice, as soon as they have ``rows_per_step`` rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         starts = np.flatnonzero(batch["_starts_slice"].to_numpy(zero_copy_only=False))
-        if len(starts) and (held or starts[-1]):
-            yield pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
-            held = [batch.slice(starts[-1])]
-        elif len(batch):
+        if len(starts) and sum(map(len, held)) >= rows_per_step:
+            yield pa.Table.from_batches([*held, batch.slice(0, starts[0])])
+            held = [batch.slice(starts[0])]
+        else:
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)

@@ -6,15 +6,14 @@ import json
 import operator
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from importlib import resources
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.numeric import all_of, is_finite
-from txrisk.functions.strict_json import json_type, members
+from txrisk.functions.strict_json import json_type, member
 from txrisk.sources.storage import Location
 
 SEPARATOR = "; "
@@ -26,45 +25,19 @@ NUMBER_LIMITS = {
     "exclusiveMaximum": operator.lt,
 }
 LENGTH_LIMITS = {"minLength": operator.ge, "maxLength": operator.le}
-ENFORCED = {"type", "properties", "required", "additionalProperties", "pattern", "enum", *NUMBER_LIMITS, *LENGTH_LIMITS}
+OBJECT_RULES = {"properties", "required", "additionalProperties"}
+ENFORCED = {"type", "pattern", "enum", *OBJECT_RULES, *NUMBER_LIMITS, *LENGTH_LIMITS}
 ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "format", "default", "examples"}
 
-
-@dataclass(frozen=True)
-class Field:
-    """A value that the contract describes, with the working columns that hold it during validation."""
-
-    number: int
-    path: tuple[str, ...]
-    rules: dict[str, Any]
-    parent: Field | None
-
-    @property
-    def name(self) -> str:
-        return ".".join(self.path) or "root"
-
-    @property
-    def keys(self) -> list[str]:
-        return list(dict.fromkeys([*self.rules.get("properties", {}), *self.rules.get("required", [])]))
-
-    @property
-    def is_closed(self) -> bool:
-        return self.rules.get("additionalProperties") is False
-
-    def column(self, aspect: str) -> str:
-        return f"_{aspect}_{self.number}"
+Rules = dict[str, Any]
 
 
 class Contract:
     """Rules that a message must meet. A keyword that cannot be enforced is refused rather than ignored."""
 
-    def __init__(self, schema: dict[str, Any]):
-        self._fields = [Field(0, (), schema, None)]
-        for field in self._fields:
-            _require_enforceable(field)
-            for key in field.keys:
-                rules = field.rules.get("properties", {}).get(key, {})
-                self._fields.append(Field(len(self._fields), (*field.path, key), rules, field))
+    def __init__(self, schema: Rules):
+        _require_enforceable(schema, ())
+        self._schema = schema
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Contract:
@@ -76,78 +49,72 @@ class Contract:
         """Read one of the schema files in ``txrisk/event_schemas``."""
         return cls(json.loads((resources.files("txrisk") / "event_schemas" / f"{name}.json").read_text()))
 
-    def with_violations(self, rows: DataFrame, document: str, output: str) -> DataFrame:
-        """Check a variant column. ``output`` lists the ``field:rule`` codes that it breaks, sorted and joined.
+    def violations(self, document: Column) -> Column:
+        """The ``field:rule`` codes that a variant breaks, sorted and joined by ``SEPARATOR``; empty if there are none.
 
         A value that is absent or of the wrong type gets only that code.
         """
-        checked = rows
-        for depth in range(len(self._fields[-1].path) + 1):
-            level = [field for field in self._fields if len(field.path) == depth]
-            checked = checked.withColumns({field.column("value"): _value(field, document) for field in level})
-            checked = checked.withColumns(dict(column for field in level for column in _inspect(field)))
-        broken = {f"{field.name}:{rule}": test for field in self._fields for rule, test in _broken_rules(field)}
-        codes = F.concat_ws(SEPARATOR, *(F.when(broken[code], code) for code in sorted(broken)))
-        return checked.select(*rows.columns, codes.alias(output))
-
-
-def _require_enforceable(field: Field) -> None:
-    if not isinstance(field.rules, dict):
-        raise ValueError(f"the rules for {field.name} must be an object")
-    unknown = set(field.rules) - ENFORCED - ANNOTATIONS
-    if not isinstance(field.rules.get("additionalProperties", True), bool):
-        unknown.add("additionalProperties other than true or false")
-    if not all(isinstance(option, str) for option in field.rules.get("enum", [])):
-        unknown.add("enum values other than strings")
-    if unknown:
-        raise ValueError(f"cannot enforce on {field.name}: {', '.join(sorted(unknown))}")
+        broken = dict(_broken_rules(self._schema, document, (), document))
+        return F.concat_ws(SEPARATOR, *(F.when(broken[code], code) for code in sorted(broken)))
 
 
-def _value(field: Field, document: str) -> Column:
-    if field.parent is None:
-        return F.col(document)
-    return F.try_element_at(field.parent.column("members"), F.lit(field.path[-1]))
+def _field_name(path: tuple[str, ...]) -> str:
+    return ".".join(path) or "root"
 
 
-def _inspect(field: Field) -> Iterator[tuple[str, Column]]:
-    """Working columns for the parts of a value that several rules look at. Spark prunes the unused ones."""
-    value = F.col(field.column("value"))
-    yield field.column("type"), json_type(value)
-    yield field.column("members"), members(value)
-    yield field.column("text"), value.try_cast("string")
-    yield field.column("number"), value.try_cast("double")
+def _require_enforceable(rules: Rules, path: tuple[str, ...]) -> None:
+    if not isinstance(rules, dict):
+        raise ValueError(f"the rules for {_field_name(path)} must be an object")
+    unknown = set(rules) - ENFORCED - ANNOTATIONS
+    if not isinstance(rules.get("additionalProperties", True), bool):
+        unknown.add("additionalProperties other than true or false")
+    if not all(isinstance(option, str) for option in rules.get("enum", [])):
+        unknown.add("enum values other than strings")
+    if unknown:
+        raise ValueError(f"cannot enforce on {_field_name(path)}: {', '.join(sorted(unknown))}")
+    for key, inner in rules.get("properties", {}).items():
+        _require_enforceable(inner, (*path, key))
 
 
-def _broken_rules(field: Field) -> Iterator[tuple[str, Column]]:
-    """Each rule of a field, with the condition under which it is broken."""
-    rules = field.rules
-    kind, text, number = (F.col(field.column(aspect)) for aspect in ("type", "text", "number"))
+def _broken_rules(rules: Rules, document: Column, path: tuple[str, ...], value: Column) -> Iterator[tuple[str, Column]]:
+    """The code of each rule on ``value``, found at ``path``, and inside it, with the condition that breaks it."""
+    name, kind = _field_name(path), json_type(value)
+    entries = member(value, kind="map<string,variant>") if rules.keys() & OBJECT_RULES else None
+    if entries is not None:
+        # Spark finds an object's type by describing all that is in it, which its entries make unnecessary.
+        kind = F.when(entries.isNotNull(), "object").otherwise(kind)
+
     declared = rules.get("type", [])
     types = [declared] if isinstance(declared, str) else declared
-
-    if field.parent and field.path[-1] in field.parent.rules.get("required", []):
-        yield "required", F.col(field.parent.column("members")).isNotNull() & kind.isNull()
-
     well_typed = kind.isin(types) if types else kind.isNotNull()
-    if "integer" in types:
-        well_typed |= (kind == "number") & (number == F.rint(number))
+    if not types or {"number", "integer"} & set(types):
+        number = member(document, *path, kind="double")
+        if "integer" in types:
+            well_typed |= (kind == "number") & (number == F.rint(number))
+        in_range = is_finite(number) & _within(number, NUMBER_LIMITS, rules)
+        yield f"{name}:range", well_typed & (kind == "number") & ~in_range
     if types:
-        yield "type", ~well_typed
+        yield f"{name}:type", ~well_typed
 
-    if field.is_closed:
-        allowed = F.lit(list(rules.get("properties", {}))).cast("array<string>")
-        yield "unknown", well_typed & (F.size(F.array_except(F.map_keys(field.column("members")), allowed)) > 0)
+    text = member(document, *path, kind="string")
     if "enum" in rules:
-        yield "enum", well_typed & ~((kind == "string") & text.isin(rules["enum"]))
+        yield f"{name}:enum", well_typed & ~((kind == "string") & text.isin(rules["enum"]))
     if "pattern" in rules:
-        yield "pattern", well_typed & (kind == "string") & ~text.rlike(_java_pattern(rules["pattern"]))
+        yield f"{name}:pattern", well_typed & (kind == "string") & ~text.rlike(_java_pattern(rules["pattern"]))
     if rules.keys() & LENGTH_LIMITS:
-        yield "length", well_typed & (kind == "string") & ~_within(F.length(text), LENGTH_LIMITS, rules)
-    if not types or {"number", "integer"} & set(types):
-        yield "range", well_typed & (kind == "number") & ~(is_finite(number) & _within(number, NUMBER_LIMITS, rules))
+        yield f"{name}:length", well_typed & (kind == "string") & ~_within(F.length(text), LENGTH_LIMITS, rules)
+
+    properties = rules.get("properties", {})
+    if rules.get("additionalProperties") is False:
+        extra_keys = F.array_except(F.map_keys(entries), F.lit(list(properties)).cast("array<string>"))
+        yield f"{name}:unknown", F.size(extra_keys) > 0
+    for key in rules.get("required", []):
+        yield f"{_field_name((*path, key))}:required", ~F.map_contains_key(entries, key)
+    for key, inner in properties.items():
+        yield from _broken_rules(inner, document, (*path, key), F.try_element_at(entries, F.lit(key)))
 
 
-def _within(value: Column, limits: dict, rules: dict[str, Any]) -> Column:
+def _within(value: Column, limits: dict, rules: Rules) -> Column:
     return all_of(compare(value, rules[keyword]) for keyword, compare in limits.items() if keyword in rules)
 
 

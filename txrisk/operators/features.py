@@ -129,7 +129,9 @@ def _scan_windows(transactions: DataFrame, windows: Mapping[str, int], **extras:
 
     sliced = slice_heavy_keys(timeline, ["card_id"], ["_at", "_delay", "seq"])
     rows, columns = running_columns(sliced, echoes | earlier | extras)
-    rows = rows.withColumns({name: columns[name] for name in echoes}).where(delay == 0)
+    for length in sorted(set(lengths.values())):
+        heard = [f"_echo_{part}_{name}" for name in lengths if lengths[name] == length for part in parts]
+        rows = rows.withColumns({name: columns[name] for name in heard}).where(delay != length)
     rows = rows.withColumns({name: columns[name] for name in earlier | extras})
     for name in windows:
         sums = {part: own + F.col(f"_{part}_{name}") + F.col(f"_echo_{part}_{name}") for part, own in parts.items()}

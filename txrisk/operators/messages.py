@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import MINUTE
 from txrisk.functions.numeric import all_of
-from txrisk.functions.strict_json import computed_once, with_json
+from txrisk.functions.reuse import bind, computed_once
+from txrisk.functions.strict_json import member, with_json
 from txrisk.operators.contract import SEPARATOR, Contract
-from txrisk.schemas import MESSAGE, TRANSACTION, TRANSACTION_FIELDS
+from txrisk.schemas import DOUBLE, MESSAGE, TRANSACTION
 
 VALID = "valid"
 
-# Where each column of a transaction is found in a payload. The time, ``$.timestamp``, needs parsing.
+# Where each column of a transaction is found in a payload.
 PAYLOAD_PATHS = {
-    "transaction_id": "$.transaction_id",
-    "card_id": "$.card_id",
-    "amount": "$.amount",
-    "merchant_id": "$.merchant_id",
-    "merchant_category": "$.merchant_category",
-    "location_latitude": "$.location.latitude",
-    "location_longitude": "$.location.longitude",
-    "device_id": "$.device_id",
+    "transaction_id": ("transaction_id",),
+    "event_ts": ("timestamp",),
+    "card_id": ("card_id",),
+    "amount": ("amount",),
+    "merchant_id": ("merchant_id",),
+    "merchant_category": ("merchant_category",),
+    "location_latitude": ("location", "latitude"),
+    "location_longitude": ("location", "longitude"),
+    "device_id": ("device_id",),
 }
 
 # ISO 8601 with a full date and time. The first group is all but the zone.
@@ -40,14 +42,15 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def decode(messages: DataFrame, contract: Contract) -> DataFrame:
-    """Add each message's ``route``, its ``error_msg`` and, if it is valid, the fields of its transaction.
+    """Add each message's ``route``, its ``violations`` and, if it is valid, the fields of its transaction.
 
     The route is the first that applies of ``bad_utf8``, ``bad_json``, ``schema``, ``bad_timestamp`` and ``valid``.
     Only a contract that makes a transaction's own fields optional can lead to a further one, ``incomplete``.
     """
-    routed = _with_route(_with_document(messages), contract)
-    fields = [F.when(is_valid(), F.col(name)).alias(name) for name in TRANSACTION_FIELDS.names]
-    return routed.select(*messages.columns, "route", "error_msg", *fields)
+    routed = computed_once(_inspected(messages, _codes=contract), "route", _route("_codes"))
+    violations = F.when(F.col("route") == "schema", F.split("_codes", SEPARATOR)).alias("violations")
+    fields = [F.when(is_valid(), F.col(name)).alias(name) for name in PAYLOAD_PATHS]
+    return routed.select(*messages.columns, "route", violations, *fields)
 
 
 def is_valid() -> Column:
@@ -56,8 +59,8 @@ def is_valid() -> Column:
 
 
 def without_valid_payloads(decoded: DataFrame) -> DataFrame:
-    """Let go of the payloads that are no longer needed, before decoded messages are shuffled or stored."""
-    return decoded.withColumn("payload", F.when(~is_valid(), F.col("payload")))
+    """Let go of what only dead letters need, before decoded messages are shuffled or stored."""
+    return decoded.withColumns({name: F.when(~is_valid(), F.col(name)) for name in ("payload", "attributes")})
 
 
 def valid_transactions(decoded: DataFrame) -> DataFrame:
@@ -67,9 +70,7 @@ def valid_transactions(decoded: DataFrame) -> DataFrame:
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The rejected messages, byte for byte, with the reason and any contract violations."""
-    violations = F.when(F.col("route") == "schema", F.split("error_msg", SEPARATOR))
-    rejected = decoded.where(~is_valid())
-    return rejected.select(*MESSAGE.names, F.col("route").alias("reason"), violations.alias("violations"))
+    return decoded.where(~is_valid()).select(*MESSAGE.names, F.col("route").alias("reason"), "violations")
 
 
 def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") -> DataFrame:
@@ -95,33 +96,37 @@ def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") ->
 
 def route_changes(messages: DataFrame, current: Contract, proposed: Contract) -> DataFrame:
     """The messages that two contracts route differently. Each payload is parsed once for both."""
-    parsed = _with_document(messages.select("seq", "payload"))
-    before = _with_route(parsed, current).withColumnRenamed("route", "old_route").drop("error_msg")
-    after = _with_route(before, proposed).withColumnRenamed("route", "new_route")
-    return after.where("old_route != new_route").select("seq", "old_route", "new_route")
-
-
-def _with_document(messages: DataFrame) -> DataFrame:
-    """Add the parsed payload and whatever fields of a transaction it has."""
-    rows = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
-    rows = with_json(rows.withColumn("_is_utf8", F.col("_text").isNotNull()), "_document", F.col("_text"))
-    fields = {
-        name: F.try_variant_get("_document", path, TRANSACTION[name].dataType.simpleString())
-        for name, path in PAYLOAD_PATHS.items()
+    inspected = _inspected(messages, _old_codes=current, _new_codes=proposed)
+    routes = F.struct(_route("_old_codes").alias("old_route"), _route("_new_codes").alias("new_route"))
+    return computed_once(inspected, "routes", routes).select("seq", "routes.*").where("old_route != new_route")
+
+
+def _inspected(messages: DataFrame, **contracts: Contract) -> DataFrame:
+    """Parse each payload, pick out whatever fields it has, and add a column of violations for each contract."""
+    document = F.col("_document")
+    texts = messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
+    findings = {
+        "_is_utf8": F.col("_text").isNotNull(),
+        "_is_json": document.isNotNull(),
+        **{name: contract.violations(document) for name, contract in contracts.items()},
+        **{
+            name: member(document, *path, kind="double" if TRANSACTION[name].dataType == DOUBLE else "string")
+            for name, path in PAYLOAD_PATHS.items()
+        },
     }
-    rows = rows.withColumns({**fields, "event_ts": F.try_variant_get("_document", "$.timestamp", "string")})
-    return rows.withColumn("event_ts", parse_timestamp(F.col("event_ts")))
+    # Binding also keeps this projection out of Spark's fused stage. There it would be one method, too long for the
+    # JVM to compile, and run at half the speed.
+    findings["event_ts"] = bind(findings["event_ts"], parse_timestamp)
+    return with_json(texts, "_document", F.col("_text")).withColumns(findings)
 
 
-def _with_route(parsed: DataFrame, contract: Contract) -> DataFrame:
+def _route(codes: str) -> Column:
     complete = all_of(F.col(name).isNotNull() for name in PAYLOAD_PATHS if name != "device_id")
-    route = (
+    return (
         F.when(~F.col("_is_utf8"), "bad_utf8")
-        .when(F.col("_document").isNull(), "bad_json")
-        .when(F.col("_violations") != "", "schema")
+        .when(~F.col("_is_json"), "bad_json")
+        .when(F.col(codes) != "", "schema")
         .when(F.col("event_ts").isNull(), "bad_timestamp")
         .when(~complete, "incomplete")
         .otherwise(VALID)
     )
-    checked = contract.with_violations(parsed, "_document", "_violations")
-    return computed_once(checked, route=route, error_msg=F.col("_violations")).drop("_violations")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import (
@@ -17,7 +17,7 @@ from txrisk.functions.clock import (
     period_start,
     utc_date,
 )
-from txrisk.functions.numeric import ratio
+from txrisk.functions.numeric import ratio, total
 from txrisk.operators.quantiles import count_where, distribution, percentile
 from txrisk.operators.running import RunningSum, with_running
 from txrisk.session import materialize
@@ -103,26 +103,36 @@ def delivery_findings(messages: DataFrame, acks: DataFrame) -> DataFrame:
 def hourly_peaks(deliveries: DataFrame) -> DataFrame:
     """The most arrivals in any one second and any sixty seconds that end at an arrival, for each hour.
 
-    An arrival raises both loads, and lowers each again once its span has passed.
+    An arrival raises both loads, and lowers each again once its span has passed. Every second is swept on its own,
+    starting from the loads that the seconds before it leave. It has at most a million instants, whatever the traffic.
     """
-    arrival = F.unix_micros("ingest_ts")
-    measures = ("arrivals", "load_1s", "load_60s")
-    effects = {0: (1, 1, 1), SECOND: (0, -1, 0), MINUTE: (0, 0, -1)}
-    steps = (F.struct((arrival + delay).alias("at"), *map(F.lit, effect)) for delay, effect in effects.items())
-    by_instant = deliveries.select(F.inline(F.array(*steps))).toDF("at", *measures).groupBy("at")
-    changes = materialize(by_instant.agg(*(F.sum(name).alias(name) for name in measures)))
-    loads = with_running(
-        changes, [], ["at"], before_1s=RunningSum(F.col("load_1s")), before_60s=RunningSum(F.col("load_60s"))
+    at, count, zero = F.col("at"), F.col("count"), F.lit(0)
+    instants = deliveries.groupBy(F.unix_micros("ingest_ts").alias("at")).count()
+
+    def step(delay: int, arrivals: Column, change_1s: Column, change_60s: Column) -> Column:
+        changes = change_1s.alias("change_1s"), change_60s.alias("change_60s")
+        return F.struct((at + delay).alias("at"), arrivals.alias("arrivals"), *changes)
+
+    sweep = F.array(step(0, count, count, count), step(SECOND, zero, -count, zero), step(MINUTE, zero, zero, -count))
+    seconds = instants.groupBy(period_number(at, SECOND).alias("second")).agg(F.sum(count).alias("count"))
+    openings = (
+        seconds.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(60))))
+        .groupBy(((F.col("second") + F.col("age")) * SECOND).alias("at"))
+        .agg(total(F.when(F.col("age") == 1, count)).alias("change_1s"), F.sum(count).alias("change_60s"))
     )
-    busiest = F.max(F.struct((F.col("before_60s") + F.col("load_60s")).alias("load"), (-F.col("at")).alias("early")))
+    steps = instants.select(F.inline(sweep)).unionByName(openings, allowMissingColumns=True)
+
+    in_second = Window.partitionBy(period_number(at, SECOND)).orderBy(at)
+    loads = steps.withColumns({f"load_{span}": F.sum(f"change_{span}").over(in_second) for span in ("1s", "60s")})
+    busiest = F.max(F.struct("load_60s", (-at).alias("earliness")))
     return (
         loads.where("arrivals > 0")
-        .groupBy(period_start(F.timestamp_micros("at"), HOUR).alias("hour_start"))
+        .groupBy(period_start(F.timestamp_micros(at), HOUR).alias("hour_start"))
         .agg(
             F.sum("arrivals").alias("row_count"),
-            F.max(F.col("before_1s") + F.col("load_1s")).alias("peak_1s"),
-            busiest["load"].alias("peak_60s"),
-            F.timestamp_micros(-busiest["early"]).alias("peak_60s_at"),
+            F.max("load_1s").alias("peak_1s"),
+            busiest["load_60s"].alias("peak_60s"),
+            F.timestamp_micros(-busiest["earliness"]).alias("peak_60s_at"),
         )
     )
 

@@ -72,7 +72,7 @@ def running_columns(sliced: Sliced, aggregates: Mapping[str, Running]) -> tuple[
     """Return the rows, shuffled once, and window expressions that compute the aggregates over them."""
     rows, group = sliced.rows, [*sliced.keys, SLICE]
     carried = dict.fromkeys(aggregates, F.lit(None))
-    if sliced.has_heavy_keys:
+    if sliced.is_heavy is not None:
         rows = _with_carried_in(sliced, aggregates)
         carried = {name: F.col(f"_carried_{name}") for name in aggregates}
     columns = {
@@ -91,7 +91,7 @@ def _with_carried_in(sliced: Sliced, aggregates: Mapping[str, Running]) -> DataF
         running.over(F.col(name), sliced.keys, [SLICE], by_range=True).alias(f"_carried_{name}")
         for name, running in aggregates.items()
     )
-    carried = materialize(sliced.heavy().groupBy(*part).agg(*subtotals).select(*part, *from_others))
+    carried = materialize(sliced.rows.where(sliced.is_heavy).groupBy(*part).agg(*subtotals).select(*part, *from_others))
     if carried.count() <= MAX_BROADCAST_ROWS:
         carried = F.broadcast(carried)
     return sliced.rows.join(carried, part, "left")

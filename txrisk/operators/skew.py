@@ -8,7 +8,6 @@ done: every row is processed, and results are the same whichever keys it finds.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from txrisk.functions.reuse import computed_once
 from txrisk.session import cached
 
 SLICE_ROWS_SETTING = "spark.txrisk.sliceRows"
@@ -37,24 +37,18 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sliced:
     """Rows with a ``SLICE`` column that divides each heavy key into consecutive stretches of ``order``.
 
     Within a key, the slice number never falls along the order. Rows of all other keys have ``UNSLICED``. There are
-    at most ``MAX_CUTS + MAX_HEAVY_KEYS`` pairs of heavy key and slice.
+    at most ``MAX_CUTS + MAX_HEAVY_KEYS`` pairs of heavy key and slice. ``is_heavy`` is ``None`` if no key is.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_heavy_keys: bool
-
-    def heavy(self) -> DataFrame:
-        return self.rows.where(F.col(SLICE) != UNSLICED)
-
-    def light(self) -> DataFrame:
-        return self.rows.where(F.col(SLICE) == UNSLICED)
+    is_heavy: Column | None
 
 
 def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
@@ -68,11 +62,9 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         heavy = _most_sampled(sample)
         cuts = _cut_points(sample, heavy, order) if heavy else []
     if not cuts:
-        return Sliced(rows.withColumn(SLICE, F.lit(UNSLICED)), tuple(keys), tuple(order), False)
+        return Sliced(rows.withColumn(SLICE, F.lit(UNSLICED)), tuple(keys), tuple(order), None)
     is_heavy = _is_among(keys, heavy)
-    placed = _with_rank_among(rows.withColumn("_place", F.when(is_heavy, place)), cuts)
-    numbered = placed.withColumn(SLICE, F.when(is_heavy, F.col("_rank")).otherwise(UNSLICED))
-    return Sliced(numbered.drop("_place", "_rank"), tuple(keys), tuple(order), True)
+    return Sliced(_with_slice(rows, F.when(is_heavy, place), cuts), tuple(keys), tuple(order), is_heavy)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -124,12 +116,13 @@ def _cut_points(sample: DataFrame, heavy: dict[int, int], order: Sequence[str])
     return [cut.asDict() for cut in cuts.orderBy("_key", *order).limit(MAX_CUTS).collect()]
 
 
-def _with_rank_among(rows: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_rank``, the number of cuts at or before ``_place``, by a binary search with one projection per step."""
-    cut_list = ArrayType(rows.schema["_place"].dataType)
-    rows = rows.withColumn("_rank", F.lit(0))
-    for level in reversed(range(math.ceil(math.log2(len(cuts) + 1)))):
+def _with_slice(rows: DataFrame, place: Column, cuts: list[dict]) -> DataFrame:
+    """Number each row by the cuts at or before its ``place``, in a binary search with one projection per step."""
+    searching = rows.withColumns({"_place": place, "_rank": F.lit(0)})
+    cut_list, rank = ArrayType(searching.schema["_place"].dataType), F.col("_rank")
+    for level in reversed(range(len(cuts).bit_length())):
         pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), cut_list)
-        beyond = F.coalesce(F.get(pivots, F.col("_rank")) <= F.col("_place"), F.lit(False))
-        rows = rows.withColumn("_rank", F.col("_rank") * 2 + beyond.cast("int"))
-    return rows
+        beyond = F.when(F.get(pivots, rank) <= F.col("_place"), 1).otherwise(0)
+        searching = searching.withColumn("_rank", rank * 2 + beyond)
+    number = F.when(F.col("_place").isNotNull(), rank).otherwise(UNSLICED)
+    return computed_once(searching, SLICE, number).drop("_place", "_rank")

@@ -46,7 +46,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_arrival_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the live job gives each transaction, late ones included, computed in batch."""
-    return arrival.with_arrival_features(_usable(spark, data_dir)).select("seq", "card_id", *CARD_FEATURES.names)
+    needed = _usable(spark, data_dir).select(*features.FEATURE_INPUT)
+    return arrival.with_arrival_features(needed).select("seq", "card_id", *CARD_FEATURES.names)
 
 
 def order_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.jobs import messages as jobs
 from txrisk.operators import message_reports, messages
-from txrisk.operators.contract import SEPARATOR, Contract
+from txrisk.operators.contract import Contract
 from txrisk.operators.deliveries import count_deliveries
 from txrisk.plans.scratch import scratch_outputs, scratch_table
 from txrisk.schemas import MESSAGE, TRANSACTION_FIELDS
@@ -33,7 +33,7 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that is wrong with each message that breaks the contract, so that its producer can fix it."""
     breaking = _decoded(spark, data_dir).where("route = 'schema'")
-    return breaking.select("seq", F.split("error_msg", SEPARATOR).alias("violations"), "error_msg")
+    return breaking.select("seq", "violations", F.array_join("violations", "; ").alias("error_msg"))
 
 
 def dead_letter_audit(spark: SparkSession, data_dir: str) -> DataFrame:

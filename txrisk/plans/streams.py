@@ -114,20 +114,18 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str, memory_s: int
     arrivals = usable(replay.stream())
     kept = Feed.at(spark, scratch_folder(spark, "feed"), arrivals.schema, INGEST_ORDER)
     dedup.start_deduplicating(arrivals, kept, replay.options(), memory_s).awaitTermination()
-    scores = scratch_table(spark, LIVE_SCORES)
-    scoring.start_enriching(kept.stream(), scores, replay.options(usable), by_ingest_time=True).awaitTermination()
-    return scores.read().select("seq", "transaction_id", *CARD_FEATURES.names)
+    return _enrich_feed(kept, replay).select("seq", "transaction_id", *CARD_FEATURES.names)
 
 
 def stream_event_order_features(
     spark: SparkSession, data_dir: str, allowance_s: int = event_order.ALLOWANCE_S
 ) -> DataFrame:
     """Event-order features from a stream that waits ``allowance_s`` for late rows, with those that came too late."""
-    replay = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True)
-    on_time, too_late = scratch_table(spark, FEATURES), scratch_table(spark, TRANSACTIONS)
-    job = event_order.start_event_order_features(replay.stream(), on_time, too_late, replay.options(), allowance_s)
-    job.awaitTermination()
-    featured = on_time.read().select("seq", F.lit(False).alias("too_late"), *CARD_FEATURES.names)
+    replay, too_late = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True), scratch_table(spark, TRANSACTIONS)
+    arrivals = replay.stream()
+    released = Feed.at(spark, scratch_folder(spark, "feed"), arrivals.schema, event_order.EVENT_ORDER)
+    event_order.start_reordering(arrivals, released, too_late, replay.options(), allowance_s).awaitTermination()
+    featured = _enrich_feed(released, replay).select("seq", F.lit(False).alias("too_late"), *CARD_FEATURES.names)
     return featured.unionByName(too_late.read().select("seq", F.lit(True).alias("too_late")), allowMissingColumns=True)
 
 
@@ -174,3 +172,10 @@ def _replay_enriching(
     replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
     scoring.start_enriching(replay.stream(), scores, replay.options(usable), scorer, memory).awaitTermination()
     return scores.read()
+
+
+def _enrich_feed(feed: Feed, origin: Replay) -> DataFrame:
+    """Run the feature job over what an earlier job of the same replay has passed on, in that feed's order."""
+    scores, arrivals = scratch_table(feed.spark, LIVE_SCORES), feed.stream(origin.files_per_batch)
+    scoring.start_enriching(arrivals, scores, origin.options(usable), ordered_by=feed.order[0]).awaitTermination()
+    return scores.read()

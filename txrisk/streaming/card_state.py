@@ -53,16 +53,18 @@ def start_feature_job(
     write: BatchWriter,
     options: StreamOptions,
     memory: DataFrame | None = None,
-    by_ingest_time: bool = False,
+    ordered_by: str | None = None,
 ) -> StreamingQuery:
     """Run ``write`` on each micro-batch of a stream, with the card features and ``prev_seq`` added.
 
-    Rows arrive in the order of ``seq``, or of ``ingest_ts`` and then ``seq``. Unusable rows pass with null features.
+    Rows arrive in the order of ``seq``, or of the timestamp ``ordered_by`` and then ``seq``. Unusable rows pass with
+    null features.
+
     ``memory``, with the ``MEMORY_COLUMNS``, is what the cards remember at the very first start. It is stored with the
     checkpoint and read like any other input, so a restart does not apply it again.
     """
     spark, columns = transactions.sparkSession, [*transactions.columns, "prev_seq", *CARD_FEATURES.names]
-    turn = F.unix_micros("ingest_ts") if by_ingest_time else F.lit(0).cast("long")
+    turn = F.unix_micros(ordered_by) if ordered_by else F.lit(0).cast("long")
     rows = transactions.withColumns({"_role": F.lit(LIVE), "_turn": turn})
     if memory is not None:
         seed = Table.create(spark, f"{options.checkpoint}/starting-memory", MEMORY)
@@ -84,11 +86,6 @@ def start_feature_job(
     return start_job(tracked, journal, write_featured, options)
 
 
-def with_weights(rows: DataFrame) -> DataFrame:
-    """Add the ``WEIGHTS`` that :func:`advance` sums."""
-    return rows.withColumns({f"_{part}": value for part, value in spend_parts().items()})
-
-
 def advance(memory: pd.DataFrame | None, arrivals: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Feed ordered arrivals to their cards. Return them with the ``RECALLED`` columns, and the cards' new memory."""
     rows = stacked(memory, arrivals[["card_id", *VISIT, *WEIGHTS]])
@@ -111,7 +108,7 @@ def advance(memory: pd.DataFrame | None, arrivals: pd.DataFrame) -> tuple[pd.Dat
     return featured, kept.drop_duplicates(["card", "event_ts"], keep="last").drop(columns="card")
 
 
-def recalled_features() -> dict[str, Column]:
+def _recalled_features() -> dict[str, Column]:
     """The card features and ``prev_seq`` that follow from the ``RECALLED`` columns."""
     names = zip(("at", "seq", "latitude", "longitude"), VISIT, strict=True)
     previous = F.when(F.col("_has_previous"), F.struct(*(F.col(f"_previous_{old}").alias(new) for new, old in names)))
@@ -130,10 +127,11 @@ def _as_arrivals(memory: DataFrame) -> DataFrame:
 def _with_tracked_features(rows: DataFrame, is_tracked: Column, groups: int) -> DataFrame:
     """Add features from the state store. Other rows pass through it unchanged, spread evenly by ``seq``."""
     times = timestamp_columns(rows)
-    packed = pack_times(with_weights(rows).withColumn("_tracked", is_tracked), times)
+    weights = {f"_{part}": value for part, value in spend_parts().items()}
+    packed = pack_times(rows.withColumns({**weights, "_tracked": is_tracked}), times)
     key = F.when(F.col("_tracked"), F.xxhash64("card_id")).otherwise(F.col("seq"))
     folded = fold_groups(packed, key, groups, _track, record(packed.drop(*WEIGHTS).schema, RECALLED))
-    features = {name: F.when(F.col("_tracked"), value) for name, value in recalled_features().items()}
+    features = {name: F.when(F.col("_tracked"), value) for name, value in _recalled_features().items()}
     return unpack_times(folded, times).withColumns(features).select(*rows.columns, *features)
 
 

@@ -1,77 +1,52 @@
-"""Streaming features that equal the batch ones, at the price of holding each transaction for a while."""
+"""Put a stream into event order, so that its features equal the batch ones, by holding each transaction for a while."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import DAY, SECOND, micros_between, to_micros
-from txrisk.operators.features import is_usable
-from txrisk.schemas import CARD_FEATURES, record
+from txrisk.functions.clock import SECOND, micros_between, to_micros
+from txrisk.operators.features import usable
 from txrisk.session import run_together
-from txrisk.sources.feed import CLOSING_TIME
+from txrisk.sources.feed import CLOSING_TIME, Feed
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging
-from txrisk.streaming.card_state import NOTHING_RECALLED, RECALLED, advance, recalled_features, with_weights
 from txrisk.streaming.runner import StreamOptions, start_job
-from txrisk.streaming.state import Kept, Step, fold_groups, pack_times, stacked, timestamp_columns, unpack_times
 
 ALLOWANCE_S = 900
-FEED_DISORDER = "5 seconds"
+EVENT_ORDER = ("event_ts", "seq")
 
 
-def with_event_order_features(transactions: DataFrame, groups: int, allowance_s: int = ALLOWANCE_S) -> DataFrame:
-    """Add ``too_late`` and the card features to the usable rows of a stream that is ordered by ``ingest_ts``.
-
-    A row ingested more than ``allowance_s`` after its event is too late, gets no features and affects none. Any other
-    is held until the stream has passed its event time by that allowance, when nothing earlier can be accepted.
-    Heartbeats move the stream on while it is quiet.
-    """
-    allowance, times = allowance_s * SECOND, timestamp_columns(transactions)
-    # Rows dated beyond the feed's closing time must still be released when it closes.
-    due = F.least(F.unix_micros("event_ts") + allowance, F.lit(to_micros(CLOSING_TIME) - DAY))
-    marked = transactions.where(is_usable() | F.isnull("seq")).withColumns(
-        {
-            "too_late": F.coalesce(micros_between("event_ts", "ingest_ts") > allowance, F.lit(False)),
-            "_is_heartbeat": F.isnull("seq"),
-            "seq": F.coalesce("seq", F.lit(0)),
-            "_due": due,
-            "_clock": F.col("ingest_ts"),
-        }
-    )
-    packed = pack_times(with_weights(marked), times).withWatermark("_clock", FEED_DISORDER)
-    output = record(packed.select(*transactions.columns, "too_late").schema, RECALLED)
-    released = unpack_times(fold_groups(packed, F.col("card_id"), groups, _release, output, timed=True), times)
-    features = recalled_features()
-    on_time = {name: F.when(~F.col("too_late"), features[name]) for name in CARD_FEATURES.names}
-    return released.withColumns(on_time).drop(*RECALLED.names)
+def start_reordering(
+    transactions: DataFrame, released: Feed, too_late: Table, options: StreamOptions, allowance_s: int = ALLOWANCE_S
+) -> StreamingQuery:
+    """Pass the usable rows of a stream that is ordered by ``ingest_ts`` on to a feed in ``EVENT_ORDER``.
 
+    A row ingested more than ``allowance_s`` after its event goes to ``too_late`` instead. Any other is held until the
+    stream has passed its event time by that allowance, when nothing earlier can be accepted any more. Heartbeats move
+    the stream on while it is quiet.
 
-def start_event_order_features(
-    transactions: DataFrame, features: Table, too_late: Table, options: StreamOptions, allowance_s: int = ALLOWANCE_S
-) -> StreamingQuery:
-    """Write the rows of :func:`with_event_order_features` to ``features``, and those too late to a side table."""
+    Held rows wait in files sorted by event time, and not by card, so a busy card burdens no single task and only the
+    files with due rows are rewritten.
+    """
+    if released.order != EVENT_ORDER:
+        raise ValueError(f"the feed of released rows must be ordered by {EVENT_ORDER}")
+    allowance = allowance_s * SECOND
+    held = Feed.at(transactions.sparkSession, f"{options.checkpoint}/held", transactions.schema, EVENT_ORDER)
+    is_late = micros_between("event_ts", "ingest_ts") > allowance
 
     def write(batch: DataFrame, staging: Staging) -> None:
+        now = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        closed = now >= to_micros(CLOSING_TIME)
+        is_due = F.lit(True) if closed else F.col("event_ts") < F.timestamp_micros(F.lit(now - allowance))
+        files = held.files_where(is_due)
+        candidates = usable(batch).where(~is_late).unionByName(held.read(files))
         run_together(
             batch.sparkSession,
-            lambda: staging.add(features, batch.where("NOT too_late")),
-            lambda: staging.add(too_late, batch.where("too_late")),
+            lambda: staging.add(released, candidates.where(is_due)),
+            lambda: staging.add(held, candidates.where(~is_due), replacing=files),
+            lambda: staging.add(too_late, usable(batch).where(is_late)),
         )
 
-    return start_job(with_event_order_features(transactions, options.state_groups, allowance_s), features, write, options)
-
-
-def _release(kept: Kept, arrived: pd.DataFrame | None, watermark: int) -> Step:
-    late = None
-    if arrived is not None:
-        arrived = arrived[~arrived["_is_heartbeat"]].drop(columns="_clock")
-        late = arrived[arrived["too_late"]].assign(**NOTHING_RECALLED)
-        arrived = arrived[~arrived["too_late"]]
-    waiting = stacked(kept.get("held"), arrived)
-    ready = waiting["_due"] < watermark
-    featured, memory = advance(kept.get("memory"), waiting[ready].sort_values(["event_ts", "seq"]))
-    held = waiting[~ready]
-    return Step(stacked(featured, late), {"memory": memory, "held": held}, held["_due"].min() if len(held) else None)
+    return start_job(transactions, released, write, options)

@@ -17,7 +17,6 @@ from txrisk.functions.clock import SECOND
 from txrisk.schemas import DELIVERY, LONG, TIMESTAMP, record
 from txrisk.sources.layouts import INGEST_DAY
 from txrisk.sources.tables import Layout, Table
-from txrisk.streaming.event_order import FEED_DISORDER
 from txrisk.streaming.runner import StreamOptions
 from txrisk.streaming.scoring import start_landing
 from txrisk.streaming.state import Kept, Step, fold_groups, stacked
@@ -26,6 +25,9 @@ from txrisk.streaming.state import Kept, Step, fold_groups, stacked
 ACK_DEADLINE_S = 60
 QUEUE_RETENTION_S = 7 * 24 * 3600
 
+# How far a row may lag behind the newest of its own feed. Spark drops one that is further out of order.
+FEED_DISORDER = "5 seconds"
+
 OVERDUE = Layout(record(DELIVERY, deadline_ts=TIMESTAMP), INGEST_DAY)
 
 

@@ -33,18 +33,19 @@ class Replay:
         if closed:
             self._feed.close()
         files = len(self._feed.files())
-        self._files_per_batch = max(1, min(FILES_PER_BATCH, math.ceil(files / MIN_BATCHES)))
-        self._batches = max(1, math.ceil(files / self._files_per_batch))
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self.files_per_batch = max(1, min(FILES_PER_BATCH, self._cores, math.ceil(files / MIN_BATCHES)))
+        self._batches = max(1, math.ceil(files / self.files_per_batch))
 
     def stream(self) -> DataFrame:
-        return self._feed.stream(self._files_per_batch)
+        return self._feed.stream(self.files_per_batch)
 
     def options(self, to_transactions: Callable[[DataFrame], DataFrame] | None = None) -> StreamOptions:
         """A new checkpoint, with state sized for this table.
 
         For a job with card state, ``to_transactions`` tells how rows get their ``card_id``, to find the heavy cards.
         """
-        groups = max(self._spark.sparkContext.defaultParallelism, self._size // ROWS_PER_STATE_GROUP)
+        groups = max(self._cores, self._size // ROWS_PER_STATE_GROUP)
         heavy_cards = self._heavy_cards(to_transactions) if to_transactions else ()
         return StreamOptions(scratch_folder(self._spark, "checkpoint"), state_groups=groups, heavy_cards=heavy_cards)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging, write_once
 
 IDENTITY_FILE = "job.json"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 # Turns one micro-batch into staged changes.
 BatchWriter = Callable[[DataFrame, Staging], object]
@@ -46,13 +48,25 @@ def start_job(stream: DataFrame, journal: Table, write: BatchWriter, options: St
         with cached(batch) as rows:
             # Counting runs the stateful operators to their end, which a batch needs even when it is only repeated.
             if rows.count():
-                write_once(journal, lambda staging: write(rows, staging), f"{job_id}-{batch_id}")
+                with _adaptive(rows.sparkSession):
+                    write_once(journal, lambda staging: write(rows, staging), f"{job_id}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("append").foreachBatch(deliver).trigger(**trigger)
     return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """A stream's session has adaptive execution off. Its writes need it, or every task would leave a small file."""
+    before = spark.conf.get(ADAPTIVE_SETTING)
+    spark.conf.set(ADAPTIVE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE_SETTING, before)
+
+
 def _job_id(spark: SparkSession, options: StreamOptions) -> str:
     """An id that lasts as long as the checkpoint, since batch numbers start again with a new one."""
     folder = Location.of(spark, options.checkpoint)

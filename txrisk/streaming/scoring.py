@@ -50,14 +50,14 @@ def start_enriching(
     options: StreamOptions,
     scorer: Scorer = rules_only,
     memory: DataFrame | None = None,
-    by_ingest_time: bool = False,
+    ordered_by: str | None = None,
 ) -> StreamingQuery:
     """Add features and scores to a stream of typed transactions, and store the columns that ``target`` has."""
 
     def write(batch: DataFrame, staging: Staging) -> None:
         staging.add(target, stamped(with_scores(batch, scorer())))
 
-    return start_feature_job(usable(transactions), target, write, options, memory, by_ingest_time)
+    return start_feature_job(usable(transactions), target, write, options, memory, ordered_by)
 
 
 def start_landing(messages: DataFrame, landed: Table, options: StreamOptions) -> StreamingQuery:
