@@ -4,6 +4,7 @@ import pytest
 
 from txrisk.operators.skew import SLICE_ROWS_SETTING
 from txrisk.session import build_session
+from txrisk.sources.storage import Location
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,20 @@ def tiny_slices(spark):
 def any_slicing(request):
     if request.param == "sliced keys":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture
+def stop_after_moves(monkeypatch):
+    """Make a write fail once, as if its process had died, after it has moved a number of data files."""
+
+    def arm(moves):
+        move_to, left = Location.move_to, iter(range(moves, -1, -1))
+
+        def interrupted(source, target):
+            if str(source).endswith(".parquet") and next(left, None) == 0:
+                raise InterruptedError("stopped by the test")
+            move_to(source, target)
+
+        monkeypatch.setattr(Location, "move_to", interrupted)
+
+    return arm

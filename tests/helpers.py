@@ -1,5 +1,7 @@
 """Comparisons shared by the tests."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -14,7 +16,7 @@ def run_sql(sql, data_dir):
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def plain_rows(table):
@@ -56,3 +58,9 @@ def assert_matches_sql(frame, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(plain_rows(frame.toArrow()), plain_rows(expected))
+
+
+def plan_of(frame, mode="formatted"):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()

@@ -59,7 +59,9 @@ def bin_examples(examples: DataFrame) -> BinnedExamples:
 
     bins = [f"{name}_bin" for name in names]
     binned = Bucketizer(splitsArray=edges, inputCols=names, outputCols=bins).transform(values)
-    cells = materialize(binned.groupBy(*bins, "label").count())
+    # The metadata marks bins as categories, and the learner would then ignore their order.
+    ordered = binned.select(*(F.col(name).alias(name, metadata={"ordered": True}) for name in bins), "label")
+    cells = materialize(ordered.groupBy(*bins, "label").count())
     cell_count = cells.count()
     spread = cells.repartition(1 + cell_count // CELLS_PER_TASK, *bins).sortWithinPartitions(*bins, "label")
     return BinnedExamples(VectorAssembler(inputCols=bins, outputCol="features").transform(spread), cell_count, edges)

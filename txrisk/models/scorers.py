@@ -96,8 +96,8 @@ def named_model(read_trees: Callable[[], DataFrame], version: str) -> Scorer:
     return lambda: ensemble_prediction(model, version)
 
 
-def released_models(store: ModelStore) -> Scorer:
-    """Serve each row with the version released for its ``ingest_ts``, following the log as it grows."""
+def released_models(store: ModelStore, arrival_time: str = "ingest_ts") -> Scorer:
+    """Serve each row with the version released for its ``arrival_time``, following the log as it grows."""
     loaded: dict[str, TreeEnsemble] = {}
 
     def current() -> Prediction | None:
@@ -105,7 +105,7 @@ def released_models(store: ModelStore) -> Scorer:
         for release in releases:
             if not loaded.get(release.model_version):
                 loaded[release.model_version] = store.load(release.model_version)
-        newest_first = [F.when(F.col("ingest_ts") >= instant(start), name) for start, name, _ in reversed(releases)]
+        newest_first = [F.when(F.col(arrival_time) >= instant(start), name) for start, name, _ in reversed(releases)]
         return routed_prediction(dict(loaded), F.coalesce(*newest_first)) if releases else None
 
     return current

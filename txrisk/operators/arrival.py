@@ -20,7 +20,7 @@ from txrisk.functions.clock import SECOND
 from txrisk.operators.features import SPEND_WINDOW_S, hop_from, spend_columns, spend_parts, visit
 from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
 from txrisk.operators.running import RunningMax, RunningSum, running_columns, with_running
-from txrisk.operators.skew import SLICE, slice_heavy_keys, slice_rows
+from txrisk.operators.skew import SLICE, Sliced, slice_heavy_keys, slice_rows
 from txrisk.schemas import BOOLEAN, CARD_FEATURES, DOUBLE, record
 from txrisk.session import materialize
 
@@ -38,7 +38,7 @@ def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq"
     last_arrived = RunningMax(F.struct(F.struct(*order).alias("order"), visit().alias("visit")))
     rows, columns = running_columns(sliced, {"previous": last_arrived})
 
-    in_slice = Window.partitionBy("card_id", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*sliced.group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns(
         {
             "_previous": columns["previous"]["visit"],
@@ -50,10 +50,10 @@ def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq"
     rows = rows.withColumns({name: hop[name] for name in ("prev_seq", "impossible_travel")}).drop("_previous")
 
     if sliced.is_heavy is None:
-        recalled = _recall_within_slices(rows, order)
+        recalled = _recall_within_slices(rows, sliced)
     else:
-        heavy = materialize(_recall_within_slices(rows.where(sliced.is_heavy), order))
-        recalled = _recall_within_slices(rows.where(~sliced.is_heavy), order).union(_recall_across_slices(heavy))
+        heavy = materialize(_recall_within_slices(rows.where(sliced.is_heavy), sliced))
+        recalled = _recall_within_slices(rows.where(~sliced.is_heavy), sliced).union(_recall_across_slices(heavy))
     spend = spend_columns({part: F.col(f"_sum_{part}") for part in PARTS})
     return recalled.withColumns(spend).select(*transactions.columns, "prev_seq", *CARD_FEATURES.names)
 
@@ -107,11 +107,11 @@ def memory_from_archive(archive: DataFrame) -> DataFrame:
     return remembered(timed, ["_written", "_at", "location_latitude", "location_longitude"]).select(*MEMORY_COLUMNS)
 
 
-def _recall_within_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _recall_within_slices(rows: DataFrame, sliced: Sliced) -> DataFrame:
     """Sum what each row remembers of its own slice, and mark the rows that outlast the slice."""
     schema = record(rows.schema, _outlasts_slice=BOOLEAN, **{f"_sum_{part}": DOUBLE for part in PARTS})
     recall = partial(_recall_partition, rows_per_step=SLICES_PER_STEP * slice_rows(rows.sparkSession))
-    return rows.sortWithinPartitions("card_id", SLICE, *order).mapInArrow(recall, schema)
+    return rows.sortWithinPartitions(*sliced.group, *sliced.order).mapInArrow(recall, schema)
 
 
 def _recall_partition(batches: Iterator[pa.RecordBatch], rows_per_step: int) -> Iterator[pa.RecordBatch]:

@@ -70,7 +70,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **a
 
 def running_columns(sliced: Sliced, aggregates: Mapping[str, Running]) -> tuple[DataFrame, dict[str, Column]]:
     """Return the rows, shuffled once, and window expressions that compute the aggregates over them."""
-    rows, group = sliced.rows, [*sliced.keys, SLICE]
+    rows, group = sliced.rows, sliced.group
     carried = dict.fromkeys(aggregates, F.lit(None))
     if sliced.is_heavy is not None:
         rows = _with_carried_in(sliced, aggregates)
@@ -79,7 +79,7 @@ def running_columns(sliced: Sliced, aggregates: Mapping[str, Running]) -> tuple[
         name: running.combine(running.over(running.value, group, sliced.order), carried[name])
         for name, running in aggregates.items()
     }
-    return rows.repartition(*group), columns
+    return (rows.repartition(*group) if group else rows), columns
 
 
 def _with_carried_in(sliced: Sliced, aggregates: Mapping[str, Running]) -> DataFrame:

@@ -42,7 +42,8 @@ class Sliced:
     """Rows with a ``SLICE`` column that divides each heavy key into consecutive stretches of ``order``.
 
     Within a key, the slice number never falls along the order. Rows of all other keys have ``UNSLICED``. There are
-    at most ``MAX_CUTS + MAX_HEAVY_KEYS`` pairs of heavy key and slice. ``is_heavy`` is ``None`` if no key is.
+    at most ``MAX_CUTS + MAX_HEAVY_KEYS`` pairs of heavy key and slice. If no key is heavy, the column is absent and
+    ``is_heavy`` is ``None``.
     """
 
     rows: DataFrame
@@ -50,6 +51,11 @@ class Sliced:
     order: tuple[str, ...]
     is_heavy: Column | None
 
+    @property
+    def group(self) -> tuple[str, ...]:
+        """The columns whose rows one task must see together."""
+        return self.keys if self.is_heavy is None else (*self.keys, SLICE)
+
 
 def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
     """Cut heavy keys into slices of about equal size along the numeric columns ``order``.
@@ -62,7 +68,7 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         heavy = _most_sampled(sample)
         cuts = _cut_points(sample, heavy, order) if heavy else []
     if not cuts:
-        return Sliced(rows.withColumn(SLICE, F.lit(UNSLICED)), tuple(keys), tuple(order), None)
+        return Sliced(rows, tuple(keys), tuple(order), None)
     is_heavy = _is_among(keys, heavy)
     return Sliced(_with_slice(rows, F.when(is_heavy, place), cuts), tuple(keys), tuple(order), is_heavy)
 

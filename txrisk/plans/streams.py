@@ -24,12 +24,13 @@ from txrisk.schemas import CARD_FEATURES, SCORE
 from txrisk.session import scratch_folder
 from txrisk.sources.datasets import load, load_transactions
 from txrisk.sources.feed import Feed
-from txrisk.sources.layouts import CURRENT_LABELS, DEAD_LETTERS, FEATURES, LIVE_SCORES, MESSAGES, TRANSACTIONS, Outputs
+from txrisk.sources.layouts import CURRENT_LABELS, DEAD_LETTERS, LIVE_SCORES, MESSAGES, TRANSACTIONS, Outputs
 from txrisk.streaming import alerts, dedup, event_order, overdue, scoring
+from txrisk.streaming.card_state import StartingMemory
+from txrisk.streaming.dedup import INGEST_ORDER
 from txrisk.streaming.labels import start_label_upserts
 from txrisk.streaming.replay import Replay
 
-INGEST_ORDER = ("ingest_ts", "seq")
 ANY_ORDER = ()
 SERVE_FROM = datetime(2025, 3, 12, tzinfo=UTC)
 ROLLOUT = {
@@ -95,8 +96,9 @@ def stream_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a new stream whose cards start with the memory that the archive left them."""
-    memory = memory_from_archive(usable(load(spark, data_dir, "tx_archive")))
-    return _replay_enriching(spark, data_dir, memory=memory).select("seq", "card_id", *CARD_FEATURES.names)
+    history = usable(load(spark, data_dir, "tx_archive"))
+    featured = _replay_enriching(spark, data_dir, memory=lambda: memory_from_archive(history))
+    return featured.select("seq", "card_id", *CARD_FEATURES.names)
 
 
 def stream_model_swap(spark: SparkSession, data_dir: str, rollout: Mapping[datetime, str] = ROLLOUT) -> DataFrame:
@@ -148,7 +150,7 @@ def stream_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Replay(load(spark, data_dir, "messages").select("seq", "ingest_ts"), INGEST_ORDER, closed=True)
     acks = Replay(load(spark, data_dir, "message_acks").select("seq", "ack_ts"), ("ack_ts", "seq"), closed=True)
     table = scratch_table(spark, overdue.OVERDUE)
-    job = overdue.start_overdue_watch(messages.stream(), acks.stream(), table, messages.options(), keep_acks_s=None)
+    job = overdue.start_overdue_watch(messages.stream(), acks.stream(), table, messages.options(), max_clock_skew_s=None)
     job.awaitTermination()
     return table.read().select(*overdue.OVERDUE.schema.names)
 
@@ -167,7 +169,7 @@ def _replay_transactions(
 
 
 def _replay_enriching(
-    spark: SparkSession, data_dir: str, scorer: Scorer = rules_only, memory: DataFrame | None = None
+    spark: SparkSession, data_dir: str, scorer: Scorer = rules_only, memory: StartingMemory | None = None
 ) -> DataFrame:
     replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
     scoring.start_enriching(replay.stream(), scores, replay.options(usable), scorer, memory).awaitTermination()

@@ -1,11 +1,15 @@
-"""A dataset folder: one Parquet table, ``NAME.parquet``, for each kind of input."""
+"""Read inputs, either one by one or from a dataset folder that has a table ``NAME.parquet`` for each kind."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk import schemas
+from txrisk.sources.feed import read_feed
+from txrisk.sources.storage import Location
+from txrisk.sources.tables import TableError, stored_columns
 
 TABLE_SCHEMAS = {
     "transactions": schemas.NESTED_TRANSACTION,
@@ -28,10 +32,35 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the typed transactions in the flat form that operators expect."""
-    return flatten_location(load(spark, data_dir, "transactions"))
+    return _flat(load(spark, data_dir, "transactions"))
 
 
-def flatten_location(transactions: DataFrame) -> DataFrame:
-    """Replace the ``location`` struct with a column for each coordinate."""
-    coordinates = {f"location_{axis}": F.col(f"location.{axis}") for axis in ("latitude", "longitude")}
-    return transactions.withColumns(coordinates).select(*schemas.TRANSACTION.names)
+def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the columns of ``schema`` from Parquet. A missing one is an error, not a column of nulls."""
+    stored = stored_columns(spark, Location.of(spark, path))
+    missing = [name for name in schema.names if name not in stored]
+    if missing:
+        raise TableError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of transactions whose location is either nested or flat."""
+    return _flat(read_input(spark, path, _transaction_schema(spark, path)))
+
+
+def stream_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a feed of transactions whose location is either nested or flat."""
+    return _flat(read_feed(spark, path, _transaction_schema(spark, path)))
+
+
+def _transaction_schema(spark: SparkSession, path: str) -> StructType:
+    nested = "location" in stored_columns(spark, Location.of(spark, path))
+    return schemas.NESTED_TRANSACTION if nested else schemas.TRANSACTION
+
+
+def _flat(transactions: DataFrame) -> DataFrame:
+    if "location" in transactions.columns:
+        axes = ("latitude", "longitude")
+        transactions = transactions.withColumns({f"location_{axis}": F.col("location")[axis] for axis in axes})
+    return transactions.select(*schemas.TRANSACTION.names)

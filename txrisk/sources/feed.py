@@ -28,6 +28,11 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def without_heartbeats(rows: DataFrame) -> DataFrame:
+    """Drop the rows that only tell the time. They are the ones without a ``seq``."""
+    return rows.where(F.col("seq").isNotNull())
+
+
 @dataclass(frozen=True, eq=False)
 class Feed(Table):
     """A table whose files are written in ``order``, so that a stream meets its rows in that order."""

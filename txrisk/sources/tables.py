@@ -98,7 +98,7 @@ class Table:
     def open(cls, spark: SparkSession, path: str, *layouts: Layout) -> Self:
         """Open an existing table that has exactly the columns of one of ``layouts``. It is never created here."""
         folder = Location.of(spark, path)
-        found = _stored_columns(spark, folder)
+        found = stored_columns(spark, folder)
         for layout in layouts:
             if found == _column_types(layout.full_schema):
                 return cls(spark, folder, layout)
@@ -170,7 +170,7 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema.fields}
 
 
-def _stored_columns(spark: SparkSession, folder: Location) -> dict[str, str]:
+def stored_columns(spark: SparkSession, folder: Location) -> dict[str, str]:
     """The declared columns, or those of the Parquet files if the table was made by other means."""
     if (folder / COLUMNS_FILE).exists():
         return json.loads((folder / COLUMNS_FILE).read_text())

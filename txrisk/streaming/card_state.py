@@ -5,6 +5,8 @@ There is no watermark: a late row is never dropped, and a card's last position n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,19 +18,11 @@ from txrisk.operators.features import hop_from, is_usable, spend_columns, spend_
 from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
 from txrisk.schemas import BOOLEAN, CARD_FEATURES, DOUBLE, LONG, TRANSACTION, record
 from txrisk.session import materialize
+from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.tables import Layout, Table
-from txrisk.sources.writes import Staging, append
+from txrisk.sources.writes import Staging, write_once
 from txrisk.streaming.runner import BatchWriter, StreamOptions, start_job
-from txrisk.streaming.state import (
-    Kept,
-    Step,
-    fold_groups,
-    key_numbers,
-    pack_times,
-    stacked,
-    timestamp_columns,
-    unpack_times,
-)
+from txrisk.streaming.state import fold_groups, key_numbers, stacked
 
 # Rows that only restore a card's memory come before live ones, and its last position comes last among them.
 REMEMBERED, LAST_REMEMBERED, LIVE = range(3)
@@ -46,13 +40,16 @@ RECALLED = record(
 )
 NOTHING_RECALLED = {name: False if name == "_has_previous" else 0 for name in RECALLED.names}
 
+# Gives the rows, with the ``MEMORY_COLUMNS``, that cards remember before the stream begins.
+StartingMemory = Callable[[], DataFrame]
+
 
 def start_feature_job(
     transactions: DataFrame,
     journal: Table,
     write: BatchWriter,
     options: StreamOptions,
-    memory: DataFrame | None = None,
+    memory: StartingMemory | None = None,
     ordered_by: str | None = None,
 ) -> StreamingQuery:
     """Run ``write`` on each micro-batch of a stream, with the card features and ``prev_seq`` added.
@@ -60,15 +57,15 @@ def start_feature_job(
     Rows arrive in the order of ``seq``, or of the timestamp ``ordered_by`` and then ``seq``. Unusable rows pass with
     null features.
 
-    ``memory``, with the ``MEMORY_COLUMNS``, is what the cards remember at the very first start. It is stored with the
-    checkpoint and read like any other input, so a restart does not apply it again.
+    ``memory`` is asked only at the very first start. Its answer is stored with the checkpoint and read like any other
+    input, so a restart does not apply it again.
     """
     spark, columns = transactions.sparkSession, [*transactions.columns, "prev_seq", *CARD_FEATURES.names]
     turn = F.unix_micros(ordered_by) if ordered_by else F.lit(0).cast("long")
-    rows = transactions.withColumns({"_role": F.lit(LIVE), "_turn": turn})
+    rows = without_heartbeats(transactions).withColumns({"_role": F.lit(LIVE), "_turn": turn})
     if memory is not None:
         seed = Table.create(spark, f"{options.checkpoint}/starting-memory", MEMORY)
-        append(seed, memory, write_id="first-start")
+        write_once(seed, lambda staging: staging.add(seed, memory()), write_id="first-start")
         seed_stream = spark.readStream.schema(MEMORY.schema).parquet(str(seed.folder))
         rows = rows.unionByName(_as_arrivals(seed_stream), allowMissingColumns=True)
 
@@ -126,19 +123,16 @@ def _as_arrivals(memory: DataFrame) -> DataFrame:
 
 def _with_tracked_features(rows: DataFrame, is_tracked: Column, groups: int) -> DataFrame:
     """Add features from the state store. Other rows pass through it unchanged, spread evenly by ``seq``."""
-    times = timestamp_columns(rows)
-    weights = {f"_{part}": value for part, value in spend_parts().items()}
-    packed = pack_times(rows.withColumns({**weights, "_tracked": is_tracked}), times)
+    weighted = rows.withColumns({"_tracked": is_tracked, **{f"_{part}": value for part, value in spend_parts().items()}})
     key = F.when(F.col("_tracked"), F.xxhash64("card_id")).otherwise(F.col("seq"))
-    folded = fold_groups(packed, key, groups, _track, record(packed.drop(*WEIGHTS).schema, RECALLED))
     features = {name: F.when(F.col("_tracked"), value) for name, value in _recalled_features().items()}
-    return unpack_times(folded, times).withColumns(features).select(*rows.columns, *features)
+    return fold_groups(weighted, key, groups, _track, RECALLED).withColumns(features).select(*rows.columns, *features)
 
 
-def _track(kept: Kept, arrived: pd.DataFrame, _: None) -> Step:
-    featured, memory = advance(kept.get("memory"), arrived[arrived["_tracked"]].sort_values(ORDER))
+def _track(memory: pd.DataFrame | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    featured, memory = advance(memory, arrived[arrived["_tracked"]].sort_values(ORDER))
     passing = arrived[~arrived["_tracked"]].assign(**NOTHING_RECALLED)
-    return Step(stacked(featured[featured["_role"] == LIVE], passing), {"memory": memory})
+    return stacked(featured[featured["_role"] == LIVE], passing), memory
 
 
 def _with_sliced_features(arrivals: DataFrame, memory: Table, staging: Staging) -> DataFrame:

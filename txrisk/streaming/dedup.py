@@ -11,47 +11,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.clock import SECOND
-from txrisk.sources.feed import Feed
-from txrisk.streaming.runner import StreamOptions
-from txrisk.streaming.scoring import start_landing
-from txrisk.streaming.state import (
-    Kept,
-    Step,
-    fold_groups,
-    key_numbers,
-    pack_times,
-    stacked,
-    timestamp_columns,
-    unpack_times,
-)
+from txrisk.sources.feed import Feed, without_heartbeats
+from txrisk.streaming.runner import StreamOptions, start_appending
+from txrisk.streaming.state import fold_groups, key_numbers, stacked
 
 ID_MEMORY_S = 3600
-SIGHTING = ["transaction_id", "ingest_ts"]
+INGEST_ORDER = ("ingest_ts", "seq")
 
 
 def without_redeliveries(transactions: DataFrame, groups: int, memory_s: int = ID_MEMORY_S) -> DataFrame:
-    """Drop each row whose id was last seen at most ``memory_s`` earlier, in a stream ordered by ``ingest_ts``.
+    """Drop each row whose id was last seen at most ``memory_s`` earlier, in a stream that comes in ``INGEST_ORDER``.
 
     Every sighting renews the id, kept or not. ``dropDuplicatesWithinWatermark`` cannot promise that: what it lets
     through near the limit depends on where micro-batches end.
     """
-    times = timestamp_columns(transactions)
-    packed = pack_times(transactions, times)
     key = F.when(F.isnull("transaction_id"), F.col("seq")).otherwise(F.xxhash64("transaction_id"))
-    return unpack_times(fold_groups(packed, key, groups, partial(_sift, memory_s * SECOND), packed.schema), times)
+    return fold_groups(without_heartbeats(transactions), key, groups, partial(_sift, memory_s * SECOND))
 
 
 def start_deduplicating(
     transactions: DataFrame, target: Feed, options: StreamOptions, memory_s: int = ID_MEMORY_S
 ) -> StreamingQuery:
     """Pass first deliveries on to a feed, from which the next stateful job reads them in the same order."""
-    return start_landing(without_redeliveries(transactions, options.state_groups, memory_s), target, options)
+    return start_appending(without_redeliveries(transactions, options.state_groups, memory_s), target, options)
 
 
-def _sift(memory: int, kept: Kept, arrived: pd.DataFrame, _: None) -> Step:
-    arrived = arrived.sort_values(["ingest_ts", "seq"], ignore_index=True)
-    named = arrived.loc[arrived["transaction_id"].notna(), SIGHTING]
-    sightings = stacked(kept.get("seen"), named)
+def _sift(memory: int, seen: pd.DataFrame | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    arrived = arrived.sort_values(list(INGEST_ORDER), ignore_index=True)
+    named = arrived.loc[arrived["transaction_id"].notna(), ["transaction_id", "ingest_ts"]]
+    sightings = stacked(seen, named)
     ids = key_numbers(sightings["transaction_id"])
     by_id = np.argsort(ids, kind="stable")
     same_id = np.diff(ids[by_id]) == 0
@@ -59,4 +47,4 @@ def _sift(memory: int, kept: Kept, arrived: pd.DataFrame, _: None) -> Step:
     repeats = by_id[1:][same_id & (np.diff(sightings["ingest_ts"].to_numpy()[by_id]) <= memory)]
     latest = sightings.drop(index=by_id[:-1][same_id])
     fresh = latest[latest["ingest_ts"] >= arrived["ingest_ts"].iloc[-1] - memory]
-    return Step(arrived.drop(index=named.index[repeats - (len(sightings) - len(named))]), {"seen": fresh})
+    return arrived.drop(index=named.index[repeats - (len(sightings) - len(named))]), fresh

@@ -1,63 +1,32 @@
 """Find the messages that are not acknowledged in time.
 
-A stream-stream join would have to store every acknowledgement for as long as one may precede its message. Here a
-message and its acknowledgement cancel out as soon as both are there, so state holds only what is still unmatched.
+A stream-stream join would store every acknowledgement, all repeats of one in a single task, and forget at a restart
+how far each stream had come. Here a message and its acknowledgement cancel out in an ordinary aggregation, and only
+what is still unmatched is carried over to the next micro-batch.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import SECOND
-from txrisk.schemas import DELIVERY, LONG, TIMESTAMP, record
+from txrisk.functions.clock import SECOND, shifted
+from txrisk.schemas import DELIVERY, TIMESTAMP, record
+from txrisk.session import cached
+from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.layouts import INGEST_DAY
 from txrisk.sources.tables import Layout, Table
-from txrisk.streaming.runner import StreamOptions
-from txrisk.streaming.scoring import start_landing
-from txrisk.streaming.state import Kept, Step, fold_groups, stacked
+from txrisk.sources.writes import Staging
+from txrisk.streaming.runner import StreamOptions, start_job
 
-# How long a worker has to acknowledge a message, and how long the queue keeps one.
+# How long a worker has to acknowledge a message, and how far behind the queue's its clock may be.
 ACK_DEADLINE_S = 60
-QUEUE_RETENTION_S = 7 * 24 * 3600
-
-# How far a row may lag behind the newest of its own feed. Spark drops one that is further out of order.
-FEED_DISORDER = "5 seconds"
+MAX_CLOCK_SKEW_S = 3600
 
 OVERDUE = Layout(record(DELIVERY, deadline_ts=TIMESTAMP), INGEST_DAY)
-
-
-def overdue_messages(
-    messages: DataFrame,
-    acks: DataFrame,
-    groups: int,
-    deadline_s: int = ACK_DEADLINE_S,
-    keep_acks_s: int | None = QUEUE_RETENTION_S,
-) -> DataFrame:
-    """Emit a message once both time-ordered streams have passed its deadline without an acknowledgement.
-
-    An acknowledgement whose message has not been seen is kept for ``keep_acks_s``, or for good if that is ``None``.
-    """
-
-    def events(stream: DataFrame, timestamp: str, is_ack: bool) -> DataFrame:
-        return stream.select(
-            F.coalesce("seq", F.lit(0)).alias("seq"),
-            F.unix_micros(timestamp).alias("at"),
-            F.lit(is_ack).alias("is_ack"),
-            F.isnull("seq").alias("is_heartbeat"),
-            F.col(timestamp).alias("clock"),
-        ).withWatermark("clock", FEED_DISORDER)
-
-    deadline = deadline_s * SECOND
-    both = events(messages, "ingest_ts", is_ack=False).union(events(acks, "ack_ts", is_ack=True))
-    step = partial(_match, deadline, None if keep_acks_s is None else keep_acks_s * SECOND)
-    missed = fold_groups(both, F.col("seq"), groups, step, record(seq=LONG, at=LONG), timed=True)
-    times = F.timestamp_micros("at").alias("ingest_ts"), F.timestamp_micros(F.col("at") + deadline).alias("deadline_ts")
-    return missed.select("seq", *times)
+UNMATCHED = Layout(record(DELIVERY, ack_ts=TIMESTAMP))
+TIMES = ("ingest_ts", "ack_ts")
 
 
 def start_overdue_watch(
@@ -65,28 +34,34 @@ def start_overdue_watch(
     acks: DataFrame,
     overdue: Table,
     options: StreamOptions,
-    keep_acks_s: int | None = QUEUE_RETENTION_S,
+    deadline_s: int = ACK_DEADLINE_S,
+    max_clock_skew_s: int | None = MAX_CLOCK_SKEW_S,
 ) -> StreamingQuery:
-    """Write the :func:`overdue_messages` to a table."""
-    missed = overdue_messages(messages, acks, options.state_groups, keep_acks_s=keep_acks_s)
-    return start_landing(missed, overdue, options)
+    """Report a message once the acknowledgements have passed its deadline without one for it.
 
-
-def _match(deadline: int, keep_acks: int | None, kept: Kept, arrived: pd.DataFrame | None, watermark: int) -> Step:
-    if arrived is not None:
-        arrived = arrived.loc[~arrived["is_heartbeat"], ["seq", "at", "is_ack"]]
-    events = stacked(kept.get("unmatched"), arrived)
-    messages = events[~events["is_ack"]]
-    acks = events[events["is_ack"]].sort_values("at").drop_duplicates("seq")
-
-    pairs = messages.merge(acks, on="seq", suffixes=("", "_acked"))
-    settled = pairs.loc[pairs["at_acked"] <= pairs["at"] + deadline, "seq"]
-    waiting = messages[~messages["seq"].isin(settled)]
-    expired = waiting["at"] + deadline < watermark
-    strays = acks[~acks["seq"].isin(pairs["seq"])]
-    if keep_acks is not None:
-        strays = strays[strays["at"] + keep_acks >= watermark]
-
-    pending = waiting[~expired]
-    wake_after = pending["at"].min() + deadline if len(pending) else None
-    return Step(waiting[expired], {"unmatched": stacked(pending, strays)}, wake_after)
+    Both streams come in time order, and heartbeats move them on while they are quiet. An acknowledgement without a
+    message is forgotten when the messages have passed it by ``max_clock_skew_s``, or never if that is ``None``.
+    """
+    unmatched = Table.create(messages.sparkSession, f"{options.checkpoint}/unmatched", UNMATCHED)
+    deadline, acked = shifted("ingest_ts", deadline_s * SECOND), F.col("ack_ts")
+
+    def write(batch: DataFrame, staging: Staging) -> None:
+        files = unmatched.files()
+        events = batch.unionByName(unmatched.read(files))
+        reached = events.agg(*(F.max(F.unix_micros(name)) for name in TIMES)).first()
+        clock = {name: F.timestamp_micros(F.lit(at).cast("long")) for name, at in zip(TIMES, reached, strict=True)}
+        heartbeat = batch.sparkSession.range(1, numPartitions=1).withColumns(clock).select(*TIMES)
+
+        is_overdue = deadline < clock["ack_ts"]
+        is_finished = is_overdue
+        if max_clock_skew_s is not None:
+            is_finished |= F.isnull("ingest_ts") & (shifted(acked, max_clock_skew_s * SECOND) < clock["ingest_ts"])
+
+        pairs = without_heartbeats(events).groupBy("seq").agg(*(F.min(name).alias(name) for name in TIMES))
+        with cached(pairs.where(F.coalesce(acked > deadline, F.lit(True)))) as unsettled:
+            staging.add(overdue, unsettled.where(is_overdue).withColumn("deadline_ts", deadline))
+            waiting = unsettled.where(F.coalesce(~is_finished, F.lit(True)))
+            staging.add(unmatched, waiting.unionByName(heartbeat, allowMissingColumns=True), replacing=files)
+
+    both = messages.select("seq", "ingest_ts").unionByName(acks.select("seq", "ack_ts"), allowMissingColumns=True)
+    return start_job(both, overdue, write, options)

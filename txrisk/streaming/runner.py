@@ -56,6 +56,11 @@ def start_job(stream: DataFrame, journal: Table, write: BatchWriter, options: St
     return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+def start_appending(stream: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
+    """Append every row of a stream to a table."""
+    return start_job(stream, target, lambda batch, staging: staging.add(target, batch), options)
+
+
 @contextmanager
 def _adaptive(spark: SparkSession) -> Iterator[None]:
     """A stream's session has adaptive execution off. Its writes need it, or every task would leave a small file."""

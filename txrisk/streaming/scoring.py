@@ -11,11 +11,12 @@ from txrisk.operators.features import usable
 from txrisk.operators.messages import dead_letters, decode, is_valid, without_valid_payloads
 from txrisk.operators.scoring import FRAUD_THRESHOLD, with_scores
 from txrisk.session import run_together
+from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.layouts import Outputs, alert_rows, stamped
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging
-from txrisk.streaming.card_state import start_feature_job
-from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.card_state import StartingMemory, start_feature_job
+from txrisk.streaming.runner import StreamOptions, start_appending
 
 
 def start_scoring(
@@ -25,7 +26,7 @@ def start_scoring(
     options: StreamOptions,
     scorer: Scorer = rules_only,
     threshold: float = FRAUD_THRESHOLD,
-    memory: DataFrame | None = None,
+    memory: StartingMemory | None = None,
 ) -> StreamingQuery:
     """Validate, enrich and score a stream of messages into the archive, the alerts table and the dead letters.
 
@@ -49,7 +50,7 @@ def start_enriching(
     target: Table,
     options: StreamOptions,
     scorer: Scorer = rules_only,
-    memory: DataFrame | None = None,
+    memory: StartingMemory | None = None,
     ordered_by: str | None = None,
 ) -> StreamingQuery:
     """Add features and scores to a stream of typed transactions, and store the columns that ``target`` has."""
@@ -62,9 +63,9 @@ def start_enriching(
 
 def start_landing(messages: DataFrame, landed: Table, options: StreamOptions) -> StreamingQuery:
     """Keep every message unchanged, so that it can be replayed after the queue has let go of it."""
-    return start_job(messages, landed, lambda batch, staging: staging.add(landed, batch), options)
+    return start_appending(without_heartbeats(messages), landed, options)
 
 
 def start_dead_lettering(messages: DataFrame, contract: Contract, target: Table, options: StreamOptions) -> StreamingQuery:
     """Keep only the rejected messages, with their reasons."""
-    return start_landing(dead_letters(decode(messages, contract)), target, options)
+    return start_appending(dead_letters(decode(without_heartbeats(messages), contract)), target, options)

@@ -1,4 +1,4 @@
-"""Keyed state for streams, held as a few small tables per group of keys.
+"""Keyed state for streams, held in Spark's state store as one small table per group of keys.
 
 Spark calls Python once per key and micro-batch, which costs far more than the arithmetic for a card with one new
 row. Hashing keys into groups lets a single call serve many keys with array operations.
@@ -6,8 +6,7 @@ row. Hashing keys into groups lets a single call serve many keys with array oper
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,78 +14,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
-from txrisk.functions.clock import MILLISECOND
-from txrisk.schemas import BINARY, STRING, TIMESTAMP, record
+from txrisk.schemas import BINARY, TIMESTAMP, record
 
 NO_TIME = -(2**63)
-STATE = record(tables=MapType(STRING, BINARY))
 
-# What a group keeps between micro-batches, by name. It starts out empty.
-Kept = dict[str, pd.DataFrame]
+# Takes what a group has kept (``None`` at first) and its new rows. Returns the rows to emit and what to keep.
+Step = Callable[[pd.DataFrame | None, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]]
 
 
-class Step(NamedTuple):
-    """What a group emits, what it keeps, and the watermark past which it wants to be called even without input."""
+def fold_groups(stream: DataFrame, key: Column, groups: int, step: Step, added: StructType | None = None) -> DataFrame:
+    """Apply ``step`` to each group of keys in each micro-batch. It emits the stream's columns and those ``added``.
 
-    emitted: pd.DataFrame
-    kept: Kept
-    wake_after: int | None = None
-
-
-# Takes what was kept, the arrived rows (``None`` when woken by time alone) and the watermark in microseconds.
-StepFunction = Callable[[Kept, pd.DataFrame | None, int | None], Step]
-
-
-def fold_groups(
-    stream: DataFrame, key: Column, groups: int, step: StepFunction, output: StructType, timed: bool = False
-) -> DataFrame:
-    """Apply ``step`` to each group of keys in each micro-batch. A ``timed`` stream must have a watermark."""
+    ``step`` sees timestamps as microseconds, since pandas would overflow on far dates.
+    """
+    times = [field.name for field in stream.schema.fields if field.dataType == TIMESTAMP]
+    packed = stream.withColumns({name: F.coalesce(F.unix_micros(name), F.lit(NO_TIME)) for name in times})
+    output = record(packed.schema, added or record())
 
     def run(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get[0] if state.exists else {}
-        kept = {name: pa.ipc.deserialize_pandas(data) for name, data in stored.items()}
-        arrived = None if state.hasTimedOut else pd.concat(chunks, ignore_index=True)
-        result = step(kept, arrived, state.getCurrentWatermarkMs() * MILLISECOND if timed else None)
-        if any(map(len, result.kept.values())):
-            state.update(({name: _serialize(table) for name, table in result.kept.items()},))
-            if result.wake_after is not None:
-                state.setTimeoutTimestamp(max(int(result.wake_after) // MILLISECOND, state.getCurrentWatermarkMs(), 1))
-        elif state.exists:
-            state.remove()
-        if len(result.emitted):
-            yield result.emitted[output.names]
-
-    timeout = GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout
-    grouped = stream.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups))).groupBy("_group")
-    return grouped.applyInPandasWithState(run, output, STATE, "append", timeout)
+        kept = pa.ipc.deserialize_pandas(state.get[0], use_threads=False) if state.exists else None
+        emitted, kept = step(kept, pd.concat(chunks, ignore_index=True))
+        state.update((pa.ipc.serialize_pandas(kept, nthreads=1, preserve_index=False).to_pybytes(),))
+        yield emitted[output.names]
+
+    grouped = packed.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups))).groupBy("_group")
+    folded = grouped.applyInPandasWithState(run, output, record(kept=BINARY), "append", GroupStateTimeout.NoTimeout)
+    return folded.withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NO_TIME))) for name in times})
 
 
 def stacked(*tables: pd.DataFrame | None) -> pd.DataFrame:
     """The rows of the tables that are there, in the order given."""
     present = [table for table in tables if table is not None]
-    return pd.concat([table for table in present if len(table)] or present[:1], ignore_index=True)
+    return pd.concat([table for table in present if len(table)] or present[-1:], ignore_index=True)
 
 
 def key_numbers(keys: pd.Series) -> np.ndarray:
     """Number equal strings alike. Unlike ``pandas.factorize``, this tells strings apart after a NUL character."""
     return pa.array(keys, pa.large_string()).dictionary_encode().indices.to_numpy()
-
-
-def timestamp_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema.fields if field.dataType == TIMESTAMP]
-
-
-def pack_times(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn timestamps into integers that are never null. pandas would overflow on far dates, or round them."""
-    return rows.withColumns({name: F.coalesce(F.unix_micros(name), F.lit(NO_TIME)) for name in names})
-
-
-def unpack_times(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Undo :func:`pack_times`."""
-    return rows.withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NO_TIME))) for name in names})
-
-
-def _serialize(table: pd.DataFrame) -> bytes:
-    return pa.ipc.serialize_pandas(table, nthreads=1, preserve_index=False).to_pybytes()
