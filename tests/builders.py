@@ -4,10 +4,8 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 
-import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-
 from txrisk import schemas
+from txrisk.session import literal_rows
 
 START = datetime(2026, 6, 14, 6, tzinfo=UTC)
 CARD = "aaaaaaaa-1111-2222-3333-bbbbbbbbbbbb"
@@ -26,7 +24,7 @@ def micros(seconds):
 
 def frame(spark, rows, schema):
     """A DataFrame from dicts. Keys that the schema lacks are ignored, and columns that a dict lacks are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return literal_rows(spark, list(rows), schema)
 
 
 def transaction(seq, seconds=0, amount=10.0, place=LISBON, card_id=CARD, **others):
@@ -73,6 +71,10 @@ def verdict(label_id, transaction_id, label, seconds=0, origin="review"):
     }
 
 
+def lag_sample(job, seconds, reading):
+    return {"metric_type": "system_lag", "resource_name": job, "sample_ts": at(seconds), "reading": reading}
+
+
 def event(**changes):
     """The JSON text of a valid message, with some fields changed or ``ABSENT``."""
     fields = {
@@ -91,7 +93,8 @@ def event(**changes):
 
 def message(seq, payload, fraud_type="none"):
     data = payload.encode() if isinstance(payload, str) else payload
-    return {"seq": seq, "ingest_ts": at(seq), "payload": data, "attributes": {"fraud_type": fraud_type, "producer": "pos"}}
+    attributes = {"fraud_type": fraud_type, "producer": "pos"}
+    return {"seq": seq, "ingest_ts": at(seq), "payload": data, "attributes": attributes}
 
 
 def message_for(row):

@@ -91,14 +91,15 @@ def test_rescoring_alerts_once_on_rows_that_become_flagged(spark, stop_after_mov
         archived(5, amount=90.0, tx_sum_10m=None),
         archived(6, DAY, amount=90.0, model_version="older"),
     ]
-    archive, alerts = scratch_table(spark, layouts.ARCHIVE, archive_rows(spark, stored)), scratch_table(spark, layouts.ALERTS)
+    archive = scratch_table(spark, layouts.ARCHIVE, archive_rows(spark, stored))
+    alerts = scratch_table(spark, layouts.ALERTS)
     untouched = archive.files([at(DAY).date()])
     prediction = Prediction(F.col("amount") / 100, F.lit("newer"))
 
     stop_after_moves(1)
     with pytest.raises(InterruptedError):
         archive_jobs.rescore(archive, alerts, prediction)
-    assert archive_jobs.rescore(archive, alerts, prediction).where("rescored").isEmpty()
+    assert archive_jobs.rescore(archive, alerts, prediction) == []
 
     assert rows_of(archive.read(), "transaction_id", "fraud_probability", "is_fraud", "model_version") == [
         ("t1", 0.9, True, "newer"),

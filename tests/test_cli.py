@@ -11,6 +11,7 @@ from txrisk.cli.options import OPTIONS
 from txrisk.plans import features_sql, ingest_sql, monitoring_sql, shared_sql, streams_sql
 from txrisk.sources.datasets import load
 from txrisk.sources.feed import Feed
+from txrisk.sources.layouts import open_archive
 from txrisk.sources.writes import append
 
 OUTPUTS = "--archive {out}/raw_transactions --dead-letters {out}/dead"
@@ -35,6 +36,11 @@ def read(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
+@pytest.fixture
+def check(small_data_dir):
+    return lambda frame, sql: assert_matches_sql(frame, sql, small_data_dir)
+
+
 @pytest.fixture
 def feed_of(spark, small_data_dir, tmp_path):
     def publish(name, order):
@@ -66,7 +72,7 @@ def test_from_publishing_to_a_rescored_and_compacted_archive(run, read, capsys):
     assert f"published {published}, discarded" in capsys.readouterr().out
 
     run(f"{MAIN_JOB} {CONTRACT} --model gbt-4 --models {{out}}/models")
-    assert rows_of(read("raw_transactions").groupBy("model_version").count()) == [("local-heuristic-fallback", published)]
+    assert rows_of(read("raw_transactions"), "model_version") == [("local-heuristic-fallback",)] * published
     assert read("fraud_alerts").count() == read("raw_transactions").where("is_fraud").count() > 0
 
     run("import-models --source {data}/model_trees.parquet --models {out}/models")
@@ -78,18 +84,19 @@ def test_from_publishing_to_a_rescored_and_compacted_archive(run, read, capsys):
     assert rows_of(read("raw_transactions").groupBy("model_version").count()) == [("gbt-4", distinct)]
 
 
-def test_from_retained_messages_to_recovered_transactions(run, read, small_data_dir):
+def test_from_retained_messages_to_recovered_transactions(run, read, check):
     run(f"init {OUTPUTS}")
     run(f"rebuild --source {{data}}/messages.parquet {OUTPUTS} {CONTRACT}")
-    assert_matches_sql(read("raw_transactions").drop("processed_timestamp", "event_date"), ingest_sql.REBUILT_ARCHIVE, small_data_dir)
+    check(read("raw_transactions").drop("processed_timestamp", "event_date"), ingest_sql.REBUILT_ARCHIVE)
     run(f"route --source {{data}}/messages.parquet --target {{out}}/valid --dead-letters {{out}}/dead {CONTRACT}")
     run("recover --dead-letters {out}/dead --target {out}/valid --contract {schemas}/transaction_relaxed.json")
-    assert_matches_sql(read("valid").select("seq").union(read("dead").select("seq")), "SELECT seq FROM messages", small_data_dir)
+    check(read("valid").select("seq").union(read("dead").select("seq")), "SELECT seq FROM messages")
     run("merge --source {out}/valid --archive {out}/raw_transactions --set-aside {out}/aside")
-    assert rows_of(read("raw_transactions"), "transaction_id") == rows_of(read("valid").select("transaction_id").distinct())
+    ids = read("valid").select("transaction_id").distinct()
+    assert rows_of(read("raw_transactions"), "transaction_id") == rows_of(ids)
 
 
-def test_table_jobs_on_typed_transactions(run, read, small_data_dir):
+def test_table_jobs_on_typed_transactions(run, read, check):
     source = "--source {data}/transactions.parquet"
     run(f"init {OUTPUTS}")
     run(f"append {source} --archive {{out}}/raw_transactions --set-aside {{out}}/aside")
@@ -97,43 +104,45 @@ def test_table_jobs_on_typed_transactions(run, read, small_data_dir):
     flagged = read("raw_transactions").where("is_fraud AND event_date = '2025-03-11'")
     assert rows_of(read("fraud_alerts"), "seq") == rows_of(flagged, "seq") != []
     run(f"backfill {source} --target {{out}}/features --first-day 2025-03-11 --last-day 2025-03-11")
-    assert_matches_sql(read("features").select("seq", "event_date", *FEATURES[1:]), features_sql.BACKFILLED_DAY, small_data_dir)
+    check(read("features").select("seq", "event_date", *FEATURES[1:]), features_sql.BACKFILLED_DAY)
     run(f"snapshot {source} --target {{out}}/states")
-    assert_matches_sql(read("states"), features_sql.CARD_STATES, small_data_dir)
+    check(read("states"), features_sql.CARD_STATES)
     run(f"dedup {source} --target {{out}}/first")
-    assert_matches_sql(read("first").select("seq"), f"SELECT seq FROM ({ingest_sql.FIRST_DELIVERIES})", small_data_dir)
+    check(read("first").select("seq"), f"SELECT seq FROM ({ingest_sql.FIRST_DELIVERIES})")
     run("dedup --source {data}/messages.parquet --target {out}/first", status=1)
 
 
-def test_stream_jobs_can_be_chained(run, read, feed_of, small_data_dir):
+def test_stream_jobs_can_be_chained(run, read, feed_of, check):
     feed = feed_of("transactions", ("ingest_ts", "seq"))
-    run("dedup-stream --source {out}/transactions --target {out}/kept --checkpoint {out}/c1 --state-groups 4")
+    run("dedup-stream --source {out}/transactions --target {out}/kept --checkpoint {out}/c1")
     run("enrich --source {out}/kept --ordered-by ingest_ts --target {out}/live --checkpoint {out}/c2 --state-groups 4")
     live = read("live").select("seq", "transaction_id", *FEATURES[2:])
-    assert_matches_sql(live, streams_sql.DEDUPLICATED_FEATURES, small_data_dir)
+    check(live, streams_sql.DEDUPLICATED_FEATURES)
 
     feed.close()
     run("reorder --source {out}/transactions --target {out}/ordered --set-aside {out}/late --checkpoint {out}/c3")
-    assert_matches_sql(read("ordered").select("seq"), f"SELECT seq FROM ({streams_sql.TIMED}) WHERE NOT too_late", small_data_dir)
+    check(read("ordered").select("seq"), f"SELECT seq FROM ({streams_sql.TIMED}) WHERE NOT too_late")
     run("watch-fraud --source {out}/transactions --target {out}/notes --checkpoint {out}/c4 --state-groups 4")
-    assert_matches_sql(read("notes").drop("notified_at", "ingest_date"), streams_sql.FRAUD_NOTIFICATIONS, small_data_dir)
+    check(read("notes").drop("notified_at", "ingest_date"), streams_sql.FRAUD_NOTIFICATIONS)
 
 
-def test_watching_jobs(run, read, feed_of, small_data_dir):
-    feed_of("metric_samples", ())
+def test_watching_jobs(run, read, feed_of, check):
+    feed_of("metric_samples", ("sample_ts",)).close()
+    run("watch-metrics --source {out}/metric_samples --target {out}/panels --checkpoint {out}/c0")
+    check(read("panels").drop("sample_date"), streams_sql.METRIC_PANELS)
     run("watch-lag --source {out}/metric_samples --target {out}/incidents --checkpoint {out}/c1")
-    assert_matches_sql(read("incidents").drop("job_bucket"), streams_sql.LIVE_LAG_INCIDENTS, small_data_dir)
+    check(read("incidents").drop("job_bucket"), streams_sql.LIVE_LAG_INCIDENTS)
 
     feed_of("fraud_labels", ())
     run("upsert-labels --source {out}/fraud_labels --target {out}/labels --checkpoint {out}/c2")
-    assert_matches_sql(read("labels").select("label_id"), f"SELECT label_id FROM ({shared_sql.CURRENT_LABELS})", small_data_dir)
+    check(read("labels").select("label_id"), f"SELECT label_id FROM ({shared_sql.CURRENT_LABELS})")
 
     feed_of("messages", ("ingest_ts", "seq")).close()
     feed_of("message_acks", ("ack_ts",)).close()
     run("watch-acks --source {out}/messages --acks {out}/message_acks --target {out}/overdue --checkpoint {out}/c3")
-    assert_matches_sql(read("overdue").drop("ingest_date"), streams_sql.OVERDUE_MESSAGES, small_data_dir)
+    check(read("overdue").drop("ingest_date"), streams_sql.OVERDUE_MESSAGES)
     run("land --source {out}/messages --target {out}/landed --checkpoint {out}/c4")
-    assert_matches_sql(read("landed").select("seq"), "SELECT seq FROM messages", small_data_dir)
+    check(read("landed").select("seq"), "SELECT seq FROM messages")
 
 
 def test_training_commands(run, read, capsys):
@@ -151,9 +160,19 @@ def test_training_commands(run, read, capsys):
     assert rows_of(read("models/decisions"), "action") == [("postponed",)]
 
 
-def test_queries_are_listed_and_run_by_name(run, read, small_data_dir, capsys):
+def test_queries_are_listed_and_run_by_name(run, read, check, capsys):
     run("query")
     assert "fraud_audit" in capsys.readouterr().out
     run("query --name ingest_rate --data {data} --target {out}/rates")
-    assert_matches_sql(read("rates"), monitoring_sql.PUBLISH_RATE, small_data_dir)
+    check(read("rates"), monitoring_sql.PUBLISH_RATE)
     run("query --name nonsense", status=1)
+
+
+def test_analysts_query_the_tables_in_sql(run, read, check, spark, small_data_dir, tmp_path):
+    run(f"init {OUTPUTS}")
+    archive = str(tmp_path / "raw_transactions")
+    append(open_archive(spark, archive), load(spark, small_data_dir, "tx_archive"))
+    run("raise-alerts --archive {out}/raw_transactions")
+    statement = "SELECT max(timestamp) AS newest, (SELECT count(*) FROM fraud_alerts) AS alerts FROM raw_transactions"
+    assert cli.main(["sql", "--archive", archive, "--statement", statement, "--target", str(tmp_path / "answer")]) == 0
+    check(read("answer"), "SELECT max(event_ts) AS newest, count(*) FILTER (is_fraud) AS alerts FROM tx_archive")

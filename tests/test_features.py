@@ -71,7 +71,8 @@ def test_hops_have_no_speed_without_time_and_nothing_at_first(spark):
     rows = [transaction(1, 0, place=(0, 0)), transaction(2, 0, place=(0, 180)), transaction(3, 7200, place=(0, 90))]
     hops = rows_of(with_hops(transactions(spark, rows)), "seq", "prev_seq", "distance_km", "elapsed_s", "speed_kmh")
     half_way = math.pi * 6371
-    assert_same_rows(hops, [(1, None, None, None, None), (2, 1, half_way, 0.0, None), (3, 2, half_way / 2, 7200.0, half_way / 4)])
+    expected = [(1, None, None, None, None), (2, 1, half_way, 0.0, None), (3, 2, half_way / 2, 7200.0, half_way / 4)]
+    assert_same_rows(hops, expected)
 
 
 @pytest.mark.usefixtures("any_slicing")

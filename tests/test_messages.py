@@ -114,7 +114,8 @@ def test_payloads_take_their_route(spark, route):
 def test_dead_letters_keep_their_bytes_and_complement_the_transactions(spark):
     rejected = [payload for route, payloads in ROUTES.items() if route != "valid" for payload in payloads]
     everything = decoded(spark, rejected + ROUTES["valid"])
-    assert rows_of(ops.dead_letters(everything), "seq", "payload") == rows_of(messages(spark, rejected), "seq", "payload")
+    kept = rows_of(ops.dead_letters(everything), "seq", "payload")
+    assert kept == rows_of(messages(spark, rejected), "seq", "payload")
     assert ops.valid_transactions(everything).count() == len(ROUTES["valid"])
 
 
@@ -124,7 +125,8 @@ def test_violations_are_complete_and_sorted(spark):
         event(location=None): ["location:type"],
         event(amount=ABSENT, Amount=3): ["amount:required", "root:unknown"],
         event(card_id=5, merchant_category=5): ["card_id:type", "merchant_category:type"],
-        event(card_id="x", merchant_category="x", amount=-1): ["amount:range", "card_id:pattern", "merchant_category:enum"],
+        event(card_id="x", amount=-1): ["amount:range", "card_id:pattern"],
+        event(merchant_category="x"): ["merchant_category:enum"],
         event(location={"latitude": 91, "x": 0}): [
             "location.latitude:range",
             "location.longitude:required",
@@ -150,7 +152,8 @@ def test_timestamps_become_instants(spark):
 def test_strings_are_unescaped_and_otherwise_untouched(spark):
     merchant = ' Caf\u00e9 e\u0301 "\\ \n\x00 \U0001f6d2 '
     payloads = [event(merchant_id=merchant, device_id=""), event(merchant_id="null", device_id=ABSENT)]
-    assert rows_of(decoded(spark, payloads), "seq", "merchant_id", "device_id") == [(0, merchant, ""), (1, "null", None)]
+    strings = rows_of(decoded(spark, payloads), "seq", "merchant_id", "device_id")
+    assert strings == [(0, merchant, ""), (1, "null", None)]
 
 
 def test_encoding_then_decoding_gives_the_same_rows(spark):
@@ -164,7 +167,8 @@ def test_encoding_then_decoding_gives_the_same_rows(spark):
 
 
 def test_rows_that_break_the_contract_do_not_survive_encoding(spark):
-    flaws = [{"amount": math.nan}, {"amount": math.inf}, {"event_ts": None}, {"card_id": f" {CARD}"}, {"place": (None, 1.0)}]
+    flaws = [{"amount": math.nan}, {"amount": math.inf}, {"place": (None, 1.0)}]
+    flaws += [{"event_ts": None}, {"card_id": f" {CARD}"}]
     source = transactions(spark, [transaction(seq, **flaw) for seq, flaw in enumerate(flaws)])
     assert ops.valid_transactions(ops.decode(ops.encode(source, "test"), Contract.bundled())).isEmpty()
 

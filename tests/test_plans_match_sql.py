@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_matches_sql
+from tests.rough_dataset import write_dataset
 from txrisk.plans import (
     archive,
     archive_sql,
@@ -70,11 +71,13 @@ STATED = [
     (evaluation.daily_model_quality, evaluation_sql.DAILY_QUALITY),
     (evaluation.feature_drift, evaluation_sql.FEATURE_DRIFT),
     (monitoring.operations_dashboard, monitoring_sql.DASHBOARD),
+    (monitoring.worker_utilization, monitoring_sql.WORKER_CPU),
     (monitoring.lag_alert, monitoring_sql.LAG_INCIDENTS),
     (monitoring.backlog_alert, monitoring_sql.BACKLOG_INCIDENTS),
     (monitoring.fraud_volume_alert, monitoring_sql.FRAUD_SURGES),
     (monitoring.scoring_health, monitoring_sql.WRITE_RATE),
     (monitoring.ingest_rate, monitoring_sql.PUBLISH_RATE),
+    (monitoring.ingestion_delay, monitoring_sql.INGESTION_DELAY),
     (monitoring.peak_throughput, monitoring_sql.HOURLY_PEAKS),
     (monitoring.backlog_mean, monitoring_sql.MEAN_BACKLOG),
     (monitoring.lag_max, monitoring_sql.WORST_LAG),
@@ -91,6 +94,7 @@ STATED = [
     (streams.stream_event_order_features, streams_sql.HELD_FEATURES),
     (streams.stream_fraud_volume_alert, streams_sql.FRAUD_NOTIFICATIONS),
     (streams.stream_lag_alert, streams_sql.LIVE_LAG_INCIDENTS),
+    (streams.stream_metric_panels, streams_sql.METRIC_PANELS),
     (streams.stream_overdue_messages, streams_sql.OVERDUE_MESSAGES),
     (streams.stream_upsert_labels, shared_sql.CURRENT_LABELS),
     (training.class_balance, training_sql.CLASS_BALANCE),
@@ -106,6 +110,11 @@ STATED_BUT_FOR_THE_TIME_OF_WRITING = [
 ]
 
 
+@pytest.fixture(scope="module", params=["given", "rough"])
+def data_dir(request, data_dir, tmp_path_factory):
+    return data_dir if request.param == "given" else write_dataset(tmp_path_factory.mktemp("rough"))
+
+
 def cases(pairs):
     return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import archive_rows, archived, at, frame, micros, transaction, transactions
+from tests.builders import archive_rows, archived, at, frame, lag_sample, micros, transaction, transactions
 from tests.helpers import plain_rows, rows_of, run_sql
 from txrisk import schemas
 from txrisk.operators import calibration, deliveries, evaluation, incidents, queue_health
@@ -24,7 +24,7 @@ def test_only_a_sustained_breach_is_an_incident(spark):
     lags = {"at the limit": [60, 60], "recovers": [61, 10, 61], "goes silent": [61, None, 61], "stays": [61, 90, 61]}
     before_midnight = 18 * 3600 - 60
     samples = [
-        {"metric_type": "system_lag", "resource_name": job, "sample_ts": at(before_midnight + 60 * minute), "reading": lag}
+        lag_sample(job, before_midnight + 60 * minute, lag)
         for job, readings in lags.items()
         for minute, lag in enumerate([*readings, math.nan])
     ]
@@ -47,7 +47,7 @@ def test_a_load_reaches_into_the_hour_before_but_excludes_its_far_end(spark):
 
 
 def test_deliveries_are_counted_per_id_and_rows_without_one_all_stay(spark):
-    contents = [("a", math.nan), ("a", math.nan), ("a", None), ("A", 1.0), ("", 1.0), ("", 1.0), (None, 1.0), (None, 1.0)]
+    contents = [("a", math.nan), ("a", math.nan), ("a", None), ("A", 1.0)] + [("", 1.0)] * 2 + [(None, 1.0)] * 2
     rows = [transaction(seq, transaction_id=name, amount=amount) for seq, (name, amount) in enumerate(contents)]
     counted = rows_of(deliveries.count_deliveries(transactions(spark, rows)), "seq", "deliveries", "variants")
     assert counted == [(0, 3, 2), (3, 1, 1), (4, 2, 1), (6, 1, 1), (7, 1, 1)]
@@ -56,8 +56,8 @@ def test_deliveries_are_counted_per_id_and_rows_without_one_all_stay(spark):
 @pytest.mark.usefixtures("any_slicing")
 def test_a_case_ends_after_more_than_ten_quiet_minutes(spark):
     seconds = [0] * 50 + [599, 1199, 1799.000001]
-    alerts = [archived(number % 7, second, is_fraud=True, fraud_probability=1.5) for number, second in enumerate(seconds)]
-    found = rows_of(cases(archive_rows(spark, alerts)), "opened_at", "closed_at", "alerts", "transaction_count", "top_probability")
+    alerts = [archived(n % 7, second, is_fraud=True, fraud_probability=1.5) for n, second in enumerate(seconds)]
+    found = rows_of(cases(archive_rows(spark, alerts)).drop("card_id", "merchant_count"))
     assert found == [(micros(0), micros(1199), 52, 7, None), (micros(1799.000001), micros(1799.000001), 1, 1, None)]
 
 
@@ -83,7 +83,8 @@ def test_tied_scores_are_worth_half_and_one_class_has_no_auc(spark):
 def test_a_probability_on_a_threshold_reaches_it(spark):
     on, just_under = [step / 100 for step in range(1, 100)], [math.nextafter(step / 100, 0) for step in range(1, 100)]
     rows = [("a", p, 1) for p in on] + [("a", p, 0) for p in just_under]
-    sweep = rows_of(evaluation.threshold_sweep(spark.createDataFrame(rows, SCORES)), "threshold_pct", "alerts", "missed")
+    swept = evaluation.threshold_sweep(spark.createDataFrame(rows, SCORES))
+    sweep = rows_of(swept, "threshold_pct", "alerts", "missed")
     assert sweep == [(step, 2 * (100 - step) - 1, step - 1) for step in range(1, 100)]
 
 
@@ -109,6 +110,14 @@ def test_calibration_copes_with_one_class_and_with_certain_scores(spark):
     assert_optimal(calibration.fit_calibration(spark.createDataFrame(scores, SCORES)).collect(), scores)
 
 
+def test_calibrated_scores_match_the_share_of_fraud(spark):
+    rows = [("inflated", p, int(number < frauds)) for p, frauds in [(0.5, 20), (0.9, 200)] for number in range(1000)]
+    scores = spark.createDataFrame(rows, SCORES)
+    corrected = calibration.with_calibrated(scores, calibration.fit_calibration(scores))
+    found = dict(rows_of(corrected, "fraud_probability", "calibrated_probability"))
+    assert found == pytest.approx({0.5: 0.02, 0.9: 0.2}, abs=0.005)
+
+
 def assert_near_quantile(estimate, values, share):
     lowest, highest = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
     slack = 0.001 * len(values) + 1
@@ -121,7 +130,8 @@ def test_budget_thresholds_are_near_their_ranks(spark, data_dir):
              FROM tx_archive WHERE fraud_probability BETWEEN 0 AND 1 GROUP BY 1"""
     exact = dict(plain_rows(run_sql(sql, data_dir)))
     estimates = rows_of(evaluation_plans.alert_budget_threshold(spark, data_dir))
-    assert [row[:3] for row in estimates] == [(name, pct, len(exact[name])) for name in sorted(exact) for pct in (1, 2, 5)]
+    sizes = [(name, budget, len(exact[name])) for name in sorted(exact) for budget in (1, 2, 5)]
+    assert [row[:3] for row in estimates] == sizes
     for name, budget, _, threshold in estimates:
         assert_near_quantile(threshold, exact[name], 1 - budget / 100)
 
@@ -130,7 +140,8 @@ def test_endpoint_latencies_are_near_their_ranks(spark, data_dir):
     sql = """SELECT called_ts::DATE, model_version, list(latency_ms ORDER BY latency_ms)
              FROM (SELECT DISTINCT * FROM endpoint_calls) WHERE isfinite(latency_ms) GROUP BY 1, 2 ORDER BY 1, 2"""
     estimates = rows_of(monitoring.approx_endpoint_latency(spark, data_dir))
-    for (*key, calls, p50, p99, meets), (*exact_key, values) in zip(estimates, plain_rows(run_sql(sql, data_dir)), strict=True):
+    exact = plain_rows(run_sql(sql, data_dir))
+    for (*key, calls, p50, p99, meets), (*exact_key, values) in zip(estimates, exact, strict=True):
         assert (key, calls, meets) == (exact_key, len(values), p99 < 50)
         assert_near_quantile(p50, values, 0.5)
         assert_near_quantile(p99, values, 0.99)

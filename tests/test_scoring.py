@@ -59,7 +59,8 @@ def test_threshold_and_rules_can_be_replaced(spark):
 
 def test_anything_but_a_probability_falls_back_to_the_rules(spark):
     answers = [0.8, 0.0, 1.01, -0.1, math.nan, None]
-    scored = with_scores(examples(spark, [(answer, 1, 1.0, 1) for answer in answers]), Prediction(F.col("amount"), F.lit("m")))
+    rows = examples(spark, [(answer, 1, 1.0, 1) for answer in answers])
+    scored = with_scores(rows, Prediction(F.col("amount"), F.lit("m")))
     assert scores(scored) == [(0.8, True, "m"), (0.0, False, "m")] + [(0.95, True, FALLBACK_VERSION)] * 4
 
 
@@ -109,8 +110,8 @@ def walk(tree, features):
 def test_an_ensemble_equals_walking_its_trees_one_by_one():
     draw = random.Random(0)
     forest = [
-        Tree(draw.choices(range(4), k=size), draw.choices([1.0, 2.0, 3.0], k=size), [draw.gauss() for _ in range(size + 1)])
-        for size in (0, 1, 3, 5, 31)
+        Tree(draw.choices(range(4), k=n), draw.choices([1.0, 2.0, 3.0], k=n), [draw.gauss() for _ in range(n + 1)])
+        for n in (0, 1, 3, 5, 31)
     ]
     features = [draw.choices([0.0, 1.0, 2.0, 3.0], k=4) for _ in range(200)]
     expected = [1 / (1 + math.exp(-sum(walk(tree, row) for tree in forest))) for row in features]
@@ -186,7 +187,9 @@ def test_a_refused_instance_does_not_take_its_batch_with_it():
     assert EndpointClient(ScriptedEndpoint(), NO_WAITING).predict([(1,), (None,), (3,), (4,)]) == ["1", None, "3", "4"]
 
 
-@pytest.mark.parametrize("body", [b"<html>", b"[]", b"{}", b'{"predictions": [0.5]}', b'{"predictions": "ab"}', b"\xff"])
+@pytest.mark.parametrize(
+    "body", [b"<html>", b"[]", b"{}", b'{"predictions": [0.5]}', b'{"predictions": "ab"}', b"\xff"]
+)
 def test_a_reply_that_does_not_fit_the_request_is_no_answer(body):
     assert EndpointClient(lambda _: (200, body), NO_WAITING).predict([(1,), (2,)]) == [None, None]
 

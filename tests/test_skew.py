@@ -53,7 +53,8 @@ def test_running_aggregates_equal_plain_windows(lopsided, monkeypatch, keys, bro
         F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         F.max(value).over(window.orderBy(F.desc("tick"), F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)),
     )
-    actual = with_running(lopsided, keys, ["tick", "id"], before=RunningSum(value), after=RunningMax(value, backward=True))
+    aggregates = {"before": RunningSum(value), "after": RunningMax(value, backward=True)}
+    actual = with_running(lopsided, keys, ["tick", "id"], **aggregates)
     assert rows_of(actual) == rows_of(expected)
 
 

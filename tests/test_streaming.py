@@ -5,12 +5,24 @@ from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import features_as_listed, features_in_event_order
-from tests.builders import CARD, TOKYO, at, busy_day, frame, message, message_for, micros, transaction, transactions, verdict
+from tests.builders import (
+    CARD,
+    TOKYO,
+    at,
+    busy_day,
+    frame,
+    lag_sample,
+    message,
+    message_for,
+    micros,
+    transaction,
+    transactions,
+    verdict,
+)
 from tests.helpers import rows_of
 from txrisk import schemas
 from txrisk.models.endpoint import CallPolicy, hosted_prediction
@@ -112,7 +124,8 @@ def test_a_snapshot_is_applied_once_and_continues_the_old_stream(spark, options,
     options = replace(options, heavy_cards=heavy_cards)
     for piece in (rows[150:155], rows[155:]):
         send(feed, piece)
-        scoring.start_enriching(feed.stream(), scores, options, memory=lambda: memory_from_states(states)).awaitTermination()
+        job = scoring.start_enriching(feed.stream(), scores, options, memory=lambda: memory_from_states(states))
+        job.awaitTermination()
     assert rows_of(scores.read(), *FEATURES) == features_as_listed(rows)[150:]
 
 
@@ -132,7 +145,8 @@ def test_a_replay_finds_its_heavy_cards(spark):
 def test_models_are_swapped_while_the_stream_runs(spark, options):
     store, feed, scores = scratch_store(spark), new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
     store.save([Tree([], [], [-2.0])], "calm")
-    job = scoring.start_enriching(feed.stream(), scores, replace(options, interval="50 milliseconds"), released_models(store))
+    options = replace(options, interval="50 milliseconds")
+    job = scoring.start_enriching(feed.stream(), scores, options, released_models(store))
     try:
         for seq, version in enumerate([None, "calm", "jumpy", "calm"]):
             if version == "jumpy":
@@ -162,21 +176,15 @@ def test_landing_keeps_every_message_once_also_under_a_new_checkpoint(spark, opt
 
 
 def test_an_id_is_renewed_by_every_sighting_and_then_forgotten(spark, options):
-    arrivals = [("a", 0), ("b", 0), ("a", 0), (None, 1), (None, 1), ("a", 100), ("b", 100.000001), ("a", 200), ("c", 900)]
-    rows = [transaction(seq, -99_999, transaction_id=name, ingest_ts=at(when)) for seq, (name, when) in enumerate(arrivals)]
+    ids = ["a", "b", "a", None, None, "a", "b", "a", "c"]
+    seconds = [0, 0, 0, 1, 1, 100, 100.000001, 200, 900]
+    rows = [transaction(seq, -99_999, transaction_id=name, ingest_ts=at(seconds[seq])) for seq, name in enumerate(ids)]
     feed, kept = new_feed(spark, order=dedup.INGEST_ORDER), new_feed(spark, order=dedup.INGEST_ORDER)
-    options = replace(options, state_groups=1)
     for piece in (rows[:4], rows[4:5], rows[5:7], rows[7:]):
         send(feed, piece)
         dedup.start_deduplicating(feed.stream(), kept, options, memory_s=100).awaitTermination()
     assert rows_of(kept.read(), "seq") == [(0,), (1,), (3,), (4,), (6,), (8,)]
-    assert stored_state(spark, options)["transaction_id"].tolist() == ["c"]
-
-
-def stored_state(spark, options):
-    """What the only state group of a job has kept."""
-    (group,) = spark.read.format("statestore").load(options.checkpoint).select("value.groupState.kept").collect()
-    return pa.ipc.deserialize_pandas(group.kept)
+    assert rows_of(spark.read.parquet(f"{options.checkpoint}/sightings"), "transaction_id") == [("c",)]
 
 
 def test_held_rows_are_released_in_event_order_as_the_stream_moves_on(spark, options, tmp_path):
@@ -223,11 +231,11 @@ def test_a_minute_is_notified_once_and_its_counts_are_completed_later(spark, opt
 
 def test_a_late_sample_joins_two_lag_incidents(spark, options):
     def sample(minute, reading):
-        return {"metric_type": "system_lag", "resource_name": "job", "sample_ts": at(60 * minute + 5), "reading": reading}
+        return lag_sample("job", 60 * minute + 5, reading)
 
     feed, incidents = new_feed(spark, schemas.METRIC_SAMPLE, ()), scratch_table(spark, alerts.INCIDENTS)
     steps = [
-        ([sample(0, 61), sample(1, 70), sample(2, 60), sample(3, 80), sample(4, 61)], [(0, 2, 70, False), (3, 5, 80, True)]),
+        (map(sample, range(5), [61, 70, 60, 80, 61]), [(0, 2, 70, False), (3, 5, 80, True)]),
         ([sample(2, 99), sample(0, 61)], [(0, 5, 99, True)]),
         ([sample(9, 1), sample(5, None)], [(0, 5, 99, False)]),
     ]

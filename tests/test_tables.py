@@ -71,15 +71,15 @@ def test_a_time_range_reads_no_other_day(three_days, tmp_path):
 
 
 def test_a_repeated_write_id_adds_nothing(spark, three_days):
-    assert append(three_days, archive_rows(spark, [archived(7)]), "nightly-1")
-    assert not append(three_days, archive_rows(spark, [archived(7)]), "nightly-1")
+    for seq in (7, 8):
+        append(three_days, archive_rows(spark, [archived(seq)]), "nightly-1")
     assert ids(three_days) == ["t0", "t1", "t2", "t7"]
     with pytest.raises(ValueError, match="write id"):
         append(three_days, archive_rows(spark, []), "../elsewhere")
 
 
 @pytest.mark.parametrize("moves", [0, 1, 3])
-def test_an_interrupted_replacement_loses_nothing_and_is_completed(spark, three_days, stop_after_moves, monkeypatch, moves):
+def test_an_interrupted_replacement_loses_nothing(spark, three_days, stop_after_moves, monkeypatch, moves):
     monkeypatch.setattr(storage, "RUN_ID", "a-later-run")
     stop_after_moves(moves)
     with pytest.raises(InterruptedError):
@@ -118,7 +118,7 @@ def test_a_feed_is_read_in_its_order_across_files_and_writes(spark, tmp_path):
         append(feed, transactions(spark, map(transaction, part)))
     seen = []
     reader = feed.stream(files_per_batch=1).writeStream.foreachBatch(lambda rows, _: seen.extend(rows_of(rows, "seq")))
-    reader.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination()
+    reader.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert seen == [(seq,) for seq in range(10)]
 
 

@@ -177,7 +177,7 @@ def test_a_better_model_is_promoted_and_rolled_back_when_fraud_changes(spark):
     policy = promotion.PromotionPolicy(timedelta(days=1), boosting=QUICK)
 
     for day in (2, 2, 2.0001, 3, 4):
-        promotion.run_cycle(archive, verdicts, store, decisions, at(day * DAY), policy)
+        promotion.Cycle(archive, verdicts, store, at(day * DAY), policy).run(decisions)
 
     learned = store.versions()[0]
     assert [row[1:] for row in rows_of(decisions.read(), "decided_at", "action", "serving_version")] == [

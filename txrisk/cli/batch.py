@@ -48,7 +48,8 @@ def publish(
 def route(spark: SparkSession, *, source: str, target: str, dead_letters: str, contract: str) -> None:
     """Sort stored messages into a table of transactions and the dead letters."""
     rules, rejected = Contract.load(spark, contract), Table.open(spark, dead_letters, layouts.DEAD_LETTERS)
-    message_jobs.route(read_input(spark, source, MESSAGE), rules, Table.create(spark, target, layouts.TRANSACTIONS), rejected)
+    messages = read_input(spark, source, MESSAGE)
+    message_jobs.route(messages, rules, Table.create(spark, target, layouts.TRANSACTIONS), rejected)
 
 
 def rebuild(
@@ -96,7 +97,13 @@ def append(
 
 
 def merge(
-    spark: SparkSession, *, source: str, archive: str, set_aside: str, model: str = PLACEHOLDER, models: str | None = None
+    spark: SparkSession,
+    *,
+    source: str,
+    archive: str,
+    set_aside: str,
+    model: str = PLACEHOLDER,
+    models: str | None = None,
 ) -> None:
     """Score a table of transactions and upsert it into the archive by transaction id."""
     table = open_archive(spark, archive)
@@ -151,4 +158,18 @@ def snapshot(spark: SparkSession, *, source: str, target: str) -> None:
     replace(Table.create(spark, target, layouts.CARD_STATES), states)
 
 
-COMMANDS = (init, publish, route, rebuild, recover, dedup, append, merge, raise_alerts, rescore, compact, backfill, snapshot)
+COMMANDS = (
+    init,
+    publish,
+    route,
+    rebuild,
+    recover,
+    dedup,
+    append,
+    merge,
+    raise_alerts,
+    rescore,
+    compact,
+    backfill,
+    snapshot,
+)

@@ -13,7 +13,7 @@ from txrisk.cli.options import OPTIONS
 from txrisk.session import build_session
 from txrisk.sources.tables import TableError
 
-COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *models.COMMANDS, queries.query)
+COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *models.COMMANDS, queries.query, queries.sql)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -25,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for name, parameter in inspect.signature(command).parameters.items():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                presence = {"required": parameter.default is parameter.empty, "default": parameter.default}
                 subparser.add_argument("--" + name.replace("_", "-"), **OPTIONS[name], **presence)
     return parser
 

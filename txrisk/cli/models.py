@@ -78,7 +78,8 @@ def tune(
 ) -> None:
     """Choose tree depth and fraud weight by cross-validation, and save a model with the best pair."""
     candidates = [Boosting(trees, depth, fraud_weight=weight) for depth in max_depths for weight in fraud_weights]
-    tuning = training.tune(spark.read.parquet(source), ModelStore.create(spark, models), candidates, id_column=id_column)
+    examples = spark.read.parquet(source)
+    tuning = training.tune(examples, ModelStore.create(spark, models), candidates, id_column=id_column)
     for candidate, auc in tuning.mean_auc.items():
         print(f"depth {candidate.max_depth}, weight {candidate.fraud_weight}: mean ROC AUC {auc}")
     print(f"saved {tuning.best} as {tuning.version}")
@@ -98,7 +99,7 @@ def promote(
     inputs = read_input(spark, archive, ARCHIVE_ROW), read_input(spark, verdicts, VERDICT)
     store, decisions = ModelStore.create(spark, models), Table.create(spark, f"{models}/decisions", promotion.DECISIONS)
     policy = promotion.PromotionPolicy(timedelta(days=test_days), boosting=Boosting(trees))
-    promotion.run_cycle(*inputs, store, decisions, at or datetime.now(UTC), policy)
+    promotion.Cycle(*inputs, store, at or datetime.now(UTC), policy).run(decisions)
 
 
 def import_models(spark: SparkSession, *, source: str, models: str) -> None:

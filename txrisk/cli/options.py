@@ -12,6 +12,7 @@ OPTIONS = {
     "verdicts": {"help": "table of fraud verdicts"},
     "data": {"help": "dataset folder with one NAME.parquet per table"},
     "name": {"help": "name of the query; leave out to list them all"},
+    "statement": {"help": "Spark SQL over raw_transactions and fraud_alerts"},
     "contract": {"help": "JSON Schema file that messages must meet"},
     # Tables
     "archive": {"help": "archive table"},
@@ -26,7 +27,7 @@ OPTIONS = {
     "days": {**DAY, "nargs": "+", "help": "UTC days to work on; by default all"},
     # Scoring
     "models": {"help": "model folder"},
-    "model": {"help": "a version in the model folder, 'released' to follow its release log, an http(s) URL, or a placeholder"},
+    "model": {"help": "a version in the model folder, 'released' to follow its log, an http(s) URL, or a placeholder"},
     "version": {"help": "name of a model version"},
     "threshold": {"type": float, "help": "lowest probability that is flagged"},
     "producer": {"help": "sender's name on the published messages"},
@@ -45,7 +46,7 @@ OPTIONS = {
     "checkpoint": {"help": "folder from which the stream resumes"},
     "interval": {"help": "time between micro-batches, such as '1 second'; without it, catch up and stop"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
-    "state_groups": {"type": int, "help": "groups into which keyed state is hashed, a few thousand keys each"},
+    "state_groups": {"type": int, "help": "groups into which card state is hashed, about a thousand cards each"},
     "heavy_cards": {"nargs": "+", "metavar": "CARD", "help": "cards too busy for one task"},
     "warm_start": {"metavar": "TABLE", "help": "archive, or snapshot of card states, to take the first state from"},
     "ordered_by": {"help": "timestamp column by which the feed is ordered before seq"},

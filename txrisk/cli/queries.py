@@ -1,4 +1,4 @@
-"""The command that runs a ready-made query."""
+"""Commands that answer questions."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.plans import archive, evaluation, features, ingest, monitoring, scoring, streams, training
+from txrisk.sources.layouts import default_alerts_path, open_alerts, open_archive
+from txrisk.sources.views import register_views
+
+ROWS_SHOWN = 100
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -30,7 +34,20 @@ def query(spark: SparkSession, *, name: str | None = None, data: str = ".", targ
             print(f"{known:30} {inspect.getdoc(function).splitlines()[0]}")
     elif name not in queries:
         raise ValueError(f"there is no query named {name}")
-    elif target:
-        queries[name](spark, data).write.parquet(target)
     else:
-        queries[name](spark, data).show(truncate=False)
+        _deliver(queries[name](spark, data), target)
+
+
+def sql(
+    spark: SparkSession, *, archive: str, statement: str, alerts: str | None = None, target: str | None = None
+) -> None:
+    """Run SQL on the archive and the alerts, and write its result to a new folder or show its first rows."""
+    register_views(open_archive(spark, archive), open_alerts(spark, alerts or default_alerts_path(archive)))
+    _deliver(spark.sql(statement), target)
+
+
+def _deliver(result: DataFrame, target: str | None) -> None:
+    if target:
+        result.write.parquet(target)
+    else:
+        result.show(ROWS_SHOWN, truncate=False)

@@ -20,7 +20,7 @@ from txrisk.sources.feed import FILES_PER_BATCH, Feed, read_feed
 from txrisk.sources.kafka import read_topic
 from txrisk.sources.tables import Table
 from txrisk.streaming import alerts as alert_jobs
-from txrisk.streaming import dedup, event_order, overdue, scoring
+from txrisk.streaming import dashboard, dedup, event_order, overdue, scoring
 from txrisk.streaming.labels import start_label_upserts
 from txrisk.streaming.runner import StreamOptions
 
@@ -97,10 +97,9 @@ def dedup_stream(
     checkpoint: str,
     seconds: int = dedup.ID_MEMORY_S,
     interval: str | None = None,
-    state_groups: int = StreamOptions.state_groups,
 ) -> None:
     """Pass transactions on to another feed without redeliveries. Read that with enrich --ordered-by ingest_ts."""
-    arrivals, options = usable(stream_transactions(spark, source)), StreamOptions(checkpoint, interval, state_groups)
+    arrivals, options = usable(stream_transactions(spark, source)), StreamOptions(checkpoint, interval)
     kept = Feed.at(spark, target, schemas.TRANSACTION, dedup.INGEST_ORDER)
     dedup.start_deduplicating(arrivals, kept, options, seconds).awaitTermination()
 
@@ -147,10 +146,19 @@ def watch_fraud(
 
 def watch_lag(spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep a live table of lag incidents from a feed of metric samples."""
-    samples, incidents = read_feed(spark, source, schemas.METRIC_SAMPLE), Table.create(spark, target, alert_jobs.INCIDENTS)
+    samples = read_feed(spark, source, schemas.METRIC_SAMPLE)
+    incidents = Table.create(spark, target, alert_jobs.INCIDENTS)
     alert_jobs.start_lag_watch(samples, incidents, StreamOptions(checkpoint, interval)).awaitTermination()
 
 
+def watch_metrics(
+    spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Append the dashboard's per-minute points from a feed of metric samples."""
+    samples, panels = read_feed(spark, source, schemas.METRIC_SAMPLE), Table.create(spark, target, dashboard.PANELS)
+    dashboard.start_dashboard(samples, panels, StreamOptions(checkpoint, interval)).awaitTermination()
+
+
 def watch_acks(
     spark: SparkSession,
     *,
@@ -159,18 +167,19 @@ def watch_acks(
     target: str,
     checkpoint: str,
     interval: str | None = None,
-    state_groups: int = StreamOptions.state_groups,
 ) -> None:
     """Report the messages that miss their acknowledgement deadline."""
     overdue.start_overdue_watch(
         _messages(spark, source),
         read_feed(spark, acks, schemas.ACKNOWLEDGEMENT),
         Table.create(spark, target, overdue.OVERDUE),
-        StreamOptions(checkpoint, interval, state_groups),
+        StreamOptions(checkpoint, interval),
     ).awaitTermination()
 
 
-def upsert_labels(spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
+def upsert_labels(
+    spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
     """Keep a table of each transaction's current outcome from a feed of verdicts."""
     verdicts, labels = read_feed(spark, source, schemas.VERDICT), Table.create(spark, target, layouts.CURRENT_LABELS)
     start_label_upserts(verdicts, labels, StreamOptions(checkpoint, interval)).awaitTermination()
@@ -190,4 +199,15 @@ def _memory(spark: SparkSession, path: str) -> DataFrame:
     return memory_from_archive(usable(table.read()))
 
 
-COMMANDS = (score_stream, land, enrich, dedup_stream, reorder, watch_fraud, watch_lag, watch_acks, upsert_labels)
+COMMANDS = (
+    score_stream,
+    land,
+    enrich,
+    dedup_stream,
+    reorder,
+    watch_fraud,
+    watch_lag,
+    watch_metrics,
+    watch_acks,
+    upsert_labels,
+)

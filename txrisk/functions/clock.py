@@ -28,6 +28,11 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def in_utc(moment: datetime | date) -> datetime:
+    """The same instant with its zone set to UTC."""
+    return from_micros(to_micros(moment))
+
+
 def instant(moment: datetime | date) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(to_micros(moment)))

@@ -25,14 +25,17 @@ def score_table(transactions: DataFrame, prediction: Prediction | None = None) -
     return with_scores(with_card_features(usable(transactions)), prediction)
 
 
-def append_scored(scored: DataFrame, archive: Table, set_aside: Table, write_id: str | None = None) -> DataFrame:
-    """Append scored transactions, and return those that went in. Rows that lack a required value are set aside."""
-    complete, incomplete = _split_complete(scored, archive)
+def append_scored(scored: DataFrame, archive: Table, set_aside: Table, write_id: str | None = None) -> list[str]:
+    """Append scored transactions, setting aside those that lack a required value. Returns the new files."""
 
-    def stage(staging: Staging) -> None:
-        run_together(archive.spark, lambda: staging.add(archive, complete), lambda: staging.add(set_aside, incomplete))
+    def stage(staging: Staging) -> list[str]:
+        complete, incomplete = _split_complete(scored, archive)
+        added, _ = run_together(
+            archive.spark, lambda: staging.add(archive, complete), lambda: staging.add(set_aside, incomplete)
+        )
+        return added.files
 
-    return complete if write_once(archive, stage, write_id) else complete.limit(0)
+    return write_once(archive, stage, write_id) or []
 
 
 def merge_scored(scored: DataFrame, archive: Table, set_aside: Table) -> DataFrame:
@@ -69,35 +72,31 @@ def awaits_model() -> Column:
     return ((F.col("model_version") == FALLBACK_VERSION) | F.isnull("fraud_probability")) & has_model_input()
 
 
-def rescore(archive: Table, alerts: Table, prediction: Prediction, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
+def rescore(archive: Table, alerts: Table, prediction: Prediction, threshold: float = FRAUD_THRESHOLD) -> list[str]:
     """Give a model's score to the rows that await one, and alert on those that become flagged, in a single write.
 
-    Returns the archive as it now is, with ``rescored`` marking the rows that changed.
+    Only files with such rows are rewritten. Returns the new files that hold the rescored rows, and nothing else.
     """
-    finish_writes(archive)
-    affected = archive.files_where(awaits_model())
-    untouched = archive.read(sorted(set(archive.files()) - set(affected)))
-    stored, due = archive.read(affected), F.coalesce(awaits_model(), F.lit(False))
-
-    answer, rescored = F.col("_answer"), F.col("rescored")
-    answered = stored.where(due).withColumn("_answer", prediction.probability)
-    answered = answered.withColumn("rescored", F.coalesce(is_probability(answer), F.lit(False)))
+    due, answer = F.coalesce(awaits_model(), F.lit(False)), F.col("_answer")
+    is_answered = F.coalesce(is_probability(answer), F.lit(False))
     score = {"fraud_probability": answer, "is_fraud": answer >= threshold, "model_version": prediction.version}
-    changes = {name: F.when(rescored, value).otherwise(F.col(name)) for name, value in score.items()}
-    was_quiet = ~F.coalesce("is_fraud", F.lit(False))
-    revised = materialize(answered.withColumns({**changes, "_was_quiet": was_quiet}).drop("_answer"))
-    rewritten = revised.drop("_was_quiet").unionByName(stored.where(~due).withColumn("rescored", F.lit(False)))
-    rewritten = materialize(rewritten)
 
-    def stage(staging: Staging) -> None:
-        run_together(
+    def stage(staging: Staging) -> list[str]:
+        affected = archive.files_where(due)
+        stored = archive.read(affected)
+        asked = materialize(stored.where(due).withColumn("_answer", prediction.probability))
+        answered = asked.where(is_answered)
+        unchanged = stored.where(~due).unionByName(asked.where(~is_answered).drop("_answer"))
+        formerly_quiet = answered.where("is_fraud IS NOT TRUE").withColumns(score)
+        rescored, *_ = run_together(
             archive.spark,
-            lambda: staging.add(archive, rewritten, replacing=affected),
-            lambda: staging.add(alerts, stamped(alert_rows(revised.where("_was_quiet")))),
+            lambda: staging.add(archive, answered.withColumns(score)),
+            lambda: staging.add(archive, unchanged, replacing=affected),
+            lambda: staging.add(alerts, stamped(alert_rows(formerly_quiet))),
         )
+        return rescored.files
 
-    write_once(archive, stage)
-    return rewritten.unionByName(untouched.withColumn("rescored", F.lit(False)))
+    return write_once(archive, stage)
 
 
 def first_scorings(archived: DataFrame) -> DataFrame:

@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import from_micros, instant, to_micros
+from txrisk.functions.clock import in_utc, instant
 from txrisk.models.boosting import Boosting, bin_examples, fit
 from txrisk.models.scorers import ensemble_prediction
-from txrisk.models.store import ModelStore, Release
+from txrisk.models.store import ModelStore, Release, version_for
 from txrisk.operators.evaluation import roc_auc
 from txrisk.operators.labels import is_decided, training_rows
 from txrisk.operators.rules import FALLBACK_VERSION, rule_probability
 from txrisk.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from txrisk.session import materialize
+from txrisk.session import literal_rows, materialize
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import Staging, finish_writes, write_once
 
@@ -72,26 +73,85 @@ class PromotionPolicy:
     boosting: Boosting = Boosting()
 
 
-def run_cycle(
-    archive: DataFrame, verdicts: DataFrame, store: ModelStore, decisions: Table, as_of: datetime, policy: PromotionPolicy
-) -> None:
-    """Decide which model serves from ``as_of``, using only the outcomes known by then. A repeated cycle does nothing.
+@dataclass(frozen=True, eq=False)
+class Cycle:
+    """The choice of the model that serves from ``as_of``, made with only the outcomes known by then.
 
     A challenger is trained on what was known before the test period. It, the serving champion and the model that the
     champion replaced are then tested on transactions whose first outcome came within that period.
     """
-    as_of = from_micros(to_micros(as_of))
-    name = f"{as_of:%Y%m%d-%H%M%S}"
-    finish_writes(store.release_log)
 
-    def stage(staging: Staging) -> None:
-        decision = _decide(archive, verdicts, store, as_of, f"gbt-{name}", policy)
-        log.info("%s", decision)
-        staging.add(decisions, decisions.spark.createDataFrame([decision], DECISIONS.schema))
-        if decision.action in (PROMOTED, ROLLED_BACK):
-            staging.add(store.release_log, store.release_entry(decision.serving_version, as_of, decision.action))
-
-    write_once(store.release_log, stage, f"cycle-{name}")
+    archive: DataFrame
+    verdicts: DataFrame
+    store: ModelStore
+    as_of: datetime
+    policy: PromotionPolicy = PromotionPolicy()
+
+    @property
+    def challenger(self) -> str:
+        return version_for(self.as_of)
+
+    def run(self, decisions: Table) -> None:
+        """Decide, and record the decision together with any release. A cycle that has already run does nothing."""
+        finish_writes(self.store.trees)
+
+        def stage(staging: Staging) -> None:
+            decision = self._decide()
+            log.info("%s", decision)
+            staging.add(decisions, literal_rows(decisions.spark, [decision._asdict()], DECISIONS.schema))
+            if decision.action in (PROMOTED, ROLLED_BACK):
+                release = Release(decision.decided_at, decision.serving_version, decision.action)
+                staging.add(self.store.release_log, self.store.release_entry(release))
+
+        write_once(self.store.release_log, stage, f"cycle-{self.challenger}")
+
+    def prepare(self) -> bool:
+        """Train the challenger if there is enough to test it on. This does not depend on any earlier decision."""
+        if min(self._test_sizes) < max(self.policy.min_per_class, 1):
+            return False
+        if self.challenger not in self.store.versions():
+            examples = materialize(training_rows(self.archive, self._known(self.as_of - self.policy.test_period)))
+            self.store.save(fit(bin_examples(examples), self.policy.boosting), self.challenger)
+        return True
+
+    def _decide(self) -> Decision:
+        now = in_utc(self.as_of)
+        *earlier, champion = line_of_succession([it for it in self.store.releases() if it.effective_from <= now])
+        if not self.prepare():
+            return Decision(now, POSTPONED, champion, *self._test_sizes, champion)
+
+        rivals = [self.challenger, *earlier[-1:]]
+        auc = self._served_auc([champion, *rivals])
+        best = max(rivals, key=auc.get)
+        if auc[best] <= auc[champion] + self.policy.margin:
+            action, best = KEPT, champion
+        else:
+            action = PROMOTED if best == self.challenger else ROLLED_BACK
+        compared = (value for version in (champion, *rivals) for value in (version, auc[version]))
+        return Decision(now, action, best, *self._test_sizes, *compared)
+
+    def _known(self, before: datetime) -> DataFrame:
+        return self.verdicts.where(is_decided() & (F.col("labeled_ts") < instant(before)))
+
+    @cached_property
+    def _test_rows(self) -> DataFrame:
+        seen = self._known(self.as_of - self.policy.test_period).select("transaction_id").distinct()
+        labelled = training_rows(self.archive, self._known(self.as_of))
+        return materialize(labelled.join(seen, "transaction_id", "left_anti"))
+
+    @cached_property
+    def _test_sizes(self) -> tuple[int, int]:
+        return self._test_rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+
+    def _served_auc(self, versions: list[str]) -> dict[str, float]:
+        """The ROC AUC of each version as it would serve, that is, with the rules where it has no answer."""
+        answers = (
+            F.coalesce(ensemble_prediction(self.store.load(version), version).probability, rule_probability())
+            for version in versions
+        )
+        scored = self._test_rows.select("label", F.array(*answers).alias("answers"))
+        scored = scored.select("label", F.posexplode("answers").alias("entrant", "fraud_probability"))
+        return {versions[row.entrant]: row.auc for row in roc_auc(scored, ["entrant"]).collect()}
 
 
 def line_of_succession(releases: list[Release]) -> list[str]:
@@ -102,44 +162,3 @@ def line_of_succession(releases: list[Release]) -> list[str]:
             del line[line.index(release.model_version) :]
         line.append(release.model_version)
     return line
-
-
-def _decide(
-    archive: DataFrame, verdicts: DataFrame, store: ModelStore, as_of: datetime, challenger: str, policy: PromotionPolicy
-) -> Decision:
-    *earlier, champion = line_of_succession([it for it in store.releases() if it.effective_from <= as_of])
-    predecessor = earlier[-1] if earlier else None
-
-    known = verdicts.where(is_decided() & (F.col("labeled_ts") < instant(as_of)))
-    known_before = known.where(F.col("labeled_ts") < instant(as_of - policy.test_period))
-    seen = known_before.select("transaction_id").distinct()
-    test = materialize(training_rows(archive, known).join(seen, "transaction_id", "left_anti"))
-    sizes = test.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    if min(sizes) < max(policy.min_per_class, 1):
-        return Decision(as_of, POSTPONED, champion, *sizes, champion)
-
-    finish_writes(store.trees)
-    if challenger not in store.versions():
-        examples = materialize(training_rows(archive, known_before))
-        store.save(fit(bin_examples(examples), policy.boosting), challenger)
-
-    rivals = [version for version in (challenger, predecessor) if version]
-    auc = _served_auc(test, store, [champion, *rivals])
-    best = max(rivals, key=auc.get)
-    if auc[best] <= auc[champion] + policy.margin:
-        action, best = KEPT, champion
-    else:
-        action = PROMOTED if best == challenger else ROLLED_BACK
-    compared = (champion, auc[champion], challenger, auc[challenger], predecessor, auc.get(predecessor))
-    return Decision(as_of, action, best, *sizes, *compared)
-
-
-def _served_auc(examples: DataFrame, store: ModelStore, versions: list[str]) -> dict[str, float]:
-    """The ROC AUC of each version as it would serve, that is, with the rules where it has no answer."""
-    answers = (
-        F.coalesce(ensemble_prediction(store.load(version), version).probability, rule_probability())
-        for version in versions
-    )
-    scored = examples.select("label", F.array(*answers).alias("answers"))
-    scored = scored.select("label", F.posexplode("answers").alias("entrant", "fraud_probability"))
-    return {versions[row.entrant]: row.auc for row in roc_auc(scored, ["entrant"]).collect()}

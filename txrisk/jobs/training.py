@@ -58,7 +58,8 @@ def train(
     version: str | None = None,
 ) -> Training:
     """Train on a random four fifths of each label, and test on the rest."""
-    return _train_and_test(with_split(complete_examples(examples), id_column, seed=settings.seed), store, settings, version)
+    split = with_split(complete_examples(examples), id_column, seed=settings.seed)
+    return _train_and_test(split, store, settings, version)
 
 
 def retrain(
@@ -86,9 +87,9 @@ def train_on_messages(
 
     Features are replayed in order of arrival, so the model learns from exactly what the live job would show it.
     """
-    label = (F.col("attributes.fraud_type") != GENUINE).cast("int")
-    valid = decode(messages, contract).where(is_valid())
-    arrivals = materialize(valid.select(*FEATURE_INPUT, F.when(F.col("ingest_ts") < instant(before), label).alias("label")))
+    is_fraud = F.col("attributes.fraud_type") != GENUINE
+    label = F.when(F.col("ingest_ts") < instant(before), is_fraud.cast("int")).alias("label")
+    arrivals = materialize(decode(messages, contract).where(is_valid()).select(*FEATURE_INPUT, label))
     examples = materialize(complete_examples(with_arrival_features(arrivals)))
     return store.save(fit(bin_examples(examples), settings))
 

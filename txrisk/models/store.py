@@ -8,13 +8,13 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import from_micros, instant
+from txrisk.functions.clock import from_micros, in_utc
 from txrisk.models.trees import Tree, TreeEnsemble
 from txrisk.schemas import STRING, TIMESTAMP, TREE, record
+from txrisk.session import literal_rows
 from txrisk.sources.storage import Location
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import append, finish_writes
@@ -64,9 +64,9 @@ class ModelStore:
 
     def save(self, trees: list[Tree], version: str | None = None) -> str:
         """Store a model under a version that is new, by default one made from the current time, and return that."""
-        version = version or f"gbt-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+        version = version or version_for(datetime.now(UTC))
         rows = [{"tree_id": index, "model_version": version, **tree._asdict()} for index, tree in enumerate(trees)]
-        self.add(self.trees.spark.createDataFrame(pa.Table.from_pylist(rows), TREE))
+        self.add(literal_rows(self.trees.spark, rows, TREE))
         return version
 
     def add(self, trees: DataFrame) -> None:
@@ -83,16 +83,12 @@ class ModelStore:
 
     def release(self, version: str, effective_from: datetime = FROM_THE_START, reason: str = "released") -> None:
         """Put a version in service. Running streams notice it with their next micro-batch."""
-        append(self.release_log, self.release_entry(version, effective_from, reason))
+        append(self.release_log, self.release_entry(Release(in_utc(effective_from), version, reason)))
 
-    def release_entry(self, version: str, effective_from: datetime, reason: str) -> DataFrame:
+    def release_entry(self, release: Release) -> DataFrame:
         """A row for the release log."""
-        return self.release_log.spark.range(1, numPartitions=1).select(
-            instant(effective_from).alias("effective_from"),
-            F.lit(version).alias("model_version"),
-            F.lit(reason).alias("reason"),
-            F.current_timestamp().alias("recorded_at"),
-        )
+        entry = {**release._asdict(), "recorded_at": datetime.now(UTC)}
+        return literal_rows(self.release_log.spark, [entry], RELEASES.schema)
 
     def releases(self) -> list[Release]:
         """All releases in the order in which they take effect. Of two for one instant, the later entry comes last."""
@@ -101,5 +97,10 @@ class ModelStore:
         return [Release(from_micros(start), version, reason) for start, _, version, reason in entries]
 
 
+def version_for(moment: datetime) -> str:
+    """A version name that sorts by time."""
+    return f"gbt-{in_utc(moment):%Y%m%d-%H%M%S-%f}"
+
+
 def _versions(trees: DataFrame) -> list[str]:
     return sorted(row[0] for row in trees.select("model_version").distinct().collect())

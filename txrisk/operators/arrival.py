@@ -17,24 +17,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import SECOND
-from txrisk.operators.features import SPEND_WINDOW_S, hop_from, spend_columns, spend_parts, visit
+from txrisk.operators.features import PARTS, SPEND_WINDOW_S, hop_from, spend_columns, spend_parts, visit
 from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
 from txrisk.operators.running import RunningMax, RunningSum, running_columns, with_running
 from txrisk.operators.skew import SLICE, Sliced, slice_heavy_keys, slice_rows
-from txrisk.schemas import BOOLEAN, CARD_FEATURES, DOUBLE, record
+from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, record
 from txrisk.session import materialize
 
 MEMORY_SPAN = SPEND_WINDOW_S * SECOND
-PARTS = ("rows", "wholes", "nanos")
-MEMORY_COLUMNS = ("card_id", "event_ts", "amount", "location_latitude", "location_longitude", "is_last")
 SLICES_PER_STEP = 8
 END_OF_TIME = 2**63 - 1
 
 
 def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``prev_seq`` and the card features to usable transactions that arrived by the numeric ``order``."""
-    parts = {f"_{part}": value for part, value in spend_parts().items()}
-    sliced = slice_heavy_keys(transactions.withColumns({"_at": F.unix_micros("event_ts"), **parts}), ["card_id"], order)
+    measured = transactions.withColumns({"_at": F.unix_micros("event_ts"), **spend_parts()})
+    sliced = slice_heavy_keys(measured, ["card_id"], order)
     last_arrived = RunningMax(F.struct(F.struct(*order).alias("order"), visit().alias("visit")))
     rows, columns = running_columns(sliced, {"previous": last_arrived})
 
@@ -54,7 +52,7 @@ def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq"
     else:
         heavy = materialize(_recall_within_slices(rows.where(sliced.is_heavy), sliced))
         recalled = _recall_within_slices(rows.where(~sliced.is_heavy), sliced).union(_recall_across_slices(heavy))
-    spend = spend_columns({part: F.col(f"_sum_{part}") for part in PARTS})
+    spend = spend_columns({part: F.col(f"_sum{part}") for part in PARTS})
     return recalled.withColumns(spend).select(*transactions.columns, "prev_seq", *CARD_FEATURES.names)
 
 
@@ -88,7 +86,7 @@ def card_states(transactions: DataFrame) -> DataFrame:
 
 
 def memory_from_states(states: DataFrame) -> DataFrame:
-    """Unpack :func:`card_states` into the ``MEMORY_COLUMNS`` from which a stream can start."""
+    """Unpack :func:`card_states` into the ``CARD_MEMORY`` rows from which a stream can start."""
     entries = states.select("card_id", "last_lat", "last_lon", F.size("times").alias("size"), "times", "amounts")
     entries = entries.select("*", F.posexplode(F.arrays_zip("times", "amounts")).alias("position", "entry"))
     return entries.select(
@@ -102,14 +100,14 @@ def memory_from_states(states: DataFrame) -> DataFrame:
 
 
 def memory_from_archive(archive: DataFrame) -> DataFrame:
-    """The ``MEMORY_COLUMNS`` that usable archived rows leave behind, taken in the order they were processed."""
+    """The ``CARD_MEMORY`` rows that usable archived rows leave behind, taken in the order they were processed."""
     timed = archive.withColumns({"_written": F.unix_micros("processed_timestamp"), "_at": F.unix_micros("event_ts")})
-    return remembered(timed, ["_written", "_at", "location_latitude", "location_longitude"]).select(*MEMORY_COLUMNS)
+    return remembered(timed, ["_written", "_at", "location_latitude", "location_longitude"]).select(*CARD_MEMORY.names)
 
 
 def _recall_within_slices(rows: DataFrame, sliced: Sliced) -> DataFrame:
     """Sum what each row remembers of its own slice, and mark the rows that outlast the slice."""
-    schema = record(rows.schema, _outlasts_slice=BOOLEAN, **{f"_sum_{part}": DOUBLE for part in PARTS})
+    schema = record(rows.schema, _outlasts_slice=BOOLEAN, **{f"_sum{part}": DOUBLE for part in PARTS})
     recall = partial(_recall_partition, rows_per_step=SLICES_PER_STEP * slice_rows(rows.sparkSession))
     return rows.sortWithinPartitions(*sliced.group, *sliced.order).mapInArrow(recall, schema)
 
@@ -121,8 +119,8 @@ def _recall_partition(batches: Iterator[pa.RecordBatch], rows_per_step: int) ->
         forgotten_at = first_above(times, np.arange(1, len(times) + 1), ends, times + MEMORY_SPAN)
         table = table.append_column("_outlasts_slice", [forgotten_at == ends])
         for part in PARTS:
-            sums = sums_while_remembered(table[f"_{part}"].to_numpy(), forgotten_at)
-            table = table.append_column(f"_sum_{part}", [sums])
+            sums = sums_while_remembered(table[part].to_numpy(), forgotten_at)
+            table = table.append_column(f"_sum{part}", [sums])
         yield from table.to_batches()
 
 
@@ -158,9 +156,9 @@ def _recall_across_slices(rows: DataFrame) -> DataFrame:
     timeline = numbered.withColumn("_is_memory", F.lit(0)).unionByName(
         materialize(memories).withColumn("_is_memory", F.lit(1)), allowMissingColumns=True
     )
-    ahead = {f"_ahead_{part}": RunningSum(F.col(f"_memory_{part}"), backward=True) for part in PARTS}
+    ahead = {f"_ahead{part}": RunningSum(F.col(f"_memory{part}"), backward=True) for part in PARTS}
     scanned = with_running(timeline, ["_number"], ["_newest", "_is_memory"], **ahead).where("_is_memory = 0")
-    completed = {f"_sum_{part}": F.col(f"_sum_{part}") + F.col(f"_ahead_{part}") for part in PARTS}
+    completed = {f"_sum{part}": F.col(f"_sum{part}") + F.col(f"_ahead{part}") for part in PARTS}
     return scanned.withColumns(completed).select(*rows.columns)
 
 
@@ -171,14 +169,14 @@ def _memories_by_slice(survivors: DataFrame, newest_by_slice: np.ndarray) -> Dat
     def expiring_slice(number: pd.Series, card_end: pd.Series, expiry: pd.Series) -> pd.Series:
         return pd.Series(first_above(newest_by_slice, number.to_numpy() + 1, card_end.to_numpy(), expiry.to_numpy()))
 
-    sums = [F.sum(f"_memory_{part}").alias(f"_memory_{part}") for part in PARTS]
+    sums = [F.sum(f"_memory{part}").alias(f"_memory{part}") for part in PARTS]
     expiry = F.col("_at") + MEMORY_SPAN
     traced = survivors.select(
         (F.col("_number") + 1).alias("first"),
         expiring_slice("_number", "_card_end", expiry).alias("last"),
         expiry.alias("_newest"),
         "_card_end",
-        *(F.col(f"_{part}").alias(f"_memory_{part}") for part in PARTS),
+        *(F.col(part).alias(f"_memory{part}") for part in PARTS),
     )
     expiring = traced.where("last < _card_end").groupBy(F.col("last").alias("_number"), "_newest").agg(*sums)
     spans = traced.where("first < last").groupBy("first", "last").agg(*sums)

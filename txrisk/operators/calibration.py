@@ -29,9 +29,11 @@ def log_odds(probability: Column) -> Column:
     return F.log(clipped / (1 - clipped))
 
 
-def calibrated(probability: Column, slope: Column, intercept: Column) -> Column:
-    """Apply a fitted correction."""
-    return sigmoid(slope * log_odds(probability) + intercept)
+def with_calibrated(scores: DataFrame, fits: DataFrame) -> DataFrame:
+    """Add ``calibrated_probability``, which is null for a scorer that :func:`fit_calibration` has not seen."""
+    corrected = sigmoid(F.col("slope") * log_odds(F.col("fraud_probability")) + F.col("intercept"))
+    matched = lookup(scores, fits.select("model_version", "slope", "intercept"), ["model_version"], "left")
+    return matched.select(*scores.columns, corrected.alias("calibrated_probability"))
 
 
 def fit_calibration(scores: DataFrame) -> DataFrame:

@@ -4,37 +4,62 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import minute_start
 from txrisk.functions.numeric import is_finite
 from txrisk.operators.incidents import BACKLOG_METRIC, LAG_METRIC
 
+CPU_METRIC = "cpu_utilization"
 PANEL_BY_METRIC = {"publish_count": "publish_rate", BACKLOG_METRIC: "backlog", LAG_METRIC: "lag"}
 
 # Who logs a rejected message, and in what words.
 FAILURE_SOURCE = "stream_step"
 FAILURE_PHRASES = ("Schema validation failed", "JSON decoding failed")
 
-LINE = ("panel", "environment", "resource_name", "series", "minute_start")
+SERIES = ("panel", "environment", "resource_name", "series")
+LINE = (*SERIES, "minute_start")
+
+
+def is_charted() -> Column:
+    """Whether a sample belongs on one of the metric panels."""
+    return F.col("metric_type").isin(*PANEL_BY_METRIC) & is_finite("reading")
+
+
+def panel_name() -> Column:
+    return F.coalesce(*(F.when(F.col("metric_type") == metric, panel) for metric, panel in PANEL_BY_METRIC.items()))
+
+
+def panel_value() -> Column:
+    """Aggregate a minute's readings to messages published per second, mean backlog or highest lag."""
+    return (
+        F.when(F.col("panel") == "publish_rate", F.sum("reading") / 60)
+        .when(F.col("panel") == "backlog", F.avg("reading"))
+        .otherwise(F.max("reading"))
+        .alias("panel_value")
+    )
 
 
 def metric_panels(samples: DataFrame) -> DataFrame:
-    """Messages published per second, mean backlog and highest lag of each series. A repeated sample counts once."""
-    metric, panel = F.col("metric_type"), F.col("panel")
-    readings = samples.where(metric.isin(*PANEL_BY_METRIC) & is_finite("reading")).withColumns(
-        {
-            "panel": F.coalesce(*(F.when(metric == name, title) for name, title in PANEL_BY_METRIC.items())),
-            "minute_start": minute_start("sample_ts"),
-        }
+    """One point per series and minute. A repeated sample counts once."""
+    placed = samples.withColumns({"panel": panel_name(), "minute_start": minute_start("sample_ts")})
+    readings = placed.where(is_charted()).select("sample_id", *LINE, "reading").distinct()
+    return readings.groupBy(*LINE).agg(panel_value())
+
+
+def cpu_panel(samples: DataFrame) -> DataFrame:
+    """Each job's number of workers in a minute, their mean CPU use, and that of the busiest."""
+    job = "environment", "job_name", "minute_start"
+    readings = samples.where((F.col("metric_type") == CPU_METRIC) & is_finite("reading")).withColumns(
+        {"job_name": F.col("resource_name"), "minute_start": minute_start("sample_ts")}
     )
-    value = (
-        F.when(panel == "publish_rate", F.sum("reading") / 60)
-        .when(panel == "backlog", F.avg("reading"))
-        .otherwise(F.max("reading"))
+    workers = readings.select("sample_id", *job, "series", "reading").distinct().groupBy(*job, "series")
+    return (
+        workers.agg(F.avg("reading").alias("cpu"))
+        .groupBy(*job)
+        .agg(F.count("*").alias("workers"), F.avg("cpu").alias("cpu_mean"), F.max("cpu").alias("cpu_busiest"))
     )
-    return readings.select("sample_id", *LINE, "reading").distinct().groupBy(*LINE).agg(value.alias("panel_value"))
 
 
 def failure_panel(logs: DataFrame) -> DataFrame:

@@ -15,7 +15,13 @@ from txrisk.operators.scoring import with_scores
 CONTENT_COLUMNS = ("event_ts", "card_id", "amount", "merchant_id")
 
 # Upper ends of the lateness buckets. After 26 hours no journey is impossible, so no card state matters any more.
-LATENESS_LIMITS = {"in_order": 0, "up_to_1m": MINUTE, "up_to_10m": 10 * MINUTE, "up_to_1h": HOUR, "up_to_26h": 26 * HOUR}
+LATENESS_LIMITS = {
+    "in_order": 0,
+    "up_to_1m": MINUTE,
+    "up_to_10m": 10 * MINUTE,
+    "up_to_1h": HOUR,
+    "up_to_26h": 26 * HOUR,
+}
 LATEST_BUCKET = "longer"
 
 
@@ -96,8 +102,8 @@ def busiest_cards(transactions: DataFrame, min_share: float = 0.01) -> DataFrame
         F.collect_list(F.struct("card_id", F.col("count").alias("estimated_rows"))).alias("candidates"),
         F.sum("count").alias("total_rows"),
     )
-    share = F.col("estimated_rows") / F.col("total_rows")
-    return gathered.select(F.inline("candidates"), "total_rows").where(F.col("card_id").isNotNull() & (share >= min_share))
+    is_busy = F.col("card_id").isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= min_share)
+    return gathered.select(F.inline("candidates"), "total_rows").where(is_busy)
 
 
 def _identity() -> list[Column]:

@@ -22,6 +22,7 @@ from txrisk.schemas import CARD_FEATURES, MODEL_INPUT
 SPEND_WINDOW_S = 600
 SPEND_WINDOWS = {"10m": SPEND_WINDOW_S}
 FEATURE_INPUT = ("seq", "card_id", "event_ts", "amount", "location_latitude", "location_longitude")
+PARTS = ("_rows", "_wholes", "_nanos")
 HOP_COLUMNS = ("prev_seq", "distance_km", "elapsed_s", "speed_kmh", "impossible_travel")
 
 
@@ -70,15 +71,15 @@ def with_hops(transactions: DataFrame) -> DataFrame:
 
 
 def spend_parts() -> dict[str, Column]:
-    """What one transaction adds to a window, in parts that sum exactly."""
-    return {"rows": F.lit(1.0), "wholes": whole_units("amount"), "nanos": nano_units("amount")}
+    """What one transaction adds to a window, in the ``PARTS`` that sum exactly."""
+    return dict(zip(PARTS, (F.lit(1.0), whole_units("amount"), nano_units("amount")), strict=True))
 
 
 def spend_columns(sums: Mapping[str, Column], window_name: str = "10m") -> dict[str, Column]:
     """The count and spend of a window from the sums of its :func:`spend_parts`."""
     return {
-        f"tx_count_{window_name}": sums["rows"].cast("long"),
-        f"tx_sum_{window_name}": rounded_to_cents(sums["wholes"], sums["nanos"]),
+        f"tx_count_{window_name}": sums["_rows"].cast("long"),
+        f"tx_sum_{window_name}": rounded_to_cents(sums["_wholes"], sums["_nanos"]),
     }
 
 
@@ -124,16 +125,16 @@ def _scan_windows(transactions: DataFrame, windows: Mapping[str, int], **extras:
     for name, length in lengths.items():
         block = (f"_block_{name}",)
         for part, value in parts.items():
-            earlier[f"_{part}_{name}"] = RunningSum(F.when(delay == 0, value), block)
-            echoes[f"_echo_{part}_{name}"] = RunningSum(F.when(delay == length, value), block, backward=True)
+            earlier[f"_earlier{part}_{name}"] = RunningSum(F.when(delay == 0, value), block)
+            echoes[f"_echo{part}_{name}"] = RunningSum(F.when(delay == length, value), block, backward=True)
 
     sliced = slice_heavy_keys(timeline, ["card_id"], ["_at", "_delay", "seq"])
     rows, columns = running_columns(sliced, echoes | earlier | extras)
     for length in sorted(set(lengths.values())):
-        heard = [f"_echo_{part}_{name}" for name in lengths if lengths[name] == length for part in parts]
+        heard = [f"_echo{part}_{name}" for name in lengths if lengths[name] == length for part in parts]
         rows = rows.withColumns({name: columns[name] for name in heard}).where(delay != length)
     rows = rows.withColumns({name: columns[name] for name in earlier | extras})
     for name in windows:
-        sums = {part: own + F.col(f"_{part}_{name}") + F.col(f"_echo_{part}_{name}") for part, own in parts.items()}
+        sums = {it: own + F.col(f"_earlier{it}_{name}") + F.col(f"_echo{it}_{name}") for it, own in parts.items()}
         rows = rows.withColumns(spend_columns(sums, name))
     return rows

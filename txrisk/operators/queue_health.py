@@ -22,9 +22,10 @@ from txrisk.operators.quantiles import count_where, distribution, percentile
 from txrisk.operators.running import RunningSum, with_running
 from txrisk.session import materialize
 
-# End-to-end latency must stay under the limit and should stay under the goal.
+# End-to-end latency must stay under the limit and should stay under the goal. Reaching the queue has its own limit.
 LATENCY_LIMIT_MS = 500
 LATENCY_GOAL_MS = 200
+INGESTION_LIMIT_MS = 1000
 BACKLOG_TICK = 10 * SECOND
 
 
@@ -65,9 +66,26 @@ def daily_latency(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def daily_ingestion_delay(transactions: DataFrame) -> DataFrame:
+    """Exact percentiles of the time from a card's use to the queue, by ingest day, and the share within the limit."""
+    delay = F.greatest(micros_between("event_ts", "ingest_ts"), F.lit(0)).alias("delay")
+    delays = transactions.where(F.col("event_ts").isNotNull()).select(utc_date("ingest_ts").alias("ingest_date"), delay)
+    in_time = count_where(F.col("delay") < INGESTION_LIMIT_MS * MILLISECOND)
+    return (
+        distribution(delays, ["ingest_date"], "delay")
+        .groupBy("ingest_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            *((percentile("delay", percent) / MILLISECOND).alias(f"p{percent}_ms") for percent in (50, 99)),
+            (in_time / F.sum("count")).alias("share_under_1s"),
+        )
+    )
+
+
 def backlog(deliveries: DataFrame) -> DataFrame:
     """Mean and peak number of waiting messages, read every ten seconds, in each minute from first to last publish."""
-    first, last = deliveries.agg(*(period_number(F.unix_micros(end("ingest_ts")), MINUTE) for end in (F.min, F.max))).first()
+    minute = period_number(F.unix_micros("ingest_ts"), MINUTE)
+    first, last = deliveries.agg(F.min(minute), F.max(minute)).first()
     per_minute = MINUTE // BACKLOG_TICK
     start, stop = (0, 0) if first is None else (first * per_minute, (last + 1) * per_minute)
     tasks = 1 + (stop - start) // (30 * DAY // BACKLOG_TICK)

@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import utc_date
 from txrisk.jobs import archive as jobs
 from txrisk.models.scorers import ensemble_prediction
 from txrisk.models.trees import TreeEnsemble
@@ -66,7 +65,9 @@ def linked_card_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_rings(load(spark, data_dir, "tx_archive"))
 
 
-def scan_archive(spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END) -> DataFrame:
+def scan_archive(
+    spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END
+) -> DataFrame:
     """The archived rows of a range of event time, read from the days that it overlaps only."""
     return _partitioned_archive(spark, data_dir).read_between(start, end).select(*ARCHIVE_ROW.names)
 
@@ -76,7 +77,7 @@ def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _partitioned_archive(spark, data_dir)
     scored = jobs.score_table(load_transactions(spark, data_dir))
     appended = jobs.append_scored(scored, archive, scratch_table(spark, SET_ASIDE))
-    new = appended.groupBy(utc_date("event_ts").alias("event_date")).count()
+    new = archive.read(appended).groupBy("event_date").count()
     totals = F.count("*").alias("total_rows"), F.count_if("is_fraud").alias("flagged_rows")
     days = archive.read().groupBy("event_date").agg(*totals).join(new, "event_date", "left")
     return days.select("event_date", "total_rows", F.zeroifnull("count").alias("new_rows"), "flagged_rows")
@@ -101,8 +102,11 @@ def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_fallback_rows(spark: SparkSession, data_dir: str, version: str = NEWEST_MODEL) -> DataFrame:
     """After a model outage, give the model's score to the rows that went without, and return the archive."""
     prediction = ensemble_prediction(TreeEnsemble.load(load(spark, data_dir, "model_trees"), version), version)
-    updated = jobs.rescore(_partitioned_archive(spark, data_dir), scratch_table(spark, ALERTS), prediction)
-    return updated.select("transaction_id", "event_ts", *SCORE.names, "rescored")
+    archive = _partitioned_archive(spark, data_dir)
+    files = jobs.rescore(archive, scratch_table(spark, ALERTS), prediction)
+    rescored = archive.read(files).withColumn("rescored", F.lit(True))
+    others = archive.read(sorted(set(archive.files()) - set(files))).withColumn("rescored", F.lit(False))
+    return rescored.union(others).select("transaction_id", "event_ts", *SCORE.names, "rescored")
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:

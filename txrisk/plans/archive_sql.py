@@ -51,7 +51,8 @@ EXACT_ACTIVE_CARDS = """
 SELECT event_date, count(*) FILTER (age = 0) AS row_count, count(DISTINCT card_id) FILTER (age = 0) AS cards_day,
        count(DISTINCT card_id) FILTER (age < 7) AS cards_7d, count(DISTINCT card_id) AS cards_total
 FROM (SELECT event_date, card_id, event_date - event_ts::DATE AS age
-      FROM (SELECT DISTINCT event_ts::DATE AS event_date FROM tx_archive) JOIN tx_archive ON event_ts::DATE <= event_date)
+      FROM (SELECT DISTINCT event_ts::DATE AS event_date FROM tx_archive)
+      JOIN tx_archive ON event_ts::DATE <= event_date)
 GROUP BY event_date
 """
 

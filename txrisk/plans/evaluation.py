@@ -1,4 +1,4 @@
-"""Queries that judge the archived scores against true outcomes."""
+"""Queries that measure the archived scores against true outcomes."""
 
 from __future__ import annotations
 

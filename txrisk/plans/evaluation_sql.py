@@ -26,7 +26,8 @@ measured AS (
          (SELECT coalesce(avg((label = prediction)::INT), 0) FROM scores WHERE label = class) AS r,
          (SELECT count(*) FROM scores WHERE label = class) AS n
   FROM (VALUES (0), (1)) both_classes(class)),
-classes AS (SELECT *, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f, n / greatest(sum(n) OVER (), 1) AS share FROM measured)
+classes AS (
+  SELECT *, if(p + r = 0, 0, 2 * p * r / (p + r)) AS f, n / greatest(sum(n) OVER (), 1) AS share FROM measured)
 SELECT entry, p AS precision_score, r AS recall_score, f AS f1_score, n AS support FROM classes
 UNION ALL SELECT 'accuracy', NULL, NULL, coalesce(avg((label = prediction)::INT), 0), count(*) FROM scores
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(n)::BIGINT FROM classes
@@ -78,10 +79,12 @@ tested AS (
          len([edge FOR edge IN inner_edges IF edge <= value]) AS own_bin
   FROM observed JOIN edges USING (feature)),
 shares AS (
-  SELECT event_date, feature, bin, count(value) AS n, (count(value) FILTER (own_bin = bin) + 0.5) / (n + 0.5 * bins) AS share
+  SELECT event_date, feature, bin, count(value) AS n,
+         (count(value) FILTER (own_bin = bin) + 0.5) / (n + 0.5 * bins) AS share
   FROM tested GROUP BY event_date, feature, bin, bins)
 SELECT served.event_date, feature, served.n AS value_count,
-       sum((served.share - trained.share) * ln(served.share / trained.share)) FILTER (served.n > 0 AND trained.n > 0) AS psi
+       sum((served.share - trained.share) * ln(served.share / trained.share))
+         FILTER (served.n > 0 AND trained.n > 0) AS psi
 FROM (FROM shares WHERE event_date IS NOT NULL) served
 LEFT JOIN (FROM shares WHERE event_date IS NULL) trained USING (feature, bin)
 GROUP BY ALL

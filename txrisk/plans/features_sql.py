@@ -23,7 +23,8 @@ JOIN ({trailing_spend(USABLE, "24h", 86_400)}) USING (seq)
 """
 
 TRAVEL_HOPS = f"""
-SELECT seq, card_id, prev_seq, distance_km, elapsed_s, speed_kmh, impossible_travel FROM ({hops(USABLE, "event_ts, seq")})
+SELECT seq, card_id, prev_seq, distance_km, elapsed_s, speed_kmh, impossible_travel
+FROM ({hops(USABLE, "event_ts, seq")})
 """
 
 FEATURE_VECTORS = f"SELECT seq, transaction_id, [amount, {FEATURE_COLUMNS}]::DOUBLE[] AS features FROM ({BATCH})"

@@ -31,7 +31,8 @@ def routed(relaxed: bool = False, proposed: bool = False) -> str:
            json_each(place) GROUP BY ALL),
     found AS MATERIALIZED (
       SELECT seq, parent, key, value ->> '$' AS text, try_cast(text AS DOUBLE) AS number,
-             CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'NUMBER' ELSE json_type(value) END AS kind
+             CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'NUMBER'
+                  ELSE json_type(value) END AS kind
       FROM (SELECT seq, '' AS parent, 'root' AS key, document AS value FROM documents WHERE document IS NOT NULL
             UNION ALL FROM top UNION ALL FROM nested)),
     fields(parent, key, field, wanted, required) AS (VALUES
@@ -102,7 +103,8 @@ WITH labelled AS (
 SELECT ingest_date, producer, route AS reason, count(*) AS rejected,
        sum(octet_length(payload))::BIGINT AS rejected_bytes, min(seq) AS first_seq, sent,
        count(*) / sent AS rejected_share
-FROM labelled JOIN (SELECT ingest_date, producer, count(*) AS sent FROM labelled GROUP BY ALL) USING (ingest_date, producer)
+FROM labelled
+JOIN (SELECT ingest_date, producer, count(*) AS sent FROM labelled GROUP BY ALL) USING (ingest_date, producer)
 WHERE route != 'valid'
 GROUP BY ingest_date, producer, route, sent
 """

@@ -14,6 +14,11 @@ def operations_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.unionByName(dashboard.failure_panel(load(spark, data_dir, "worker_logs")))
 
 
+def worker_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's workers and their CPU use per minute. A busiest worker far above the mean points to a heavy card."""
+    return dashboard.cpu_panel(load(spark, data_dir, "metric_samples"))
+
+
 def lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents in which a job's lag stayed above a minute for at least a minute."""
     minutes = incidents.lag_by_minute(load(spark, data_dir, "metric_samples"))
@@ -41,6 +46,11 @@ def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_health.publish_rate(load(spark, data_dir, "messages"))
 
 
+def ingestion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long transactions take to reach the queue on each day, against the target of one second."""
+    return queue_health.daily_ingestion_delay(load(spark, data_dir, "transactions"))
+
+
 def peak_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's busiest second and minute, to size the job for bursts."""
     return queue_health.hourly_peaks(load(spark, data_dir, "transactions"))

@@ -14,10 +14,13 @@ def runs(minutes: str, limit: int) -> str:
     """
 
 
-READINGS = "SELECT DISTINCT *, date_trunc('minute', sample_ts) AS minute_start FROM metric_samples WHERE isfinite(reading)"
+READINGS = """
+SELECT DISTINCT *, date_trunc('minute', sample_ts) AS minute_start FROM metric_samples WHERE isfinite(reading)
+"""
 
 DASHBOARD = f"""
-SELECT CASE metric_type WHEN 'publish_count' THEN 'publish_rate' WHEN 'system_lag' THEN 'lag' ELSE 'backlog' END AS panel,
+SELECT CASE metric_type WHEN 'publish_count' THEN 'publish_rate' WHEN 'system_lag' THEN 'lag'
+            ELSE 'backlog' END AS panel,
        environment, resource_name, series, minute_start,
        CASE metric_type WHEN 'publish_count' THEN sum(reading) / 60 WHEN 'system_lag' THEN max(reading)
             ELSE avg(reading) END AS panel_value
@@ -25,12 +28,21 @@ FROM ({READINGS})
 WHERE metric_type IN ('publish_count', 'undelivered_messages', 'system_lag')
 GROUP BY metric_type, environment, resource_name, series, minute_start
 UNION ALL
-SELECT 'validation_failures', environment, coalesce(job_name, ''), '', date_trunc('minute', log_ts), count(DISTINCT log_id)
-FROM (SELECT *, translate(text_payload, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM worker_logs)
+SELECT 'validation_failures', environment, coalesce(job_name, ''), '', date_trunc('minute', log_ts),
+       count(DISTINCT log_id)
+FROM (SELECT *, translate(text_payload, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+      FROM worker_logs)
 WHERE resource_type = 'stream_step' AND (text LIKE '%schema validation failed%' OR text LIKE '%json decoding failed%')
 GROUP BY ALL
 """
 
+WORKER_CPU = f"""
+SELECT environment, job_name, minute_start, count(*) AS workers, avg(cpu) AS cpu_mean, max(cpu) AS cpu_busiest
+FROM (SELECT environment, resource_name AS job_name, minute_start, series, avg(reading) AS cpu
+      FROM ({READINGS}) WHERE metric_type = 'cpu_utilization' GROUP BY ALL)
+GROUP BY ALL
+"""
+
 LAG_BY_MINUTE = f"""
 SELECT resource_name AS subject, minute_start, max(reading) AS value
 FROM ({READINGS}) WHERE metric_type = 'system_lag' GROUP BY ALL
@@ -72,6 +84,15 @@ SELECT date_trunc('minute', ingest_ts) AS minute_start, count(*) AS message_coun
 FROM messages GROUP BY minute_start
 """
 
+INGESTION_DELAY = """
+SELECT ingest_ts::DATE AS ingest_date, count(*) AS row_count,
+       list(ms ORDER BY ms)[(count(*) * 50 + 99) // 100] AS p50_ms,
+       list(ms ORDER BY ms)[(count(*) * 99 + 99) // 100] AS p99_ms, avg((ms < 1000)::INT) AS share_under_1s
+FROM (SELECT ingest_ts, greatest(epoch_us(ingest_ts) - epoch_us(event_ts), 0) / 1000 AS ms
+      FROM transactions WHERE event_ts IS NOT NULL)
+GROUP BY ingest_date
+"""
+
 HOURLY_PEAKS = """
 WITH arrivals AS (SELECT seq, ingest_ts, epoch_us(ingest_ts) AS us FROM transactions),
 loads AS (
@@ -92,7 +113,8 @@ FROM messages LEFT JOIN message_acks USING (seq) GROUP BY seq, ingest_ts
 MEAN_BACKLOG = f"""
 WITH ticks AS (
   SELECT unnest(generate_series(date_trunc('minute', min(ingest_ts)),
-                                date_trunc('minute', max(ingest_ts)) + INTERVAL 50 SECONDS, INTERVAL 10 SECONDS)) AS tick
+                                date_trunc('minute', max(ingest_ts)) + INTERVAL 50 SECONDS,
+                                INTERVAL 10 SECONDS)) AS tick
   FROM messages),
 levels AS (
   SELECT tick, count(seq) AS waiting

@@ -23,7 +23,8 @@ NEWEST_MODEL = "gbt-4"
 
 def rule_score(spark: SparkSession, data_dir: str, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """The fallback rules' score and decision for each example."""
-    return with_scores(load(spark, data_dir, "training_examples"), threshold=threshold).select("example_id", *SCORE.names)
+    scored = with_scores(load(spark, data_dir, "training_examples"), threshold=threshold)
+    return scored.select("example_id", *SCORE.names)
 
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from txrisk.session import scratch_folder
 from txrisk.sources.datasets import load, load_transactions
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import CURRENT_LABELS, DEAD_LETTERS, LIVE_SCORES, MESSAGES, TRANSACTIONS, Outputs
-from txrisk.streaming import alerts, dedup, event_order, overdue, scoring
+from txrisk.streaming import alerts, dashboard, dedup, event_order, overdue, scoring
 from txrisk.streaming.card_state import StartingMemory
 from txrisk.streaming.dedup import INGEST_ORDER
 from txrisk.streaming.labels import start_label_upserts
@@ -123,7 +123,8 @@ def stream_event_order_features(
     spark: SparkSession, data_dir: str, allowance_s: int = event_order.ALLOWANCE_S
 ) -> DataFrame:
     """Event-order features from a stream that waits ``allowance_s`` for late rows, with those that came too late."""
-    replay, too_late = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True), scratch_table(spark, TRANSACTIONS)
+    replay = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True)
+    too_late = scratch_table(spark, TRANSACTIONS)
     arrivals = replay.stream()
     released = Feed.at(spark, scratch_folder(spark, "feed"), arrivals.schema, event_order.EVENT_ORDER)
     event_order.start_reordering(arrivals, released, too_late, replay.options(), allowance_s).awaitTermination()
@@ -140,17 +141,26 @@ def stream_fraud_volume_alert(spark: SparkSession, data_dir: str, limit: int = F
 
 def stream_lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of lag incidents after all samples have arrived."""
-    replay, incidents = Replay(load(spark, data_dir, "metric_samples"), ANY_ORDER), scratch_table(spark, alerts.INCIDENTS)
+    replay = Replay(load(spark, data_dir, "metric_samples"), ANY_ORDER)
+    incidents = scratch_table(spark, alerts.INCIDENTS)
     alerts.start_lag_watch(replay.stream(), incidents, replay.options()).awaitTermination()
     return incidents.read().select(*alerts.INCIDENTS.schema.names)
 
 
+def stream_metric_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's publish-rate, backlog and lag points, appended minute by minute as samples stream in."""
+    replay = Replay(load(spark, data_dir, "metric_samples"), ("sample_ts", "sample_id"), closed=True)
+    panels = scratch_table(spark, dashboard.PANELS)
+    dashboard.start_dashboard(replay.stream(), panels, replay.options()).awaitTermination()
+    return panels.read().select(*dashboard.PANELS.schema.names)
+
+
 def stream_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that missed their acknowledgement deadline. A replay is finite, so it forgets no stray ack."""
     messages = Replay(load(spark, data_dir, "messages").select("seq", "ingest_ts"), INGEST_ORDER, closed=True)
     acks = Replay(load(spark, data_dir, "message_acks").select("seq", "ack_ts"), ("ack_ts", "seq"), closed=True)
-    table = scratch_table(spark, overdue.OVERDUE)
-    job = overdue.start_overdue_watch(messages.stream(), acks.stream(), table, messages.options(), max_clock_skew_s=None)
+    table, options = scratch_table(spark, overdue.OVERDUE), messages.options()
+    job = overdue.start_overdue_watch(messages.stream(), acks.stream(), table, options, max_clock_skew_s=None)
     job.awaitTermination()
     return table.read().select(*overdue.OVERDUE.schema.names)
 
@@ -165,7 +175,8 @@ def stream_upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_transactions(
     spark: SparkSession, data_dir: str, order: tuple[str, ...] = ("seq",), closed: bool = False
 ) -> Replay:
-    return Replay(load_transactions(spark, data_dir).select("ingest_ts", "transaction_id", *FEATURE_INPUT), order, closed)
+    transactions = load_transactions(spark, data_dir).select("ingest_ts", "transaction_id", *FEATURE_INPUT)
+    return Replay(transactions, order, closed)
 
 
 def _replay_enriching(

@@ -2,7 +2,7 @@
 
 from txrisk.plans.features_sql import LIVE
 from txrisk.plans.ingest_sql import ROUTED, VALID_TRANSACTIONS
-from txrisk.plans.monitoring_sql import LAG_BY_MINUTE, LAG_INCIDENTS
+from txrisk.plans.monitoring_sql import DASHBOARD, LAG_BY_MINUTE, LAG_INCIDENTS
 from txrisk.plans.shared_sql import (
     FEATURE_COLUMNS,
     SCORE_COLUMNS,
@@ -59,7 +59,8 @@ SELECT seq, {SCORE_COLUMNS} FROM ({scored(model_answers(LIVE, SCHEDULED_VERSION)
 NOT_REDELIVERED = f"""
 FROM ({USABLE})
 QUALIFY transaction_id IS NULL OR coalesce(
-  epoch_us(ingest_ts) - lag(epoch_us(ingest_ts)) OVER (PARTITION BY transaction_id ORDER BY ingest_ts, seq) > 3600000000,
+  epoch_us(ingest_ts) - lag(epoch_us(ingest_ts)) OVER (PARTITION BY transaction_id ORDER BY ingest_ts, seq)
+    > 3600000000,
   true)
 """
 
@@ -75,7 +76,8 @@ FROM ({TIMED}) timed LEFT JOIN ({event_order_features(f"FROM ({TIMED}) WHERE NOT
 """
 
 FRAUD_NOTIFICATIONS = f"""
-SELECT date_trunc('minute', ingest_ts) AS minute_start, count(*) AS flagged_rows, count(DISTINCT card_id) AS flagged_cards
+SELECT date_trunc('minute', ingest_ts) AS minute_start, count(*) AS flagged_rows,
+       count(DISTINCT card_id) AS flagged_cards
 FROM ({scored(LIVE)}) WHERE is_fraud GROUP BY minute_start HAVING count(*) > 2
 """
 
@@ -84,6 +86,8 @@ SELECT *, NOT EXISTS (FROM ({LAG_BY_MINUTE}) WHERE subject = job_name AND minute
 FROM ({LAG_INCIDENTS})
 """
 
+METRIC_PANELS = f"FROM ({DASHBOARD}) WHERE panel != 'validation_failures'"
+
 OVERDUE_MESSAGES = """
 SELECT seq, ingest_ts, deadline_ts
 FROM (SELECT *, ingest_ts + INTERVAL 60 SECONDS AS deadline_ts FROM messages) sent

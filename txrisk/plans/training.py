@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 from itertools import pairwise
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import from_micros
-from txrisk.jobs import promotion, training
+from txrisk.jobs import training
+from txrisk.jobs.promotion import DECISIONS, Cycle, PromotionPolicy
 from txrisk.models.boosting import Boosting
 from txrisk.operators import drift, splits
 from txrisk.operators.evaluation import predicted_fraud
@@ -17,6 +19,8 @@ from txrisk.operators.labels import complete_examples, training_rows
 from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.plans.scoring import CURRENT_MODEL, NEWEST_MODEL
 from txrisk.plans.scratch import scratch_store, scratch_table
+from txrisk.schemas import BOOLEAN, DOUBLE, INT, record
+from txrisk.session import literal_rows, run_together
 from txrisk.sources.datasets import load
 from txrisk.sources.layouts import TRAINING_ROWS
 
@@ -63,8 +67,8 @@ def retrain_from_archive(spark: SparkSession, data_dir: str, test_from: date = T
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate tree depth and fraud weight, and save a model with the best pair."""
     tuning = training.tune(load(spark, data_dir, "training_examples"), scratch_store(spark), CANDIDATES)
-    rows = [(it.max_depth, it.fraud_weight, auc, it == tuning.best) for it, auc in tuning.mean_auc.items()]
-    return spark.createDataFrame(rows, "max_depth int, fraud_weight int, mean_auc double, is_best boolean")
+    rows = [{**asdict(it), "mean_auc": auc, "is_best": it == tuning.best} for it, auc in tuning.mean_auc.items()]
+    return literal_rows(spark, rows, record(max_depth=INT, fraud_weight=INT, mean_auc=DOUBLE, is_best=BOOLEAN))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, cycles: int = 2) -> DataFrame:
@@ -74,7 +78,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, cycles: int = 2) ->
     equal shares by the time they came: the first share is history, and a cycle runs after each further one.
     """
     archive, verdicts = load(spark, data_dir, "tx_archive"), load(spark, data_dir, "fraud_labels")
-    store, decisions = scratch_store(spark), scratch_table(spark, promotion.DECISIONS)
+    store, decisions = scratch_store(spark), scratch_table(spark, DECISIONS)
     store.add(load(spark, data_dir, "model_trees"))
     store.release(CURRENT_MODEL)
     store.release(NEWEST_MODEL)
@@ -82,8 +86,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, cycles: int = 2) ->
     shares = [(index + 1) / (cycles + 1) for index in range(cycles + 1)]
     frauds = verdicts.where(F.col("label") == 1)
     ends = frauds.agg(F.percentile_approx(F.unix_micros("labeled_ts"), shares)).first()[0] or []
-    for start, end in pairwise(from_micros(micros + 1) for micros in ends):
-        promotion.run_cycle(archive, verdicts, store, decisions, end, promotion.PromotionPolicy(test_period=end - start))
+    periods = pairwise(from_micros(micros + 1) for micros in sorted(set(ends)))
+    schedule = [Cycle(archive, verdicts, store, end, PromotionPolicy(end - start)) for start, end in periods]
+    run_together(spark, *(cycle.prepare for cycle in schedule))
+    for cycle in schedule:
+        cycle.run(decisions)
     return decisions.read().orderBy("decided_at")
 
 

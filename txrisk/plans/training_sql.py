@@ -9,7 +9,8 @@ unnest([CASE WHEN isfinite(x) THEN x END FOR x IN [amount, {FEATURE_COLUMNS}]::D
 """
 
 CLASS_BALANCE = f"""
-WITH classes AS (SELECT label, count(*) AS size, round(count(*) / 5) AS held_out FROM ({COMPLETE_EXAMPLES}) GROUP BY label),
+WITH classes AS (
+  SELECT label, count(*) AS size, round(count(*) / 5) AS held_out FROM ({COMPLETE_EXAMPLES}) GROUP BY label),
 parts AS (
   SELECT 'test' AS split, label, held_out AS size FROM classes
   UNION ALL SELECT 'train', label, size - held_out FROM classes
@@ -31,5 +32,6 @@ TRAINING_ROWS = f"""
 SELECT transaction_id, event_ts, amount, {FEATURE_COLUMNS}, label
 FROM tx_archive JOIN ({CURRENT_LABELS}) USING (transaction_id)
 WHERE {FINITE_FEATURES}
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY processed_timestamp, event_ts, amount, {FEATURE_COLUMNS}) = 1
+QUALIFY row_number() OVER (
+  PARTITION BY transaction_id ORDER BY processed_timestamp, event_ts, amount, {FEATURE_COLUMNS}) = 1
 """

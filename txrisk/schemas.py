@@ -87,7 +87,17 @@ ALERT = record(
 
 FEATURE_ROW = record(record(seq=LONG, transaction_id=STRING, event_ts=TIMESTAMP, card_id=STRING), MODEL_INPUT)
 
-# Times are microseconds since 1970.
+# One row that a card remembers. ``is_last`` marks the one that arrived last, whose position counts.
+CARD_MEMORY = record(
+    card_id=STRING,
+    event_ts=TIMESTAMP,
+    amount=DOUBLE,
+    location_latitude=DOUBLE,
+    location_longitude=DOUBLE,
+    is_last=BOOLEAN,
+)
+
+# All that a card remembers. Times are microseconds since 1970.
 CARD_STATE = record(
     card_id=STRING, times=ArrayType(LONG), amounts=ArrayType(DOUBLE), last_lat=DOUBLE, last_lon=DOUBLE, last_time=LONG
 )

@@ -6,10 +6,14 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from txrisk.sources.storage import Location
 
@@ -29,6 +33,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
+
 
 def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
@@ -49,7 +55,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the shared checkpoint folder. It lasts as long as the application."""
-    return str(Location.of(spark, checkpoint_root(spark)).add_temporary_folder(f"txrisk-{purpose}"))
+    folder = Location.of(spark, checkpoint_root(spark)).add_temporary_folder(f"txrisk-{purpose}")
+    _short_lived.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that a job that never ends does not hoard them."""
+    folders: list[Location] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,6 +81,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def literal_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    """A few rows as a constant of the plan, which unlike a list of Python objects needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache while several actions read them."""
@@ -73,5 +99,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = 8) -> list[Result]:
     """Submit independent jobs side by side and return their results. All have ended before an error is raised."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

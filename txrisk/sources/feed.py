@@ -57,7 +57,7 @@ class Feed(Table):
         return read_feed(self.spark, str(self.folder), self.layout.schema, files_per_batch)
 
     def heartbeat(self, now: datetime) -> None:
-        """Tell the readers of a time-ordered feed that nothing before ``now`` will follow, by a row with only a time."""
+        """Add a row with only a time, which tells readers of a time-ordered feed that nothing earlier will follow."""
         append(self, self.spark.range(1, numPartitions=1).select(instant(now).alias(self.order[0])))
 
     def close(self) -> None:

@@ -99,3 +99,4 @@ class Location:
         if not self.made_by_this_run:
             raise PermissionError(f"{self} was not made by this run")
         self.system.delete(self.path, True)
+        self.system.cancelDeleteOnExit(self.path)

@@ -11,11 +11,12 @@ from typing import Self
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType
+from pyspark.sql.types import DataType, DateType, StructField, StructType
 
 from txrisk.functions.clock import instant, shifted, utc_date
 from txrisk.functions.numeric import all_of
 from txrisk.schemas import INT, record
+from txrisk.session import literal_rows
 from txrisk.sources.storage import Location
 
 COLUMNS_FILE = "_columns.json"
@@ -68,13 +69,14 @@ class Layout:
         """Select this layout's columns. An absent one becomes null, and a null in a required one fails the write."""
         present = set(rows.columns)
 
-        def column(name: str) -> Column:
-            value = (F.col(name) if name in present else F.lit(None)).cast(self.schema[name].dataType.simpleString())
-            if name in self.required:
-                value = F.coalesce(value, F.raise_error(f"{name} is required"))
-            return value.alias(name)
+        def column(field: StructField) -> str:
+            value = f"CAST({f'`{field.name}`' if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
+            if field.name in self.required:
+                value = f"coalesce({value}, raise_error('{field.name} is required'))"
+            return f"{value} AS `{field.name}`"
 
-        return rows.select(*map(column, self.schema.names), *([self.partitioning.value()] if self.partitioning else []))
+        conforming = rows.selectExpr(*map(column, self.schema.fields))
+        return conforming.select("*", self.partitioning.value()) if self.partitioning else conforming
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,7 +110,7 @@ class Table:
         """The rows now in the table, or in some of its :meth:`files`."""
         schema = self.layout.full_schema
         if files is not None and not files:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_rows(self.spark, [], schema)
         paths = [str(self.folder)] if files is None else [f"{self.folder}/{name}" for name in files]
         return self.spark.read.schema(schema).option("basePath", str(self.folder)).parquet(*paths)
 

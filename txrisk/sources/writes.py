@@ -11,10 +11,15 @@ under ``_replaced`` in its table. Any number of jobs may append to a table while
 from __future__ import annotations
 
 import json
+import posixpath
 import re
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -22,10 +27,30 @@ from txrisk.operators.skew import lookup
 from txrisk.sources.storage import Location, new_name
 from txrisk.sources.tables import Table
 
+Result = TypeVar("Result")
+
 STAGING = "_writes/staging"
 PENDING = "_writes/pending"
 DONE = "_writes/done"
 REPLACED = "_replaced"
+MOVES_AT_ONCE = 8
+
+
+@dataclass(frozen=True)
+class Change:
+    """Files to move from the folder ``staged`` into the folder ``table`` under new names, and those they replace."""
+
+    table: str
+    staged: str
+    new_names: dict[str, str]
+    replaced: list[str]
+
+
+class Added(NamedTuple):
+    """Rows that have been staged: as a ``table`` until the write ends, and as ``files`` of their target after that."""
+
+    table: Table
+    files: list[str]
 
 
 class Staging:
@@ -33,20 +58,18 @@ class Staging:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.changes: list[dict] = []
+        self.changes: list[Change] = []
 
-    def add(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> DataFrame:
-        """Stage ``rows`` to take the place of the files ``replacing``, and return them as they were written."""
+    def add(self, table: Table, rows: DataFrame, replacing: Sequence[str] = ()) -> Added:
+        """Stage ``rows`` to take the place of the files ``replacing``."""
         staged = table.write_files(rows, self.folder / new_name("change"))
-        files = staged.files()
         stamp = time.time_ns()
-        added = {
-            name: re.sub(r"[^/]+$", new_name(f"{stamp}-{index:06d}", ".parquet"), name)
-            for index, name in enumerate(files)
+        new_names = {
+            name: re.sub(r"[^/]+$", new_name(f"{stamp}-{index:07d}", ".parquet"), name)
+            for index, name in enumerate(sorted(staged.files(), key=_in_writing_order))
         }
-        change = {"table": str(table.folder), "staged": str(staged.folder), "added": added, "replaced": list(replacing)}
-        self.changes.append(change)
-        return staged.read(files)
+        self.changes.append(Change(str(table.folder), str(staged.folder), new_names, list(replacing)))
+        return Added(staged, list(new_names.values()))
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame, among: Sequence[str] | None = None) -> None:
         """Stage ``rows`` to take the place of all stored rows that match one of the distinct ``keys``.
@@ -61,32 +84,32 @@ class Staging:
         self.add(table, rows, affected)
 
 
-def write_once(journal: Table, stage: Callable[[Staging], object], write_id: str | None = None) -> bool:
-    """Apply all the changes that ``stage`` prepares, or none. A ``write_id`` that is already done is skipped.
+def write_once(journal: Table, stage: Callable[[Staging], Result], write_id: str | None = None) -> Result | None:
+    """Apply all the changes that ``stage`` prepares, or none, and return what it returned.
 
-    The write is recorded in the table ``journal``. Returns whether ``stage`` ran.
+    The write is recorded in the table ``journal``. If ``write_id`` is already done, nothing happens.
     """
     write_id = write_id or uuid.uuid4().hex
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", write_id):
         raise ValueError(f"a write id may hold only letters, digits, dots, dashes and underscores: {write_id!r}")
     finish_writes(journal)
     if (journal.folder / f"{DONE}/{write_id}").exists():
-        return False
+        return None
     staging = Staging(journal.folder / f"{STAGING}/{new_name('write')}")
     try:
-        stage(staging)
+        result = stage(staging)
     except Exception:
         staging.folder.discard()
         raise
-    (journal.folder / PENDING).add_text(write_id, json.dumps(staging.changes))
+    (journal.folder / PENDING).add_text(write_id, json.dumps([asdict(change) for change in staging.changes]))
     _apply(journal, write_id, staging.changes)
     staging.folder.discard()
-    return True
+    return result
 
 
-def append(table: Table, rows: DataFrame, write_id: str | None = None) -> bool:
+def append(table: Table, rows: DataFrame, write_id: str | None = None) -> None:
     """Add rows to a table. Repeating the call with the same ``write_id`` adds nothing."""
-    return write_once(table, lambda staging: staging.add(table, rows), write_id)
+    write_once(table, lambda staging: staging.add(table, rows), write_id)
 
 
 def replace(table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
@@ -102,20 +125,37 @@ def finish_writes(journal: Table) -> None:
         except FileNotFoundError:
             # Its own writer was still running, and has finished it meanwhile.
             continue
-        _apply(journal, write_id, json.loads(recorded))
-
-
-def _apply(journal: Table, write_id: str, changes: list[dict]) -> None:
-    tables = [Location.of(journal.spark, change["table"]) for change in changes]
-    for table, change in zip(tables, changes, strict=True):
-        staged = Location.of(journal.spark, change["staged"])
-        for source, target in change["added"].items():
-            (staged / source).move_to(table / target)
-    for table, change in zip(tables, changes, strict=True):
-        for name in change["replaced"]:
-            old = table / name
-            if old.made_by_this_run:
-                old.discard()
-            elif old.exists():
-                old.move_to(table / f"{REPLACED}/{write_id}/{name}")
+        _apply(journal, write_id, [Change(**change) for change in json.loads(recorded)])
+
+
+def _apply(journal: Table, write_id: str, changes: list[Change]) -> None:
+    """Make the moves. Those into one folder keep their order, since a stream may be reading it."""
+    arrivals: dict[tuple[str, str], list[tuple[Location, Location]]] = defaultdict(list)
+    departures: list[tuple[Location, Location]] = []
+    for change in changes:
+        table, staged = Location.of(journal.spark, change.table), Location.of(journal.spark, change.staged)
+        for name, target in change.new_names.items():
+            arrivals[change.table, posixpath.dirname(target)].append((staged / name, table / target))
+        departures += [(table / name, table / f"{REPLACED}/{write_id}/{name}") for name in change.replaced]
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(_move_in_order, arrivals.values()))
+        list(pool.map(_retire, departures))
     (journal.folder / f"{PENDING}/{write_id}").move_to(journal.folder / f"{DONE}/{write_id}")
+
+
+def _move_in_order(moves: list[tuple[Location, Location]]) -> None:
+    for source, target in moves:
+        source.move_to(target)
+
+
+def _retire(move: tuple[Location, Location]) -> None:
+    old, kept_as = move
+    if old.made_by_this_run:
+        old.discard()
+    elif old.exists():
+        old.move_to(kept_as)
+
+
+def _in_writing_order(name: str) -> list[int | str]:
+    """Spark numbers its files, but pads the numbers only so far."""
+    return [int(piece) if piece.isdigit() else piece for piece in re.split(r"(\d+)", name)]

@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import minute_start
+from txrisk.functions.clock import HOUR, from_micros, minute_start, period_number
 from txrisk.models.scorers import Scorer, rules_only
 from txrisk.operators.features import FEATURE_INPUT, usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT, LAG_POLICY, AlertPolicy, lag_by_minute, sustained_breaches
 from txrisk.operators.scoring import with_scores
 from txrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from txrisk.session import cached
 from txrisk.sources.tables import Layout, Partitioning, Table
 from txrisk.sources.writes import Staging
 from txrisk.streaming.card_state import start_feature_job
 from txrisk.streaming.runner import StreamOptions, start_job
 
-MINUTE_DAY = Partitioning.by_day("ingest_date", "minute_start")
-FLAG_TALLIES = Layout(record(minute_start=TIMESTAMP, card_id=STRING, flagged_rows=LONG), MINUTE_DAY)
+FLAG_TALLIES = Layout(
+    record(minute_start=TIMESTAMP, card_id=STRING, flagged_rows=LONG),
+    Partitioning("hour", LONG, "minute_start", lambda minute: period_number(F.unix_micros(minute), HOUR)),
+)
 NOTIFICATIONS = Layout(
-    record(minute_start=TIMESTAMP, flagged_rows=LONG, flagged_cards=LONG, notified_at=TIMESTAMP), MINUTE_DAY
+    record(minute_start=TIMESTAMP, flagged_rows=LONG, flagged_cards=LONG, notified_at=TIMESTAMP),
+    Partitioning.by_day("ingest_date", "minute_start"),
 )
 
 JOB_BUCKET = Partitioning.by_hash("job_bucket", "job_name", 64)
@@ -47,22 +51,22 @@ def start_fraud_volume_watch(
     It appears as soon as the limit is passed. Later rows of that minute raise its counts but not ``notified_at``.
     """
     tallies = Table.create(transactions.sparkSession, f"{options.checkpoint}/tallies", FLAG_TALLIES)
+    rows = F.sum("flagged_rows").alias("flagged_rows")
 
     def write(batch: DataFrame, staging: Staging) -> None:
         flagged = with_scores(batch, scorer()).where("is_fraud")
-        by_card = flagged.groupBy(minute_start("ingest_ts"), "card_id").agg(F.count("*").alias("flagged_rows"))
-        added = staging.add(tallies, by_card)
-        days = tallies.partitions_of(added)
-        if not days:
-            return
-        touched = added.select("minute_start").distinct()
-        earlier = tallies.read(tallies.files(days)).join(touched, "minute_start", "left_semi")
-        totals = F.sum("flagged_rows").alias("flagged_rows"), F.count_distinct("card_id").alias("flagged_cards")
-        breaches = earlier.unionByName(added).groupBy("minute_start").agg(*totals).where(F.col("flagged_rows") > limit)
-
-        files = notifications.files(days)
-        known = notifications.read(files).drop(MINUTE_DAY.name)
-        merged = known.unionByName(breaches.withColumn("notified_at", F.current_timestamp())).groupBy("minute_start")
+        with cached(flagged.select(minute_start("ingest_ts"), "card_id", F.lit(1).alias("flagged_rows"))) as arrived:
+            hours = tallies.partitions_of(arrived)
+            if not hours:
+                return
+            files = tallies.files(hours)
+            by_card = arrived.unionByName(tallies.read(files).drop("hour")).groupBy("minute_start", "card_id")
+            counted = staging.add(tallies, by_card.agg(rows), replacing=files).table.read()
+
+        minutes = counted.groupBy("minute_start").agg(rows, F.count("*").alias("flagged_cards"))
+        breaches = minutes.where(F.col("flagged_rows") > limit).withColumn("notified_at", F.current_timestamp())
+        files = notifications.files({from_micros(hour * HOUR).date() for hour in hours})
+        merged = breaches.unionByName(notifications.read(files).drop("ingest_date")).groupBy("minute_start")
         newest = (F.max(name).alias(name) for name in ("flagged_rows", "flagged_cards"))
         staging.add(notifications, merged.agg(*newest, F.min("notified_at").alias("notified_at")), replacing=files)
 
@@ -72,7 +76,7 @@ def start_fraud_volume_watch(
 def start_lag_watch(
     samples: DataFrame, incidents: Table, options: StreamOptions, policy: AlertPolicy = LAG_POLICY
 ) -> StreamingQuery:
-    """Keep a table of lag incidents current as samples arrive in any order. One is open until a later sample ends it."""
+    """Keep a table of lag incidents current as samples arrive in any order. One is open until a sample follows it."""
     minutes = Table.create(samples.sparkSession, f"{options.checkpoint}/minutes", LAG_MINUTES)
 
     def write(batch: DataFrame, staging: Staging) -> None:
@@ -81,13 +85,13 @@ def start_lag_watch(
         if not buckets:
             return
         files = minutes.files(buckets)
-        known = minutes.read(files).drop(JOB_BUCKET.name).unionByName(arrived)
+        known = arrived.unionByName(minutes.read(files).drop(JOB_BUCKET.name))
         # A minute's lag can only rise, so of a job's healthy minutes only the newest is worth keeping.
         breaching_minute = F.when(F.col("value") > policy.limit, F.col("minute_start"))
         reduced = known.groupBy("job_name", breaching_minute).agg(
             F.max("minute_start").alias("minute_start"), F.max("value").alias("value")
         )
-        stored = staging.add(minutes, reduced, replacing=files)
+        stored = staging.add(minutes, reduced, replacing=files).table.read()
 
         newest = stored.groupBy("job_name").agg(F.max("minute_start").alias("newest_minute"))
         found = sustained_breaches(stored, "job_name", policy).join(newest, "job_name")

@@ -1,6 +1,9 @@
 """Card features on a stream, in order of arrival, with the meaning given in :mod:`txrisk.operators.arrival`.
 
 There is no watermark: a late row is never dropped, and a card's last position never expires.
+
+Ordinary cards live in Spark's state store. A heavy card would put its share of every micro-batch, and its last ten
+minutes, into one task there. Its rows therefore pass the store by and go through the sliced batch operator.
 """
 
 from __future__ import annotations
@@ -9,39 +12,39 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.operators.arrival import MEMORY_COLUMNS, MEMORY_SPAN, PARTS, remembered, with_arrival_features
-from txrisk.operators.features import hop_from, is_usable, spend_columns, spend_parts
+from txrisk.operators.arrival import MEMORY_SPAN, remembered, with_arrival_features
+from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
 from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
-from txrisk.schemas import BOOLEAN, CARD_FEATURES, DOUBLE, LONG, TRANSACTION, record
-from txrisk.session import materialize
+from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, LONG, record
+from txrisk.session import materialize, run_together
 from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import Staging, write_once
 from txrisk.streaming.runner import BatchWriter, StreamOptions, start_job
-from txrisk.streaming.state import fold_groups, key_numbers, stacked
+from txrisk.streaming.state import fold_groups
+
+# Gives the ``CARD_MEMORY`` rows that cards remember before the stream begins.
+StartingMemory = Callable[[], DataFrame]
+
+MEMORY = Layout(record(record(seq=LONG), CARD_MEMORY))
 
 # Rows that only restore a card's memory come before live ones, and its last position comes last among them.
 REMEMBERED, LAST_REMEMBERED, LIVE = range(3)
-ORDER = ["_role", "_turn", "seq"]
-
-MEMORY = Layout(record(seq=LONG, **{name: TRANSACTION[name].dataType for name in MEMORY_COLUMNS[:-1]}, is_last=BOOLEAN))
+ORDER = ("_role", "_turn", "seq")
 
-# What :func:`advance` takes of a row besides its card, and what it adds.
+# What the state store keeps of a row, and what it tells each new row.
 VISIT = {"event_ts": LONG, "seq": LONG, "location_latitude": DOUBLE, "location_longitude": DOUBLE}
-WEIGHTS = [f"_{part}" for part in PARTS]
+KEPT = ("card_id", *VISIT, *PARTS)
 RECALLED = record(
     _has_previous=BOOLEAN,
     **{f"_previous_{name}": kind for name, kind in VISIT.items()},
-    **{f"_sum{weight}": DOUBLE for weight in WEIGHTS},
+    **{f"_sum{part}": DOUBLE for part in PARTS},
 )
-NOTHING_RECALLED = {name: False if name == "_has_previous" else 0 for name in RECALLED.names}
-
-# Gives the rows, with the ``MEMORY_COLUMNS``, that cards remember before the stream begins.
-StartingMemory = Callable[[], DataFrame]
 
 
 def start_feature_job(
@@ -83,37 +86,6 @@ def start_feature_job(
     return start_job(tracked, journal, write_featured, options)
 
 
-def advance(memory: pd.DataFrame | None, arrivals: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Feed ordered arrivals to their cards. Return them with the ``RECALLED`` columns, and the cards' new memory."""
-    rows = stacked(memory, arrivals[["card_id", *VISIT, *WEIGHTS]])
-    rows = rows.assign(card=key_numbers(rows["card_id"])).sort_values("card", kind="stable")
-    starts_card = np.diff(rows["card"].to_numpy(), prepend=-1) != 0
-    times, ends = rows["event_ts"].to_numpy(), group_ends(starts_card)
-    forgotten_at = first_above(times, np.arange(1, len(rows) + 1), ends, times + MEMORY_SPAN)
-
-    recalled = {
-        "_has_previous": ~starts_card,
-        **{f"_previous_{name}": np.roll(rows[name].to_numpy(), 1) for name in VISIT},
-        **{f"_sum{weight}": sums_while_remembered(rows[weight].to_numpy(), forgotten_at) for weight in WEIGHTS},
-    }
-    arrived = np.argsort(rows.index.to_numpy())[len(rows) - len(arrivals) :]
-    featured = arrivals.assign(**{name: values[arrived] for name, values in recalled.items()})
-
-    # Rows of one card and instant will be forgotten together, so the last of them can stand for them all.
-    kept = rows[forgotten_at == ends].copy()
-    kept[WEIGHTS] = kept.groupby(["card", "event_ts"], sort=False)[WEIGHTS].transform("sum")
-    return featured, kept.drop_duplicates(["card", "event_ts"], keep="last").drop(columns="card")
-
-
-def _recalled_features() -> dict[str, Column]:
-    """The card features and ``prev_seq`` that follow from the ``RECALLED`` columns."""
-    names = zip(("at", "seq", "latitude", "longitude"), VISIT, strict=True)
-    previous = F.when(F.col("_has_previous"), F.struct(*(F.col(f"_previous_{old}").alias(new) for new, old in names)))
-    hop = hop_from(previous)
-    spend = spend_columns({part: F.col(f"_sum_{part}") for part in PARTS})
-    return {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
-
-
 def _as_arrivals(memory: DataFrame) -> DataFrame:
     """Order remembered rows newest first, so that none of them makes its card forget another."""
     role = F.when(F.col("is_last"), LAST_REMEMBERED).otherwise(REMEMBERED)
@@ -121,23 +93,58 @@ def _as_arrivals(memory: DataFrame) -> DataFrame:
     return memory.where(is_usable()).withColumns(placed).drop("is_last")
 
 
-def _with_tracked_features(rows: DataFrame, is_tracked: Column, groups: int) -> DataFrame:
-    """Add features from the state store. Other rows pass through it unchanged, spread evenly by ``seq``."""
-    weighted = rows.withColumns({"_tracked": is_tracked, **{f"_{part}": value for part, value in spend_parts().items()}})
-    key = F.when(F.col("_tracked"), F.xxhash64("card_id")).otherwise(F.col("seq"))
-    features = {name: F.when(F.col("_tracked"), value) for name, value in _recalled_features().items()}
-    return fold_groups(weighted, key, groups, _track, RECALLED).withColumns(features).select(*rows.columns, *features)
-
-
-def _track(memory: pd.DataFrame | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    featured, memory = advance(memory, arrived[arrived["_tracked"]].sort_values(ORDER))
-    passing = arrived[~arrived["_tracked"]].assign(**NOTHING_RECALLED)
-    return stacked(featured[featured["_role"] == LIVE], passing), memory
-
-
 def _with_sliced_features(arrivals: DataFrame, memory: Table, staging: Staging) -> DataFrame:
     """Add features to a micro-batch of heavy cards, whose memory is a table that changes with the batch's outputs."""
     files = memory.files()
-    timeline = arrivals.unionByName(_as_arrivals(memory.read(files)), allowMissingColumns=True)
-    staging.add(memory, remembered(timeline, ORDER), replacing=files)
-    return materialize(with_arrival_features(timeline, ORDER).where(F.col("_role") == LIVE))
+    timeline = materialize(arrivals).unionByName(_as_arrivals(memory.read(files)), allowMissingColumns=True)
+    featured, _ = run_together(
+        arrivals.sparkSession,
+        lambda: materialize(with_arrival_features(timeline, ORDER).where(F.col("_role") == LIVE)),
+        lambda: staging.add(memory, remembered(timeline, ORDER), replacing=files),
+    )
+    return featured
+
+
+def _with_tracked_features(rows: DataFrame, is_tracked: Column, groups: int) -> DataFrame:
+    """Add features from the state store. Other rows pass through it unchanged, spread evenly by ``seq``."""
+    key = F.when(F.col("_tracked"), F.xxhash64("card_id")).otherwise(F.col("seq"))
+    recalled = fold_groups(rows.withColumns({"_tracked": is_tracked, **spend_parts()}), key, groups, _track, RECALLED)
+
+    fields = zip(VISIT, ("at", "seq", "latitude", "longitude"), strict=True)
+    previous = F.struct(*(F.col(f"_previous_{column}").alias(field) for column, field in fields))
+    hop = hop_from(F.when(F.col("_has_previous"), previous))
+    spend = spend_columns({part: F.col(f"_sum{part}") for part in PARTS})
+    features = {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
+    return recalled.select(*rows.columns, *(F.when(F.col("_tracked"), it).alias(name) for name, it in features.items()))
+
+
+def _track(memory: pa.Table | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pa.Table]:
+    """Feed one group's new rows to their cards, and add the ``RECALLED`` columns. Absorbed history is not emitted."""
+    is_tracked = arrived["_tracked"].to_numpy()
+    in_order = np.lexsort([arrived[name].to_numpy() for name in reversed(ORDER)])
+    tracked = in_order[is_tracked[in_order]]
+    columns = {name: arrived[name].to_numpy()[tracked] for name in KEPT}
+    new = pa.table({**columns, "card_id": pa.array(columns["card_id"], pa.string())})
+    recalled, memory = _advance(new if memory is None else pa.concat_tables([memory, new]))
+
+    added = {name: np.zeros(len(arrived), values.dtype) for name, values in recalled.items()}
+    for name, values in recalled.items():
+        added[name][tracked] = values[len(values) - len(tracked) :]
+    emitted = pd.concat([arrived, pd.DataFrame(added)], axis=1)
+    return emitted[(arrived["_role"].to_numpy() == LIVE) | ~is_tracked], memory
+
+
+def _advance(arrivals: pa.Table) -> tuple[dict[str, np.ndarray], pa.Table]:
+    """The ``RECALLED`` columns for rows in order of arrival, and the rows that are still remembered after them."""
+    cards = arrivals["card_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    by_card = np.argsort(cards, kind="stable")
+    rows, starts_card = arrivals.take(by_card), np.diff(cards[by_card], prepend=-1) != 0
+    times, ends = rows["event_ts"].to_numpy(), group_ends(starts_card)
+    forgotten_at = first_above(times, np.arange(1, len(rows) + 1), ends, times + MEMORY_SPAN)
+    recalled = {
+        "_has_previous": ~starts_card,
+        **{f"_previous_{name}": np.roll(rows[name].to_numpy(), 1) for name in VISIT},
+        **{f"_sum{part}": sums_while_remembered(rows[part].to_numpy(), forgotten_at) for part in PARTS},
+    }
+    as_arrived = np.argsort(by_card)
+    return {name: values[as_arrived] for name, values in recalled.items()}, rows.filter(forgotten_at == ends)

@@ -1,50 +1,63 @@
-"""Drop redeliveries from a stream before they inflate card features."""
+"""Drop redeliveries from a stream before they inflate card features.
 
-from __future__ import annotations
+Every sighting renews an id, kept or not. ``dropDuplicatesWithinWatermark`` cannot promise that: what it lets through
+near the limit depends on where micro-batches end. It would also send all rows of a placeholder id to one task.
+"""
 
-from functools import partial
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import SECOND
+from txrisk.functions.clock import SECOND, micros_between, period_number
+from txrisk.schemas import STRING, TIMESTAMP, record
+from txrisk.session import run_together
 from txrisk.sources.feed import Feed, without_heartbeats
-from txrisk.streaming.runner import StreamOptions, start_appending
-from txrisk.streaming.state import fold_groups, key_numbers, stacked
+from txrisk.sources.tables import Layout, Table
+from txrisk.sources.writes import Staging
+from txrisk.streaming.runner import StreamOptions, start_job
 
 ID_MEMORY_S = 3600
 INGEST_ORDER = ("ingest_ts", "seq")
+SIGHTINGS = Layout(record(transaction_id=STRING, ingest_ts=TIMESTAMP))
 
 
-def without_redeliveries(transactions: DataFrame, groups: int, memory_s: int = ID_MEMORY_S) -> DataFrame:
-    """Drop each row whose id was last seen at most ``memory_s`` earlier, in a stream that comes in ``INGEST_ORDER``.
+def without_redeliveries(arrivals: DataFrame, seen: DataFrame, memory_s: int = ID_MEMORY_S) -> DataFrame:
+    """Drop each arrival whose id was last there at most ``memory_s`` earlier, among the arrivals or in ``seen``.
 
-    Every sighting renews the id, kept or not. ``dropDuplicatesWithinWatermark`` cannot promise that: what it lets
-    through near the limit depends on where micro-batches end.
+    Within a block of that length only an id's first row can be kept. So an id is reduced to one row per block before
+    the shuffle, however often it comes.
     """
-    key = F.when(F.isnull("transaction_id"), F.col("seq")).otherwise(F.xxhash64("transaction_id"))
-    return fold_groups(without_heartbeats(transactions), key, groups, partial(_sift, memory_s * SECOND))
+    memory, is_named = memory_s * SECOND, F.col("transaction_id").isNotNull()
+    new = arrivals.where(is_named).select(*SIGHTINGS.schema.names, F.struct(*arrivals.columns).alias("row"))
+    blocks = (
+        new.unionByName(seen, allowMissingColumns=True)
+        .groupBy("transaction_id", period_number(F.unix_micros("ingest_ts"), memory + 1).alias("block"))
+        .agg(F.min_by("row", F.struct("ingest_ts", "row.seq")).alias("first"), F.max("ingest_ts").alias("last_seen"))
+    )
+    in_time = Window.partitionBy("transaction_id").orderBy("block")
+    gap = micros_between(F.lag("last_seen").over(in_time), "first.ingest_ts")
+    fresh = blocks.withColumn("is_fresh", F.coalesce(gap > memory, F.col("first").isNotNull())).where("is_fresh")
+    return fresh.select("first.*").unionByName(arrivals.where(~is_named))
 
 
 def start_deduplicating(
     transactions: DataFrame, target: Feed, options: StreamOptions, memory_s: int = ID_MEMORY_S
 ) -> StreamingQuery:
-    """Pass first deliveries on to a feed, from which the next stateful job reads them in the same order."""
-    return start_appending(without_redeliveries(transactions, options.state_groups, memory_s), target, options)
-
-
-def _sift(memory: int, seen: pd.DataFrame | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    arrived = arrived.sort_values(list(INGEST_ORDER), ignore_index=True)
-    named = arrived.loc[arrived["transaction_id"].notna(), ["transaction_id", "ingest_ts"]]
-    sightings = stacked(seen, named)
-    ids = key_numbers(sightings["transaction_id"])
-    by_id = np.argsort(ids, kind="stable")
-    same_id = np.diff(ids[by_id]) == 0
-
-    repeats = by_id[1:][same_id & (np.diff(sightings["ingest_ts"].to_numpy()[by_id]) <= memory)]
-    latest = sightings.drop(index=by_id[:-1][same_id])
-    fresh = latest[latest["ingest_ts"] >= arrived["ingest_ts"].iloc[-1] - memory]
-    return arrived.drop(index=named.index[repeats - (len(sightings) - len(named))]), fresh
+    """Pass a stream that comes in ``INGEST_ORDER`` on to a feed without its redeliveries, forgetting expired ids."""
+    sightings = Table.create(transactions.sparkSession, f"{options.checkpoint}/sightings", SIGHTINGS)
+
+    def write(batch: DataFrame, staging: Staging) -> None:
+        files = sightings.files()
+        seen = sightings.read(files)
+        now = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        recent = batch.select(*seen.columns).union(seen).where(F.unix_micros("ingest_ts") >= now - memory_s * SECOND)
+        latest = recent.dropna().groupBy("transaction_id").agg(F.max("ingest_ts").alias("ingest_ts"))
+        run_together(
+            batch.sparkSession,
+            lambda: staging.add(target, without_redeliveries(batch, seen, memory_s)),
+            lambda: staging.add(sightings, latest, replacing=files),
+        )
+
+    return start_job(without_heartbeats(transactions), target, write, options)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import cached
+from txrisk.session import cached, short_lived_scratch
 from txrisk.sources.storage import Location
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging, write_once
@@ -29,14 +29,14 @@ class StreamOptions:
 
     Without an ``interval``, such as ``"1 second"``, the job works off what has arrived and stops.
 
-    Keyed state is hashed into ``state_groups`` groups, and a group is the unit that is loaded and stored. Aim at a
-    few thousand keys in each. ``heavy_cards`` names cards too busy for one task, whose rows and state are spread
+    Card state is hashed into ``state_groups`` groups, and a group is the unit that is loaded and stored. Aim at
+    about a thousand cards in each. ``heavy_cards`` names cards too busy for one task, whose rows and state are spread
     over the cluster instead. Both decide where state lives, so a checkpoint refuses to resume with other values.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_groups: int = 1024
+    state_groups: int = 16_384
     heavy_cards: tuple[str, ...] = ()
 
 
@@ -45,7 +45,7 @@ def start_job(stream: DataFrame, journal: Table, write: BatchWriter, options: St
     job_id = _job_id(stream.sparkSession, options)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
+        with cached(batch) as rows, short_lived_scratch():
             # Counting runs the stateful operators to their end, which a batch needs even when it is only repeated.
             if rows.count():
                 with _adaptive(rows.sparkSession):

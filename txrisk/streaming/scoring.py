@@ -35,9 +35,9 @@ def start_scoring(
 
     def write(batch: DataFrame, staging: Staging) -> None:
         def write_scored() -> None:
-            scored = with_scores(batch.where(is_valid()), scorer(), threshold)
+            archived = staging.add(outputs.archive, stamped(with_scores(batch.where(is_valid()), scorer(), threshold)))
             # Alerts come from the written rows, since a hosted model need not answer the same way twice.
-            staging.add(outputs.alerts, alert_rows(staging.add(outputs.archive, stamped(scored))))
+            staging.add(outputs.alerts, alert_rows(archived.table.read()))
 
         run_together(batch.sparkSession, write_scored, lambda: staging.add(outputs.dead_letters, dead_letters(batch)))
 
@@ -66,6 +66,8 @@ def start_landing(messages: DataFrame, landed: Table, options: StreamOptions) ->
     return start_appending(without_heartbeats(messages), landed, options)
 
 
-def start_dead_lettering(messages: DataFrame, contract: Contract, target: Table, options: StreamOptions) -> StreamingQuery:
+def start_dead_lettering(
+    messages: DataFrame, contract: Contract, target: Table, options: StreamOptions
+) -> StreamingQuery:
     """Keep only the rejected messages, with their reasons."""
     return start_appending(dead_letters(decode(without_heartbeats(messages), contract)), target, options)

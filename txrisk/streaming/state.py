@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,35 +20,28 @@ from txrisk.schemas import BINARY, TIMESTAMP, record
 NO_TIME = -(2**63)
 
 # Takes what a group has kept (``None`` at first) and its new rows. Returns the rows to emit and what to keep.
-Step = Callable[[pd.DataFrame | None, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]]
+Step = Callable[[pa.Table | None, pd.DataFrame], tuple[pd.DataFrame, pa.Table]]
 
 
-def fold_groups(stream: DataFrame, key: Column, groups: int, step: Step, added: StructType | None = None) -> DataFrame:
-    """Apply ``step`` to each group of keys in each micro-batch. It emits the stream's columns and those ``added``.
+def fold_groups(stream: DataFrame, key: Column, groups: int, step: Step, added: StructType) -> DataFrame:
+    """Apply ``step`` to each group of keys in each micro-batch. It emits the stream's columns and then those ``added``.
 
     ``step`` sees timestamps as microseconds, since pandas would overflow on far dates.
     """
     times = [field.name for field in stream.schema.fields if field.dataType == TIMESTAMP]
     packed = stream.withColumns({name: F.coalesce(F.unix_micros(name), F.lit(NO_TIME)) for name in times})
-    output = record(packed.schema, added or record())
+    grouped = packed.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups)))
 
     def run(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = pa.ipc.deserialize_pandas(state.get[0], use_threads=False) if state.exists else None
+        kept = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else None
         emitted, kept = step(kept, pd.concat(chunks, ignore_index=True))
-        state.update((pa.ipc.serialize_pandas(kept, nthreads=1, preserve_index=False).to_pybytes(),))
-        yield emitted[output.names]
-
-    grouped = packed.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups))).groupBy("_group")
-    folded = grouped.applyInPandasWithState(run, output, record(kept=BINARY), "append", GroupStateTimeout.NoTimeout)
-    return folded.withColumns({name: F.timestamp_micros(F.nullif(name, F.lit(NO_TIME))) for name in times})
-
-
-def stacked(*tables: pd.DataFrame | None) -> pd.DataFrame:
-    """The rows of the tables that are there, in the order given."""
-    present = [table for table in tables if table is not None]
-    return pd.concat([table for table in present if len(table)] or present[-1:], ignore_index=True)
-
-
-def key_numbers(keys: pd.Series) -> np.ndarray:
-    """Number equal strings alike. Unlike ``pandas.factorize``, this tells strings apart after a NUL character."""
-    return pa.array(keys, pa.large_string()).dictionary_encode().indices.to_numpy()
+        stored = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stored, kept.schema) as writer:
+            writer.write_table(kept)
+        state.update((stored.getvalue().to_pybytes(),))
+        yield emitted
+
+    folded = grouped.groupBy("_group").applyInPandasWithState(
+        run, record(grouped.schema, added), record(kept=BINARY), "append", GroupStateTimeout.NoTimeout
+    )
+    return folded.drop("_group").withColumns({it: F.timestamp_micros(F.nullif(it, F.lit(NO_TIME))) for it in times})
