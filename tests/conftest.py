@@ -11,6 +11,7 @@ from txrisk.sources.storage import Location
 def spark():
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # An awkward zone, because no result may depend on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

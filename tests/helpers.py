@@ -54,10 +54,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    expected = run_sql(sql, data_dir)
-    assert frame.columns == expected.column_names
-    assert_same_rows(plain_rows(frame.toArrow()), plain_rows(expected))
+def assert_matches_sql(result, sql, data_dir):
+    """Compare a DataFrame or an Arrow table with a statement: the same columns and, in any order, the same rows."""
+    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(sql, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(plain_rows(actual), plain_rows(expected))
 
 
 def plan_of(frame, mode="formatted"):

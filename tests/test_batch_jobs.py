@@ -183,5 +183,5 @@ def test_dead_letters_are_recovered_once_and_the_rest_stay_unchanged(spark):
 def test_publishing_reports_what_it_discards(spark, tmp_path):
     feed = Feed.at(spark, tmp_path / "feed", MESSAGE)
     source = transactions(spark, [transaction(1), transaction(2, amount=0.0), transaction(3)])
-    assert message_jobs.publish(source, feed, Contract.bundled()) == (2, 1)
+    assert message_jobs.publish(source, str(feed.folder), Contract.bundled()) == (2, 1)
     assert rows_of(feed.read(), "seq") == [(1,), (3,)]

@@ -148,4 +148,6 @@ def test_array_helpers_agree_with_a_plain_search(rows):
         stops = (later for later in range(row + 1, len(rows)) if starts[later] or times[later] > times[row] + 10)
         assert found == next(stops, len(rows))
     expected = [sum(values[j] for j in range(row + 1) if row < forgotten_at[j]) for row in range(len(rows))]
-    assert recall.sums_while_remembered(values, forgotten_at).tolist() == expected
+    (sums,), to_the_end = recall.recall(starts, times, 10, [values])
+    assert sums.tolist() == expected
+    assert to_the_end.tolist() == [found == len(rows) or starts[found] for found in forgotten_at]

@@ -1,5 +1,7 @@
 """Each ready-made query returns what its DuckDB statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -115,17 +117,27 @@ def data_dir(request, data_dir, tmp_path_factory):
     return data_dir if request.param == "given" else write_dataset(tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """The queries of the selected tests, started side by side, since each alone leaves most cores idle."""
+    selected = dict.fromkeys(it.callspec.params["query"] for it in request.session.items if it.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        results = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+        yield lambda query: results[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def cases(pairs):
     return pytest.mark.parametrize(("query", "sql"), pairs, ids=[query.__name__ for query, _ in pairs])
 
 
 @cases(STATED)
-def test_query_matches_its_statement(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_statement(result_of, data_dir, query, sql):
+    assert_matches_sql(result_of(query), sql, data_dir)
 
 
 @cases(STATED_BUT_FOR_THE_TIME_OF_WRITING)
-def test_written_table_matches_its_statement(spark, data_dir, query, sql):
-    written = query(spark, data_dir)
-    assert written.where("processed_timestamp IS NULL").isEmpty()
-    assert_matches_sql(written.drop("processed_timestamp"), sql, data_dir)
+def test_written_table_matches_its_statement(result_of, data_dir, query, sql):
+    written = result_of(query)
+    assert written["processed_timestamp"].null_count == 0
+    assert_matches_sql(written.drop_columns("processed_timestamp"), sql, data_dir)

@@ -89,6 +89,18 @@ def test_an_interrupted_replacement_loses_nothing(spark, three_days, stop_after_
     assert ids(three_days) == ["t0", "t2"]
 
 
+def test_a_write_is_completed_even_if_its_other_table_has_been_rewritten(spark, three_days, tmp_path, stop_after_moves):
+    other = Table.create(spark, tmp_path / "other", ARCHIVE)
+    append(other, archive_rows(spark, [archived(5)]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "RUN_ID", "a-later-run")
+        stop_after_moves(1)
+        write_once(three_days, lambda staging: staging.add(other, archive_rows(spark, [archived(6)]), other.files()))
+    replace(other, other.read().where("transaction_id = 't6'"))
+    finish_writes(three_days)
+    assert ids(other) == ["t6"]
+
+
 def test_files_of_earlier_runs_are_kept_when_replaced(spark, three_days, tmp_path, monkeypatch):
     before = {path.name: path.read_bytes() for path in tmp_path.glob("*/*/*.parquet")}
     monkeypatch.setattr(storage, "RUN_ID", "a-later-run")

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -27,6 +28,7 @@ from txrisk.operators.splits import with_folds, with_split
 from txrisk.plans import streams, streams_sql
 from txrisk.plans import training as plans
 from txrisk.plans.scratch import scratch_store, scratch_table
+from txrisk.session import run_together
 from txrisk.sources.datasets import load
 
 QUICK = Boosting(trees=3, max_depth=3)
@@ -50,6 +52,13 @@ def labelled(spark, genuine, frauds):
     return frame(spark, rows, schemas.EXAMPLE)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, data_dir):
+    """The results of the queries that fit full-sized models, computed side by side."""
+    queries = plans.train_fraud_model, plans.retrain_from_archive, plans.retrain_and_promote, streams.train_and_serve
+    return dict(zip(queries, run_together(spark, *(partial(query, spark, data_dir) for query in queries)), strict=True))
+
+
 def auc_and_that_of_the_rules(scored):
     return roc_auc(scored).first().auc, roc_auc(scored.withColumn("fraud_probability", rule_probability())).first().auc
 
@@ -122,25 +131,25 @@ def test_held_out_transactions_never_influence_a_retrained_model(spark):
     assert trees_given(3.5) == trees_given(45.5)
 
 
-def test_the_trained_model_beats_the_rules_on_held_out_examples(spark, data_dir):
+def test_the_trained_model_beats_the_rules_on_held_out_examples(spark, data_dir, trained):
     examples = complete_examples(load(spark, data_dir, "training_examples"))
-    scored = plans.train_fraud_model(spark, data_dir).join(examples.drop("label"), "example_id")
+    scored = trained[plans.train_fraud_model].join(examples.drop("label"), "example_id")
     assert rows_of(scored, "example_id", "label", "split") == rows_of(plans.stratified_split(spark, data_dir))
     assert scored.where("prediction != CAST(fraud_probability > 0.5 AS INT)").isEmpty()
     auc, rules_auc = auc_and_that_of_the_rules(scored.where("split = 'test'"))
     assert auc > rules_auc
 
 
-def test_the_retrained_model_beats_the_rules_on_the_newest_week(spark, data_dir):
+def test_the_retrained_model_beats_the_rules_on_the_newest_week(spark, data_dir, trained):
     newest = plans.retraining_set(spark, data_dir).where("event_ts >= TIMESTAMP '2025-03-03 00:00:00Z'")
-    scored = plans.retrain_from_archive(spark, data_dir)
+    scored = trained[plans.retrain_from_archive]
     assert rows_of(scored, "transaction_id", "label") == rows_of(newest, "transaction_id", "label")
     auc, rules_auc = auc_and_that_of_the_rules(scored.join(newest.drop("label"), "transaction_id"))
     assert auc > rules_auc
 
 
-def test_a_model_trained_on_messages_beats_the_rules_when_served(spark, data_dir):
-    served = streams.train_and_serve(spark, data_dir)
+def test_a_model_trained_on_messages_beats_the_rules_when_served(spark, data_dir, trained):
+    served = trained[streams.train_and_serve]
     columns = ["seq", *schemas.CARD_FEATURES.names]
     sql = f"SELECT {', '.join(columns)} FROM ({streams_sql.FEATURED_MESSAGES}) WHERE ingest_ts >= '2025-03-12'"
     assert_matches_sql(served.select(columns), sql, data_dir)
@@ -189,8 +198,8 @@ def test_a_better_model_is_promoted_and_rolled_back_when_fraud_changes(spark):
     assert [release.model_version for release in store.releases()] == [learned, FALLBACK_VERSION]
 
 
-def test_replayed_cycles_hand_the_serving_model_on(spark, data_dir):
-    first, second = plans.retrain_and_promote(spark, data_dir).collect()
+def test_replayed_cycles_hand_the_serving_model_on(trained):
+    first, second = trained[plans.retrain_and_promote].collect()
     assert (first.champion, first.predecessor) == ("gbt-4", "gbt-3")
     assert second.champion == first.serving_version
     for cycle in (first, second):

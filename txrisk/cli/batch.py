@@ -19,7 +19,6 @@ from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.schemas import MESSAGE
 from txrisk.sources import layouts
 from txrisk.sources.datasets import read_input, read_transactions
-from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import Outputs, default_alerts_path, open_alerts, open_archive
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import replace
@@ -39,9 +38,9 @@ def publish(
     producer: str = message_jobs.PRODUCER,
     write_id: str | None = None,
 ) -> None:
-    """Turn a table of transactions into a feed of messages, discarding rows that break the contract."""
+    """Turn a table of transactions into messages in a feed or topic, discarding rows that break the contract."""
     rules, transactions = Contract.load(spark, contract), read_transactions(spark, source)
-    counts = message_jobs.publish(transactions, Feed.at(spark, target, MESSAGE), rules, producer, write_id)
+    counts = message_jobs.publish(transactions, target, rules, producer, write_id)
     print(f"published {counts.published}, discarded {counts.discarded}")
 
 

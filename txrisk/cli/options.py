@@ -19,7 +19,7 @@ OPTIONS = {
     "alerts": {"help": "alerts table; by default fraud_alerts beside the archive"},
     "dead_letters": {"help": "table of rejected messages"},
     "set_aside": {"help": "table for rows that cannot be used"},
-    "target": {"help": "where to write the result"},
+    "target": {"help": "where to write the result; for publish also kafka://SERVERS/TOPIC"},
     "write_id": {"help": "name of this write; repeating a name adds nothing"},
     # Ranges
     "first_day": {**DAY, "help": "first UTC day to work on"},

@@ -14,18 +14,15 @@ from txrisk.operators.contract import Contract
 from txrisk.operators.features import usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
 from txrisk.operators.scoring import FRAUD_THRESHOLD
-from txrisk.sources import layouts
+from txrisk.sources import kafka, layouts
 from txrisk.sources.datasets import stream_transactions
 from txrisk.sources.feed import FILES_PER_BATCH, Feed, read_feed
-from txrisk.sources.kafka import read_topic
 from txrisk.sources.tables import Table
 from txrisk.streaming import alerts as alert_jobs
 from txrisk.streaming import dashboard, dedup, event_order, overdue, scoring
 from txrisk.streaming.labels import start_label_upserts
 from txrisk.streaming.runner import StreamOptions
 
-KAFKA_SCHEME = "kafka://"
-
 
 def score_stream(
     spark: SparkSession,
@@ -186,9 +183,8 @@ def upsert_labels(
 
 
 def _messages(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    if source.startswith(KAFKA_SCHEME):
-        servers, _, topic = source.removeprefix(KAFKA_SCHEME).partition("/")
-        return read_topic(spark, servers, topic)
+    if kafka.is_topic(source):
+        return kafka.read_topic(spark, source)
     return read_feed(spark, source, schemas.MESSAGE, files_per_batch)
 
 

@@ -15,6 +15,7 @@ from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.scoring import Prediction
 from txrisk.schemas import MESSAGE
 from txrisk.session import materialize, run_together
+from txrisk.sources import kafka
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import Outputs, alert_rows, stamped
 from txrisk.sources.tables import Table
@@ -31,12 +32,15 @@ class Publication(NamedTuple):
 
 
 def publish(
-    transactions: DataFrame, feed: Feed, contract: Contract, producer: str = PRODUCER, write_id: str | None = None
+    transactions: DataFrame, target: str, contract: Contract, producer: str = PRODUCER, write_id: str | None = None
 ) -> Publication:
-    """Publish transactions as messages. Each payload is checked as its consumer will, and discarded if it fails."""
+    """Publish transactions to a feed or a topic. A payload that its consumer would reject is discarded."""
     checked = ops.decode(ops.encode(transactions, producer), contract)
-    accepted = materialize(checked.where(ops.is_valid()).select(*MESSAGE.names))
-    append(feed, accepted, write_id)
+    accepted = materialize(checked.where(ops.is_valid()).select(*MESSAGE.names, "card_id"))
+    if kafka.is_topic(target):
+        kafka.write_topic(accepted, target)
+    else:
+        append(Feed.at(transactions.sparkSession, target, MESSAGE), accepted, write_id)
     published = accepted.count()
     publication = Publication(published, transactions.count() - published)
     log.info("published %d transactions and discarded %d", *publication)

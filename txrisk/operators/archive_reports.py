@@ -10,6 +10,7 @@ from txrisk.functions.numeric import all_of, is_finite, is_probability, total
 from txrisk.operators.features import has_model_input
 from txrisk.operators.rules import FALLBACK_VERSION, rule_probability
 from txrisk.operators.scoring import FRAUD_THRESHOLD
+from txrisk.operators.skew import sorted_evenly
 from txrisk.schemas import CARD_FEATURES, MODEL_INPUT, SCORE
 
 # 2^14 registers keep a distinct count within about 1 percent, in at most 16 kB.
@@ -34,7 +35,7 @@ def first_features(archive: DataFrame, limit: int = 100) -> DataFrame:
 def flagged_transactions(archive: DataFrame) -> DataFrame:
     """Every flagged row with its features and score, most probable first."""
     flagged = archive.where("is_fraud").select("transaction_id", "card_id", *MODEL_INPUT.names, *SCORE.names)
-    return flagged.orderBy(F.desc_nulls_last("fraud_probability"))
+    return sorted_evenly(flagged, F.desc_nulls_last("fraud_probability"), "transaction_id")
 
 
 def monthly_volume(archive: DataFrame) -> DataFrame:

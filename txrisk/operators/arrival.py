@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import SECOND
 from txrisk.operators.features import PARTS, SPEND_WINDOW_S, hop_from, spend_columns, spend_parts, visit
-from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
+from txrisk.operators.recall import covering_sums, first_above, group_ends, recall
 from txrisk.operators.running import RunningMax, RunningSum, running_columns, with_running
 from txrisk.operators.skew import SLICE, Sliced, slice_heavy_keys, slice_rows
-from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, record
+from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, LONG, record
 from txrisk.session import materialize
 
 MEMORY_SPAN = SPEND_WINDOW_S * SECOND
 SLICES_PER_STEP = 8
 END_OF_TIME = 2**63 - 1
 
+RECALLED = record(**{f"_sum{part}": DOUBLE for part in PARTS}, _outlasts_slice=BOOLEAN)
+INHERITED = record(**{f"_memory{part}": DOUBLE for part in PARTS})
+
 
 def with_arrival_features(transactions: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
     """Add ``prev_seq`` and the card features to usable transactions that arrived by the numeric ``order``."""
@@ -101,26 +104,29 @@ def memory_from_states(states: DataFrame) -> DataFrame:
 
 def memory_from_archive(archive: DataFrame) -> DataFrame:
     """The ``CARD_MEMORY`` rows that usable archived rows leave behind, taken in the order they were processed."""
-    timed = archive.withColumns({"_written": F.unix_micros("processed_timestamp"), "_at": F.unix_micros("event_ts")})
-    return remembered(timed, ["_written", "_at", "location_latitude", "location_longitude"]).select(*CARD_MEMORY.names)
+    # The archive has no unique column. Noting where each row was read lets a pile of copies be sliced too.
+    rows = archive.select(
+        *CARD_MEMORY.names[:-1],
+        F.unix_micros("processed_timestamp").alias("_written"),
+        F.unix_micros("event_ts").alias("_at"),
+        F.spark_partition_id().alias("_origin"),
+    )
+    order = ["_written", "_at", "location_latitude", "location_longitude", "_origin"]
+    return remembered(materialize(rows), order).select(*CARD_MEMORY.names)
 
 
 def _recall_within_slices(rows: DataFrame, sliced: Sliced) -> DataFrame:
     """Sum what each row remembers of its own slice, and mark the rows that outlast the slice."""
-    schema = record(rows.schema, _outlasts_slice=BOOLEAN, **{f"_sum{part}": DOUBLE for part in PARTS})
-    recall = partial(_recall_partition, rows_per_step=SLICES_PER_STEP * slice_rows(rows.sparkSession))
-    return rows.sortWithinPartitions(*sliced.group, *sliced.order).mapInArrow(recall, schema)
+    in_steps = partial(_recall_partition, rows_per_step=SLICES_PER_STEP * slice_rows(rows.sparkSession))
+    return rows.sortWithinPartitions(*sliced.group, *sliced.order).mapInArrow(in_steps, record(rows.schema, RECALLED))
 
 
 def _recall_partition(batches: Iterator[pa.RecordBatch], rows_per_step: int) -> Iterator[pa.RecordBatch]:
     for table in _whole_slices(batches, rows_per_step):
-        times = table["_at"].to_numpy()
-        ends = group_ends(table["_starts_slice"].to_numpy())
-        forgotten_at = first_above(times, np.arange(1, len(times) + 1), ends, times + MEMORY_SPAN)
-        table = table.append_column("_outlasts_slice", [forgotten_at == ends])
-        for part in PARTS:
-            sums = sums_while_remembered(table[part].to_numpy(), forgotten_at)
-            table = table.append_column(f"_sum{part}", [sums])
+        starts, times, *parts = (table[name].to_numpy() for name in ("_starts_slice", "_at", *PARTS))
+        sums, outlasts_slice = recall(starts, times, MEMORY_SPAN, parts)
+        for name, values in zip(RECALLED.names, (*sums, outlasts_slice), strict=True):
+            table = table.append_column(name, [values])
         yield from table.to_batches()
 
 
@@ -169,7 +175,15 @@ def _memories_by_slice(survivors: DataFrame, newest_by_slice: np.ndarray) -> Dat
     def expiring_slice(number: pd.Series, card_end: pd.Series, expiry: pd.Series) -> pd.Series:
         return pd.Series(first_above(newest_by_slice, number.to_numpy() + 1, card_end.to_numpy(), expiry.to_numpy()))
 
-    sums = [F.sum(f"_memory{part}").alias(f"_memory{part}") for part in PARTS]
+    def spread_over_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        size = len(newest_by_slice)
+        totals = pd.DataFrame(0.0, pd.RangeIndex(size, name="_number"), INHERITED.names)
+        for spans in batches:
+            for name in INHERITED.names:
+                totals[name] += covering_sums(*(spans[it].to_numpy() for it in ("first", "last", name)), size)
+        yield totals[totals["_memory_rows"] > 0].reset_index()
+
+    sums = [F.sum(name).alias(name) for name in INHERITED.names]
     expiry = F.col("_at") + MEMORY_SPAN
     traced = survivors.select(
         (F.col("_number") + 1).alias("first"),
@@ -179,6 +193,6 @@ def _memories_by_slice(survivors: DataFrame, newest_by_slice: np.ndarray) -> Dat
         *(F.col(part).alias(f"_memory{part}") for part in PARTS),
     )
     expiring = traced.where("last < _card_end").groupBy(F.col("last").alias("_number"), "_newest").agg(*sums)
-    spans = traced.where("first < last").groupBy("first", "last").agg(*sums)
-    outlasted = spans.withColumn("_number", F.explode(F.sequence("first", F.col("last") - 1)))
+    by_span = traced.where("first < last").groupBy("first", "last").agg(*sums)
+    outlasted = by_span.mapInPandas(spread_over_slices, record(INHERITED, _number=LONG))
     return expiring.unionByName(outlasted.groupBy("_number").agg(*sums).withColumn("_newest", F.lit(END_OF_TIME)))

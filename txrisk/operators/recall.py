@@ -7,6 +7,8 @@ array passes that grows with the logarithm of the longest card.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 
@@ -31,19 +33,26 @@ def first_above(values: np.ndarray, start: np.ndarray, stop: np.ndarray, limit:
     return position
 
 
-def sums_while_remembered(values: np.ndarray, forgotten_at: np.ndarray) -> np.ndarray:
-    """For each row ``i``, the sum of ``values[j]`` over all ``j <= i < forgotten_at[j]``.
+def covering_sums(start: np.ndarray, stop: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each index below ``size``, the sum of the ``values`` whose range ``[start, stop)`` covers it.
 
-    Each lifetime is laid down in strides that are powers of two, and long strides are then halved until they cover
-    single rows. Nothing is subtracted, so a huge value leaves no trace once it is forgotten.
+    Each range is laid down in strides that are powers of two, and long strides are then halved until they cover
+    single indexes. Nothing is subtracted, so a huge value leaves no trace outside its range.
     """
-    position = np.arange(len(values))
-    lifetime = forgotten_at - position
-    sums = np.zeros(len(values))
-    for level in reversed(range(int(lifetime.max(initial=0)).bit_length())):
+    position, length, sums = start.astype(np.int64), stop - start, np.zeros(size)
+    for level in reversed(range(int(length.max(initial=0)).bit_length())):
         stride = 1 << level
         sums[stride:] += sums[:-stride].copy()
-        striding = np.flatnonzero(lifetime & stride)
-        sums += np.bincount(position[striding], values[striding], minlength=len(values))
+        striding = np.flatnonzero(length & stride)
+        sums += np.bincount(position[striding], values[striding], minlength=size)
         position[striding] += stride
     return sums
+
+
+def recall(
+    starts_card: np.ndarray, times: np.ndarray, span: int, values: Sequence[np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sum each of ``values`` over what every row's card remembers, and tell which rows are remembered to the end."""
+    rows, ends = np.arange(len(times)), group_ends(starts_card)
+    forgotten_at = first_above(times, rows + 1, ends, times + span)
+    return [covering_sums(rows, forgotten_at, column, len(rows)) for column in values], forgotten_at == ends

@@ -90,6 +90,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(repeated, [*keys, "_salt"], how).select(*columns)
 
 
+def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort globally. A plain sort would give all rows that tie to one task."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_key_hash_sql(keys))
 

@@ -68,7 +68,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transactions that meet the contract to a feed, and show the messages."""
     feed = Feed.at(spark, scratch_folder(spark, "feed"), MESSAGE)
-    jobs.publish(load_transactions(spark, data_dir), feed, Contract.bundled())
+    jobs.publish(load_transactions(spark, data_dir), str(feed.folder), Contract.bundled())
     text = F.col("payload").cast("string")
     transaction_id = F.get_json_object(text, "$.transaction_id").alias("transaction_id")
     return feed.read().select("seq", transaction_id, text.alias("payload"), "attributes.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.functions.clock import instant
+from txrisk.operators.skew import sorted_evenly
 from txrisk.sources.storage import Location
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import append
@@ -66,7 +67,7 @@ class Feed(Table):
 
     def write_files(self, rows: DataFrame, folder: Location) -> Table:
         rows = self.layout.conform(rows)
-        ordered = rows.orderBy(*map(F.asc, self.order)) if self.order else rows
+        ordered = sorted_evenly(rows, *self.order) if self.order else rows
         ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(str(folder))
         written = Table(self.spark, folder, self.layout)
         # The file source goes by modification time, to the millisecond.

@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 from txrisk.schemas import MESSAGE
 
+SCHEME = "kafka://"
 ATTRIBUTES = MESSAGE["attributes"].dataType.names
 PARTITION_BITS = 16
 RECORDS_PER_BATCH = 5_000_000
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
+def is_topic(address: str) -> bool:
+    """Whether an address has the form ``kafka://SERVERS/TOPIC``."""
+    return address.startswith(SCHEME)
+
+
+def read_topic(spark: SparkSession, address: str, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
     """Stream a topic as messages, from its oldest retained record."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "includeHeaders": True,
-        "maxOffsetsPerTrigger": records_per_batch,
-    }
-    return from_records(spark.readStream.format("kafka").options(**options).load())
+    servers, topic = address.removeprefix(SCHEME).split("/")
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.options(startingOffsets="earliest", includeHeaders=True, maxOffsetsPerTrigger=records_per_batch)
+    return from_records(reader.load(subscribe=topic))
+
+
+def write_topic(decoded: DataFrame, address: str) -> None:
+    """Send decoded messages to a topic, at least once."""
+    servers, topic = address.removeprefix(SCHEME).split("/")
+    to_records(decoded).write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
 
 
 def from_records(records: DataFrame) -> DataFrame:

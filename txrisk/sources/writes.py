@@ -125,7 +125,16 @@ def finish_writes(journal: Table) -> None:
         except FileNotFoundError:
             # Its own writer was still running, and has finished it meanwhile.
             continue
-        _apply(journal, write_id, [Change(**change) for change in json.loads(recorded)])
+        _apply(journal, write_id, [_unfinished(journal, Change(**change)) for change in json.loads(recorded)])
+
+
+def _unfinished(journal: Table, change: Change) -> Change:
+    """Leave out the files that were moved before the stop. Another job may have replaced them since."""
+    staged = Location.of(journal.spark, change.staged)
+    if not staged.exists():
+        return change
+    left = {name: target for name, target in change.new_names.items() if (staged / name).exists()}
+    return Change(change.table, change.staged, left, change.replaced)
 
 
 def _apply(journal: Table, write_id: str, changes: list[Change]) -> None:

@@ -8,6 +8,7 @@ minutes, into one task there. Its rows therefore pass the store by and go throug
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.arrival import MEMORY_SPAN, remembered, with_arrival_features
 from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
-from txrisk.operators.recall import first_above, group_ends, sums_while_remembered
+from txrisk.operators.recall import recall
 from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, LONG, record
 from txrisk.session import materialize, run_together
 from txrisk.sources.feed import without_heartbeats
@@ -28,6 +29,10 @@ from txrisk.sources.writes import Staging, write_once
 from txrisk.streaming.runner import BatchWriter, StreamOptions, start_job
 from txrisk.streaming.state import fold_groups
 
+log = logging.getLogger(__name__)
+
+CROWDED_GROUP_ROWS = 1_000_000
+
 # Gives the ``CARD_MEMORY`` rows that cards remember before the stream begins.
 StartingMemory = Callable[[], DataFrame]
 
@@ -137,14 +142,17 @@ def _track(memory: pa.Table | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame
 def _advance(arrivals: pa.Table) -> tuple[dict[str, np.ndarray], pa.Table]:
     """The ``RECALLED`` columns for rows in order of arrival, and the rows that are still remembered after them."""
     cards = arrivals["card_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    if len(cards) > CROWDED_GROUP_ROWS:
+        busiest = arrivals["card_id"][int(np.argmax(np.bincount(cards)[cards]))]
+        log.warning("one state group has %d rows; consider declaring %s a heavy card", len(cards), busiest)
     by_card = np.argsort(cards, kind="stable")
     rows, starts_card = arrivals.take(by_card), np.diff(cards[by_card], prepend=-1) != 0
-    times, ends = rows["event_ts"].to_numpy(), group_ends(starts_card)
-    forgotten_at = first_above(times, np.arange(1, len(rows) + 1), ends, times + MEMORY_SPAN)
+    times, *parts = (rows[name].to_numpy() for name in ("event_ts", *PARTS))
+    sums, is_remembered = recall(starts_card, times, MEMORY_SPAN, parts)
     recalled = {
         "_has_previous": ~starts_card,
         **{f"_previous_{name}": np.roll(rows[name].to_numpy(), 1) for name in VISIT},
-        **{f"_sum{part}": sums_while_remembered(rows[part].to_numpy(), forgotten_at) for part in PARTS},
+        **{f"_sum{part}": values for part, values in zip(PARTS, sums, strict=True)},
     }
     as_arrived = np.argsort(by_card)
-    return {name: values[as_arrived] for name, values in recalled.items()}, rows.filter(forgotten_at == ends)
+    return {name: values[as_arrived] for name, values in recalled.items()}, rows.filter(is_remembered)
