@@ -1,7 +1,12 @@
-"""The card features by their definitions, row by row, for comparison with the distributed versions."""
+"""Card features and message routes by their definitions, row by row, for comparison with the distributed versions."""
 
+import json
 import math
+import re
+import sys
+from datetime import datetime
 from fractions import Fraction
+from importlib import resources
 
 
 def distance_km(first, second):
@@ -40,3 +45,36 @@ def features_as_listed(rows):
 
 def features_in_event_order(rows):
     return features_as_listed(sorted(rows, key=lambda row: (row["event_ts"], row["seq"])))
+
+
+def route_by_hand(payload):
+    """A message's route under the bundled contract, with Python's own parsers."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        event = json.loads(payload.decode(), parse_constant=refuse, parse_int=float)
+    except UnicodeDecodeError:
+        return "bad_utf8"
+    except ValueError:
+        return "bad_json"
+    if not conforms(event, json.loads((resources.files("txrisk") / "event_schemas/transaction.json").read_text())):
+        return "schema"
+    shape = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)?"
+    try:
+        datetime.fromisoformat(event["timestamp"])
+    except ValueError:
+        return "bad_timestamp"
+    return "valid" if re.fullmatch(shape, event["timestamp"], re.ASCII) else "bad_timestamp"
+
+
+def conforms(value, rules):
+    if not isinstance(value, {"object": dict, "number": float, "string": str}[rules["type"]]):
+        return False
+    if isinstance(value, dict):
+        known = set(rules["required"]) <= value.keys() <= rules["properties"].keys()
+        return known and all(conforms(inner, rules["properties"][key]) for key, inner in value.items())
+    if isinstance(value, float):
+        return rules["minimum"] <= value <= rules.get("maximum", sys.float_info.max)
+    return value in rules.get("enum", [value]) and bool(re.fullmatch(rules.get("pattern", "(?s).*"), value))

@@ -1,6 +1,7 @@
 """Card features in event order and in order of arrival."""
 
 import math
+import random
 from datetime import UTC, datetime
 
 import numpy as np
@@ -85,6 +86,22 @@ def test_features_follow_their_definition(spark, add_features, by_definition):
     assert rows_of(add_features(transactions(spark, rows)), *FEATURES) == sorted(by_definition(rows))
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_sliced_cards_remember_rightly_under_any_disorder(spark):
+    draw = random.Random(0)
+    clocks = {
+        "backwards": lambda turn: -7 * turn,
+        "shuffled": lambda turn: draw.randrange(700),
+        "rare jumps": lambda turn: 700 * draw.random() ** 40,
+        "saw": lambda turn: turn % 90 * 7,
+        "one far ahead": lambda turn: 10**8 if turn == 3 else 5 * turn,
+        "burst, then sparse": lambda turn: turn / 10 if turn < 280 else 600 + turn - 280,
+    }
+    uses = [(card, clock(turn)) for turn in range(300) for card, clock in clocks.items()]
+    rows = [transaction(seq, seconds, seq / 100, card_id=card) for seq, (card, seconds) in enumerate(uses)]
+    assert rows_of(with_arrival_features(transactions(spark, rows)), *FEATURES) == features_as_listed(rows)
+
+
 @pytest.mark.usefixtures("tiny_slices")
 @either_order
 def test_a_pile_of_copies_is_counted_one_by_one(spark, add_features):

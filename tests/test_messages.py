@@ -2,10 +2,12 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import route_by_hand
 from tests.builders import ABSENT, CARD, at, event, messages, micros, transaction, transactions
 from tests.helpers import assert_matches_sql, rows_of
 from txrisk.operators import messages as ops
@@ -32,7 +34,7 @@ ROUTES = {
         f" \t\r\n{event()}\n",
         '{"amount": "first", ' + event()[1:],
         event().replace('"amount"', '"\\u0061mount"'),
-        event(merchant_id="m" * 200_000),
+        event(merchant_id="\U0001f6d2\n" * 50_000),
         event(timestamp="2024-02-29 23:59:59"),
         event(timestamp="2026-06-14T06:00:00.1234567890123+23:59"),
     ],
@@ -51,6 +53,7 @@ ROUTES = {
         event() + ",1",
         event()[:-1] + ",}",
         '"open',
+        "[" * 50_000,
         with_amount("NaN"),
         with_amount("Infinity"),
         with_amount("012"),
@@ -76,6 +79,8 @@ ROUTES = {
         event(location={"latitude": 0}),
         event(location={"latitude": 0, "longitude": 0, "altitude": 3}),
         event(tip=1),
+        event(**{"\ud800": 1, "\ud801": 2, "\\ud800\udc00": 3, "\\ud800\udc01": 4}),
+        with_amount('{"a":' * 990 + "1" + "}" * 990),
         event()[:-1] + ', "amount": -1}',
         event(amount=0, timestamp="soon"),
     ],
@@ -111,6 +116,22 @@ def test_payloads_take_their_route(spark, route):
     assert [row for row in routed if row[1] != route] == []
 
 
+def test_randomly_damaged_payloads_are_routed_as_by_hand(spark):
+    draw = random.Random(0)
+    scraps = [character.encode() for character in '{}[]",:\\/-+.eE0199 \t\n\x00\x0c\x7fTZ\u0663\u00a0']
+    scraps += [b"\xc3", b"null", b"\\u0041", b"//", b""]
+    payloads = []
+    for _ in range(20_000):
+        payload = bytearray(event(timestamp="2026-12-30T19:50:50.5+01:30").encode())
+        for _ in range(draw.randint(1, 2)):
+            start = draw.randrange(len(payload) + 1)
+            payload[start : start + draw.choice([0, 1, 1, 2])] = draw.choice(scraps)
+        payloads.append(bytes(payload))
+    routed = rows_of(decoded(spark, payloads), "payload", "route")
+    assert [row for row in routed if row[1] != route_by_hand(row[0])] == []
+    assert {route for _, route in routed} == set(ROUTES)
+
+
 def test_dead_letters_keep_their_bytes_and_complement_the_transactions(spark):
     rejected = [payload for route, payloads in ROUTES.items() if route != "valid" for payload in payloads]
     everything = decoded(spark, rejected + ROUTES["valid"])
@@ -156,6 +177,11 @@ def test_strings_are_unescaped_and_otherwise_untouched(spark):
     assert strings == [(0, merchant, ""), (1, "null", None)]
 
 
+def test_a_surrogate_without_a_partner_becomes_the_replacement_character(spark):
+    payload = event(merchant_id="\ud800 \U0001f6d2 \\ud800 \udc00\ud800")
+    assert rows_of(decoded(spark, [payload]), "merchant_id") == [("\ufffd \U0001f6d2 \\ud800 \ufffd\ufffd",)]
+
+
 def test_encoding_then_decoding_gives_the_same_rows(spark):
     rows = [
         transaction(1, 0.000001, amount=0.1 + 0.2, merchant_id='"\\\u2028\U0001f6d2', device_id=None),

@@ -14,6 +14,7 @@ from tests.builders import (
     TOKYO,
     at,
     busy_day,
+    event,
     frame,
     lag_sample,
     message,
@@ -25,6 +26,7 @@ from tests.builders import (
 )
 from tests.helpers import rows_of
 from txrisk import schemas
+from txrisk.jobs.messages import rebuild
 from txrisk.models.endpoint import CallPolicy, hosted_prediction
 from txrisk.models.scorers import released_models
 from txrisk.models.trees import Tree
@@ -84,6 +86,18 @@ def test_main_job_loses_and_repeats_nothing_when_it_dies_between_tables(spark, o
     assert rows_of(outputs.alerts.read()) == flagged != []
 
 
+def test_no_payload_stops_the_main_job_or_a_rebuild_after_it(spark, options):
+    # Made-up messages at the very ends of what the contract allows.
+    times = ["0001-01-01T00:00:00+23:59", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-23:59"] * 2
+    payloads = [event(transaction_id=str(n), timestamp=text, amount=1.7e308) for n, text in enumerate(times)]
+    feed, outputs = new_feed(spark, schemas.MESSAGE), scratch_outputs(spark)
+    send(feed, [message(seq, payload) for seq, payload in enumerate(payloads)])
+    scoring.start_scoring(feed.stream(), Contract.bundled(), outputs, options).awaitTermination()
+    assert outputs.alerts.read().count() == len(payloads)
+    rebuild(feed.read(), Contract.bundled(), outputs)
+    assert outputs.archive.read().count() == outputs.alerts.read().count() == len(payloads)
+
+
 def test_main_job_outlives_an_endpoint_outage(spark, options):
     feed, outputs = new_feed(spark, schemas.MESSAGE), scratch_outputs(spark)
     for seq, statuses in enumerate([[429, 429, 200], [503] * 5, [200]]):

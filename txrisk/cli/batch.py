@@ -19,7 +19,7 @@ from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.schemas import MESSAGE
 from txrisk.sources import layouts
 from txrisk.sources.datasets import read_input, read_transactions
-from txrisk.sources.layouts import Outputs, default_alerts_path, open_alerts, open_archive
+from txrisk.sources.layouts import Outputs, open_alerts, open_archive
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import replace
 
@@ -119,7 +119,7 @@ def raise_alerts(
     write_id: str | None = None,
 ) -> None:
     """Append an alert for each flagged row of the archive."""
-    scored, target = open_archive(spark, archive), open_alerts(spark, alerts or default_alerts_path(archive))
+    scored, target = open_archive(spark, archive), open_alerts(spark, archive, alerts)
     archive_jobs.append_alerts(scored.read(scored.files(days)), target, write_id)
 
 
@@ -133,7 +133,7 @@ def rescore(
     threshold: float = FRAUD_THRESHOLD,
 ) -> None:
     """Give a model's score to the archived rows that the rules scored, or that nothing did."""
-    tables = open_archive(spark, archive), open_alerts(spark, alerts or default_alerts_path(archive))
+    tables = open_archive(spark, archive), open_alerts(spark, archive, alerts)
     prediction = choose_scorer(spark, model, models, arrival_time="processed_timestamp")()
     if prediction is None:
         raise ValueError(f"{model} names no model that can score")

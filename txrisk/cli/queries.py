@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.plans import archive, evaluation, features, ingest, monitoring, scoring, streams, training
-from txrisk.sources.layouts import default_alerts_path, open_alerts, open_archive
+from txrisk.sources.layouts import open_alerts, open_archive
 from txrisk.sources.views import register_views
 
 ROWS_SHOWN = 100
@@ -42,7 +42,7 @@ def sql(
     spark: SparkSession, *, archive: str, statement: str, alerts: str | None = None, target: str | None = None
 ) -> None:
     """Run SQL on the archive and the alerts, and write its result to a new folder or show its first rows."""
-    register_views(open_archive(spark, archive), open_alerts(spark, alerts or default_alerts_path(archive)))
+    register_views(open_archive(spark, archive), open_alerts(spark, archive, alerts))
     _deliver(spark.sql(statement), target)
 
 

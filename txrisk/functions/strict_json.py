@@ -9,8 +9,13 @@ from txrisk.functions.reuse import computed_once
 
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
-# JSON's name for each type of variant, by the first letters of Spark's name for it.
-TYPE_NAMES = "STR:string,DEC:number,BIG:number,DOU:number,OBJ:object,ARR:array,BOO:boolean,VOI:null"
+# JSON's name for each scalar type, by the first letters of Spark's name for it.
+SCALAR_TYPES = "STR:string,DEC:number,BIG:number,DOU:number,BOO:boolean,VOI:null"
+
+# All text up to the next escape of a surrogate that has no partner, and then that escape.
+SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+SURROGATE_PAIR = r"u[dD][89abAB]..\\u[dD][c-fC-F].."
+UP_TO_LONE_SURROGATE = rf"\G((?:[^\\]++|\\{SURROGATE_PAIR}|\\(?!{SURROGATE}).)*+)\\{SURROGATE}"
 
 
 def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -22,7 +27,7 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     rows.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
     digest, sealed = F.col("_digest"), F.col("_sealed")
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    wrapped = F.concat(F.lit("["), _without_lone_surrogates(text), F.lit(',"'), digest, F.lit('"]'))
     rows = computed_once(rows.withColumn("_digest", F.sha2(text, 256)), "_sealed", F.try_parse_json(wrapped))
     whole = member(sealed, 1, kind="string") == digest
     return rows.withColumn(name, F.when(whole, member(sealed, 0))).drop("_digest", "_sealed")
@@ -41,11 +46,30 @@ def member(value: Column, *path: str | int, kind: str = "variant") -> Column:
     return F.try_variant_get(value, "$" + "".join(map(step, path)), kind)
 
 
+def entries(value: Column) -> Column:
+    """An object as a map from its keys to their values; null for anything else."""
+    return member(value, kind="map<string,variant>")
+
+
 def json_type(value: Column) -> Column:
-    """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``; SQL null for a missing value."""
-    return F.try_element_at(F.str_to_map(F.lit(TYPE_NAMES)), F.substring(F.schema_of_variant(value), 1, 3))
+    """One of ``object``, ``array``, ``string``, ``number``, ``boolean`` and ``null``; SQL null for a missing value.
+
+    ``schema_of_variant`` is asked only about scalars. On a deeply nested value it would overflow the stack.
+    """
+    scalar = F.try_element_at(F.str_to_map(F.lit(SCALAR_TYPES)), F.substring(F.schema_of_variant(value), 1, 3))
+    return (
+        F.when(entries(value).isNotNull(), "object")
+        .when(member(value, kind="array<variant>").isNotNull(), "array")
+        .otherwise(scalar)
+    )
 
 
 def number(value: Column) -> Column:
     """A JSON number as the nearest double; null for anything else, numeric strings included."""
     return F.when(json_type(value) == "number", value.try_cast("double"))
+
+
+def _without_lone_surrogates(text: Column) -> Column:
+    """Replace them by U+FFFD. Spark would store two such keys alike, and fail on reading them back."""
+    suspect = text.contains("\\")
+    return F.when(suspect, F.regexp_replace(text, UP_TO_LONE_SURROGATE, r"$1\\ufffd")).otherwise(text)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.numeric import all_of, is_finite
-from txrisk.functions.strict_json import json_type, member
+from txrisk.functions.strict_json import entries, json_type, member
 from txrisk.sources.storage import Location
 
 SEPARATOR = "; "
@@ -78,11 +78,7 @@ def _require_enforceable(rules: Rules, path: tuple[str, ...]) -> None:
 
 def _broken_rules(rules: Rules, document: Column, path: tuple[str, ...], value: Column) -> Iterator[tuple[str, Column]]:
     """The code of each rule on ``value``, found at ``path``, and inside it, with the condition that breaks it."""
-    name, kind = _field_name(path), json_type(value)
-    entries = member(value, kind="map<string,variant>") if rules.keys() & OBJECT_RULES else None
-    if entries is not None:
-        # Spark finds an object's type by describing all that is in it, which its entries make unnecessary.
-        kind = F.when(entries.isNotNull(), "object").otherwise(kind)
+    name, kind, contents = _field_name(path), json_type(value), entries(value)
 
     declared = rules.get("type", [])
     types = [declared] if isinstance(declared, str) else declared
@@ -104,14 +100,16 @@ def _broken_rules(rules: Rules, document: Column, path: tuple[str, ...], value:
     if rules.keys() & LENGTH_LIMITS:
         yield f"{name}:length", well_typed & (kind == "string") & ~_within(F.length(text), LENGTH_LIMITS, rules)
 
+    def inside(key: str) -> Column:
+        return F.try_element_at(contents, F.lit(key))
+
     properties = rules.get("properties", {})
     if rules.get("additionalProperties") is False:
-        extra_keys = F.array_except(F.map_keys(entries), F.lit(list(properties)).cast("array<string>"))
-        yield f"{name}:unknown", F.size(extra_keys) > 0
+        yield f"{name}:unknown", F.size(contents) > sum(inside(key).isNotNull().cast("int") for key in properties)
     for key in rules.get("required", []):
-        yield f"{_field_name((*path, key))}:required", ~F.map_contains_key(entries, key)
+        yield f"{_field_name((*path, key))}:required", contents.isNotNull() & inside(key).isNull()
     for key, inner in properties.items():
-        yield from _broken_rules(inner, document, (*path, key), F.try_element_at(entries, F.lit(key)))
+        yield from _broken_rules(inner, document, (*path, key), inside(key))
 
 
 def _within(value: Column, limits: dict, rules: Rules) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numeric import is_probability
+from txrisk.functions.reuse import bind
 from txrisk.functions.strict_json import member, number, with_json
 from txrisk.operators.rules import FALLBACK_VERSION, RULES, Rule, rule_probability
 
@@ -44,13 +45,13 @@ def with_scores(
 
 def reply_probability(prediction: Column) -> Column:
     """Read one JSON prediction: a number, or a list per class whose second, or only, element is fraud."""
-    return number(F.coalesce(member(prediction, 1), member(prediction, 0), prediction))
+    return bind(F.coalesce(member(prediction, 1), member(prediction, 0), prediction), number)
 
 
 def with_logged_scores(rows: DataFrame, calls: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """Score rows from the log of calls to a hosted model. Only the last call for a ``seq`` counts."""
-    replies = with_json(calls, "_reply", F.when(F.col("http_status") == HTTP_OK, F.col("response")))
-    replies = replies.withColumn("_prediction", member(F.col("_reply"), "predictions", 0))
+    first_prediction = F.when(F.col("http_status") == HTTP_OK, member(F.col("_reply"), "predictions", 0))
+    replies = with_json(calls, "_reply", F.col("response")).withColumn("_prediction", first_prediction)
     replies = replies.withColumn("probability", reply_probability(F.col("_prediction")))
     call = F.struct("called_ts", "call_id", "probability", "model_version")
     last_calls = replies.groupBy("seq").agg(F.max(call).alias("_call"))

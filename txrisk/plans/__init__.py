@@ -1,5 +1,6 @@
 """Ready-made queries over a dataset folder, each a function of ``(spark, data_dir)``.
 
 Queries that write or stream do so in a scratch folder and return what they wrote, so the dataset is never changed.
+The commands in :mod:`txrisk.cli` run the same jobs on tables of your choice.
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL for the tests.
 """

@@ -17,8 +17,9 @@ from txrisk.operators.skew import lookup
 from txrisk.plans.scoring import NEWEST_MODEL
 from txrisk.plans.scratch import scratch_table
 from txrisk.schemas import ARCHIVE_ROW, SCORE
+from txrisk.session import scratch_folder
 from txrisk.sources.datasets import load, load_transactions
-from txrisk.sources.layouts import ALERTS, ARCHIVE, SET_ASIDE
+from txrisk.sources.layouts import ALERTS, ALERTS_NAME, ARCHIVE, ARCHIVE_NAME, SET_ASIDE, open_alerts, open_archive
 from txrisk.sources.tables import Table
 
 SCAN_START = datetime(2025, 2, 27, 18, tzinfo=UTC)
@@ -73,7 +74,7 @@ def scan_archive(
 
 
 def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append newly scored transactions to the archive, and count each day's rows afterwards."""
+    """Append newly scored transactions to the archive, as ``append`` does, and count each day's rows afterwards."""
     archive = _partitioned_archive(spark, data_dir)
     scored = jobs.score_table(load_transactions(spark, data_dir))
     appended = jobs.append_scored(scored, archive, scratch_table(spark, SET_ASIDE))
@@ -84,14 +85,15 @@ def write_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the alerts table from the archive's flagged rows, and return it."""
-    alerts = scratch_table(spark, ALERTS)
-    jobs.append_alerts(load(spark, data_dir, "tx_archive"), alerts)
+    """Fill the alerts table from the archive's flagged rows, as ``raise-alerts`` does, and return it."""
+    warehouse = scratch_folder(spark, "tables")
+    alerts = Table.create(spark, f"{warehouse}/{ALERTS_NAME}", ALERTS)
+    jobs.append_alerts(load(spark, data_dir, "tx_archive"), open_alerts(spark, f"{warehouse}/{ARCHIVE_NAME}"))
     return alerts.read()
 
 
 def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert scored transactions by id, and return the archive with what the merge did to each row."""
+    """Upsert scored transactions by id, as ``merge`` does, and return the archive with each row's outcome."""
     archive = _partitioned_archive(spark, data_dir)
     scored = jobs.score_table(load_transactions(spark, data_dir))
     outcomes = jobs.merge_scored(scored, archive, scratch_table(spark, SET_ASIDE))
@@ -117,4 +119,5 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _partitioned_archive(spark: SparkSession, data_dir: str) -> Table:
-    return scratch_table(spark, ARCHIVE, load(spark, data_dir, "tx_archive"))
+    copy = scratch_table(spark, ARCHIVE, load(spark, data_dir, "tx_archive"))
+    return open_archive(spark, str(copy.folder))

@@ -56,7 +56,7 @@ def order_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_features(spark: SparkSession, data_dir: str, day: date = BACKFILL_DAY) -> DataFrame:
-    """Recompute one day of the feature table, and return that day."""
+    """Recompute one day of the feature table, as ``backfill`` does for a range, and return that day."""
     table = scratch_table(spark, FEATURES)
     backfill(load_transactions(spark, data_dir), table, day, day)
     return table.read(table.files([day])).select("seq", "event_date", "card_id", *CARD_FEATURES.names)

@@ -66,7 +66,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the transactions that meet the contract to a feed, and show the messages."""
+    """Publish the transactions that meet the contract to a feed, as ``publish`` does, and show the messages."""
     feed = Feed.at(spark, scratch_folder(spark, "feed"), MESSAGE)
     jobs.publish(load_transactions(spark, data_dir), str(feed.folder), Contract.bundled())
     text = F.col("payload").cast("string")
@@ -75,7 +75,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three outputs from retained messages, as after an outage, and return the archive."""
+    """Rebuild the three outputs from retained messages, as ``rebuild`` does after an outage, and return the archive."""
     outputs = scratch_outputs(spark)
     jobs.rebuild(load(spark, data_dir, "messages"), Contract.bundled(), outputs)
     return outputs.archive.read().drop("event_date")

@@ -49,7 +49,7 @@ def replay_scoring(messages: DataFrame, scorer: Scorer = rules_only, threshold:
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the rules as its scorer. Returns the archive."""
+    """The main job, which the ``score-stream`` command runs, with the rules as its scorer. Returns the archive."""
     return replay_scoring(load(spark, data_dir, "messages")).archive.read().drop("event_date")
 
 

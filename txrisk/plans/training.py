@@ -50,7 +50,7 @@ def retraining_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, test and save the classifier, and return its answer for every complete example."""
+    """Train, test and save the classifier, as ``train`` does, and return its answer for every complete example."""
     scored = training.train(load(spark, data_dir, "training_examples"), scratch_store(spark)).scored
     prediction = predicted_fraud().cast("int").alias("prediction")
     return scored.select("example_id", "label", "split", "fraud_probability", prediction)

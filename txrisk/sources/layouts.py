@@ -42,11 +42,13 @@ TRAINING_ROWS = Layout(schemas.LABELLED_TRANSACTION)
 
 
 def open_archive(spark: SparkSession, path: str) -> Table:
+    """Open an archive, failing if it is missing or has other columns."""
     return Table.open(spark, path, ARCHIVE, TRACED_ARCHIVE)
 
 
-def open_alerts(spark: SparkSession, path: str) -> Table:
-    return Table.open(spark, path, ALERTS, TRACED_ALERTS)
+def open_alerts(spark: SparkSession, archive_path: str, path: str | None = None) -> Table:
+    """Open the alerts table, by default the one beside the archive, failing if it is missing or has other columns."""
+    return Table.open(spark, path or default_alerts_path(archive_path), ALERTS, TRACED_ALERTS)
 
 
 def default_alerts_path(archive_path: str) -> str:
@@ -81,7 +83,7 @@ class Outputs:
         """Open existing tables, failing if one is missing or has other columns."""
         return cls(
             open_archive(spark, archive),
-            open_alerts(spark, alerts or default_alerts_path(archive)),
+            open_alerts(spark, archive, alerts),
             Table.open(spark, dead_letters, DEAD_LETTERS),
         )
 

@@ -10,31 +10,35 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.skew import SAMPLED_PER_SLICE, slice_rows
 from txrisk.session import scratch_folder
-from txrisk.sources.feed import FILES_PER_BATCH, ROWS_PER_FILE, Feed
+from txrisk.sources.feed import ROWS_PER_FILE, Feed
 from txrisk.sources.writes import append
 from txrisk.streaming.runner import StreamOptions
 
 # Even a small table is divided, so that state really passes from one micro-batch to the next.
 MIN_BATCHES = 2
+MAX_FILES = 100_000
 ROWS_PER_STATE_GROUP = 20_000
 SLICES_PER_HEAVY_CARD = 5
 
 
 class Replay:
-    """A whole table, copied in ``order`` to a scratch feed. ``closed`` ends a time-ordered one for good."""
+    """A whole table, copied in ``order`` to a scratch feed and read back at one file per core and micro-batch.
+
+    ``closed`` tells the readers of a time-ordered feed that the table is all there is.
+    """
 
     def __init__(self, rows: DataFrame, order: Sequence[str] = ("seq",), closed: bool = False):
         self._rows = rows
         self._spark: SparkSession = rows.sparkSession
         self._size = rows.count()
-        rows_per_file = max(1, min(ROWS_PER_FILE, math.ceil(self._size / MIN_BATCHES)))
+        rows_per_file = max(1, self._size // MAX_FILES, min(ROWS_PER_FILE, math.ceil(self._size / MIN_BATCHES)))
         self._feed = Feed.at(self._spark, scratch_folder(self._spark, "feed"), rows.schema, order, rows_per_file)
         append(self._feed, rows)
         if closed:
             self._feed.close()
         files = len(self._feed.files())
         self._cores = self._spark.sparkContext.defaultParallelism
-        self.files_per_batch = max(1, min(FILES_PER_BATCH, self._cores, math.ceil(files / MIN_BATCHES)))
+        self.files_per_batch = max(1, min(self._cores, math.ceil(files / MIN_BATCHES)))
         self._batches = max(1, math.ceil(files / self.files_per_batch))
 
     def stream(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from txrisk.sources.writes import Staging, write_once
 
 IDENTITY_FILE = "job.json"
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_starting = threading.Lock()
 
 # Turns one micro-batch into staged changes.
 BatchWriter = Callable[[DataFrame, Staging], object]
@@ -42,18 +46,24 @@ class StreamOptions:
 
 def start_job(stream: DataFrame, journal: Table, write: BatchWriter, options: StreamOptions) -> StreamingQuery:
     """Run ``write`` on each micro-batch and apply its changes once. ``journal`` records which batches are done."""
-    job_id = _job_id(stream.sparkSession, options)
+    spark = stream.sparkSession
+    job_id = _job_id(spark, options)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows, short_lived_scratch():
             # Counting runs the stateful operators to their end, which a batch needs even when it is only repeated.
             if rows.count():
-                with _adaptive(rows.sparkSession):
+                # A stream's own session has this off, and every task would then leave a small file.
+                with _setting(rows.sparkSession, ADAPTIVE_SETTING, "true"):
                     write_once(journal, lambda staging: write(rows, staging), f"{job_id}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("append").foreachBatch(deliver).trigger(**trigger)
-    return writer.option("checkpointLocation", options.checkpoint).start()
+    # A stream copies the session's settings as it starts. State partitions beyond its groups would stay empty.
+    with _starting:
+        partitions = min(int(spark.conf.get(PARTITIONS_SETTING)), options.state_groups)
+        with _setting(spark, PARTITIONS_SETTING, str(partitions)):
+            return writer.option("checkpointLocation", options.checkpoint).start()
 
 
 def start_appending(stream: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
@@ -62,14 +72,13 @@ def start_appending(stream: DataFrame, target: Table, options: StreamOptions) ->
 
 
 @contextmanager
-def _adaptive(spark: SparkSession) -> Iterator[None]:
-    """A stream's session has adaptive execution off. Its writes need it, or every task would leave a small file."""
-    before = spark.conf.get(ADAPTIVE_SETTING)
-    spark.conf.set(ADAPTIVE_SETTING, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(ADAPTIVE_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def _job_id(spark: SparkSession, options: StreamOptions) -> str:
