@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, plan_of, rows_of
-from txrisk.operators import running, skew
+from txrisk.operators import skew
 from txrisk.operators.running import RunningMax, RunningSum, with_running
 from txrisk.plans import archive, archive_sql, evaluation, evaluation_sql, ingest, monitoring, monitoring_sql, scoring
 
@@ -43,9 +43,8 @@ def test_slices_grow_rather_than_multiply_beyond_the_bound(lopsided, monkeypatch
 
 
 @pytest.mark.usefixtures("slices_of_a_hundred")
-@pytest.mark.parametrize(("keys", "broadcast_limit"), [(["key"], 1000), (["key"], 0), ([], 1000)])
-def test_running_aggregates_equal_plain_windows(lopsided, monkeypatch, keys, broadcast_limit):
-    monkeypatch.setattr(running, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_aggregates_equal_plain_windows(lopsided, keys):
     value = F.when(F.col("id") % 5 != 0, F.col("id") * 7919 % 101)
     window = Window.partitionBy(*keys).orderBy("tick", "id")
     expected = lopsided.select(
@@ -90,6 +89,13 @@ def test_batch_scoring_is_one_shuffle_without_python(spark, data_dir):
     assert "IsNotNull(card_id)" in re.search("PushedFilters: .*", plan)[0]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_heavy_cards_add_only_broadcast_joins_to_batch_scoring(spark, small_data_dir):
+    plan = plan_of(scoring.score_transactions(spark, small_data_dir))
+    joins = set(re.findall(r"^\(\d+\) (\w*Join)", plan, re.MULTILINE))
+    assert joins == {"BroadcastHashJoin"}
+
+
 def test_a_payload_is_parsed_once_in_methods_that_the_jvm_compiles(spark, data_dir):
     parsed = ingest.parse_messages(spark, data_dir)
     assert plan_of(parsed).count("parseJson") == 1

@@ -7,6 +7,7 @@ takes time proportional to the number of rows however many of them share a windo
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,16 +110,18 @@ def _scan_windows(transactions: DataFrame, windows: Mapping[str, int], **extras:
     lengths = {name: seconds * SECOND for name, seconds in windows.items()}
     if not lengths or min(lengths.values()) <= 0:
         raise ValueError("give at least one window, and only positive lengths")
-    delay = F.col("_delay")
-    at = F.unix_micros("event_ts") + delay
-    blanked = [name for name in transactions.columns if name not in ("card_id", "seq", "amount")]
-    timeline = transactions.withColumn("_delay", F.explode(F.lit(sorted({0, *lengths.values()})))).withColumns(
-        {
-            "_at": at,
-            **{f"_block_{name}": period_number(at, length) for name, length in lengths.items()},
-            **{name: F.when(delay == 0, F.col(name)) for name in blanked},
-        }
-    )
+    delay, every_delay = F.col("_delay"), F.lit(sorted({0, *lengths.values()}))
+
+    def with_echoes(rows: DataFrame, delays: Column) -> DataFrame:
+        at = F.col("_event_at") + delay
+        blanked = (name for name in transactions.columns if name not in ("card_id", "seq", "amount"))
+        return rows.withColumn("_delay", F.explode(delays)).withColumns(
+            {
+                "_at": at,
+                **{f"_block_{name}": period_number(at, length) for name, length in lengths.items()},
+                **{name: F.when(delay == 0, F.col(name)) for name in blanked},
+            }
+        )
 
     parts = spend_parts()
     earlier, echoes = {}, {}
@@ -128,8 +131,14 @@ def _scan_windows(transactions: DataFrame, windows: Mapping[str, int], **extras:
             earlier[f"_earlier{part}_{name}"] = RunningSum(F.when(delay == 0, value), block)
             echoes[f"_echo{part}_{name}"] = RunningSum(F.when(delay == length, value), block, backward=True)
 
+    timeline = with_echoes(transactions.withColumn("_event_at", F.unix_micros("event_ts")), every_delay)
     sliced = slice_heavy_keys(timeline, ["card_id"], ["_at", "_delay", "seq"])
-    rows, columns = running_columns(sliced, echoes | earlier | extras)
+    # Only a heavy card's echo may belong to another task than its row. The rest are made after the shuffle.
+    is_heavy = F.lit(False) if sliced.is_heavy is None else sliced.is_heavy
+    travelling = replace(sliced, rows=sliced.rows.where(is_heavy | (delay == 0)))
+    rows, columns = running_columns(travelling, echoes | earlier | extras)
+    rows = with_echoes(rows, F.when(is_heavy, F.array(delay)).otherwise(every_delay))
+
     for length in sorted(set(lengths.values())):
         heard = [f"_echo{part}_{name}" for name in lengths if lengths[name] == length for part in parts]
         rows = rows.withColumns({name: columns[name] for name in heard}).where(delay != length)

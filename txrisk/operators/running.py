@@ -6,34 +6,37 @@ slices add up to. Keys that need no slicing cost exactly one ordinary window.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.numeric import all_of
 from txrisk.operators.skew import SLICE, Sliced, slice_heavy_keys
 from txrisk.session import materialize
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 @dataclass(frozen=True, eq=False)
-class Running:
+class Running(ABC):
     """An aggregate of ``value`` over the rows before a row, not counting the row itself.
 
-    ``backward`` takes the rows after it instead. ``within`` names columns at whose every change it starts afresh.
+    ``backward`` takes the rows after it instead. ``within`` names columns that number consecutive sections of the
+    order, in each of which it starts afresh.
     """
 
     value: Column
     within: tuple[str, ...] = ()
     backward: bool = False
 
+    @abstractmethod
     def aggregate(self, value: Column) -> Column:
-        raise NotImplementedError
+        """Reduce many values, or many partial results, to one."""
 
+    @abstractmethod
     def combine(self, left: Column, right: Column) -> Column:
-        raise NotImplementedError
+        """Merge two partial results, either of which may be null."""
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Column:
         direction = F.desc if self.backward else F.asc
@@ -85,13 +88,19 @@ def running_columns(sliced: Sliced, aggregates: Mapping[str, Running]) -> tuple[
 def _with_carried_in(sliced: Sliced, aggregates: Mapping[str, Running]) -> DataFrame:
     """Give each row of a heavy key the aggregates of that key's earlier (or later) slices."""
     sections = dict.fromkeys(name for running in aggregates.values() for name in running.within)
-    part = [*sliced.keys, SLICE, *sections]
-    subtotals = (running.aggregate(running.value).alias(name) for name, running in aggregates.items())
-    from_others = (
-        running.over(F.col(name), sliced.keys, [SLICE], by_range=True).alias(f"_carried_{name}")
-        for name, running in aggregates.items()
-    )
-    carried = materialize(sliced.rows.where(sliced.is_heavy).groupBy(*part).agg(*subtotals).select(*part, *from_others))
-    if carried.count() <= MAX_BROADCAST_ROWS:
-        carried = F.broadcast(carried)
-    return sliced.rows.join(carried, part, "left")
+    by_section = sliced.rows.where(sliced.is_heavy).groupBy(*sliced.group, *sections)
+    subtotals = materialize(by_section.agg(*(it.aggregate(it.value).alias(name) for name, it in aggregates.items())))
+
+    rows = sliced.rows
+    for within in dict.fromkeys(running.within for running in aggregates.values()):
+        alike = {name: running for name, running in aggregates.items() if running.within == within}
+        part = [*sliced.group, *within]
+        parts = subtotals.groupBy(*part).agg(*(it.aggregate(F.col(name)).alias(name) for name, it in alike.items()))
+        from_others = {
+            f"_carried_{name}": running.over(F.col(name), sliced.keys, [SLICE], by_range=True)
+            for name, running in alike.items()
+        }
+        # Only the sections at a slice's two ends reach into other slices, so at most two rows per slice are left.
+        carried = parts.withColumns(from_others).drop(*alike).where(~all_of(map(F.isnull, from_others)))
+        rows = rows.join(F.broadcast(carried), part, "left")
+    return rows

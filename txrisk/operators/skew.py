@@ -8,7 +8,7 @@ done: every row is processed, and results are the same whichever keys it finds.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -62,6 +62,8 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Cuts follow the rows rather than the clock, so even rows that share an instant are divided, provided that
     ``order`` tells them apart. Without ``keys`` the whole table is one key.
+
+    ``rows`` are read more than once, so materialize them first if they are costly or not repeatable.
     """
     place = F.struct(_key_hash(keys).alias("_key"), *order)
     with cached(_sample(rows.select(place.alias("place")).select("place.*"))) as sample:
@@ -69,7 +71,7 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         cuts = _cut_points(sample, heavy, order) if heavy else []
     if not cuts:
         return Sliced(rows, tuple(keys), tuple(order), None)
-    is_heavy = _is_among(keys, heavy)
+    is_heavy = _is_among(_key_hash_sql(keys), heavy)
     return Sliced(_with_slice(rows, F.when(is_heavy, place), cuts), tuple(keys), tuple(order), is_heavy)
 
 
@@ -83,7 +85,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     heavy = _most_sampled(_sample(rows.select(_key_hash(keys).alias("_key"))))
     if not heavy:
         return rows.join(table, list(keys), how).select(*columns)
-    salts = F.when(_is_among(keys, heavy), min(max(heavy.values()) // SAMPLED_PER_SLICE, MAX_SALTS)).otherwise(1)
+    ways = min(max(heavy.values()) // SAMPLED_PER_SLICE, MAX_SALTS)
+    salts = F.when(_is_among(_key_hash_sql(keys), heavy), ways).otherwise(1)
     # Exact copies hash alike, so the input partition takes part in the salt too.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -103,8 +106,9 @@ def _key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
-def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
+def _is_among(key_hash: str, hashes: Iterable[int]) -> Column:
+    """Written as SQL, because ``isin`` would make one call to the JVM for every value."""
+    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 def _sample(rows: DataFrame) -> DataFrame:
@@ -119,10 +123,9 @@ def _most_sampled(sample: DataFrame) -> dict[int, int]:
 
 def _cut_points(sample: DataFrame, heavy: dict[int, int], order: Sequence[str]) -> list[dict]:
     """Evenly spaced places within the heavy keys, in ascending order."""
-    in_heavy_key = F.expr(f"_key IN ({', '.join(f'{value}L' for value in heavy)})")
     thinning = min(1.0, 0.9 * MAX_CUTS * SAMPLED_PER_SLICE / sum(heavy.values()))
     number = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
-    numbered = sample.where(in_heavy_key).sample(thinning, seed=0).withColumn("_number", number)
+    numbered = sample.where(_is_among("_key", heavy)).sample(thinning, seed=0).withColumn("_number", number)
     cuts = numbered.where(F.col("_number") % SAMPLED_PER_SLICE == 0).drop("_number")
     return [cut.asDict() for cut in cuts.orderBy("_key", *order).limit(MAX_CUTS).collect()]
 
