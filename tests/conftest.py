@@ -10,7 +10,7 @@ from txrisk.sources.storage import Location
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # An awkward zone, because no result may depend on it.

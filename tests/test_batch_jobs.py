@@ -3,10 +3,22 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.brute_force import features_in_event_order
-from tests.builders import START, TOKYO, archive_rows, archived, at, event, messages, transaction, transactions
+from tests.builders import (
+    START,
+    TOKYO,
+    archive_rows,
+    archived,
+    at,
+    busy_day,
+    event,
+    messages,
+    transaction,
+    transactions,
+)
 from tests.helpers import rows_of
 from txrisk.jobs import archive as archive_jobs
 from txrisk.jobs import messages as message_jobs
@@ -14,7 +26,8 @@ from txrisk.jobs.features import backfill
 from txrisk.operators.contract import Contract
 from txrisk.operators.scoring import Prediction
 from txrisk.plans.scratch import scratch_outputs, scratch_table
-from txrisk.schemas import MESSAGE
+from txrisk.schemas import CARD_FEATURES, MESSAGE
+from txrisk.session import materialize
 from txrisk.sources import layouts
 from txrisk.sources.feed import Feed
 from txrisk.sources.writes import append
@@ -153,6 +166,21 @@ def test_backfill_uses_any_history_and_replaces_only_its_days(spark):
     assert table.files(other_days) == untouched
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_tasks_that_fail_halfway_and_are_retried_leave_no_trace(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost, as made up by the test")
+
+    rows, table = busy_day(300, seed=10), scratch_table(spark, layouts.FEATURES)
+    source = transactions(spark, rows)
+    unreliable = source.mapInArrow(fail_at_first, source.schema)
+    backfill(unreliable, table, START.date(), START.date())
+    assert rows_of(table.read(), "seq", *CARD_FEATURES.names) == sorted(features_in_event_order(rows))
+    assert rows_of(materialize(unreliable)) == rows_of(source)
+
+
 def test_rebuild_replaces_its_own_earlier_output_and_nothing_else(spark):
     # The first and the last payload are broken on purpose.
     payloads = [event(amount=0), event(amount=2000), event(amount=5), event(transaction_id="t-2"), b"\xff"]

@@ -153,7 +153,7 @@ def test_a_checkpoint_refuses_settings_that_would_lose_its_state(spark, options)
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_a_replay_finds_its_heavy_cards(spark):
-    assert Replay(transactions(spark, busy_day(500, seed=8))).options(lambda rows: rows).heavy_cards == (CARD,)
+    assert Replay(transactions(spark, busy_day(500, seed=8))).card_options().heavy_cards == (CARD,)
 
 
 def test_models_are_swapped_while_the_stream_runs(spark, options):

@@ -139,8 +139,9 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    told = []
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=told.append)
     named = SimpleNamespace(conf={session.CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=cluster)
-    assert session.checkpoint_root(named) == "hdfs:///shared"
+    assert session.checkpoint_root(named) == told[0] == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.checkpoint_root(SimpleNamespace(conf={}, sparkContext=cluster))

@@ -17,6 +17,7 @@ COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *models.COMMANDS, queries.query,
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per function in ``COMMANDS``, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser("txrisk", description="Validate, score and monitor card transactions on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -27,6 +27,8 @@ PRODUCER = "batch-publisher"
 
 
 class Publication(NamedTuple):
+    """How many rows became messages, and how many broke the contract."""
+
     published: int
     discarded: int
 

@@ -89,6 +89,7 @@ class Cycle:
 
     @property
     def challenger(self) -> str:
+        """The version under which this cycle's new model is saved."""
         return version_for(self.as_of)
 
     def run(self, decisions: Table) -> None:

@@ -37,6 +37,7 @@ def rules_only() -> None:
 
 
 def is_placeholder(name: str) -> bool:
+    """Whether a model name only holds the place for one."""
     return PLACEHOLDER in name.lower()
 
 

@@ -50,6 +50,7 @@ class ModelStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> ModelStore:
+        """Open a model folder, failing if it is missing."""
         return cls(
             Table.open(spark, f"{folder}/trees", TREES),
             Table.open(spark, f"{folder}/releases", RELEASES),
@@ -57,9 +58,11 @@ class ModelStore:
         )
 
     def versions(self) -> list[str]:
+        """The names of all saved models."""
         return _versions(self.trees.read())
 
     def load(self, version: str) -> TreeEnsemble:
+        """Read one model. An unknown version gives one that never answers."""
         return TreeEnsemble.load(self.trees.read(), version)
 
     def save(self, trees: list[Tree], version: str | None = None) -> str:

@@ -28,6 +28,7 @@ def is_charted() -> Column:
 
 
 def panel_name() -> Column:
+    """The panel on which a sample's metric is shown."""
     return F.coalesce(*(F.when(F.col("metric_type") == metric, panel) for metric, panel in PANEL_BY_METRIC.items()))
 
 

@@ -39,6 +39,7 @@ class Running(ABC):
         """Merge two partial results, either of which may be null."""
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str], by_range: bool = False) -> Column:
+        """Aggregate ``value`` over the rows that come before in ``order``, or ``by_range`` strictly before."""
         direction = F.desc if self.backward else F.asc
         window = Window.partitionBy(*keys, *self.within).orderBy(*map(direction, order))
         frame = window.rangeBetween if by_range else window.rowsBetween

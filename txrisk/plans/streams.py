@@ -16,7 +16,7 @@ from txrisk.operators.arrival import memory_from_archive
 from txrisk.operators.contract import Contract
 from txrisk.operators.features import FEATURE_INPUT, usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
-from txrisk.operators.messages import decode
+from txrisk.operators.messages import decode, valid_transactions
 from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.plans.scoring import CURRENT_MODEL, NEWEST_MODEL
 from txrisk.plans.scratch import scratch_outputs, scratch_store, scratch_table
@@ -40,17 +40,9 @@ ROLLOUT = {
 }
 
 
-def replay_scoring(messages: DataFrame, scorer: Scorer = rules_only, threshold: float = FRAUD_THRESHOLD) -> Outputs:
-    """Run the main job over a table of messages, into outputs that start empty."""
-    contract, replay, outputs = Contract.bundled(), Replay(messages), scratch_outputs(messages.sparkSession)
-    options = replay.options(lambda sample: decode(sample, contract))
-    scoring.start_scoring(replay.stream(), contract, outputs, options, scorer, threshold).awaitTermination()
-    return outputs
-
-
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, which the ``score-stream`` command runs, with the rules as its scorer. Returns the archive."""
-    return replay_scoring(load(spark, data_dir, "messages")).archive.read().drop("event_date")
+    return _replay_scoring(load(spark, data_dir, "messages")).archive.read().drop("event_date")
 
 
 def stream_score_with_model(
@@ -58,14 +50,14 @@ def stream_score_with_model(
 ) -> DataFrame:
     """The main job with a deployed tree model. Returns the alerts."""
     scorer = named_model(lambda: load(spark, data_dir, "model_trees"), version)
-    return replay_scoring(load(spark, data_dir, "messages"), scorer, threshold).alerts.read().drop("event_date")
+    return _replay_scoring(load(spark, data_dir, "messages"), scorer, threshold).alerts.read().drop("event_date")
 
 
 def train_and_serve(spark: SparkSession, data_dir: str, serve_from: datetime = SERVE_FROM) -> DataFrame:
     """Train on the messages before ``serve_from``, run the main job with that model, and return the later scores."""
     messages, store = load(spark, data_dir, "messages"), scratch_store(spark)
     version = train_on_messages(messages, Contract.bundled(), store, serve_from)
-    archive = replay_scoring(messages, named_model(store.trees.read, version)).archive.read()
+    archive = _replay_scoring(messages, named_model(store.trees.read, version)).archive.read()
     served = archive.join(messages.where(F.col("ingest_ts") >= instant(serve_from)), "seq", "left_semi")
     return served.select("seq", *CARD_FEATURES.names, "fraud_probability", "is_fraud")
 
@@ -135,7 +127,7 @@ def stream_event_order_features(
 def stream_fraud_volume_alert(spark: SparkSession, data_dir: str, limit: int = FRAUD_VOLUME_LIMIT) -> DataFrame:
     """The notifications for the minutes in which the stream flagged more than ``limit`` transactions."""
     replay, notifications = _replay_transactions(spark, data_dir), scratch_table(spark, alerts.NOTIFICATIONS)
-    alerts.start_fraud_volume_watch(replay.stream(), notifications, replay.options(usable), limit).awaitTermination()
+    alerts.start_fraud_volume_watch(replay.stream(), notifications, replay.card_options(), limit).awaitTermination()
     return notifications.read().select("minute_start", "flagged_rows", "flagged_cards")
 
 
@@ -172,6 +164,14 @@ def stream_upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.read().select("transaction_id", "label_id", "label", "origin", "labeled_ts")
 
 
+def _replay_scoring(messages: DataFrame, scorer: Scorer = rules_only, threshold: float = FRAUD_THRESHOLD) -> Outputs:
+    """Run the main job over a table of messages, into outputs that start empty."""
+    contract, replay, outputs = Contract.bundled(), Replay(messages), scratch_outputs(messages.sparkSession)
+    options = replay.card_options(lambda sample: valid_transactions(decode(sample, contract)))
+    scoring.start_scoring(replay.stream(), contract, outputs, options, scorer, threshold).awaitTermination()
+    return outputs
+
+
 def _replay_transactions(
     spark: SparkSession, data_dir: str, order: tuple[str, ...] = ("seq",), closed: bool = False
 ) -> Replay:
@@ -183,12 +183,12 @@ def _replay_enriching(
     spark: SparkSession, data_dir: str, scorer: Scorer = rules_only, memory: StartingMemory | None = None
 ) -> DataFrame:
     replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
-    scoring.start_enriching(replay.stream(), scores, replay.options(usable), scorer, memory).awaitTermination()
+    scoring.start_enriching(replay.stream(), scores, replay.card_options(), scorer, memory).awaitTermination()
     return scores.read()
 
 
 def _enrich_feed(feed: Feed, origin: Replay) -> DataFrame:
     """Run the feature job over what an earlier job of the same replay has passed on, in that feed's order."""
-    scores, arrivals = scratch_table(feed.spark, LIVE_SCORES), feed.stream(origin.files_per_batch)
-    scoring.start_enriching(arrivals, scores, origin.options(usable), ordered_by=feed.order[0]).awaitTermination()
+    scores, arrivals = scratch_table(feed.spark, LIVE_SCORES), origin.read(feed)
+    scoring.start_enriching(arrivals, scores, origin.card_options(), ordered_by=feed.order[0]).awaitTermination()
     return scores.read()

@@ -44,13 +44,14 @@ def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = Non
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may go without naming one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-"))
-    return context.getCheckpointDir()
+    root = root or tempfile.mkdtemp(prefix="txrisk-")
+    if context.getCheckpointDir() is None:
+        # MLlib cuts its own lineage only if the context knows the folder too.
+        context.setCheckpointDir(root)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -55,6 +55,7 @@ class Feed(Table):
         return cls(spark, table.folder, table.layout, tuple(order), rows_per_file)
 
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Read the feed from its beginning, and on as it grows."""
         return read_feed(self.spark, str(self.folder), self.layout.schema, files_per_batch)
 
     def heartbeat(self, now: datetime) -> None:
@@ -66,6 +67,7 @@ class Feed(Table):
         self.heartbeat(CLOSING_TIME)
 
     def write_files(self, rows: DataFrame, folder: Location) -> Table:
+        """Write rows in order into files of bounded size, dated in that order too."""
         rows = self.layout.conform(rows)
         ordered = sorted_evenly(rows, *self.order) if self.order else rows
         ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(str(folder))

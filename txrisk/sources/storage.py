@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ class Location:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Location:
+        """Resolve a path with the session's Hadoop settings."""
         given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         qualified = system.makeQualified(given)
@@ -41,6 +43,7 @@ class Location:
 
     @property
     def made_by_this_run(self) -> bool:
+        """Whether the name came from :func:`new_name` in this process."""
         return RUN_ID in self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
@@ -51,9 +54,10 @@ class Location:
         if not self.exists():
             return []
         found = (status.getPath().getName() for status in self.system.listStatus(self.path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted((name for name in found if not name.startswith(("_", "."))), key=_numbers_by_value)
 
     def read_text(self) -> str:
+        """The content of a small file."""
         if not self.exists():
             raise FileNotFoundError(self.uri)
         stream = self.system.open(self.path)
@@ -100,3 +104,8 @@ class Location:
             raise PermissionError(f"{self} was not made by this run")
         self.system.delete(self.path, True)
         self.system.cancelDeleteOnExit(self.path)
+
+
+def _numbers_by_value(name: str) -> list[int | str]:
+    """Spark numbers its files in the order of their rows, but pads the numbers only so far."""
+    return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split(r"([0-9]+)", name))]

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, DateType, StructField, StructType
 
 from txrisk.functions.clock import instant, shifted, utc_date
 from txrisk.functions.numeric import all_of
+from txrisk.operators.skew import lookup
 from txrisk.schemas import INT, record
 from txrisk.session import literal_rows
 from txrisk.sources.storage import Location
@@ -37,13 +38,16 @@ class Partitioning:
 
     @classmethod
     def by_day(cls, name: str, timestamp: str) -> Partitioning:
+        """One partition per UTC day."""
         return cls(name, DateType(), timestamp, utc_date)
 
     @classmethod
     def by_hash(cls, name: str, key: str, buckets: int) -> Partitioning:
+        """A fixed number of partitions, each with all rows of its keys."""
         return cls(name, INT, key, lambda column: F.pmod(F.hash(column), F.lit(buckets)))
 
     def value(self) -> Column:
+        """The partition that a row belongs to."""
         return self.derive(self.source).alias(self.name)
 
 
@@ -133,12 +137,11 @@ class Table:
         return [row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()]
 
     def files_holding(self, keys: DataFrame, among: Sequence[str] | None = None) -> list[str]:
-        """The files with a row that equals a row of ``keys`` in all its columns. Only those columns are read."""
+        """The files with a row that equals one of the distinct ``keys``. Only their columns are read."""
         stored = self.read(among)
         if not stored.inputFiles():
             return []
-        located = stored.select(*keys.columns, self._file()).distinct()
-        return self._distinct_files(located.join(keys, keys.columns, "left_semi"))
+        return self._distinct_files(lookup(stored.select(*keys.columns, self._file()), keys, keys.columns, "left_semi"))
 
     def files_where(self, condition: Column) -> list[str]:
         """The files with a row that meets ``condition``."""

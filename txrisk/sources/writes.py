@@ -66,7 +66,7 @@ class Staging:
         stamp = time.time_ns()
         new_names = {
             name: re.sub(r"[^/]+$", new_name(f"{stamp}-{index:07d}", ".parquet"), name)
-            for index, name in enumerate(sorted(staged.files(), key=_in_writing_order))
+            for index, name in enumerate(staged.files())
         }
         self.changes.append(Change(str(table.folder), str(staged.folder), new_names, list(replacing)))
         return Added(staged, list(new_names.values()))
@@ -163,8 +163,3 @@ def _retire(move: tuple[Location, Location]) -> None:
         old.discard()
     elif old.exists():
         old.move_to(kept_as)
-
-
-def _in_writing_order(name: str) -> list[int | str]:
-    """Spark numbers its files, but pads the numbers only so far."""
-    return [int(piece) if piece.isdigit() else piece for piece in re.split(r"(\d+)", name)]

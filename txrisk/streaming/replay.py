@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.features import usable
 from txrisk.operators.skew import SAMPLED_PER_SLICE, slice_rows
 from txrisk.session import scratch_folder
 from txrisk.sources.feed import ROWS_PER_FILE, Feed
@@ -18,47 +20,51 @@ from txrisk.streaming.runner import StreamOptions
 MIN_BATCHES = 2
 MAX_FILES = 100_000
 ROWS_PER_STATE_GROUP = 20_000
+
+# From about this many slices in a micro-batch, spreading a card over the cluster beats leaving it to one task.
 SLICES_PER_HEAVY_CARD = 5
 
 
 class Replay:
-    """A whole table, copied in ``order`` to a scratch feed and read back at one file per core and micro-batch.
+    """A whole table as a stream in ``order``, with up to one file per core in each micro-batch.
 
-    ``closed`` tells the readers of a time-ordered feed that the table is all there is.
+    ``closed`` tells the readers of a time-ordered stream that the table is all there is.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str] = ("seq",), closed: bool = False):
         self._rows = rows
-        self._spark: SparkSession = rows.sparkSession
-        self._size = rows.count()
-        rows_per_file = max(1, self._size // MAX_FILES, min(ROWS_PER_FILE, math.ceil(self._size / MIN_BATCHES)))
-        self._feed = Feed.at(self._spark, scratch_folder(self._spark, "feed"), rows.schema, order, rows_per_file)
-        append(self._feed, rows)
-        if closed:
-            self._feed.close()
-        files = len(self._feed.files())
+        self._order = order
+        self._closed = closed
+        self._spark = rows.sparkSession
         self._cores = self._spark.sparkContext.defaultParallelism
-        self.files_per_batch = max(1, min(self._cores, math.ceil(files / MIN_BATCHES)))
-        self._batches = max(1, math.ceil(files / self.files_per_batch))
+        self._size = max(rows.count(), 1)
+        self._rows_per_file = max(self._size // MAX_FILES, min(ROWS_PER_FILE, math.ceil(self._size / MIN_BATCHES)))
 
     def stream(self) -> DataFrame:
-        return self._feed.stream(self.files_per_batch)
+        """Copy the table to a new scratch feed, and read that."""
+        folder = scratch_folder(self._spark, "feed")
+        feed = Feed.at(self._spark, folder, self._rows.schema, self._order, self._rows_per_file)
+        append(feed, self._rows)
+        if self._closed:
+            feed.close()
+        return self.read(feed)
 
-    def options(self, to_transactions: Callable[[DataFrame], DataFrame] | None = None) -> StreamOptions:
-        """A new checkpoint, with state sized for this table.
+    def read(self, feed: Feed) -> DataFrame:
+        """Stream a finished feed, such as one that an earlier job of this replay has filled."""
+        return feed.stream(max(1, min(self._cores, math.ceil(len(feed.files()) / MIN_BATCHES))))
 
-        For a job with card state, ``to_transactions`` tells how rows get their ``card_id``, to find the heavy cards.
-        """
+    def options(self) -> StreamOptions:
+        """A new checkpoint, with state sized for this table."""
         groups = max(self._cores, self._size // ROWS_PER_STATE_GROUP)
-        heavy_cards = self._heavy_cards(to_transactions) if to_transactions else ()
-        return StreamOptions(scratch_folder(self._spark, "checkpoint"), state_groups=groups, heavy_cards=heavy_cards)
+        return StreamOptions(scratch_folder(self._spark, "checkpoint"), state_groups=groups)
 
-    def _heavy_cards(self, to_transactions: Callable[[DataFrame], DataFrame]) -> tuple[str, ...]:
-        """Cards that fill several slices in an average micro-batch. A micro-batch has room for only a few such."""
-        heavy_rows = SLICES_PER_HEAVY_CARD * slice_rows(self._spark) * self._batches
+    def card_options(self, to_transactions: Callable[[DataFrame], DataFrame] = usable) -> StreamOptions:
+        """:meth:`options` for a job with card state, naming the heavy cards. A micro-batch has room for only a few."""
+        batches = max(MIN_BATCHES, self._size / (self._rows_per_file * self._cores))
+        heavy_rows = SLICES_PER_HEAVY_CARD * slice_rows(self._spark) * batches
         if self._size < heavy_rows:
-            return ()
+            return self.options()
         fraction = min(1.0, SLICES_PER_HEAVY_CARD * SAMPLED_PER_SLICE / heavy_rows)
-        cards = to_transactions(self._rows.sample(fraction, seed=0)).select("card_id").dropna()
-        heavy = cards.groupBy("card_id").count().where(F.col("count") >= heavy_rows * fraction)
-        return tuple(row.card_id for row in heavy.collect())
+        cards = to_transactions(self._rows.sample(fraction, seed=0)).groupBy("card_id").count()
+        heavy = cards.where(F.col("count") >= heavy_rows * fraction).collect()
+        return replace(self.options(), heavy_cards=tuple(row.card_id for row in heavy))
