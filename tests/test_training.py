@@ -96,7 +96,8 @@ def test_folds_differ_by_at_most_one_example_per_label(spark, genuine, frauds):
 def test_exported_trees_answer_like_the_model_that_mllib_fitted(spark):
     binned = bin_examples(labelled(spark, 900, 100))
     cells = binned.cells.withColumn("weight", F.col("count") * (1 + 14 * F.col("label")))
-    native = GBTClassifier(maxIter=3, maxDepth=3, maxBins=256, weightCol="weight", seed=42).fit(cells).transform(cells)
+    learner = GBTClassifier(maxIter=3, maxDepth=3, maxBins=256, weightCol="weight", seed=42)
+    native = learner.setMinWeightFractionPerNode(QUICK.min_leaf_share).fit(cells).transform(cells)
     answers = native.select(vector_to_array("features"), vector_to_array("probability")[1]).collect()
     lower_ends = [[edges[int(number)] for edges, number in zip(binned.edges, bins, strict=True)] for bins, _ in answers]
     assert TreeEnsemble(fit(binned, QUICK)).predict(np.array(lower_ends)) == pytest.approx([p for _, p in answers])

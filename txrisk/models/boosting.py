@@ -31,12 +31,16 @@ CELLS_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the classifier. Fraud is rare, so each fraudulent example counts ``fraud_weight`` times."""
+    """Settings of the classifier. Fraud is rare, so each fraudulent example counts ``fraud_weight`` times.
+
+    MLlib does not shrink its leaves, so each must hold ``min_leaf_share`` of the weight to keep it from learning noise.
+    """
 
     trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
     fraud_weight: int = 15
+    min_leaf_share: float = 0.005
     seed: int = SEED
 
 
@@ -78,6 +82,7 @@ def fit(binned: BinnedExamples, settings: Boosting) -> list[Tree]:
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
+        minWeightFractionPerNode=settings.min_leaf_share,
         seed=settings.seed,
         maxBins=BINS,
         weightCol="weight",
