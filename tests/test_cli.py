@@ -5,14 +5,18 @@ from importlib import resources
 
 import pytest
 
+from tests.brute_force import features_as_listed
+from tests.builders import CARD, busy_day, frame, message_for
 from tests.helpers import assert_matches_sql, rows_of
 from txrisk.cli import main as cli
 from txrisk.cli.options import OPTIONS
 from txrisk.plans import features_sql, ingest_sql, monitoring_sql, shared_sql, streams_sql
+from txrisk.schemas import MESSAGE
 from txrisk.sources.datasets import load
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import open_archive
 from txrisk.sources.writes import append
+from txrisk.streaming.runner import stored_heavy_cards
 
 OUTPUTS = "--archive {out}/raw_transactions --dead-letters {out}/dead"
 MAIN_JOB = f"score-stream {OUTPUTS} --source {{out}}/feed --checkpoint {{out}}/main --state-groups 4"
@@ -38,7 +42,7 @@ def read(spark, tmp_path):
 
 @pytest.fixture
 def check(small_data_dir):
-    return lambda frame, sql: assert_matches_sql(frame, sql, small_data_dir)
+    return lambda result, sql: assert_matches_sql(result, sql, small_data_dir)
 
 
 @pytest.fixture
@@ -84,6 +88,17 @@ def test_from_publishing_to_a_rescored_and_compacted_archive(run, read, capsys):
     assert rows_of(read("raw_transactions").groupBy("model_version").count()) == [("gbt-4", distinct)]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_main_job_finds_its_heavy_cards_at_the_first_start_and_keeps_them(run, read, spark, tmp_path):
+    rows, feed = busy_day(300, seed=11), Feed.at(spark, tmp_path / "feed", MESSAGE)
+    run(f"init {OUTPUTS}")
+    for piece in (rows[:200], rows[200:]):
+        append(feed, frame(spark, map(message_for, piece), MESSAGE))
+        run(f"{MAIN_JOB} {CONTRACT}")
+        assert stored_heavy_cards(spark, tmp_path / "main") == (CARD,)
+    assert rows_of(read("raw_transactions"), "seq", *FEATURES[2:]) == features_as_listed(rows)
+
+
 def test_from_retained_messages_to_recovered_transactions(run, read, check):
     run(f"init {OUTPUTS}")
     run(f"rebuild --source {{data}}/messages.parquet {OUTPUTS} {CONTRACT}")

@@ -39,6 +39,7 @@ from txrisk.sources import layouts
 from txrisk.sources.feed import Feed
 from txrisk.sources.writes import append
 from txrisk.streaming import alerts, dedup, event_order, overdue, scoring
+from txrisk.streaming.heavy_cards import find_heavy_cards
 from txrisk.streaming.labels import start_label_upserts
 from txrisk.streaming.replay import Replay
 from txrisk.streaming.runner import StreamOptions
@@ -156,6 +157,13 @@ def test_a_replay_finds_its_heavy_cards(spark):
     assert Replay(transactions(spark, busy_day(500, seed=8))).card_options().heavy_cards == (CARD,)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_card_is_heavy_if_its_rows_pile_up_in_time_however_slowly_they_arrive(spark):
+    piled = [transaction(seq, 0, card_id="piled") for seq in range(40)]
+    spread = [transaction(seq, 100 * seq, card_id="spread") for seq in range(40, 140)]
+    assert find_heavy_cards(transactions(spark, piled + spread), batches=50) == ("piled",)
+
+
 def test_models_are_swapped_while_the_stream_runs(spark, options):
     store, feed, scores = scratch_store(spark), new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
     store.save([Tree([], [], [-2.0])], "calm")

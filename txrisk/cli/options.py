@@ -47,7 +47,7 @@ OPTIONS = {
     "interval": {"help": "time between micro-batches, such as '1 second'; without it, catch up and stop"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "state_groups": {"type": int, "help": "groups into which card state is hashed, about a thousand cards each"},
-    "heavy_cards": {"nargs": "+", "metavar": "CARD", "help": "cards too busy for one task"},
+    "heavy_cards": {"nargs": "+", "metavar": "CARD", "help": "cards too busy for one task; by default found at start"},
     "warm_start": {"metavar": "TABLE", "help": "archive, or snapshot of card states, to take the first state from"},
     "ordered_by": {"help": "timestamp column by which the feed is ordered before seq"},
     "seconds": {"type": int, "help": "how long to remember an id, or to wait for a late row"},

@@ -13,15 +13,17 @@ from txrisk.operators.arrival import memory_from_archive, memory_from_states
 from txrisk.operators.contract import Contract
 from txrisk.operators.features import usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
+from txrisk.operators.messages import decode
 from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.sources import kafka, layouts
-from txrisk.sources.datasets import stream_transactions
+from txrisk.sources.datasets import read_transactions, stream_transactions
 from txrisk.sources.feed import FILES_PER_BATCH, Feed, read_feed
 from txrisk.sources.tables import Table
 from txrisk.streaming import alerts as alert_jobs
 from txrisk.streaming import dashboard, dedup, event_order, overdue, scoring
+from txrisk.streaming.heavy_cards import find_heavy_cards
 from txrisk.streaming.labels import start_label_upserts
-from txrisk.streaming.runner import StreamOptions
+from txrisk.streaming.runner import StreamOptions, stored_heavy_cards
 
 
 def score_stream(
@@ -40,15 +42,16 @@ def score_stream(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] = (),
+    heavy_cards: Sequence[str] | None = None,
 ) -> None:
     """The main job: validate, enrich and score messages into the archive, the alerts and the dead letters."""
     rules, outputs = Contract.load(spark, contract), layouts.Outputs.open(spark, archive, dead_letters, alerts)
+    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source, rules, files_per_batch)
     scoring.start_scoring(
         _messages(spark, source, files_per_batch),
         rules,
         outputs,
-        StreamOptions(checkpoint, interval, state_groups, tuple(heavy_cards)),
+        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
         choose_scorer(spark, model, models),
         threshold,
         (lambda: _memory(spark, warm_start)) if warm_start else None,
@@ -73,13 +76,14 @@ def enrich(
     warm_start: str | None = None,
     interval: str | None = None,
     state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] = (),
+    heavy_cards: Sequence[str] | None = None,
 ) -> None:
     """Add card features and scores to a feed of typed transactions."""
+    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source)
     scoring.start_enriching(
         stream_transactions(spark, source),
         Table.create(spark, target, layouts.LIVE_SCORES),
-        StreamOptions(checkpoint, interval, state_groups, tuple(heavy_cards)),
+        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
         choose_scorer(spark, model, models),
         (lambda: _memory(spark, warm_start)) if warm_start else None,
         ordered_by,
@@ -130,13 +134,14 @@ def watch_fraud(
     limit: int = FRAUD_VOLUME_LIMIT,
     interval: str | None = None,
     state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] = (),
+    heavy_cards: Sequence[str] | None = None,
 ) -> None:
     """Record a notification for each minute in which too many transactions are flagged."""
+    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source)
     alert_jobs.start_fraud_volume_watch(
         stream_transactions(spark, source),
         Table.create(spark, target, alert_jobs.NOTIFICATIONS),
-        StreamOptions(checkpoint, interval, state_groups, tuple(heavy_cards)),
+        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
         limit,
     ).awaitTermination()
 
@@ -188,6 +193,23 @@ def _messages(spark: SparkSession, source: str, files_per_batch: int = FILES_PER
     return read_feed(spark, source, schemas.MESSAGE, files_per_batch)
 
 
+def _heavy_cards(
+    spark: SparkSession,
+    named: Sequence[str] | None,
+    checkpoint: str,
+    source: str,
+    contract: Contract | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> tuple[str, ...]:
+    """The cards that were named, or else those of the checkpoint, or else those found in what the feed holds so far."""
+    known = stored_heavy_cards(spark, checkpoint) if named is None else tuple(named)
+    if known is not None or kafka.is_topic(source):
+        return known or ()
+    waiting = spark.read.schema(schemas.MESSAGE).parquet(source) if contract else read_transactions(spark, source)
+    batches = len(waiting.inputFiles()) / files_per_batch
+    return find_heavy_cards(waiting, batches, lambda sample: usable(decode(sample, contract) if contract else sample))
+
+
 def _memory(spark: SparkSession, path: str) -> DataFrame:
     table = Table.open(spark, path, layouts.CARD_STATES, layouts.ARCHIVE, layouts.TRACED_ARCHIVE)
     if table.layout is layouts.CARD_STATES:

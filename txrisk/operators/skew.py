@@ -21,6 +21,7 @@ from txrisk.session import cached
 SLICE_ROWS_SETTING = "spark.txrisk.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLED_PER_SLICE = 16
+HEAVY_SLICES = 2
 
 # These bound what is collected and shipped with tasks. A key that misses the list is processed whole, and holds
 # less than one in MAX_HEAVY_KEYS of the rows. Slices grow when more than MAX_CUTS of them would be needed.
@@ -33,10 +34,15 @@ UNSLICED = -1
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task should get. A key with more than twice as many is heavy."""
+    """How many rows of one key a task should get. A key that fills more than ``HEAVY_SLICES`` is heavy."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def sample_by_slice(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLED_PER_SLICE`` rows out of every slice's worth."""
+    return rows.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
+
+
 @dataclass(frozen=True, eq=False)
 class Sliced:
     """Rows with a ``SLICE`` column that divides each heavy key into consecutive stretches of ``order``.
@@ -66,7 +72,7 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     ``rows`` are read more than once, so materialize them first if they are costly or not repeatable.
     """
     place = F.struct(_key_hash(keys).alias("_key"), *order)
-    with cached(_sample(rows.select(place.alias("place")).select("place.*"))) as sample:
+    with cached(sample_by_slice(rows.select(place.alias("place")).select("place.*"))) as sample:
         heavy = _most_sampled(sample)
         cuts = _cut_points(sample, heavy, order) if heavy else []
     if not cuts:
@@ -82,7 +88,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     added = [] if how in ("left_semi", "left_anti") else [name for name in table.columns if name not in keys]
     columns = [*rows.columns, *added]
-    heavy = _most_sampled(_sample(rows.select(_key_hash(keys).alias("_key"))))
+    heavy = _most_sampled(sample_by_slice(rows.select(_key_hash(keys).alias("_key"))))
     if not heavy:
         return rows.join(table, list(keys), how).select(*columns)
     ways = min(max(heavy.values()) // SAMPLED_PER_SLICE, MAX_SALTS)
@@ -111,13 +117,9 @@ def _is_among(key_hash: str, hashes: Iterable[int]) -> Column:
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def _sample(rows: DataFrame) -> DataFrame:
-    return rows.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
-
-
 def _most_sampled(sample: DataFrame) -> dict[int, int]:
     """The sampled row count of each heavy key's hash."""
-    counts = sample.groupBy("_key").count().where(F.col("count") > 2 * SAMPLED_PER_SLICE)
+    counts = sample.groupBy("_key").count().where(F.col("count") > HEAVY_SLICES * SAMPLED_PER_SLICE)
     return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
 
 

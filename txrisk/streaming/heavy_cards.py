@@ -1,0 +1,31 @@
+"""Find the cards that would overload a single task of a streaming job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.functions.clock import period_number
+from txrisk.operators.arrival import MEMORY_SPAN
+from txrisk.operators.features import usable
+from txrisk.operators.skew import HEAVY_SLICES, MAX_HEAVY_KEYS, SAMPLED_PER_SLICE, sample_by_slice
+
+# From about this many slices in a micro-batch, spreading a card over the cluster beats leaving it to one task.
+SLICES_PER_BATCH = 5
+
+ToTransactions = Callable[[DataFrame], DataFrame]
+
+
+def find_heavy_cards(rows: DataFrame, batches: float, to_transactions: ToTransactions = usable) -> tuple[str, ...]:
+    """The cards with too many rows in each of ``batches`` micro-batches, or too many to remember at one time.
+
+    Only a sample of ``rows`` goes through ``to_transactions``.
+    """
+    block = period_number(F.unix_micros("event_ts"), MEMORY_SPAN)
+    blocks = to_transactions(sample_by_slice(rows)).groupBy("card_id", block).count()
+    slices = F.col("count") / SAMPLED_PER_SLICE
+    cards = blocks.groupBy("card_id").agg(F.sum(slices).alias("in_all"), F.max(slices).alias("at_one_time"))
+    heavy = cards.where((F.col("in_all") >= SLICES_PER_BATCH * max(batches, 1)) | (F.col("at_one_time") > HEAVY_SLICES))
+    return tuple(row.card_id for row in heavy.orderBy(F.desc("in_all")).limit(MAX_HEAVY_KEYS).collect())

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txrisk.operators.features import usable
-from txrisk.operators.skew import SAMPLED_PER_SLICE, slice_rows
+from txrisk.operators.skew import HEAVY_SLICES, slice_rows
 from txrisk.session import scratch_folder
 from txrisk.sources.feed import ROWS_PER_FILE, Feed
 from txrisk.sources.writes import append
+from txrisk.streaming.heavy_cards import ToTransactions, find_heavy_cards
 from txrisk.streaming.runner import StreamOptions
 
 # Even a small table is divided, so that state really passes from one micro-batch to the next.
@@ -21,9 +21,6 @@ MIN_BATCHES = 2
 MAX_FILES = 100_000
 ROWS_PER_STATE_GROUP = 20_000
 
-# From about this many slices in a micro-batch, spreading a card over the cluster beats leaving it to one task.
-SLICES_PER_HEAVY_CARD = 5
-
 
 class Replay:
     """A whole table as a stream in ``order``, with up to one file per core in each micro-batch.
@@ -58,13 +55,9 @@ class Replay:
         groups = max(self._cores, self._size // ROWS_PER_STATE_GROUP)
         return StreamOptions(scratch_folder(self._spark, "checkpoint"), state_groups=groups)
 
-    def card_options(self, to_transactions: Callable[[DataFrame], DataFrame] = usable) -> StreamOptions:
-        """:meth:`options` for a job with card state, naming the heavy cards. A micro-batch has room for only a few."""
-        batches = max(MIN_BATCHES, self._size / (self._rows_per_file * self._cores))
-        heavy_rows = SLICES_PER_HEAVY_CARD * slice_rows(self._spark) * batches
-        if self._size < heavy_rows:
+    def card_options(self, to_transactions: ToTransactions = usable) -> StreamOptions:
+        """:meth:`options` for a job with card state, naming the table's heavy cards."""
+        if self._size <= HEAVY_SLICES * slice_rows(self._spark):
             return self.options()
-        fraction = min(1.0, SLICES_PER_HEAVY_CARD * SAMPLED_PER_SLICE / heavy_rows)
-        cards = to_transactions(self._rows.sample(fraction, seed=0)).groupBy("card_id").count()
-        heavy = cards.where(F.col("count") >= heavy_rows * fraction).collect()
-        return replace(self.options(), heavy_cards=tuple(row.card_id for row in heavy))
+        batches = max(MIN_BATCHES, self._size / (self._rows_per_file * self._cores))
+        return replace(self.options(), heavy_cards=find_heavy_cards(self._rows, batches, to_transactions))

@@ -71,6 +71,12 @@ def start_appending(stream: DataFrame, target: Table, options: StreamOptions) ->
     return start_job(stream, target, lambda batch, staging: staging.add(target, batch), options)
 
 
+def stored_heavy_cards(spark: SparkSession, checkpoint: str) -> tuple[str, ...] | None:
+    """The heavy cards that a checkpoint was made with, or ``None`` if it is new."""
+    identity = Location.of(spark, checkpoint) / IDENTITY_FILE
+    return tuple(json.loads(identity.read_text())["placement"]["heavy_cards"]) if identity.exists() else None
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
