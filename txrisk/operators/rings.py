@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.skew import lookup
-from txrisk.session import materialize
+from txrisk.session import materialize, release
 
 
 def card_rings(archive: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _all_stars(links):
-        links = _small_star(_large_star(links))
+        for step in (_large_star, _small_star):
+            previous, links = links, materialize(step(links).distinct())
+            release(previous)
     centres = links.select("low", "low").distinct()
     return links.select("high", "low").union(centres).toDF("node", "component")
 
@@ -47,14 +49,14 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that node's own lowest neighbour."""
     moved = lookup(links, _lowest_neighbours(links, "node").toDF("low", "lowest"), ["low"], "left")
-    return materialize(moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct())
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     moved = lookup(links, _lowest_neighbours(links, "high"), ["high"])
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return materialize(moved.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct())
+    return moved.select(other_end.alias("high"), F.col("lowest").alias("low"))
 
 
 def _all_stars(links: DataFrame) -> bool:

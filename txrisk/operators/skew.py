@@ -82,7 +82,7 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has at most one row per key, salting the heavy keys of ``rows``.
+    """Join ``rows`` to a ``table`` that has one row, or a few, per key, salting the heavy keys of ``rows``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The columns of ``rows`` come first.
     """

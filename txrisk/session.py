@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,6 +35,7 @@ SESSION_SETTINGS = {
 }
 
 _short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
+_materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -76,10 +78,24 @@ def short_lived_scratch() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage and outlives any executor."""
-    spark = rows.sparkSession
+    return materialize_step(rows.sparkSession, lambda: rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with short_lived_scratch():
+        rows = step()
+        rows.write.mode("append").parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = Location.of(spark, folder)
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove the scratch table of materialized rows that will not be read again. Any other rows are left alone."""
+    if rows in _materialized:
+        _materialized.pop(rows).discard()
 
 
 def literal_rows(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
