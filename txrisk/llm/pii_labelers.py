@@ -50,6 +50,7 @@ class Kind:
     gazetteer: str = ""
     check: Callable[[str], bool] | None = None
     base: bool = False
+    vote_if_not_strict: int = -1
 
 
 class Candidate(NamedTuple):
@@ -141,7 +142,7 @@ KINDS = (
     Kind(
         "secret",
         re.compile(r"(?i:key|passw(?:or)?d|pwd|secret|token)[\"']? ?[=:] ?[\"']?([A-Za-z0-9_+/=!-]{8,})"),
-        re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).{12,}"),
+        re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).+"),
         cues="access api auth passwd password pwd secret",
         gazetteer="akia ghp sk xoxb",
     ),
@@ -159,6 +160,8 @@ KINDS = (
         re.compile(r"(Dr|Frau|Herr|Mme|Mr|Mrs|Ms|Prof)\.? .*"),
         cues="author dear name named patient regards signed sincerely wrote",
         gazetteer=GIVEN_NAMES,
+        # Most names come without a title.
+        vote_if_not_strict=0,
     ),
 )
 
@@ -194,7 +197,7 @@ def _votes(kind: Kind, span: str, before: list[str], after: list[str]) -> tuple[
         return harmless.isdisjoint(words) - set(telling.split()).isdisjoint(words)
 
     return (
-        1 if kind.strict_form.fullmatch(span) else 0,
+        1 if kind.strict_form.fullmatch(span) else kind.vote_if_not_strict,
         0 if kind.check is None else 1 if kind.check(span) else -1,
         by_words(TOKEN.findall(span.lower()), kind.gazetteer, HARMLESS_WITHIN),
         by_words(before, kind.cues, HARMLESS_NEARBY),

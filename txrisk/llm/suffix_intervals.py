@@ -13,9 +13,11 @@ def maximal_repeats(
 ) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """The length of each maximal repeat across the anchors, and all its occurrences as string number and offset.
 
-    String ``i`` has its anchor at offset ``anchors[i]``, and stands for ``copies[i]`` equal strings. An interval of
-    the suffix array is a repeat that cannot be extended to the right. It is maximal if it cannot be extended to the
-    left either, because the bytes before its occurrences differ or one of them starts its string.
+    String ``i`` stands for ``copies[i]`` equal strings. Its anchor lies at offset ``anchors[i]``, which must be less
+    than ``min_length``, so that a repeat that starts before the anchor also covers it.
+
+    An interval of the suffix array is a repeat that cannot be extended to the right. It is maximal if it cannot be
+    extended to the left either, because the bytes before its occurrences differ or one of them starts its string.
     """
     suffixes = sorted(
         (strings[number][offset:], number, offset) for number, offset in _possible_starts(strings, anchors, min_length)
