@@ -7,13 +7,16 @@ with one entry per instance. Whatever goes wrong, the affected rows just have no
 from __future__ import annotations
 
 import json
+import logging
 import random
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from email.utils import parsedate_to_datetime
 from http import HTTPStatus
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -22,8 +25,19 @@ from txrisk.functions.reuse import bind
 from txrisk.operators.scoring import Prediction, reply_probability
 from txrisk.schemas import MODEL_INPUT
 
-# Sends a request body and returns the status and body of the reply. It may raise if no reply comes.
-Transport = Callable[[bytes], tuple[int, bytes]]
+log = logging.getLogger(__name__)
+
+
+class Reply(NamedTuple):
+    """What came back. There is no ``status`` if nothing did."""
+
+    status: int | None
+    body: bytes = b""
+    retry_after_s: float = 0.0
+
+
+# Sends a request body and returns the fields of a ``Reply``, of which the last may be left out. It may raise.
+Transport = Callable[[bytes], tuple]
 
 # The endpoint objects to something in the request, so smaller requests may fare better.
 REFUSED_CONTENT = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.UNPROCESSABLE_ENTITY)
@@ -37,18 +51,22 @@ class HttpTransport:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_s: float = 2.0
 
-    def __call__(self, body: bytes) -> tuple[int, bytes]:
+    def __call__(self, body: bytes) -> Reply:
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json", **self.headers})
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_s) as reply:
-                return reply.status, reply.read()
+                return Reply(reply.status, reply.read())
         except urllib.error.HTTPError as refusal:
-            return refusal.code, refusal.read()
+            return Reply(refusal.code, refusal.read(), _seconds_to_wait(refusal.headers.get("Retry-After", "")))
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to try. After ``max_failures`` failed requests in a row, a task stops calling for ``rest_s``."""
+    """How hard to try.
+
+    Throttling is waited out for as long as it lasts. A request that fails otherwise gets so many ``attempts``. After
+    ``max_failures`` such requests in a row the endpoint is taken to be down, and a task stops calling for ``rest_s``.
+    """
 
     batch_size: int = 500
     attempts: int = 5
@@ -78,29 +96,31 @@ class EndpointClient:
     def _ask(self, instances: list[tuple]) -> dict[tuple, str]:
         if time.monotonic() < self._resting_until:
             return {}
-        status, body = self._post(json.dumps({"instances": instances}).encode())
+        status, body, _ = self._post(json.dumps({"instances": instances}).encode())
+        # An endpoint that refuses a row is up and well.
+        self._failures = 0 if status in (HTTPStatus.OK, *REFUSED_CONTENT) else self._failures + 1
+        if self._failures >= self._policy.max_failures:
+            log.warning("the endpoint seems to be down, so the rules will score for %s s", self._policy.rest_s)
+            self._resting_until = time.monotonic() + self._policy.rest_s
         if status in REFUSED_CONTENT and len(instances) > 1:
             middle = len(instances) // 2
             return self._ask(instances[:middle]) | self._ask(instances[middle:])
-        self._failures = 0 if status == HTTPStatus.OK else self._failures + 1
-        if self._failures >= self._policy.max_failures:
-            self._resting_until = time.monotonic() + self._policy.rest_s
         return _match_predictions(instances, body) if status == HTTPStatus.OK else {}
 
-    def _post(self, request: bytes) -> tuple[int | None, bytes]:
-        """Retry throttled, failed and unanswered calls, waiting about twice as long each time."""
-        status, body = None, b""
-        for attempt in range(self._policy.attempts):
-            if attempt:
-                wait_s = min(self._policy.first_wait_s * 2 ** (attempt - 1), self._policy.max_wait_s)
-                time.sleep(wait_s * random.uniform(0.75, 1.0))
+    def _post(self, request: bytes) -> Reply:
+        """Retry throttled, failed and unanswered calls, waiting twice as long each time, or as long as was asked."""
+        attempts_left, wait_s = self._policy.attempts, self._policy.first_wait_s
+        while True:
             try:
-                status, body = self._transport(request)
+                reply = Reply(*self._transport(request))
             except Exception:
-                continue
-            if status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
-                break
-        return status, body
+                reply = Reply(None)
+            if reply.status != HTTPStatus.TOO_MANY_REQUESTS:
+                attempts_left -= 1
+                if attempts_left <= 0 or (reply.status and reply.status < HTTPStatus.INTERNAL_SERVER_ERROR):
+                    return reply
+            time.sleep(max(reply.retry_after_s, wait_s * random.uniform(0.75, 1.0)))
+            wait_s = min(2 * wait_s, self._policy.max_wait_s)
 
 
 def hosted_prediction(transport: Transport, version: str, policy: CallPolicy | None = None) -> Prediction:
@@ -118,6 +138,16 @@ def hosted_prediction(transport: Transport, version: str, policy: CallPolicy | N
     return Prediction(bind(reply, reply_probability), F.lit(version))
 
 
+def _seconds_to_wait(retry_after: str) -> float:
+    """``Retry-After`` is a number of seconds or a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    try:
+        return max(parsedate_to_datetime(retry_after).timestamp() - time.time(), 0.0)
+    except ValueError:
+        return 0.0
+
+
 def _match_predictions(instances: list[tuple], body: bytes) -> dict[tuple, str]:
     try:
         predictions = json.loads(body)["predictions"]
