@@ -5,7 +5,9 @@ import random
 from datetime import UTC, datetime, timedelta
 
 from txrisk import schemas
-from txrisk.session import literal_rows
+from txrisk.session import literal_rows, scratch_folder
+from txrisk.sources.feed import Feed
+from txrisk.sources.writes import append
 
 START = datetime(2026, 6, 14, 6, tzinfo=UTC)
 CARD = "aaaaaaaa-1111-2222-3333-bbbbbbbbbbbb"
@@ -75,6 +77,24 @@ def lag_sample(job, seconds, reading):
     return {"metric_type": "system_lag", "resource_name": job, "sample_ts": at(seconds), "reading": reading}
 
 
+def sample(sample_id, metric, seconds, reading, **others):
+    place = {"environment": "prod", "resource_name": "queue", "series": "zone-1", **others}
+    return {"sample_id": sample_id, "metric_type": metric, "sample_ts": at(seconds), "reading": reading, **place}
+
+
+def log_entry(log_id, seconds, text, job_name="job"):
+    origin = {"environment": "prod", "resource_type": "stream_step", "job_name": job_name}
+    return {"log_id": log_id, "log_ts": at(seconds), "text_payload": text, **origin}
+
+
+def new_feed(spark, schema=schemas.TRANSACTION, order=("seq",)):
+    return Feed.at(spark, scratch_folder(spark, "feed"), schema, order)
+
+
+def send(feed, rows):
+    append(feed, frame(feed.spark, rows, feed.layout.schema))
+
+
 def event(**changes):
     """The JSON text of a valid message, with some fields changed or ``ABSENT``."""
     fields = {

@@ -5,14 +5,22 @@ import pytest
 from txrisk.operators.skew import SLICE_ROWS_SETTING
 from txrisk.session import build_session
 from txrisk.sources.storage import Location
+from txrisk.streaming.runner import StreamOptions
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*,2]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        # Tests are many short jobs on small local files, for which compiling hard and checksums do not pay.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         # An awkward zone, because no result may depend on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -31,6 +39,11 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture
+def options(tmp_path):
+    return StreamOptions(str(tmp_path / "checkpoint"), partitions=3)
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a key as heavy from a few dozen rows on."""

@@ -10,11 +10,11 @@ import pyarrow as pa
 from txrisk.sources.datasets import TABLE_SCHEMAS
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLE_SCHEMAS):
     """Run a statement in DuckDB over a dataset folder, and return an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
@@ -54,9 +54,9 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result, sql, data_dir):
+def assert_matches_sql(result, sql, data_dir, tables=TABLE_SCHEMAS):
     """Compare a DataFrame or an Arrow table with a statement: the same columns and, in any order, the same rows."""
-    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(sql, data_dir, tables)
     assert actual.column_names == expected.column_names
     assert_same_rows(plain_rows(actual), plain_rows(expected))
 

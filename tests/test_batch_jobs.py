@@ -15,6 +15,7 @@ from tests.builders import (
     at,
     busy_day,
     event,
+    frame,
     messages,
     transaction,
     transactions,
@@ -30,6 +31,7 @@ from txrisk.schemas import CARD_FEATURES, MESSAGE
 from txrisk.session import materialize
 from txrisk.sources import layouts
 from txrisk.sources.feed import Feed
+from txrisk.sources.storage import new_name
 from txrisk.sources.writes import append
 
 DAY = 86_400
@@ -194,6 +196,22 @@ def test_rebuild_replaces_its_own_earlier_output_and_nothing_else(spark):
         assert rows_of(outputs.dead_letters.read(), "seq", "payload") == [(0, payloads[0].encode()), (4, b"\xff")]
 
 
+def test_a_rebuild_leaves_other_transactions_with_its_ids_alone_and_reads_no_other_day(spark):
+    outputs, flagged = scratch_outputs(spark), {"transaction_id": "t-1", "fraud_probability": 0.9}
+    others = [archived(7, -20 * DAY, **flagged), archived(8, 0, card_id="another", **flagged)]
+    unreadable = []
+    for table in (outputs.archive, outputs.alerts):
+        append(table, frame(spark, others, table.layout.schema))
+        # A made-up file on another day, which fails whoever opens it.
+        unreadable.append(table.folder / "event_date=2020-01-01" / new_name("broken", ".parquet"))
+        (table.folder / "event_date=2020-01-01").add_text(unreadable[-1].path.getName(), "not Parquet")
+    message_jobs.rebuild(messages(spark, [event()]), Contract.bundled(), outputs)
+    for file in unreadable:
+        file.discard()
+    assert rows_of(outputs.archive.read(), "seq") == [(0,), (7,), (8,)]
+    assert rows_of(outputs.alerts.read(), "seq") == [(7,), (8,)]
+
+
 def test_dead_letters_are_recovered_once_and_the_rest_stay_unchanged(spark):
     # All but the first payload are broken on purpose.
     payloads = [event(), event(tip=1), event(device_id=None), event(tip=1, amount=0), b"\xff"]
@@ -211,5 +229,7 @@ def test_dead_letters_are_recovered_once_and_the_rest_stay_unchanged(spark):
 def test_publishing_reports_what_it_discards(spark, tmp_path):
     feed = Feed.at(spark, tmp_path / "feed", MESSAGE)
     source = transactions(spark, [transaction(1), transaction(2, amount=0.0), transaction(3)])
-    assert message_jobs.publish(source, str(feed.folder), Contract.bundled()) == (2, 1)
+    assert message_jobs.publish(source, str(feed.folder), Contract.bundled(), write_id="once") == (2, 1)
+    assert message_jobs.publish(source, str(feed.folder), Contract.bundled(), write_id="once") == (0, 0)
+    assert message_jobs.publish(source.limit(0), str(feed.folder), Contract.bundled()) == (0, 0)
     assert rows_of(feed.read(), "seq") == [(1,), (3,)]

@@ -16,10 +16,9 @@ from txrisk.sources.datasets import load
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import open_archive
 from txrisk.sources.writes import append
-from txrisk.streaming.runner import stored_heavy_cards
 
 OUTPUTS = "--archive {out}/raw_transactions --dead-letters {out}/dead"
-MAIN_JOB = f"score-stream {OUTPUTS} --source {{out}}/feed --checkpoint {{out}}/main --state-groups 4"
+MAIN_JOB = f"score-stream {OUTPUTS} --source {{out}}/feed --checkpoint {{out}}/main"
 CONTRACT = "--contract {schemas}/transaction.json"
 FEATURES = ("seq", "card_id", "tx_count_10m", "tx_sum_10m", "impossible_travel")
 
@@ -89,13 +88,13 @@ def test_from_publishing_to_a_rescored_and_compacted_archive(run, read, capsys):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_main_job_finds_its_heavy_cards_at_the_first_start_and_keeps_them(run, read, spark, tmp_path):
+def test_main_job_finds_its_heavy_cards_by_itself(run, read, spark, tmp_path):
     rows, feed = busy_day(300, seed=11), Feed.at(spark, tmp_path / "feed", MESSAGE)
     run(f"init {OUTPUTS}")
     for piece in (rows[:200], rows[200:]):
         append(feed, frame(spark, map(message_for, piece), MESSAGE))
         run(f"{MAIN_JOB} {CONTRACT}")
-        assert stored_heavy_cards(spark, tmp_path / "main") == (CARD,)
+        assert (CARD,) in rows_of(read("main/heavy-cards"), "card_id")
     assert rows_of(read("raw_transactions"), "seq", *FEATURES[2:]) == features_as_listed(rows)
 
 
@@ -130,26 +129,32 @@ def test_table_jobs_on_typed_transactions(run, read, check):
 def test_stream_jobs_can_be_chained(run, read, feed_of, check):
     feed = feed_of("transactions", ("ingest_ts", "seq"))
     run("dedup-stream --source {out}/transactions --target {out}/kept --checkpoint {out}/c1")
-    run("enrich --source {out}/kept --ordered-by ingest_ts --target {out}/live --checkpoint {out}/c2 --state-groups 4")
+    run("enrich --source {out}/kept --ordered-by ingest_ts --target {out}/live --checkpoint {out}/c2")
     live = read("live").select("seq", "transaction_id", *FEATURES[2:])
     check(live, streams_sql.DEDUPLICATED_FEATURES)
 
     feed.close()
     run("reorder --source {out}/transactions --target {out}/ordered --set-aside {out}/late --checkpoint {out}/c3")
     check(read("ordered").select("seq"), f"SELECT seq FROM ({streams_sql.TIMED}) WHERE NOT too_late")
-    run("watch-fraud --source {out}/transactions --target {out}/notes --checkpoint {out}/c4 --state-groups 4")
+    run("watch-fraud --source {out}/transactions --target {out}/notes --checkpoint {out}/c4")
     check(read("notes").drop("notified_at", "ingest_date"), streams_sql.FRAUD_NOTIFICATIONS)
 
 
 def test_watching_jobs(run, read, feed_of, check):
-    feed_of("metric_samples", ("sample_ts",)).close()
+    feed_of("metric_samples", ())
     run("watch-metrics --source {out}/metric_samples --target {out}/panels --checkpoint {out}/c0")
-    check(read("panels").drop("sample_date"), streams_sql.METRIC_PANELS)
+    check(read("panels").drop("hour"), streams_sql.METRIC_PANELS)
     run("watch-lag --source {out}/metric_samples --target {out}/incidents --checkpoint {out}/c1")
-    check(read("incidents").drop("job_bucket"), streams_sql.LIVE_LAG_INCIDENTS)
+    check(read("incidents").drop("end_date"), streams_sql.LIVE_LAG_INCIDENTS)
+    run("watch-backlog --source {out}/metric_samples --target {out}/backlogs --checkpoint {out}/c5")
+    check(read("backlogs").drop("end_date"), streams_sql.LIVE_BACKLOG_INCIDENTS)
+    feed_of("worker_logs", ())
+    run("watch-failures --source {out}/worker_logs --target {out}/failures --checkpoint {out}/c6")
+    check(read("failures").drop("hour"), streams_sql.FAILURE_PANEL)
 
     feed_of("fraud_labels", ())
     run("upsert-labels --source {out}/fraud_labels --target {out}/labels --checkpoint {out}/c2")
+    run("compact-labels --target {out}/labels")
     check(read("labels").select("label_id"), f"SELECT label_id FROM ({shared_sql.CURRENT_LABELS})")
 
     feed_of("messages", ("ingest_ts", "seq")).close()
@@ -158,6 +163,9 @@ def test_watching_jobs(run, read, feed_of, check):
     check(read("overdue").drop("ingest_date"), streams_sql.OVERDUE_MESSAGES)
     run("land --source {out}/messages --target {out}/landed --checkpoint {out}/c4")
     check(read("landed").select("seq"), "SELECT seq FROM messages")
+    targets = "--alerts-topic {out}/alerted --dead-letters-topic {out}/rejected"
+    run(f"notify --source {{out}}/messages {targets} {CONTRACT} --checkpoint {{out}}/c7")
+    check(read("rejected").select("seq"), f"SELECT seq FROM ({streams_sql.DEAD_LETTERS})")
 
 
 def test_training_commands(run, read, capsys):

@@ -249,3 +249,15 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
     received = kafka.from_records(records)
     assert rows_of(received, "payload", "attributes") == rows_of(sent, "payload", "attributes")
     assert rows_of(received, "seq") == [(2**16 + 3,), (len(event()) * 2**16 + 3,)]
+
+
+def test_json_beyond_the_parsers_limits_is_kept_as_bad_json(spark):
+    payloads = [with_amount("1." + "0" * 1_200), event(**{"k" * 60_000: 1}), "[" * 1_000 + "]" * 1_000]
+    decoded = ops.decode(messages(spark, payloads), Contract.bundled())
+    assert rows_of(decoded, "route", "payload") == sorted(("bad_json", payload.encode()) for payload in payloads)
+
+
+def test_records_for_a_topic_are_keyed_by_seq_and_name_their_reason(spark):
+    notices = spark.createDataFrame([(1, b"", "bad_json"), (2, b"{}", None)], "seq long, payload binary, reason string")
+    expected = [("1", b"", [{"key": "reason", "value": b"bad_json"}]), ("2", b"{}", None)]
+    assert rows_of(kafka.keyed_by_seq(notices)) == expected

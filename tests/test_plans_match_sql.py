@@ -51,6 +51,7 @@ STATED = [
     (scoring.model_score, scoring_sql.MODEL_SCORES),
     (scoring.score_with_fallback, scoring_sql.SCORES_FROM_REPLIES),
     (scoring.score_with_own_predictor, scoring_sql.SCORES_FROM_OWN_PREDICTOR),
+    (scoring.evaluate_own_model, scoring_sql.OWN_MODEL_SUMMARY),
     (scoring.compare_model_versions, scoring_sql.DECISION_CHANGES),
     (scoring.rule_hit_report, scoring_sql.RULE_HITS),
     (archive.throughput_summary, archive_sql.THROUGHPUT),
@@ -96,6 +97,8 @@ STATED = [
     (streams.stream_event_order_features, streams_sql.HELD_FEATURES),
     (streams.stream_fraud_volume_alert, streams_sql.FRAUD_NOTIFICATIONS),
     (streams.stream_lag_alert, streams_sql.LIVE_LAG_INCIDENTS),
+    (streams.stream_backlog_alert, streams_sql.LIVE_BACKLOG_INCIDENTS),
+    (streams.stream_failure_panel, streams_sql.FAILURE_PANEL),
     (streams.stream_metric_panels, streams_sql.METRIC_PANELS),
     (streams.stream_overdue_messages, streams_sql.OVERDUE_MESSAGES),
     (streams.stream_upsert_labels, shared_sql.CURRENT_LABELS),

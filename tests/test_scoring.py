@@ -11,15 +11,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame
+from tests.builders import at, frame, transaction, transactions
 from tests.helpers import rows_of
 from txrisk import schemas
-from txrisk.models import endpoint, trees
+from txrisk.models import endpoint, scorers, trees
 from txrisk.models.endpoint import CallPolicy, EndpointClient, HttpTransport, hosted_prediction
-from txrisk.models.scorers import named_model, own_prediction
-from txrisk.models.trees import Tree, TreeEnsemble
+from txrisk.models.scorers import named_model, own_prediction, predict_or_halve, released_models, row_by_row
+from txrisk.models.trees import ModelTooLargeError, Tree, TreeEnsemble
 from txrisk.operators.rules import FALLBACK_VERSION, Rule
 from txrisk.operators.scoring import Prediction, with_logged_scores, with_scores
+from txrisk.plans.scratch import scratch_store
 
 NO_WAITING = CallPolicy(first_wait_s=0)
 
@@ -96,10 +97,30 @@ def test_a_failing_predictor_costs_only_its_own_row(spark):
         return {1: 0.9, 2: "high", 3: True, 4: 7, 5: np.float32(0.5), None: 0.25}[count]
 
     rows = examples(spark, [(1.0, count, 1.0, 0) for count in (1, 2, 3, 4, 5, 6, None)]).coalesce(1)
-    probabilities = [row[0] for row in scores(with_scores(rows, own_prediction(predictor, "mine")))]
+    probabilities = [row[0] for row in scores(with_scores(rows, own_prediction(row_by_row(predictor), "mine")))]
     assert probabilities == [0.9, 0.01, 0.01, 0.01, 0.5, 0.01, 0.25]
 
 
+def test_a_matrix_predictor_is_called_for_many_rows_and_a_failing_one_falls_back_alone(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def predict_proba(matrix):
+        calls.add(1)
+        if (matrix[:, 1] == 77).any():
+            raise ValueError("no such count")
+        return np.tile([0.75, 0.25], (len(matrix), 1))
+
+    rows = examples(spark, [(1.0, count, 1.0, 0) for count in range(2_000)]).coalesce(1)
+    probabilities = [row[0] for row in scores(with_scores(rows, own_prediction(predict_proba, "mine")))]
+    assert probabilities == [0.01 if count == 77 else 0.25 for count in range(2_000)]
+    assert calls.value <= 25
+
+
+@pytest.mark.parametrize("answer", [0.5, None, ["0.5"], [True], [[0.2, 0.3, 0.5]], []])
+def test_an_answer_that_does_not_fit_its_matrix_is_none(answer):
+    assert np.isnan(predict_or_halve(lambda matrix: answer, np.ones((3, 4)))).all()
+
+
 def walk(tree, features):
     node = 0
     while node < len(tree.thresholds):
@@ -134,16 +155,25 @@ def test_a_broken_node_silences_only_the_rows_that_reach_it(broken_on_the_right)
     np.testing.assert_equal(TreeEnsemble([broken_on_the_right]).predict(features), [0.5, math.nan, math.nan])
 
 
-def test_a_model_that_is_absent_oversized_or_a_placeholder_leaves_the_rules(spark, monkeypatch):
+def test_an_absent_model_leaves_the_rules_but_an_oversized_one_stops_the_start(spark, monkeypatch):
     stump = Tree([0], [5.0], [-1.0, 1.0])._asdict()
     rows = [{"tree_id": 0, "model_version": version, **stump} for version in ("v1", "My-Placeholder")]
     table = frame(spark, rows, schemas.TREE)
-    assert named_model(lambda: table, "v1")() is not None
-    assert named_model(lambda: table, "v2")() is None
-    assert named_model(lambda: table, "My-Placeholder")() is None
-    assert named_model(lambda: spark.read.parquet("no/such/folder"), "v1")() is None
+    assert named_model(lambda: table, "v1")(table) is not None
+    assert named_model(lambda: table, "v2")(table) is None
+    assert named_model(lambda: table, "My-Placeholder")(table) is None
+    assert named_model(lambda: spark.read.parquet("no/such/folder"), "v1")(table) is None
     monkeypatch.setattr(trees, "MAX_NODES", 3)
-    assert named_model(lambda: table, "v1")() is None
+    with pytest.raises(ModelTooLargeError):
+        named_model(lambda: table, "v1")
+
+
+def test_only_the_released_models_that_rows_need_are_shipped(spark, monkeypatch):
+    store = scratch_store(spark)
+    for number, version in enumerate(("old", "current", "next")):
+        store.release(store.save([Tree([], [], [0.0])], version), at(100 * number))
+    monkeypatch.setattr(scorers, "routed_prediction", lambda models, version: set(models))
+    assert released_models(store)(transactions(spark, map(transaction, (-1, 100, 199)))) == {"current"}
 
 
 class ScriptedEndpoint:
@@ -176,6 +206,29 @@ def test_throttling_and_outages_are_retried_with_growing_waits(monkeypatch):
     assert all(later > earlier for earlier, later in zip(waits, waits[1:], strict=False))
 
 
+def test_a_long_throttle_is_waited_out_and_costs_no_answer(monkeypatch):
+    waits, healthy = [], ScriptedEndpoint()
+    monkeypatch.setattr(endpoint.time, "sleep", waits.append)
+    client = EndpointClient(lambda body: (429, b"") if sum(waits) < 30 else healthy(body), CallPolicy())
+    assert None not in client.predict([(number,) for number in range(10_000)])
+
+
+def test_a_wait_is_as_long_as_the_endpoint_asks(monkeypatch):
+    waits, replies = [], iter([(429, b"", 7.0), (200, b'{"predictions": [1]}')])
+    monkeypatch.setattr(endpoint.time, "sleep", waits.append)
+    assert EndpointClient(lambda body: next(replies), CallPolicy()).predict([(1,)]) == ["1"]
+    assert waits == [7.0]
+
+
+def test_adjacent_refused_rows_cost_only_their_own_answers():
+    def picky(body):
+        values = [row[0] for row in json.loads(body)["instances"]]
+        return 400 if {10, 11, 12} & set(values) else 200, json.dumps({"predictions": values})
+
+    answers = EndpointClient(picky, NO_WAITING).predict([(number,) for number in range(10_000)])
+    assert [number for number, answer in enumerate(answers) if answer is None] == [10, 11, 12]
+
+
 def test_a_dead_endpoint_is_left_alone_for_a_while():
     server = ScriptedEndpoint(*[503] * 100)
     policy = CallPolicy(batch_size=1, attempts=2, first_wait_s=0, max_failures=3)
@@ -214,11 +267,11 @@ def test_http_transport_posts_json_and_reports_refusals(monkeypatch):
 
     def refuse(request, timeout):
         sent.append((request.get_method(), request.data, request.get_header("Authorization"), timeout))
-        raise urllib.error.HTTPError(request.full_url, 429, "slow down", {}, io.BytesIO(b"later"))
+        raise urllib.error.HTTPError(request.full_url, 429, "slow down", {"Retry-After": "3"}, io.BytesIO(b"later"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     # The address and the token are made up.
     transport = HttpTransport("https://model.invalid/predict", {"Authorization": "Bearer made-up"}, timeout_s=1)
-    assert transport(b"{}") == (429, b"later")
+    assert transport(b"{}") == (429, b"later", 3.0)
     assert sent == [("POST", b"{}", "Bearer made-up", 1)]
     assert "made-up" not in repr(transport)

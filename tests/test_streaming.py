@@ -1,9 +1,9 @@
 """The streaming jobs, fed in pieces and restarted from their checkpoints between them."""
 
 import json
-from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,53 +12,36 @@ from tests.brute_force import features_as_listed, features_in_event_order
 from tests.builders import (
     CARD,
     TOKYO,
+    archive_rows,
+    archived,
     at,
     busy_day,
     event,
-    frame,
-    lag_sample,
     message,
     message_for,
     micros,
+    new_feed,
+    send,
     transaction,
     transactions,
-    verdict,
 )
-from tests.helpers import rows_of
+from tests.helpers import assert_matches_sql, rows_of
 from txrisk import schemas
 from txrisk.jobs.messages import rebuild
 from txrisk.models.endpoint import CallPolicy, hosted_prediction
 from txrisk.models.scorers import released_models
 from txrisk.models.trees import Tree
-from txrisk.operators.arrival import card_states, memory_from_states
+from txrisk.operators.arrival import card_states, memory_from_archive, memory_from_states
 from txrisk.operators.contract import Contract
 from txrisk.operators.rules import FALLBACK_VERSION
+from txrisk.operators.skew import SLICE_ROWS_SETTING
+from txrisk.plans import streams, streams_sql
 from txrisk.plans.scratch import scratch_outputs, scratch_store, scratch_table
-from txrisk.session import scratch_folder
 from txrisk.sources import layouts
-from txrisk.sources.feed import Feed
-from txrisk.sources.writes import append
-from txrisk.streaming import alerts, dedup, event_order, overdue, scoring
-from txrisk.streaming.heavy_cards import find_heavy_cards
-from txrisk.streaming.labels import start_label_upserts
-from txrisk.streaming.replay import Replay
+from txrisk.streaming import alerts, dedup, event_order, overdue, scoring, topics
 from txrisk.streaming.runner import StreamOptions
 
 FEATURES = ("seq", "tx_count_10m", "tx_sum_10m", "impossible_travel")
-with_and_without_heavy_cards = pytest.mark.parametrize("heavy_cards", [(), (CARD,)], ids=["state store", "heavy card"])
-
-
-@pytest.fixture
-def options(tmp_path):
-    return StreamOptions(str(tmp_path / "checkpoint"), state_groups=3)
-
-
-def new_feed(spark, schema=schemas.TRANSACTION, order=("seq",)):
-    return Feed.at(spark, scratch_folder(spark, "feed"), schema, order)
-
-
-def send(feed, rows):
-    append(feed, frame(feed.spark, rows, feed.layout.schema))
 
 
 def test_main_job_loses_and_repeats_nothing_when_it_dies_between_tables(spark, options, stop_after_moves):
@@ -106,7 +89,7 @@ def test_main_job_outlives_an_endpoint_outage(spark, options):
         def server(body, statuses=statuses):
             return statuses.pop(0), json.dumps({"predictions": [[0.1, 0.9]] * len(json.loads(body)["instances"])})
 
-        def scorer(server=server):
+        def scorer(rows, server=server):
             return hosted_prediction(server, "hosted", CallPolicy(first_wait_s=0))
 
         send(feed, [message_for(transaction(seq, seq))])
@@ -116,9 +99,8 @@ def test_main_job_outlives_an_endpoint_outage(spark, options):
     assert rows_of(outputs.alerts.read(), "seq") == [(0,), (2,)]
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@with_and_without_heavy_cards
-def test_card_state_survives_batch_boundaries_and_restarts(spark, options, heavy_cards):
+@pytest.mark.usefixtures("any_slicing")
+def test_card_state_survives_batch_boundaries_and_restarts(spark, options):
     rows = busy_day(300, seed=6)
     rows[40]["event_ts"], rows[41]["event_ts"] = datetime(9999, 1, 1, tzinfo=UTC), datetime(1, 2, 3, tzinfo=UTC)
     rows[50]["card_id"], rows[51]["card_id"], rows[52]["card_id"] = "a\0b", "a\0c", ""
@@ -126,17 +108,16 @@ def test_card_state_survives_batch_boundaries_and_restarts(spark, options, heavy
     feed, scores = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
     for piece in (rows[:149], rows[149:150], rows[150:]):
         send(feed, piece)
-        scoring.start_enriching(feed.stream(), scores, replace(options, heavy_cards=heavy_cards)).awaitTermination()
+        scoring.start_enriching(feed.stream(), scores, options).awaitTermination()
     assert rows_of(scores.read(), *FEATURES) == features_as_listed(rows)
 
 
-@with_and_without_heavy_cards
-def test_a_snapshot_is_applied_once_and_continues_the_old_stream(spark, options, heavy_cards):
+@pytest.mark.usefixtures("any_slicing")
+def test_a_snapshot_is_applied_once_and_continues_the_old_stream(spark, options):
     rows = busy_day(200, seed=7)
     rows[149] = transaction(149, -9000, place=TOKYO)
     states = card_states(transactions(spark, rows[:150]))
     feed, scores = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
-    options = replace(options, heavy_cards=heavy_cards)
     for piece in (rows[150:155], rows[155:]):
         send(feed, piece)
         job = scoring.start_enriching(feed.stream(), scores, options, memory=lambda: memory_from_states(states))
@@ -144,24 +125,127 @@ def test_a_snapshot_is_applied_once_and_continues_the_old_stream(spark, options,
     assert rows_of(scores.read(), *FEATURES) == features_as_listed(rows)[150:]
 
 
-def test_a_checkpoint_refuses_settings_that_would_lose_its_state(spark, options):
+@pytest.mark.usefixtures("any_slicing")
+def test_a_warm_start_from_the_archive_survives_a_restart(spark, options):
+    history = archive_rows(spark, [archived(1, -500, amount=1.0), archived(2, -50, amount=2.0)])
     feed, scores = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
-    scoring.start_enriching(feed.stream(), scores, options).awaitTermination()
-    for changed in (replace(options, state_groups=4), replace(options, heavy_cards=(CARD,))):
-        with pytest.raises(ValueError, match="checkpoint"):
-            scoring.start_enriching(feed.stream(), scores, changed)
+    for piece in ([transaction(seq, seq, place=TOKYO) for seq in range(-3, 0)], [transaction(9, 200, place=TOKYO)]):
+        send(feed, piece)
+        job = scoring.start_enriching(feed.stream(), scores, options, memory=lambda: memory_from_archive(history))
+        job.awaitTermination()
+    assert rows_of(scores.read(), *FEATURES) == [(-3, 3, 13.0, 1), (-2, 4, 23.0, 0), (-1, 5, 33.0, 0), (9, 5, 42.0, 0)]
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_a_replay_finds_its_heavy_cards(spark):
-    assert Replay(transactions(spark, busy_day(500, seed=8))).card_options().heavy_cards == (CARD,)
+def test_a_small_batch_touches_only_the_state_of_its_own_cards(spark, options):
+    feed, scores, updated = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES), []
+    for numbers in (range(2_000), range(2_000, 2_010)):
+        send(feed, [transaction(seq, seq, card_id=str(seq % 2_000)) for seq in numbers])
+        job = scoring.start_enriching(feed.stream(), scores, options)
+        job.awaitTermination()
+        updated.append(job.lastProgress.stateOperators[0].numRowsUpdated)
+    assert updated == [2_000, 10]
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_a_card_is_heavy_if_its_rows_pile_up_in_time_however_slowly_they_arrive(spark):
-    piled = [transaction(seq, 0, card_id="piled") for seq in range(40)]
-    spread = [transaction(seq, 100 * seq, card_id="spread") for seq in range(40, 140)]
-    assert find_heavy_cards(transactions(spark, piled + spread), batches=50) == ("piled",)
+def test_a_card_that_turns_heavy_is_spread_while_the_stream_runs(spark, options):
+    calm = [transaction(seq, seq, card_id=card) for seq, card in enumerate([CARD, "a", "b", CARD])]
+    burst = [transaction(seq, 5 * seq, place=TOKYO) for seq in range(10, 150)] + [transaction(150, 20, card_id="a")]
+    pieces = calm, burst, [transaction(151, 800), transaction(152, 9, card_id="b")]
+    feed, scores = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
+    job = scoring.start_enriching(feed.stream(), scores, replace(options, interval="50 milliseconds"))
+    try:
+        for piece in pieces:
+            send(feed, piece)
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(scores.read(), *FEATURES) == features_as_listed(row for piece in pieces for row in piece)
+    assert set(rows_of(spark.read.parquet(f"{options.checkpoint}/heavy-cards"), "card_id")) == {(CARD,)}
+
+
+@pytest.mark.parametrize("slices", [("16", "100000"), ("100000", "16"), ("16", "16")], ids="-".join)
+def test_a_repeated_batch_may_disagree_on_which_cards_are_heavy(spark, options, tiny_slices, slices):
+    rows = [transaction(seq, 10 * seq) for seq in range(90)]
+    feed, scores = new_feed(spark), scratch_table(spark, layouts.LIVE_SCORES)
+
+    def run(slice_rows):
+        spark.conf.set(SLICE_ROWS_SETTING, slice_rows)
+        scoring.start_enriching(feed.stream(), scores, options).awaitTermination()
+
+    send(feed, rows[:45])
+    run(slices[0])
+    # Without its commit, Spark runs the batch again, as after a stop between the outputs and the commit.
+    for commit in Path(options.checkpoint, "commits").iterdir():
+        commit.unlink()
+    run(slices[1])
+    send(feed, rows[45:])
+    run("16")
+    assert rows_of(scores.read(), *FEATURES) == features_as_listed(rows)
+
+
+@pytest.mark.usefixtures("any_slicing")
+def test_files_that_are_read_out_of_order_fail_the_job(spark, options):
+    feed, scores = new_feed(spark, order=()), scratch_table(spark, layouts.LIVE_SCORES)
+    send(feed, map(transaction, range(10, 50)))
+    scoring.start_enriching(feed.stream(), scores, options).awaitTermination()
+    send(feed, [transaction(3)])
+    with pytest.raises(StreamingQueryException, match="got seq 3 after seq 49"):
+        scoring.start_enriching(feed.stream(), scores, options).awaitTermination()
+    scoring.start_enriching(feed.stream(), scores, replace(options, check_order=False)).awaitTermination()
+    assert rows_of(scores.read().where("seq = 3"), "tx_count_10m") == [(41,)]
+
+
+def test_a_time_ordered_stream_that_goes_back_fails_its_job(spark, options):
+    feed, kept = new_feed(spark), new_feed(spark)
+    send(feed, [transaction(9)])
+    dedup.start_deduplicating(feed.stream(), kept, options).awaitTermination()
+    send(feed, [transaction(3)])
+    with pytest.raises(StreamingQueryException, match="ingest_ts went back by 6.0 s"):
+        dedup.start_deduplicating(feed.stream(), kept, options).awaitTermination()
+
+
+def test_dead_letters_are_kept_once_when_their_job_dies(spark, options, stop_after_moves):
+    feed, table = new_feed(spark, schemas.MESSAGE), scratch_table(spark, layouts.DEAD_LETTERS)
+    # The payloads are broken on purpose.
+    send(feed, [message(1, b"\xff"), message(2, event()), message(100_000, "")])
+    stop_after_moves(1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        scoring.start_dead_lettering(feed.stream(), Contract.bundled(), table, options).awaitTermination()
+    scoring.start_dead_lettering(feed.stream(), Contract.bundled(), table, options).awaitTermination()
+    assert rows_of(table.read(), "seq", "payload", "reason") == [(1, b"\xff", "bad_utf8"), (100_000, b"", "bad_json")]
+
+
+def test_alerts_and_dead_letters_reach_their_topics_once(spark, options, tmp_path, stop_after_moves):
+    feed, paths = new_feed(spark, schemas.MESSAGE), [str(tmp_path / name) for name in ("alerts", "dead")]
+
+    def run():
+        topics.start_publishing(feed.stream(), Contract.bundled(), *paths, options).awaitTermination()
+
+    # Two payloads are broken on purpose.
+    send(feed, [message(1, event()), message(2, b"")])
+    run()
+    far = {"latitude": TOKYO[0], "longitude": TOKYO[1]}
+    hop = event(location=far, merchant_id='寿司 "1"', timestamp="2026-06-14T15:01:00.000007+09:00")
+    send(feed, [message(3, hop), message(4, b"\xfe")])
+    stop_after_moves(1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run()
+    run()
+
+    [(seq, payload, reason)], rejected = (rows_of(spark.read.parquet(path)) for path in paths)
+    alert = json.loads(payload)
+    assert datetime.fromisoformat(alert.pop("processed_timestamp")) <= datetime.now(UTC)
+    sent = {"transaction_id": "t-1", "card_id": CARD, "amount": 12.5, "merchant_id": '寿司 "1"'}
+    assert alert == {**sent, "timestamp": "2026-06-14T06:01:00.000007Z", "fraud_probability": 0.95}
+    assert (seq, reason, rejected) == (3, None, [(2, b"", "bad_json"), (4, b"\xfe", "bad_utf8")])
+
+
+def test_the_topics_hold_every_flagged_and_every_rejected_message(spark, small_data_dir):
+    published = streams.stream_publish_to_topics(spark, small_data_dir)
+    flagged = f"SELECT seq FROM ({streams_sql.RULE_SCORED_ARCHIVE}) WHERE is_fraud"
+    assert_matches_sql(published.where("topic = 'fraud_alerts'").select("seq"), flagged, small_data_dir)
+    rejected = f"SELECT seq, payload, reason FROM ({streams_sql.DEAD_LETTERS})"
+    assert_matches_sql(published.where("topic = 'dead_letters'").drop("topic"), rejected, small_data_dir)
 
 
 def test_models_are_swapped_while_the_stream_runs(spark, options):
@@ -251,23 +335,6 @@ def test_a_minute_is_notified_once_and_its_counts_are_completed_later(spark, opt
     assert seen == [[], [(micros(0), 3, 2, notified_at)], [(micros(0), 4, 2, notified_at)]]
 
 
-def test_a_late_sample_joins_two_lag_incidents(spark, options):
-    def sample(minute, reading):
-        return lag_sample("job", 60 * minute + 5, reading)
-
-    feed, incidents = new_feed(spark, schemas.METRIC_SAMPLE, ()), scratch_table(spark, alerts.INCIDENTS)
-    steps = [
-        (map(sample, range(5), [61, 70, 60, 80, 61]), [(0, 2, 70, False), (3, 5, 80, True)]),
-        ([sample(2, 99), sample(0, 61)], [(0, 5, 99, True)]),
-        ([sample(9, 1), sample(5, None)], [(0, 5, 99, False)]),
-    ]
-    for samples, expected in steps:
-        send(feed, samples)
-        alerts.start_lag_watch(feed.stream(), incidents, options).awaitTermination()
-        found = rows_of(incidents.read(), "started_at", "ended_at", "peak", "is_open")
-        assert found == [(micros(60 * start), micros(60 * end), *rest) for start, end, *rest in expected]
-
-
 def test_overdue_messages_are_reported_once_both_streams_have_passed_them(spark, options):
     published = new_feed(spark, schemas.MESSAGE, dedup.INGEST_ORDER)
     acks, table = new_feed(spark, schemas.ACKNOWLEDGEMENT, ("ack_ts",)), scratch_table(spark, overdue.OVERDUE)
@@ -288,21 +355,3 @@ def test_overdue_messages_are_reported_once_both_streams_have_passed_them(spark,
     published.close()
     acks.close()
     assert reported() == [2, 3, 9001]
-
-
-def test_verdicts_in_any_order_leave_the_latest_decided_one(spark, options):
-    day = 86_400
-    feed, labels = new_feed(spark, schemas.VERDICT, ()), scratch_table(spark, layouts.CURRENT_LABELS)
-    pieces = [
-        [verdict(1, "a", 0), verdict(5, "b", 1, 3 * day), verdict(7, "c", 0, 5 * day)],
-        [verdict(2, "a", 1, day, None), verdict(9, "b", 0), verdict(3, "d", None)],
-        [verdict(4, "a", None, 9 * day), verdict(1, "a", 0), verdict(4, "b", 0, 3 * day)],
-    ]
-    files = Counter()
-    for piece in pieces:
-        send(feed, piece)
-        start_label_upserts(feed.stream(), labels, options).awaitTermination()
-        files.update(labels.files([at(5 * day).date()]))
-    current = rows_of(labels.read(), "transaction_id", "label_id", "label", "origin")
-    assert current == [("a", 2, 1, None), ("b", 5, 1, "review"), ("c", 7, 0, "review")]
-    assert list(files.values()) == [3]

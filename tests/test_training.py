@@ -53,10 +53,17 @@ def labelled(spark, genuine, frauds):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, data_dir):
+def served_models(spark):
+    return scratch_store(spark)
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, served_models):
     """The results of the queries that fit full-sized models, computed side by side."""
-    queries = plans.train_fraud_model, plans.retrain_from_archive, plans.retrain_and_promote, streams.train_and_serve
-    return dict(zip(queries, run_together(spark, *(partial(query, spark, data_dir) for query in queries)), strict=True))
+    queries = plans.train_fraud_model, plans.retrain_from_archive, plans.retrain_and_promote
+    jobs = {query: partial(query, spark, data_dir) for query in queries}
+    jobs[streams.train_and_serve] = partial(streams.train_and_serve, spark, data_dir, store=served_models)
+    return dict(zip(jobs, run_together(spark, *jobs.values()), strict=True))
 
 
 def auc_and_that_of_the_rules(scored):
@@ -160,6 +167,14 @@ def test_a_model_trained_on_messages_beats_the_rules_when_served(spark, data_dir
     assert auc > rules_auc
 
 
+def test_served_probabilities_equal_the_saved_models_batch_scores(spark, data_dir, trained, served_models):
+    amounts = decode(load(spark, data_dir, "messages"), Contract.bundled()).select("seq", "amount")
+    served = trained[streams.train_and_serve].join(amounts, "seq").toPandas()
+    [version] = served_models.versions()
+    batch_scores = served_models.load(version).predict(served[schemas.MODEL_INPUT.names].to_numpy(float))
+    assert served["fraud_probability"].to_numpy() == pytest.approx(batch_scores)
+
+
 def test_tuning_marks_the_one_setting_with_the_best_auc(spark, data_dir):
     results = plans.tune_classifier(spark, data_dir).collect()
     assert [(row.max_depth, row.fraud_weight) for row in results] == [(3, 1), (3, 15), (5, 1), (5, 15)]

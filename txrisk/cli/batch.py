@@ -64,7 +64,8 @@ def rebuild(
 ) -> None:
     """Rebuild the three outputs from retained messages, in event order and without redeliveries."""
     rules, outputs = Contract.load(spark, contract), Outputs.open(spark, archive, dead_letters, alerts)
-    message_jobs.rebuild(read_input(spark, source, MESSAGE), rules, outputs, choose_scorer(spark, model, models)())
+    messages = read_input(spark, source, MESSAGE)
+    message_jobs.rebuild(messages, rules, outputs, choose_scorer(spark, model, models)(messages))
 
 
 def recover(spark: SparkSession, *, dead_letters: str, target: str, contract: str) -> None:
@@ -90,8 +91,8 @@ def append(
     models: str | None = None,
 ) -> None:
     """Score a table of transactions and append it to the archive."""
-    table = open_archive(spark, archive)
-    scored = archive_jobs.score_table(read_transactions(spark, source), choose_scorer(spark, model, models)())
+    table, transactions = open_archive(spark, archive), read_transactions(spark, source)
+    scored = archive_jobs.score_table(transactions, choose_scorer(spark, model, models)(transactions))
     archive_jobs.append_scored(scored, table, Table.create(spark, set_aside, layouts.SET_ASIDE), write_id)
 
 
@@ -105,8 +106,8 @@ def merge(
     models: str | None = None,
 ) -> None:
     """Score a table of transactions and upsert it into the archive by transaction id."""
-    table = open_archive(spark, archive)
-    scored = archive_jobs.score_table(read_transactions(spark, source), choose_scorer(spark, model, models)())
+    table, transactions = open_archive(spark, archive), read_transactions(spark, source)
+    scored = archive_jobs.score_table(transactions, choose_scorer(spark, model, models)(transactions))
     archive_jobs.merge_scored(scored, table, Table.create(spark, set_aside, layouts.SET_ASIDE))
 
 
@@ -134,7 +135,7 @@ def rescore(
 ) -> None:
     """Give a model's score to the archived rows that the rules scored, or that nothing did."""
     tables = open_archive(spark, archive), open_alerts(spark, archive, alerts)
-    prediction = choose_scorer(spark, model, models, arrival_time="processed_timestamp")()
+    prediction = choose_scorer(spark, model, models, arrival_time="processed_timestamp")(tables[0].read())
     if prediction is None:
         raise ValueError(f"{model} names no model that can score")
     archive_jobs.rescore(*tables, prediction, threshold)

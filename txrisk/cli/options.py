@@ -18,6 +18,8 @@ OPTIONS = {
     "archive": {"help": "archive table"},
     "alerts": {"help": "alerts table; by default fraud_alerts beside the archive"},
     "dead_letters": {"help": "table of rejected messages"},
+    "alerts_topic": {"help": "feed folder or kafka://SERVERS/TOPIC for fraud alerts"},
+    "dead_letters_topic": {"help": "feed folder or kafka://SERVERS/TOPIC for rejected messages"},
     "set_aside": {"help": "table for rows that cannot be used"},
     "target": {"help": "where to write the result; for publish also kafka://SERVERS/TOPIC"},
     "write_id": {"help": "name of this write; repeating a name adds nothing"},
@@ -46,8 +48,7 @@ OPTIONS = {
     "checkpoint": {"help": "folder from which the stream resumes"},
     "interval": {"help": "time between micro-batches, such as '1 second'; without it, catch up and stop"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
-    "state_groups": {"type": int, "help": "groups into which card state is hashed, about a thousand cards each"},
-    "heavy_cards": {"nargs": "+", "metavar": "CARD", "help": "cards too busy for one task; by default found at start"},
+    "any_order": {"action": "store_true", "help": "take rows as they come instead of failing if the stream goes back"},
     "warm_start": {"metavar": "TABLE", "help": "archive, or snapshot of card states, to take the first state from"},
     "ordered_by": {"help": "timestamp column by which the feed is ordered before seq"},
     "seconds": {"type": int, "help": "how long to remember an id, or to wait for a late row"},

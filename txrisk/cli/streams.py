@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk import schemas
@@ -13,17 +11,14 @@ from txrisk.operators.arrival import memory_from_archive, memory_from_states
 from txrisk.operators.contract import Contract
 from txrisk.operators.features import usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
-from txrisk.operators.messages import decode
 from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.sources import kafka, layouts
-from txrisk.sources.datasets import read_transactions, stream_transactions
+from txrisk.sources.datasets import stream_transactions
 from txrisk.sources.feed import FILES_PER_BATCH, Feed, read_feed
 from txrisk.sources.tables import Table
 from txrisk.streaming import alerts as alert_jobs
-from txrisk.streaming import dashboard, dedup, event_order, overdue, scoring
-from txrisk.streaming.heavy_cards import find_heavy_cards
-from txrisk.streaming.labels import start_label_upserts
-from txrisk.streaming.runner import StreamOptions, stored_heavy_cards
+from txrisk.streaming import dashboard, dedup, event_order, incidents, labels, overdue, scoring, topics
+from txrisk.streaming.runner import StreamOptions
 
 
 def score_stream(
@@ -41,23 +36,47 @@ def score_stream(
     warm_start: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] | None = None,
+    any_order: bool = False,
 ) -> None:
     """The main job: validate, enrich and score messages into the archive, the alerts and the dead letters."""
     rules, outputs = Contract.load(spark, contract), layouts.Outputs.open(spark, archive, dead_letters, alerts)
-    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source, rules, files_per_batch)
     scoring.start_scoring(
         _messages(spark, source, files_per_batch),
         rules,
         outputs,
-        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
+        StreamOptions(checkpoint, interval, check_order=not any_order),
         choose_scorer(spark, model, models),
         threshold,
         (lambda: _memory(spark, warm_start)) if warm_start else None,
     ).awaitTermination()
 
 
+def notify(
+    spark: SparkSession,
+    *,
+    source: str,
+    alerts_topic: str,
+    dead_letters_topic: str,
+    contract: str,
+    checkpoint: str,
+    model: str = PLACEHOLDER,
+    models: str | None = None,
+    threshold: float = FRAUD_THRESHOLD,
+    interval: str | None = None,
+    any_order: bool = False,
+) -> None:
+    """Score messages and publish fraud alerts and dead letters to their own topics."""
+    topics.start_publishing(
+        _messages(spark, source),
+        Contract.load(spark, contract),
+        alerts_topic,
+        dead_letters_topic,
+        StreamOptions(checkpoint, interval, check_order=not any_order),
+        choose_scorer(spark, model, models),
+        threshold,
+    ).awaitTermination()
+
+
 def land(spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep every message in a table, so that it can be replayed."""
     landed = Table.create(spark, target, layouts.MESSAGES)
@@ -75,15 +94,13 @@ def enrich(
     models: str | None = None,
     warm_start: str | None = None,
     interval: str | None = None,
-    state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] | None = None,
+    any_order: bool = False,
 ) -> None:
     """Add card features and scores to a feed of typed transactions."""
-    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source)
     scoring.start_enriching(
         stream_transactions(spark, source),
         Table.create(spark, target, layouts.LIVE_SCORES),
-        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
+        StreamOptions(checkpoint, interval, check_order=not any_order),
         choose_scorer(spark, model, models),
         (lambda: _memory(spark, warm_start)) if warm_start else None,
         ordered_by,
@@ -98,9 +115,11 @@ def dedup_stream(
     checkpoint: str,
     seconds: int = dedup.ID_MEMORY_S,
     interval: str | None = None,
+    any_order: bool = False,
 ) -> None:
     """Pass transactions on to another feed without redeliveries. Read that with enrich --ordered-by ingest_ts."""
-    arrivals, options = usable(stream_transactions(spark, source)), StreamOptions(checkpoint, interval)
+    arrivals = usable(stream_transactions(spark, source))
+    options = StreamOptions(checkpoint, interval, check_order=not any_order)
     kept = Feed.at(spark, target, schemas.TRANSACTION, dedup.INGEST_ORDER)
     dedup.start_deduplicating(arrivals, kept, options, seconds).awaitTermination()
 
@@ -114,13 +133,14 @@ def reorder(
     checkpoint: str,
     seconds: int = event_order.ALLOWANCE_S,
     interval: str | None = None,
+    any_order: bool = False,
 ) -> None:
     """Pass transactions on to another feed in event order. Read that with enrich --ordered-by event_ts."""
     event_order.start_reordering(
         stream_transactions(spark, source),
         Feed.at(spark, target, schemas.TRANSACTION, event_order.EVENT_ORDER),
         Table.create(spark, set_aside, layouts.TRANSACTIONS),
-        StreamOptions(checkpoint, interval),
+        StreamOptions(checkpoint, interval, check_order=not any_order),
         seconds,
     ).awaitTermination()
 
@@ -133,15 +153,13 @@ def watch_fraud(
     checkpoint: str,
     limit: int = FRAUD_VOLUME_LIMIT,
     interval: str | None = None,
-    state_groups: int = StreamOptions.state_groups,
-    heavy_cards: Sequence[str] | None = None,
+    any_order: bool = False,
 ) -> None:
     """Record a notification for each minute in which too many transactions are flagged."""
-    heavy_cards = _heavy_cards(spark, heavy_cards, checkpoint, source)
     alert_jobs.start_fraud_volume_watch(
         stream_transactions(spark, source),
         Table.create(spark, target, alert_jobs.NOTIFICATIONS),
-        StreamOptions(checkpoint, interval, state_groups, heavy_cards),
+        StreamOptions(checkpoint, interval, check_order=not any_order),
         limit,
     ).awaitTermination()
 
@@ -149,16 +167,33 @@ def watch_fraud(
 def watch_lag(spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep a live table of lag incidents from a feed of metric samples."""
     samples = read_feed(spark, source, schemas.METRIC_SAMPLE)
-    incidents = Table.create(spark, target, alert_jobs.INCIDENTS)
-    alert_jobs.start_lag_watch(samples, incidents, StreamOptions(checkpoint, interval)).awaitTermination()
+    table = Table.create(spark, target, incidents.LAG_INCIDENTS)
+    incidents.start_lag_watch(samples, table, StreamOptions(checkpoint, interval)).awaitTermination()
+
+
+def watch_backlog(
+    spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Keep a live table of backlog incidents from a feed of metric samples."""
+    samples = read_feed(spark, source, schemas.METRIC_SAMPLE)
+    table = Table.create(spark, target, incidents.BACKLOG_INCIDENTS)
+    incidents.start_backlog_watch(samples, table, StreamOptions(checkpoint, interval)).awaitTermination()
 
 
 def watch_metrics(
     spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
 ) -> None:
-    """Append the dashboard's per-minute points from a feed of metric samples."""
+    """Keep the dashboard's per-minute points current from a feed of metric samples."""
     samples, panels = read_feed(spark, source, schemas.METRIC_SAMPLE), Table.create(spark, target, dashboard.PANELS)
-    dashboard.start_dashboard(samples, panels, StreamOptions(checkpoint, interval)).awaitTermination()
+    dashboard.start_metric_panels(samples, panels, StreamOptions(checkpoint, interval)).awaitTermination()
+
+
+def watch_failures(
+    spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Keep the dashboard's validation failures per minute current from a feed of worker logs."""
+    logs, failures = read_feed(spark, source, schemas.LOG_ENTRY), Table.create(spark, target, dashboard.FAILURES)
+    dashboard.start_failure_panel(logs, failures, StreamOptions(checkpoint, interval)).awaitTermination()
 
 
 def watch_acks(
@@ -169,13 +204,14 @@ def watch_acks(
     target: str,
     checkpoint: str,
     interval: str | None = None,
+    any_order: bool = False,
 ) -> None:
     """Report the messages that miss their acknowledgement deadline."""
     overdue.start_overdue_watch(
         _messages(spark, source),
         read_feed(spark, acks, schemas.ACKNOWLEDGEMENT),
         Table.create(spark, target, overdue.OVERDUE),
-        StreamOptions(checkpoint, interval),
+        StreamOptions(checkpoint, interval, check_order=not any_order),
     ).awaitTermination()
 
 
@@ -183,8 +219,13 @@ def upsert_labels(
     spark: SparkSession, *, source: str, target: str, checkpoint: str, interval: str | None = None
 ) -> None:
     """Keep a table of each transaction's current outcome from a feed of verdicts."""
-    verdicts, labels = read_feed(spark, source, schemas.VERDICT), Table.create(spark, target, layouts.CURRENT_LABELS)
-    start_label_upserts(verdicts, labels, StreamOptions(checkpoint, interval)).awaitTermination()
+    verdicts, table = read_feed(spark, source, schemas.VERDICT), Table.create(spark, target, layouts.CURRENT_LABELS)
+    labels.start_label_upserts(verdicts, table, StreamOptions(checkpoint, interval)).awaitTermination()
+
+
+def compact_labels(spark: SparkSession, *, target: str) -> None:
+    """Drop the superseded verdicts from the table that upsert-labels keeps."""
+    labels.compact_labels(Table.open(spark, target, layouts.CURRENT_LABELS))
 
 
 def _messages(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -193,23 +234,6 @@ def _messages(spark: SparkSession, source: str, files_per_batch: int = FILES_PER
     return read_feed(spark, source, schemas.MESSAGE, files_per_batch)
 
 
-def _heavy_cards(
-    spark: SparkSession,
-    named: Sequence[str] | None,
-    checkpoint: str,
-    source: str,
-    contract: Contract | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> tuple[str, ...]:
-    """The cards that were named, or else those of the checkpoint, or else those found in what the feed holds so far."""
-    known = stored_heavy_cards(spark, checkpoint) if named is None else tuple(named)
-    if known is not None or kafka.is_topic(source):
-        return known or ()
-    waiting = spark.read.schema(schemas.MESSAGE).parquet(source) if contract else read_transactions(spark, source)
-    batches = len(waiting.inputFiles()) / files_per_batch
-    return find_heavy_cards(waiting, batches, lambda sample: usable(decode(sample, contract) if contract else sample))
-
-
 def _memory(spark: SparkSession, path: str) -> DataFrame:
     table = Table.open(spark, path, layouts.CARD_STATES, layouts.ARCHIVE, layouts.TRACED_ARCHIVE)
     if table.layout is layouts.CARD_STATES:
@@ -219,13 +243,17 @@ def _memory(spark: SparkSession, path: str) -> DataFrame:
 
 COMMANDS = (
     score_stream,
+    notify,
     land,
     enrich,
     dedup_stream,
     reorder,
     watch_fraud,
     watch_lag,
+    watch_backlog,
     watch_metrics,
+    watch_failures,
     watch_acks,
     upsert_labels,
+    compact_labels,
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txrisk.jobs.archive import score_table
@@ -13,13 +13,13 @@ from txrisk.operators import messages as ops
 from txrisk.operators.contract import Contract
 from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.scoring import Prediction
-from txrisk.schemas import MESSAGE
-from txrisk.session import materialize, run_together
+from txrisk.schemas import DELIVERY, MESSAGE
+from txrisk.session import materialize, release, run_together
 from txrisk.sources import kafka
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import Outputs, alert_rows, stamped
 from txrisk.sources.tables import Table
-from txrisk.sources.writes import Staging, append, write_once
+from txrisk.sources.writes import Staging, write_once
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +36,21 @@ class Publication(NamedTuple):
 def publish(
     transactions: DataFrame, target: str, contract: Contract, producer: str = PRODUCER, write_id: str | None = None
 ) -> Publication:
-    """Publish transactions to a feed or a topic. A payload that its consumer would reject is discarded."""
-    checked = ops.decode(ops.encode(transactions, producer), contract)
-    accepted = materialize(checked.where(ops.is_valid()).select(*MESSAGE.names, "card_id"))
+    """Publish transactions to a feed or a topic, in one pass. A payload that its consumer would reject is discarded.
+
+    Repeating a ``write_id`` on a feed publishes nothing, and reports that.
+    """
+    counts = Observation()
+    encoded = ops.encode(transactions.orderBy("seq"), producer).withColumn("accepted", ops.is_deliverable(contract))
+    tally = F.count_if("accepted").alias("published"), F.count_if(~F.col("accepted")).alias("discarded")
+    accepted = encoded.observe(counts, *tally).where("accepted")
     if kafka.is_topic(target):
-        kafka.write_topic(accepted, target)
+        kafka.write_topic(kafka.to_records(accepted), target)
     else:
-        append(Feed.at(transactions.sparkSession, target, MESSAGE), accepted, write_id)
-    published = accepted.count()
-    publication = Publication(published, transactions.count() - published)
+        feed = Feed.at(transactions.sparkSession, target, MESSAGE, order=())
+        if not write_once(feed, lambda staging: staging.add(feed, accepted), write_id):
+            return Publication(0, 0)
+    publication = Publication(**counts.get)
     log.info("published %d transactions and discarded %d", *publication)
     return publication
 
@@ -68,19 +74,24 @@ def route(messages: DataFrame, contract: Contract, transactions: Table, dead_let
 def rebuild(messages: DataFrame, contract: Contract, outputs: Outputs, prediction: Prediction | None = None) -> None:
     """Score retained messages in event order, without redeliveries, into the three outputs.
 
-    What the outputs already hold for the same transactions and messages is replaced, and the rest is kept.
+    What the outputs already hold for the same transactions and messages is replaced, and the rest is kept. Ids get
+    reused, so a transaction is the same only if its card and time are too. Other days are not read.
     """
     decoded = _decode_once(messages, contract)
     kept = materialize(first_deliveries(ops.valid_transactions(decoded)))
     scored = materialize(stamped(score_table(kept, prediction)))
-    ids = scored.select("transaction_id")
+    release(kept)
+    transactions, deliveries = scored.select("transaction_id", "card_id", "event_ts"), decoded.select(*DELIVERY.names)
 
     def stage(staging: Staging) -> None:
+        def upsert(table: Table, rows: DataFrame, keys: DataFrame) -> None:
+            staging.upsert(table, rows, keys, among=table.files(table.partitions_of(keys)))
+
         run_together(
             messages.sparkSession,
-            lambda: staging.upsert(outputs.archive, scored, ids),
-            lambda: staging.upsert(outputs.alerts, alert_rows(scored), ids),
-            lambda: staging.upsert(outputs.dead_letters, ops.dead_letters(decoded), decoded.select("seq")),
+            lambda: upsert(outputs.archive, scored, transactions),
+            lambda: upsert(outputs.alerts, alert_rows(scored), transactions),
+            lambda: upsert(outputs.dead_letters, ops.dead_letters(decoded), deliveries),
         )
 
     write_once(outputs.archive, stage)

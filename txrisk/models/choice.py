@@ -24,7 +24,7 @@ def choose_scorer(spark: SparkSession, model: str, folder: str | None, arrival_t
     if address.scheme in ("http", "https"):
         token = spark.conf.get(TOKEN_SETTING, None)
         transport = HttpTransport(model, {"Authorization": f"Bearer {token}"} if token else {})
-        return lambda: hosted_prediction(transport, f"{address.hostname}{address.path}")
+        return lambda rows: hosted_prediction(transport, f"{address.hostname}{address.path}")
     if folder is None:
         raise ValueError(f"a model folder is needed to serve {model}")
     if model == RELEASED:

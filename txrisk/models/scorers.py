@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from decimal import Decimal
 from numbers import Real
@@ -10,12 +11,13 @@ from numbers import Real
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import instant
 from txrisk.models.store import ModelStore
-from txrisk.models.trees import TreeEnsemble
+from txrisk.models.trees import MAX_NODES, ModelTooLargeError, TreeEnsemble
 from txrisk.operators.features import model_input
 from txrisk.operators.scoring import Prediction
 from txrisk.schemas import MODEL_INPUT
@@ -25,14 +27,15 @@ log = logging.getLogger(__name__)
 # A model name with this word in it stands for "no model yet".
 PLACEHOLDER = "placeholder"
 
-# A streaming job asks its scorer anew for every micro-batch. ``None`` leaves all rows to the rules.
-Scorer = Callable[[], Prediction | None]
+# A job asks its scorer anew for each set of rows, such as a micro-batch. ``None`` leaves them all to the rules.
+Scorer = Callable[[DataFrame], Prediction | None]
 
-# Takes amount, tx_count_10m, tx_sum_10m and impossible_travel, any of which may be None.
-Predictor = Callable[[float | None, int | None, float | None, int | None], object]
+# Takes a matrix with a line for each row: amount, tx_count_10m, tx_sum_10m and impossible_travel, with NaN for null.
+# Answers for each line with the probability of fraud, or with those of genuine and of fraud.
+Predictor = Callable[[np.ndarray], ArrayLike]
 
 
-def rules_only() -> None:
+def rules_only(rows: DataFrame) -> None:
     """The scorer that has no model."""
 
 
@@ -66,48 +69,82 @@ def routed_prediction(models: Mapping[str, TreeEnsemble], version: Column) -> Pr
 
 
 def own_prediction(predictor: Predictor, version: str) -> Prediction:
-    """Score with any Python function. An error, or an answer that is no number, costs only that row its answer."""
+    """Score with any function of a feature matrix, such as a model's ``predict_proba``, one Arrow batch per call.
 
-    def attempt(*features: float | None) -> float | None:
-        try:
-            answer = predictor(*features)
-            return float(answer) if isinstance(answer, Real | Decimal) and not isinstance(answer, bool) else None
-        except Exception:
-            return None
+    A call that fails, or whose answer does not fit, is repeated in halves. So only rows that fail alone go unanswered.
+    """
 
     @F.arrow_udf("double")
     def predict(*features: pa.Array) -> pa.Array:
-        return pa.array(map(attempt, *(column.to_pylist() for column in features)), pa.float64())
+        return pa.array(predict_or_halve(predictor, feature_matrix(features)), from_pandas=True)
+
+    return Prediction(predict.asNondeterministic()(*model_input()), F.lit(version))
+
+
+def predict_or_halve(predictor: Predictor, matrix: np.ndarray) -> np.ndarray:
+    """The predictor's probability of fraud for each line, and NaN for those that it fails on."""
+    try:
+        answers = np.asarray(predictor(matrix.copy()))
+        if answers.dtype.kind in "fiu" and answers.shape in ((len(matrix),), (len(matrix), 1), (len(matrix), 2)):
+            return answers.reshape(len(matrix), -1)[:, -1].astype(float)
+    except Exception:
+        log.debug("the predictor failed on %d rows", len(matrix), exc_info=True)
+    if len(matrix) <= 1:
+        return np.full(len(matrix), np.nan)
+    return np.concatenate([predict_or_halve(predictor, half) for half in np.array_split(matrix, 2)])
 
-    return Prediction(predict.asNondeterministic()(*MODEL_INPUT.names), F.lit(version))
+
+def row_by_row(function: Callable[..., object]) -> Predictor:
+    """Adapt a function of one row's four features, with ``None`` for a missing one. Only a number is an answer."""
+
+    def attempt(features: list[float]) -> float:
+        try:
+            answer = function(*(None if math.isnan(value) else value for value in features))
+            return float(answer) if isinstance(answer, Real | Decimal) and not isinstance(answer, bool) else math.nan
+        except Exception:
+            return math.nan
+
+    return lambda matrix: [attempt(features) for features in matrix.tolist()]
 
 
 def named_model(read_trees: Callable[[], DataFrame], version: str) -> Scorer:
-    """Serve one version. If it is a placeholder or cannot be loaded, the rules serve instead of nothing."""
+    """Serve one version. If it is a placeholder or cannot be loaded, the rules serve instead of nothing.
+
+    A sound model that is too large to serve is an error, so that its size never changes a score unnoticed.
+    """
     if is_placeholder(version):
         return rules_only
     try:
         model = TreeEnsemble.load(read_trees(), version)
+    except ModelTooLargeError:
+        raise
     except Exception:
         log.exception("model %s could not be loaded, so the rules will score everything", version)
         return rules_only
     if not model:
         log.warning("model %s has no trees, so the rules will score everything", version)
         return rules_only
-    return lambda: ensemble_prediction(model, version)
+    return lambda rows: ensemble_prediction(model, version)
 
 
 def released_models(store: ModelStore, arrival_time: str = "ingest_ts") -> Scorer:
-    """Serve each row with the version released for its ``arrival_time``, following the log as it grows."""
+    """Serve each row with the version released for its ``arrival_time``, following the log as it grows.
+
+    Only the versions that the rows at hand need are held and sent to the executors.
+    """
     loaded: dict[str, TreeEnsemble] = {}
 
-    def current() -> Prediction | None:
+    def current(rows: DataFrame) -> Prediction | None:
+        nonlocal loaded
         releases = store.releases()
-        for release in releases:
-            if not loaded.get(release.model_version):
-                loaded[release.model_version] = store.load(release.model_version)
-        newest_first = [F.when(F.col(arrival_time) >= instant(start), name) for start, name, _ in reversed(releases)]
-        return routed_prediction(dict(loaded), F.coalesce(*newest_first)) if releases else None
+        if not releases:
+            return None
+        version = F.coalesce(*(F.when(F.col(arrival_time) >= instant(at), name) for at, name, _ in reversed(releases)))
+        needed = [row[0] for row in rows.select(version.alias("version")).dropna().distinct().collect()]
+        loaded = {name: loaded.get(name) or store.load(name) for name in needed}
+        if sum(model.nodes for model in loaded.values()) > MAX_NODES:
+            raise ModelTooLargeError(f"the models {', '.join(sorted(needed))} are too large to be served together")
+        return routed_prediction(loaded, version)
 
     return current
 

@@ -18,6 +18,10 @@ FEATURE_COUNT = len(MODEL_INPUT)
 MAX_NODES = 3_000_000
 
 
+class ModelTooLargeError(ValueError):
+    """More trees are to be served than may travel with a task."""
+
+
 class Tree(NamedTuple):
     """A complete binary tree: node ``i`` leads to ``2i + 1`` if its feature is below its threshold, else ``2i + 2``."""
 
@@ -31,6 +35,7 @@ class TreeEnsemble:
 
     def __init__(self, trees: Sequence[Tree]):
         self._walks = [_Walk(tree) for tree in trees]
+        self.nodes = sum(sum(map(len, tree)) + 1 for tree in trees)
 
     @classmethod
     def load(cls, trees: DataFrame, version: str) -> TreeEnsemble:
@@ -38,7 +43,7 @@ class TreeEnsemble:
         chosen = trees.where(F.col("model_version") == version)
         nodes = chosen.agg(F.sum(sum(F.size(name) for name in Tree._fields) + 1)).first()[0] or 0
         if nodes > MAX_NODES:
-            raise ValueError(f"model {version} has {nodes} entries, and at most {MAX_NODES} can be served")
+            raise ModelTooLargeError(f"model {version} has {nodes} entries, and at most {MAX_NODES} can be served")
         rows = sorted(chosen.select("tree_id", *Tree._fields).collect(), key=lambda row: row.tree_id)
         return cls([Tree(*row[1:]) for row in rows])
 
@@ -47,14 +52,18 @@ class TreeEnsemble:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The probability for each row of a feature matrix; NaN if a feature, or a node on its way, is unusable."""
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-self.log_odds(features)))
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """The sum over the trees that :meth:`predict` is made from."""
         values = np.ascontiguousarray(features, dtype=float).ravel()
         row_starts = np.arange(len(features)) * FEATURE_COUNT
         usable = np.isfinite(features).all(axis=1) & bool(self._walks)
         log_odds = np.where(usable, 0.0, np.nan)
         for walk in self._walks:
             log_odds += walk.leaves(values, row_starts)
-        with np.errstate(over="ignore"):
-            return 1 / (1 + np.exp(-log_odds))
+        return log_odds
 
 
 class _Walk:

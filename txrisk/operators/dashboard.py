@@ -20,6 +20,7 @@ FAILURE_PHRASES = ("Schema validation failed", "JSON decoding failed")
 
 SERIES = ("panel", "environment", "resource_name", "series")
 LINE = (*SERIES, "minute_start")
+FAILURE_POINT = ("environment", "job_name", "minute_start")
 
 
 def is_charted() -> Column:
@@ -63,16 +64,22 @@ def cpu_panel(samples: DataFrame) -> DataFrame:
     )
 
 
-def failure_panel(logs: DataFrame) -> DataFrame:
+def failure_counts(logs: DataFrame) -> DataFrame:
     """How many rejected messages each job logged. A repeated entry counts once, and ASCII case does not matter."""
     wording = "(?i)" + "|".join(map(re.escape, FAILURE_PHRASES))
     failures = logs.where((F.col("resource_type") == FAILURE_SOURCE) & F.col("text_payload").rlike(wording))
-    lines = failures.withColumns(
-        {
-            "panel": F.lit("validation_failures"),
-            "resource_name": F.coalesce("job_name", F.lit("")),
-            "series": F.lit(""),
-            "minute_start": minute_start("log_ts"),
-        }
+    job = F.coalesce("job_name", F.lit("")).alias("job_name")
+    entries = failures.select("log_id", "environment", job, minute_start("log_ts")).distinct()
+    return entries.groupBy(*FAILURE_POINT).agg(F.count("*").alias("failures"))
+
+
+def failure_panel(logs: DataFrame) -> DataFrame:
+    """:func:`failure_counts` in the form of the metric panels."""
+    return failure_counts(logs).select(
+        F.lit("validation_failures").alias("panel"),
+        "environment",
+        F.col("job_name").alias("resource_name"),
+        F.lit("").alias("series"),
+        "minute_start",
+        F.col("failures").cast("double").alias("panel_value"),
     )
-    return lines.groupBy(*LINE).agg(F.count_distinct("log_id").cast("double").alias("panel_value"))

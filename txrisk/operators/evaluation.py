@@ -87,6 +87,29 @@ def roc_auc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def model_summary(answers: DataFrame, cut: float = EVALUATION_CUT) -> DataFrame:
+    """One row: how many examples got no probability and, for the rest, the four outcomes, fraud's scores and the AUC.
+
+    ``answers`` are computed once, however costly the model behind them.
+    """
+    answers = materialize(answers.select("label", "fraud_probability"))
+    answered = F.coalesce(is_probability("fraud_probability"), F.lit(False))
+    cells = {"true_positives": (1, 1), "false_positives": (0, 1), "false_negatives": (1, 0), "true_negatives": (0, 0)}
+    decision = F.when(answered, predicted_fraud(cut))
+    counts = answers.agg(
+        F.count_if(~answered).alias("unanswered"),
+        *(_cell_count(*cell, decision).alias(name) for name, cell in cells.items()),
+    )
+    hits, false_alarms, misses, _ = map(F.col, cells)
+    scores = {
+        "precision_score": ratio(hits, hits + false_alarms, 0.0),
+        "recall_score": ratio(hits, hits + misses, 0.0),
+        "f1_score": ratio(2 * hits, 2 * hits + false_alarms + misses, 0.0),
+        "auc": roc_auc(answers.where(answered)).select("auc").scalar(),
+    }
+    return counts.withColumns(scores)
+
+
 def log_loss(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean negative log-likelihood of the labels, kept finite for scores of exactly 0 or 1."""
     probability = F.col("fraud_probability")

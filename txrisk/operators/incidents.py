@@ -35,13 +35,13 @@ FRAUD_VOLUME_LIMIT = 2
 
 def lag_by_minute(samples: DataFrame) -> DataFrame:
     """Each job's highest lag in each minute, as ``value``."""
-    by_job = _readings(samples, LAG_METRIC).groupBy(F.col("resource_name").alias("job_name"), minute_start("sample_ts"))
-    return by_job.agg(F.max("reading").alias("value"))
+    readings = readings_of(samples, LAG_METRIC).withColumnRenamed("resource_name", "job_name")
+    return readings.groupBy("job_name", minute_start("sample_ts")).agg(F.max("reading").alias("value"))
 
 
 def backlog_by_minute(samples: DataFrame) -> DataFrame:
     """Each subscription's backlog in each minute, as ``value``: the sum of the means of its series."""
-    readings = _readings(samples, BACKLOG_METRIC).select(
+    readings = readings_of(samples, BACKLOG_METRIC).select(
         "sample_id",
         F.col("resource_name").alias("subscription"),
         "environment",
@@ -68,7 +68,8 @@ def fraud_surges(archive: DataFrame, limit: int = FRAUD_VOLUME_LIMIT) -> DataFra
     return _runs(minutes.where(F.col("value") > limit), []).withColumnRenamed("total", "flagged_rows")
 
 
-def _readings(samples: DataFrame, metric: str) -> DataFrame:
+def readings_of(samples: DataFrame, metric: str) -> DataFrame:
+    """The samples of one metric that have a real number."""
     return samples.where((F.col("metric_type") == metric) & is_finite("reading"))
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE
+from txrisk.functions.clock import MINUTE, instant
 from txrisk.functions.numeric import all_of
 from txrisk.functions.reuse import bind, computed_once
 from txrisk.functions.strict_json import member, with_json
@@ -74,7 +76,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") -> DataFrame:
-    """Write transactions as messages. They are not checked here; :func:`decode` tells which are valid."""
+    """Add the ``payload`` and ``attributes`` of each transaction's message. They are not checked here."""
     location = F.struct(F.col("location_latitude").alias("latitude"), F.col("location_longitude").alias("longitude"))
     wire_form = F.struct(
         "transaction_id",
@@ -86,12 +88,20 @@ def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") ->
         location.alias("location"),
         "device_id",
     )
-    return transactions.select(
-        "seq",
-        "ingest_ts",
-        F.to_json(wire_form, WIRE_OPTIONS).cast("binary").alias("payload"),
-        F.struct(F.lit(fraud_type).alias("fraud_type"), F.lit(producer).alias("producer")).alias("attributes"),
-    )
+    attributes = F.struct(F.lit(fraud_type).alias("fraud_type"), F.lit(producer).alias("producer"))
+    payload = F.to_json(wire_form, WIRE_OPTIONS).cast("binary")
+    return transactions.withColumns({"payload": payload, "attributes": attributes})
+
+
+def is_deliverable(contract: Contract) -> Column:
+    """Whether :func:`decode` would find an encoded transaction valid.
+
+    The payload is known to be one JSON object and the typed fields are at hand, so only the contract's rules and the
+    four digits of the year are left to check.
+    """
+    violations = bind(F.try_parse_json(F.col("payload").cast("string")), contract.violations)
+    has_year = F.col("event_ts").between(instant(datetime.min), instant(datetime.max))
+    return F.coalesce(_is_complete() & has_year & (violations == ""), F.lit(False))
 
 
 def route_changes(messages: DataFrame, current: Contract, proposed: Contract) -> DataFrame:
@@ -120,13 +130,16 @@ def _inspected(messages: DataFrame, **contracts: Contract) -> DataFrame:
     return with_json(texts, "_document", F.col("_text")).withColumns(findings)
 
 
+def _is_complete() -> Column:
+    return all_of(F.col(name).isNotNull() for name in PAYLOAD_PATHS if name != "device_id")
+
+
 def _route(codes: str) -> Column:
-    complete = all_of(F.col(name).isNotNull() for name in PAYLOAD_PATHS if name != "device_id")
     return (
         F.when(~F.col("_is_utf8"), "bad_utf8")
         .when(~F.col("_is_json"), "bad_json")
         .when(F.col(codes) != "", "schema")
         .when(F.col("event_ts").isNull(), "bad_timestamp")
-        .when(~complete, "incomplete")
+        .when(~_is_complete(), "incomplete")
         .otherwise(VALID)
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.jobs.archive import score_table
+from txrisk.models.explanation import EXPLANATION, explain_alerts, genuine_medians
 from txrisk.models.scorers import Predictor, ensemble_prediction, own_prediction
 from txrisk.models.trees import TreeEnsemble
+from txrisk.operators.evaluation import model_summary
 from txrisk.operators.features import usable, with_card_features
 from txrisk.operators.labels import complete_examples
 from txrisk.operators.rules import backtest
@@ -46,21 +47,45 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_logged_scores(featured, load(spark, data_dir, "endpoint_calls")).select("seq", *SCORE.names)
 
 
-def example_predictor(amount: float | None, count: int | None, spend: float | None, travel: int | None) -> float:
-    """A hand-written predictor that, like many, refuses what it was not made for."""
-    if not all(value is not None and math.isfinite(value) for value in (amount, count, spend, travel)) or count > 8:
+def example_predictor(features: np.ndarray) -> np.ndarray:
+    """A hand-written predictor that, like many, refuses a whole call if it holds what it was not made for."""
+    amount, count, _, travel = features.T
+    if not np.isfinite(features).all() or (count > 8).any():
         raise ValueError("features out of range")
     return amount / 2048 + travel / 2
 
 
+def example_classifier(features: np.ndarray) -> np.ndarray:
+    """Another, which answers with the probabilities of both classes and refuses very large amounts."""
+    amount, _, spend, travel = features.T
+    if (amount > 4000).any():
+        raise ValueError("amount out of range")
+    fraud = np.minimum(spend / 2048 + travel / 2, 1)
+    return np.column_stack([1 - fraud, fraud])
+
+
 def score_with_own_predictor(
     spark: SparkSession, data_dir: str, predictor: Predictor = example_predictor, version: str = "own-1"
 ) -> DataFrame:
-    """Score examples with a Python function, and by the rules where it fails."""
+    """Score examples with a function of a feature matrix, and by the rules where it fails."""
     scored = with_scores(load(spark, data_dir, "training_examples"), own_prediction(predictor, version))
     return scored.select("example_id", *SCORE.names)
 
 
+def evaluate_own_model(spark: SparkSession, data_dir: str, predictor: Predictor = example_classifier) -> DataFrame:
+    """The trainer's measures for any function of a feature matrix, on the complete labelled examples."""
+    examples = complete_examples(load(spark, data_dir, "training_examples"))
+    return model_summary(examples.withColumn("fraud_probability", own_prediction(predictor, "own").probability))
+
+
+def explain_model_alerts(spark: SparkSession, data_dir: str, version: str = NEWEST_MODEL) -> DataFrame:
+    """How much each feature adds, over a typical genuine transaction, to each archived row that a model flags."""
+    model = TreeEnsemble.load(load(spark, data_dir, "model_trees"), version)
+    baseline = genuine_medians(load(spark, data_dir, "training_examples"))
+    explained = explain_alerts(load(spark, data_dir, "tx_archive"), model, baseline)
+    return explained.select("transaction_id", "event_ts", "fraud_probability", *EXPLANATION.names)
+
+
 def compare_model_versions(
     spark: SparkSession, data_dir: str, current: str = CURRENT_MODEL, candidate: str = NEWEST_MODEL
 ) -> DataFrame:

@@ -51,6 +51,25 @@ SCORES_FROM_OWN_PREDICTOR = f"""
 SELECT example_id, {SCORE_COLUMNS} FROM ({scored(EXAMPLE_PREDICTIONS, "answer", "'own-1'")})
 """
 
+OWN_MODEL_SUMMARY = f"""
+WITH answers AS (
+  SELECT label, least(tx_sum_10m / 2048 + impossible_travel / 2, 1) AS raw,
+         CASE WHEN amount <= 4000 AND raw >= 0 THEN raw END AS p
+  FROM ({COMPLETE_EXAMPLES}))
+SELECT count(*) - count(p) AS unanswered,
+       count(*) FILTER (label = 1 AND p > 0.5) AS true_positives,
+       count(*) FILTER (label = 0 AND p > 0.5) AS false_positives,
+       count(*) FILTER (label = 1 AND p <= 0.5) AS false_negatives,
+       count(*) FILTER (label = 0 AND p <= 0.5) AS true_negatives,
+       true_positives / greatest(true_positives + false_positives, 1) AS precision_score,
+       true_positives / greatest(true_positives + false_negatives, 1) AS recall_score,
+       2 * true_positives / greatest(2 * true_positives + false_positives + false_negatives, 1) AS f1_score,
+       (SELECT coalesce(sum(if(fraud.p = genuine.p, 1, 2)), 0) / 2
+        FROM answers fraud JOIN answers genuine ON fraud.p >= genuine.p WHERE fraud.label = 1 AND genuine.label = 0)
+         / nullif((true_positives + false_negatives) * (false_positives + true_negatives), 0) AS auc
+FROM answers
+"""
+
 DECISION_CHANGES = f"""
 WITH both_scores AS ({model_answers(model_answers("FROM tx_archive", "'gbt-3'", "before"), "'gbt-4'", "after")})
 SELECT current_flag, candidate_flag, count(before) AS row_count, coalesce(sum(amount), 0) AS amount_sum,

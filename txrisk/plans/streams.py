@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.clock import instant
 from txrisk.jobs.training import train_on_messages
+from txrisk.models.endpoint import CallPolicy, Transport, hosted_prediction
 from txrisk.models.scorers import Scorer, named_model, released_models, rules_only
-from txrisk.models.store import FROM_THE_START
+from txrisk.models.store import FROM_THE_START, ModelStore
 from txrisk.operators.arrival import memory_from_archive
 from txrisk.operators.contract import Contract
 from txrisk.operators.features import FEATURE_INPUT, usable
 from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
-from txrisk.operators.messages import decode, valid_transactions
+from txrisk.operators.messages import VALID
 from txrisk.operators.scoring import FRAUD_THRESHOLD
 from txrisk.plans.scoring import CURRENT_MODEL, NEWEST_MODEL
 from txrisk.plans.scratch import scratch_outputs, scratch_store, scratch_table
@@ -25,10 +27,11 @@ from txrisk.session import scratch_folder
 from txrisk.sources.datasets import load, load_transactions
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import CURRENT_LABELS, DEAD_LETTERS, LIVE_SCORES, MESSAGES, TRANSACTIONS, Outputs
-from txrisk.streaming import alerts, dashboard, dedup, event_order, overdue, scoring
+from txrisk.sources.tables import Layout
+from txrisk.streaming import alerts, dashboard, dedup, event_order, incidents, overdue, scoring, topics
 from txrisk.streaming.card_state import StartingMemory
 from txrisk.streaming.dedup import INGEST_ORDER
-from txrisk.streaming.labels import start_label_upserts
+from txrisk.streaming.labels import current_labels, start_label_upserts
 from txrisk.streaming.replay import Replay
 
 ANY_ORDER = ()
@@ -53,9 +56,34 @@ def stream_score_with_model(
     return _replay_scoring(load(spark, data_dir, "messages"), scorer, threshold).alerts.read().drop("event_date")
 
 
-def train_and_serve(spark: SparkSession, data_dir: str, serve_from: datetime = SERVE_FROM) -> DataFrame:
+def score_with_endpoint(
+    messages: DataFrame, transport: Transport, version: str, policy: CallPolicy | None = None
+) -> DataFrame:
+    """The main job against a hosted model. Returns each message's route, its archive row and whether it alerted."""
+    outputs = _replay_scoring(messages, lambda rows: hosted_prediction(transport, version, policy))
+    alerted = outputs.alerts.read().select("seq", F.lit(True).alias("alerted"))
+    rejected = outputs.dead_letters.read().select("seq", F.col("reason").alias("route"))
+    archived = outputs.archive.read().drop("event_date").join(alerted, "seq", "left")
+    return rejected.unionByName(archived, allowMissingColumns=True).fillna({"route": VALID, "alerted": False})
+
+
+def stream_publish_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stream, publish alerts and dead letters to two stored topics, and return the records of both."""
+    replay, folder = Replay(load(spark, data_dir, "messages")), scratch_folder(spark, "topics")
+    paths = {name: f"{folder}/{name}" for name in ("fraud_alerts", "dead_letters")}
+    topics.start_publishing(replay.stream(), Contract.bundled(), *paths.values(), replay.options()).awaitTermination()
+    alerted, rejected = (
+        Feed.at(spark, path, topics.RECORD).read().select("seq", F.lit(name).alias("topic"), "payload", "reason")
+        for name, path in paths.items()
+    )
+    return alerted.union(rejected)
+
+
+def train_and_serve(
+    spark: SparkSession, data_dir: str, serve_from: datetime = SERVE_FROM, store: ModelStore | None = None
+) -> DataFrame:
     """Train on the messages before ``serve_from``, run the main job with that model, and return the later scores."""
-    messages, store = load(spark, data_dir, "messages"), scratch_store(spark)
+    messages, store = load(spark, data_dir, "messages"), store or scratch_store(spark)
     version = train_on_messages(messages, Contract.bundled(), store, serve_from)
     archive = _replay_scoring(messages, named_model(store.trees.read, version)).archive.read()
     served = archive.join(messages.where(F.col("ingest_ts") >= instant(serve_from)), "seq", "left_semi")
@@ -127,33 +155,38 @@ def stream_event_order_features(
 def stream_fraud_volume_alert(spark: SparkSession, data_dir: str, limit: int = FRAUD_VOLUME_LIMIT) -> DataFrame:
     """The notifications for the minutes in which the stream flagged more than ``limit`` transactions."""
     replay, notifications = _replay_transactions(spark, data_dir), scratch_table(spark, alerts.NOTIFICATIONS)
-    alerts.start_fraud_volume_watch(replay.stream(), notifications, replay.card_options(), limit).awaitTermination()
+    alerts.start_fraud_volume_watch(replay.stream(), notifications, replay.options(), limit).awaitTermination()
     return notifications.read().select("minute_start", "flagged_rows", "flagged_cards")
 
 
 def stream_lag_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of lag incidents after all samples have arrived."""
-    replay = Replay(load(spark, data_dir, "metric_samples"), ANY_ORDER)
-    incidents = scratch_table(spark, alerts.INCIDENTS)
-    alerts.start_lag_watch(replay.stream(), incidents, replay.options()).awaitTermination()
-    return incidents.read().select(*alerts.INCIDENTS.schema.names)
+    samples = load(spark, data_dir, "metric_samples")
+    return _replay_unordered(samples, incidents.start_lag_watch, incidents.LAG_INCIDENTS)
+
+
+def stream_backlog_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of backlog incidents after all samples have arrived."""
+    samples = load(spark, data_dir, "metric_samples")
+    return _replay_unordered(samples, incidents.start_backlog_watch, incidents.BACKLOG_INCIDENTS)
 
 
 def stream_metric_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's publish-rate, backlog and lag points, appended minute by minute as samples stream in."""
-    replay = Replay(load(spark, data_dir, "metric_samples"), ("sample_ts", "sample_id"), closed=True)
-    panels = scratch_table(spark, dashboard.PANELS)
-    dashboard.start_dashboard(replay.stream(), panels, replay.options()).awaitTermination()
-    return panels.read().select(*dashboard.PANELS.schema.names)
+    """The dashboard's publish-rate, backlog and lag points after all samples have arrived."""
+    return _replay_unordered(load(spark, data_dir, "metric_samples"), dashboard.start_metric_panels, dashboard.PANELS)
+
+
+def stream_failure_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's validation failures per job and minute after all log entries have arrived."""
+    return _replay_unordered(load(spark, data_dir, "worker_logs"), dashboard.start_failure_panel, dashboard.FAILURES)
 
 
 def stream_overdue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that missed their acknowledgement deadline. A replay is finite, so it forgets no stray ack."""
-    messages = Replay(load(spark, data_dir, "messages").select("seq", "ingest_ts"), INGEST_ORDER, closed=True)
+    """The messages that missed their acknowledgement deadline."""
+    messages = Replay(load(spark, data_dir, "messages").select("seq", "ingest_ts"), INGEST_ORDER)
     acks = Replay(load(spark, data_dir, "message_acks").select("seq", "ack_ts"), ("ack_ts", "seq"), closed=True)
-    table, options = scratch_table(spark, overdue.OVERDUE), messages.options()
-    job = overdue.start_overdue_watch(messages.stream(), acks.stream(), table, options, max_clock_skew_s=None)
-    job.awaitTermination()
+    table = scratch_table(spark, overdue.OVERDUE)
+    overdue.start_overdue_watch(messages.stream(), acks.stream(), table, messages.options()).awaitTermination()
     return table.read().select(*overdue.OVERDUE.schema.names)
 
 
@@ -161,14 +194,20 @@ def stream_upsert_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current outcomes after all verdicts have arrived."""
     replay, labels = Replay(load(spark, data_dir, "fraud_labels"), ANY_ORDER), scratch_table(spark, CURRENT_LABELS)
     start_label_upserts(replay.stream(), labels, replay.options()).awaitTermination()
-    return labels.read().select("transaction_id", "label_id", "label", "origin", "labeled_ts")
+    return current_labels(labels)
+
+
+def _replay_unordered(rows: DataFrame, start: Callable[..., StreamingQuery], layout: Layout) -> DataFrame:
+    """Run a job over rows in no particular order, and return the table that it keeps."""
+    replay, table = Replay(rows, ANY_ORDER), scratch_table(rows.sparkSession, layout)
+    start(replay.stream(), table, replay.options()).awaitTermination()
+    return table.read().select(*layout.schema.names)
 
 
 def _replay_scoring(messages: DataFrame, scorer: Scorer = rules_only, threshold: float = FRAUD_THRESHOLD) -> Outputs:
     """Run the main job over a table of messages, into outputs that start empty."""
     contract, replay, outputs = Contract.bundled(), Replay(messages), scratch_outputs(messages.sparkSession)
-    options = replay.card_options(lambda sample: valid_transactions(decode(sample, contract)))
-    scoring.start_scoring(replay.stream(), contract, outputs, options, scorer, threshold).awaitTermination()
+    scoring.start_scoring(replay.stream(), contract, outputs, replay.options(), scorer, threshold).awaitTermination()
     return outputs
 
 
@@ -183,12 +222,12 @@ def _replay_enriching(
     spark: SparkSession, data_dir: str, scorer: Scorer = rules_only, memory: StartingMemory | None = None
 ) -> DataFrame:
     replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
-    scoring.start_enriching(replay.stream(), scores, replay.card_options(), scorer, memory).awaitTermination()
+    scoring.start_enriching(replay.stream(), scores, replay.options(), scorer, memory).awaitTermination()
     return scores.read()
 
 
 def _enrich_feed(feed: Feed, origin: Replay) -> DataFrame:
     """Run the feature job over what an earlier job of the same replay has passed on, in that feed's order."""
     scores, arrivals = scratch_table(feed.spark, LIVE_SCORES), origin.read(feed)
-    scoring.start_enriching(arrivals, scores, origin.card_options(), ordered_by=feed.order[0]).awaitTermination()
+    scoring.start_enriching(arrivals, scores, origin.options(), ordered_by=feed.order[0]).awaitTermination()
     return scores.read()

@@ -2,7 +2,7 @@
 
 from txrisk.plans.features_sql import LIVE
 from txrisk.plans.ingest_sql import ROUTED, VALID_TRANSACTIONS
-from txrisk.plans.monitoring_sql import DASHBOARD, LAG_BY_MINUTE, LAG_INCIDENTS
+from txrisk.plans.monitoring_sql import BACKLOG_BY_MINUTE, BACKLOG_INCIDENTS, DASHBOARD, LAG_BY_MINUTE, LAG_INCIDENTS
 from txrisk.plans.shared_sql import (
     FEATURE_COLUMNS,
     SCORE_COLUMNS,
@@ -86,6 +86,16 @@ SELECT *, NOT EXISTS (FROM ({LAG_BY_MINUTE}) WHERE subject = job_name AND minute
 FROM ({LAG_INCIDENTS})
 """
 
+LIVE_BACKLOG_INCIDENTS = f"""
+SELECT *, NOT EXISTS (FROM ({BACKLOG_BY_MINUTE}) WHERE subject = subscription AND minute_start >= ended_at) AS is_open
+FROM ({BACKLOG_INCIDENTS})
+"""
+
+FAILURE_PANEL = f"""
+SELECT environment, resource_name AS job_name, minute_start, panel_value::BIGINT AS failures
+FROM ({DASHBOARD}) WHERE panel = 'validation_failures'
+"""
+
 METRIC_PANELS = f"FROM ({DASHBOARD}) WHERE panel != 'validation_failures'"
 
 OVERDUE_MESSAGES = """

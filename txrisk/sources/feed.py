@@ -1,11 +1,18 @@
-"""A folder of Parquet files that is read as an ordered stream."""
+"""A folder of Parquet files that is read as a stream.
+
+Spark's file source takes the oldest files first, and not every store keeps their times apart. So no job trusts that
+order: each sorts its micro-batch by the rows' own columns, and fails if a later micro-batch goes back behind it.
+"""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +22,7 @@ from txrisk.functions.clock import instant
 from txrisk.operators.skew import sorted_evenly
 from txrisk.sources.storage import Location
 from txrisk.sources.tables import Layout, Table
-from txrisk.sources.writes import append
+from txrisk.sources.writes import MOVES_AT_ONCE, append
 
 # Together these bound a micro-batch, and with it the work that any task of a streaming job can be given.
 ROWS_PER_FILE = 100_000
@@ -41,6 +48,8 @@ class Feed(Table):
     order: tuple[str, ...] = ("seq",)
     rows_per_file: int = ROWS_PER_FILE
 
+    is_ordered: ClassVar[bool] = True
+
     @classmethod
     def at(
         cls,
@@ -73,7 +82,7 @@ class Feed(Table):
         ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(str(folder))
         written = Table(self.spark, folder, self.layout)
         # The file source goes by modification time, to the millisecond.
-        for name in written.files():
-            time.sleep(0.001)
-            (folder / name).set_modified(time.time_ns() // 1_000_000)
+        files, now_ms = [folder / name for name in written.files()], time.time_ns() // 1_000_000
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(Location.set_modified, files, count(now_ms)))
         return written

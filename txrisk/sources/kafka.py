@@ -26,10 +26,10 @@ def read_topic(spark: SparkSession, address: str, records_per_batch: int = RECOR
     return from_records(reader.load(subscribe=topic))
 
 
-def write_topic(decoded: DataFrame, address: str) -> None:
-    """Send decoded messages to a topic, at least once."""
+def write_topic(records: DataFrame, address: str) -> None:
+    """Send records with a ``key``, a ``value`` and ``headers`` to a topic, at least once."""
     servers, topic = address.removeprefix(SCHEME).split("/")
-    to_records(decoded).write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save(topic=topic)
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -56,3 +56,10 @@ def to_records(decoded: DataFrame) -> DataFrame:
     return decoded.select(
         F.col("card_id").alias("key"), F.col("payload").alias("value"), F.array(*headers).alias("headers")
     )
+
+
+def keyed_by_seq(notices: DataFrame) -> DataFrame:
+    """Map alerts or dead letters to records whose key is their ``seq``, by which a consumer can tell a resent one."""
+    reason = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
+    headers = F.when(F.col("reason").isNotNull(), F.array(reason)).alias("headers")
+    return notices.select(F.col("seq").cast("string").alias("key"), F.col("payload").alias("value"), headers)

@@ -37,7 +37,7 @@ FIRST_DELIVERIES = Layout(record(schemas.TRANSACTION, deliveries=LONG, variants=
 FEATURES = Layout(schemas.FEATURE_ROW, EVENT_DAY)
 LIVE_SCORES = Layout(record(schemas.FEATURE_ROW, schemas.SCORE, prev_seq=LONG, ingest_ts=TIMESTAMP), INGEST_DAY)
 CARD_STATES = Layout(schemas.CARD_STATE)
-CURRENT_LABELS = Layout(schemas.VERDICT, Partitioning.by_day("labeled_date", "labeled_ts"))
+CURRENT_LABELS = Layout(schemas.VERDICT)
 TRAINING_ROWS = Layout(schemas.LABELLED_TRANSACTION)
 
 

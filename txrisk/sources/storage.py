@@ -56,6 +56,11 @@ class Location:
         found = (status.getPath().getName() for status in self.system.listStatus(self.path))
         return sorted((name for name in found if not name.startswith(("_", "."))), key=_numbers_by_value)
 
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each of the :meth:`names` in this folder."""
+        found = ((status.getPath().getName(), status) for status in self.system.listStatus(self.path))
+        return {name: status.getLen() for name, status in found if not name.startswith(("_", "."))}
+
     def read_text(self) -> str:
         """The content of a small file."""
         if not self.exists():

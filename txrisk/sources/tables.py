@@ -6,17 +6,17 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType
 
-from txrisk.functions.clock import instant, shifted, utc_date
+from txrisk.functions.clock import HOUR, instant, period_number, shifted, utc_date
 from txrisk.functions.numeric import all_of
 from txrisk.operators.skew import lookup
-from txrisk.schemas import INT, record
+from txrisk.schemas import LONG, record
 from txrisk.session import literal_rows
 from txrisk.sources.storage import Location
 
@@ -42,9 +42,14 @@ class Partitioning:
         return cls(name, DateType(), timestamp, utc_date)
 
     @classmethod
-    def by_hash(cls, name: str, key: str, buckets: int) -> Partitioning:
-        """A fixed number of partitions, each with all rows of its keys."""
-        return cls(name, INT, key, lambda column: F.pmod(F.hash(column), F.lit(buckets)))
+    def by_period(cls, name: str, timestamp: str, length: int) -> Partitioning:
+        """One partition per ``length`` microseconds, numbered from 1970."""
+        return cls(name, LONG, timestamp, lambda column: period_number(F.unix_micros(column), length))
+
+    @classmethod
+    def by_hour(cls, name: str, timestamp: str) -> Partitioning:
+        """One partition per hour."""
+        return cls.by_period(name, timestamp, HOUR)
 
     def value(self) -> Column:
         """The partition that a row belongs to."""
@@ -91,6 +96,9 @@ class Table:
     folder: Location
     layout: Layout
 
+    # Whether readers rely on the order in which files appear.
+    is_ordered: ClassVar[bool] = False
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
         """Make an empty table, or open the one that is already there."""
@@ -132,9 +140,9 @@ class Table:
         folders = self.folder.names() if partitions is None else [f"{partitioning.name}={it}" for it in partitions]
         return [f"{folder}/{name}" for folder in folders for name in (self.folder / folder).names()]
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self.layout.partitioning.value()).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partition values that ``rows`` fall into, as text, since Python has no date for some of them."""
+        return [row[0] for row in rows.select(self.layout.partitioning.value().cast("string")).distinct().collect()]
 
     def files_holding(self, keys: DataFrame, among: Sequence[str] | None = None) -> list[str]:
         """The files with a row that equals one of the distinct ``keys``. Only their columns are read."""

@@ -11,7 +11,6 @@ under ``_replaced`` in its table. Any number of jobs may append to a table while
 from __future__ import annotations
 
 import json
-import posixpath
 import re
 import time
 import uuid
@@ -33,7 +32,7 @@ STAGING = "_writes/staging"
 PENDING = "_writes/pending"
 DONE = "_writes/done"
 REPLACED = "_replaced"
-MOVES_AT_ONCE = 8
+MOVES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,7 @@ class Change:
     staged: str
     new_names: dict[str, str]
     replaced: list[str]
+    in_order: bool = False
 
 
 class Added(NamedTuple):
@@ -68,7 +68,7 @@ class Staging:
             name: re.sub(r"[^/]+$", new_name(f"{stamp}-{index:07d}", ".parquet"), name)
             for index, name in enumerate(staged.files())
         }
-        self.changes.append(Change(str(table.folder), str(staged.folder), new_names, list(replacing)))
+        self.changes.append(Change(str(table.folder), str(staged.folder), new_names, list(replacing), table.is_ordered))
         return Added(staged, list(new_names.values()))
 
     def upsert(self, table: Table, rows: DataFrame, keys: DataFrame, among: Sequence[str] | None = None) -> None:
@@ -134,17 +134,17 @@ def _unfinished(journal: Table, change: Change) -> Change:
     if not staged.exists():
         return change
     left = {name: target for name, target in change.new_names.items() if (staged / name).exists()}
-    return Change(change.table, change.staged, left, change.replaced)
+    return Change(change.table, change.staged, left, change.replaced, change.in_order)
 
 
 def _apply(journal: Table, write_id: str, changes: list[Change]) -> None:
-    """Make the moves. Those into one folder keep their order, since a stream may be reading it."""
+    """Make the moves, side by side. Only those into a feed keep their order, since a stream may be reading it."""
     arrivals: dict[tuple[str, str], list[tuple[Location, Location]]] = defaultdict(list)
     departures: list[tuple[Location, Location]] = []
     for change in changes:
         table, staged = Location.of(journal.spark, change.table), Location.of(journal.spark, change.staged)
         for name, target in change.new_names.items():
-            arrivals[change.table, posixpath.dirname(target)].append((staged / name, table / target))
+            arrivals[change.table, "" if change.in_order else target].append((staged / name, table / target))
         departures += [(table / name, table / f"{REPLACED}/{write_id}/{name}") for name in change.replaced]
     with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
         list(pool.map(_move_in_order, arrivals.values()))

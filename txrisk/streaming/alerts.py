@@ -1,7 +1,7 @@
-"""Alerts for operations that are raised while a stream runs.
+"""Notify operations while a stream runs when too many transactions are flagged.
 
-Both jobs keep small per-minute tallies in a table instead of behind a watermark, so a late row is never dropped
-and simply corrects the alert that it belongs to.
+Per-minute tallies are kept in a table instead of behind a watermark, so a late row is never dropped and simply
+corrects the notification that it belongs to.
 """
 
 from __future__ import annotations
@@ -10,34 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import HOUR, from_micros, minute_start, period_number
+from txrisk.functions.clock import HOUR, from_micros, minute_start
 from txrisk.models.scorers import Scorer, rules_only
 from txrisk.operators.features import FEATURE_INPUT, usable
-from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT, LAG_POLICY, AlertPolicy, lag_by_minute, sustained_breaches
+from txrisk.operators.incidents import FRAUD_VOLUME_LIMIT
 from txrisk.operators.scoring import with_scores
-from txrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from txrisk.schemas import LONG, STRING, TIMESTAMP, record
 from txrisk.session import cached
 from txrisk.sources.tables import Layout, Partitioning, Table
 from txrisk.sources.writes import Staging
 from txrisk.streaming.card_state import start_feature_job
-from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.runner import StreamOptions
 
 FLAG_TALLIES = Layout(
     record(minute_start=TIMESTAMP, card_id=STRING, flagged_rows=LONG),
-    Partitioning("hour", LONG, "minute_start", lambda minute: period_number(F.unix_micros(minute), HOUR)),
+    Partitioning.by_hour("hour", "minute_start"),
 )
 NOTIFICATIONS = Layout(
     record(minute_start=TIMESTAMP, flagged_rows=LONG, flagged_cards=LONG, notified_at=TIMESTAMP),
     Partitioning.by_day("ingest_date", "minute_start"),
 )
 
-JOB_BUCKET = Partitioning.by_hash("job_bucket", "job_name", 64)
-LAG_MINUTES = Layout(record(job_name=STRING, minute_start=TIMESTAMP, value=DOUBLE), JOB_BUCKET)
-INCIDENTS = Layout(
-    record(job_name=STRING, started_at=TIMESTAMP, fired_at=TIMESTAMP, ended_at=TIMESTAMP, peak=DOUBLE, is_open=BOOLEAN),
-    JOB_BUCKET,
-)
-
 
 def start_fraud_volume_watch(
     transactions: DataFrame,
@@ -54,7 +47,7 @@ def start_fraud_volume_watch(
     rows = F.sum("flagged_rows").alias("flagged_rows")
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        flagged = with_scores(batch, scorer()).where("is_fraud")
+        flagged = with_scores(batch, scorer(batch)).where("is_fraud")
         with cached(flagged.select(minute_start("ingest_ts"), "card_id", F.lit(1).alias("flagged_rows"))) as arrived:
             hours = tallies.partitions_of(arrived)
             if not hours:
@@ -65,37 +58,9 @@ def start_fraud_volume_watch(
 
         minutes = counted.groupBy("minute_start").agg(rows, F.count("*").alias("flagged_cards"))
         breaches = minutes.where(F.col("flagged_rows") > limit).withColumn("notified_at", F.current_timestamp())
-        files = notifications.files({from_micros(hour * HOUR).date() for hour in hours})
+        files = notifications.files({from_micros(int(hour) * HOUR).date() for hour in hours})
         merged = breaches.unionByName(notifications.read(files).drop("ingest_date")).groupBy("minute_start")
         newest = (F.max(name).alias(name) for name in ("flagged_rows", "flagged_cards"))
         staging.add(notifications, merged.agg(*newest, F.min("notified_at").alias("notified_at")), replacing=files)
 
     return start_feature_job(usable(transactions).select("ingest_ts", *FEATURE_INPUT), notifications, write, options)
-
-
-def start_lag_watch(
-    samples: DataFrame, incidents: Table, options: StreamOptions, policy: AlertPolicy = LAG_POLICY
-) -> StreamingQuery:
-    """Keep a table of lag incidents current as samples arrive in any order. One is open until a sample follows it."""
-    minutes = Table.create(samples.sparkSession, f"{options.checkpoint}/minutes", LAG_MINUTES)
-
-    def write(batch: DataFrame, staging: Staging) -> None:
-        arrived = lag_by_minute(batch)
-        buckets = minutes.partitions_of(arrived)
-        if not buckets:
-            return
-        files = minutes.files(buckets)
-        known = arrived.unionByName(minutes.read(files).drop(JOB_BUCKET.name))
-        # A minute's lag can only rise, so of a job's healthy minutes only the newest is worth keeping.
-        breaching_minute = F.when(F.col("value") > policy.limit, F.col("minute_start"))
-        reduced = known.groupBy("job_name", breaching_minute).agg(
-            F.max("minute_start").alias("minute_start"), F.max("value").alias("value")
-        )
-        stored = staging.add(minutes, reduced, replacing=files).table.read()
-
-        newest = stored.groupBy("job_name").agg(F.max("minute_start").alias("newest_minute"))
-        found = sustained_breaches(stored, "job_name", policy).join(newest, "job_name")
-        current = found.withColumn("is_open", F.col("newest_minute") < F.col("ended_at"))
-        staging.add(incidents, current, replacing=incidents.files(buckets))
-
-    return start_job(samples.select("metric_type", "resource_name", "sample_ts", "reading"), incidents, write, options)

@@ -3,53 +3,34 @@
 There is no watermark: a late row is never dropped, and a card's last position never expires.
 
 Ordinary cards live in Spark's state store. A heavy card would put its share of every micro-batch, and its last ten
-minutes, into one task there. Its rows therefore pass the store by and go through the sliced batch operator.
+minutes, into one task there. From the micro-batch in which it turns heavy, its rows go through the sliced batch
+operator instead, and its memory lies in a table that is spread over the cluster too.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.operators.arrival import MEMORY_SPAN, remembered, with_arrival_features
-from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
-from txrisk.operators.recall import recall
-from txrisk.schemas import BOOLEAN, CARD_FEATURES, CARD_MEMORY, DOUBLE, LONG, record
-from txrisk.session import materialize, run_together
+from txrisk.operators.arrival import remembered, with_arrival_features
+from txrisk.operators.features import is_usable
+from txrisk.operators.skew import lookup
+from txrisk.schemas import CARD_FEATURES, CARD_MEMORY, LONG, STRING, record
+from txrisk.session import materialize
 from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.tables import Layout, Table
-from txrisk.sources.writes import Staging, write_once
-from txrisk.streaming.runner import BatchWriter, StreamOptions, start_job
-from txrisk.streaming.state import fold_groups
-
-log = logging.getLogger(__name__)
-
-CROWDED_GROUP_ROWS = 1_000_000
+from txrisk.sources.writes import Staging, finish_writes, write_once
+from txrisk.streaming.runner import BatchWriter, OutOfOrderError, StreamOptions, start_batches
+from txrisk.streaming.state import LAST_REMEMBERED, LIVE, ORDER, REMEMBERED, SERVED, through_state_store
 
 # Gives the ``CARD_MEMORY`` rows that cards remember before the stream begins.
 StartingMemory = Callable[[], DataFrame]
 
-MEMORY = Layout(record(record(seq=LONG), CARD_MEMORY))
-
-# Rows that only restore a card's memory come before live ones, and its last position comes last among them.
-REMEMBERED, LAST_REMEMBERED, LIVE = range(3)
-ORDER = ("_role", "_turn", "seq")
-
-# What the state store keeps of a row, and what it tells each new row.
-VISIT = {"event_ts": LONG, "seq": LONG, "location_latitude": DOUBLE, "location_longitude": DOUBLE}
-KEPT = ("card_id", *VISIT, *PARTS)
-RECALLED = record(
-    _has_previous=BOOLEAN,
-    **{f"_previous_{name}": kind for name, kind in VISIT.items()},
-    **{f"_sum{part}": DOUBLE for part in PARTS},
-)
+# ``turn`` and ``seq`` tell where the stream delivered a row, if it did, and ``write_id`` which micro-batch stored it.
+MEMORY = Layout(record(CARD_MEMORY, turn=LONG, seq=LONG, write_id=STRING))
 
 
 def start_feature_job(
@@ -62,8 +43,9 @@ def start_feature_job(
 ) -> StreamingQuery:
     """Run ``write`` on each micro-batch of a stream, with the card features and ``prev_seq`` added.
 
-    Rows arrive in the order of ``seq``, or of the timestamp ``ordered_by`` and then ``seq``. Unusable rows pass with
-    null features.
+    Rows arrive in the order of ``seq``, or of the timestamp ``ordered_by`` and then ``seq``. If a micro-batch goes
+    back in that order for any card, the job fails rather than give it wrong features. Unusable rows pass with null
+    features.
 
     ``memory`` is asked only at the very first start. Its answer is stored with the checkpoint and read like any other
     input, so a restart does not apply it again.
@@ -75,20 +57,24 @@ def start_feature_job(
         seed = Table.create(spark, f"{options.checkpoint}/starting-memory", MEMORY)
         write_once(seed, lambda staging: staging.add(seed, memory()), write_id="first-start")
         seed_stream = spark.readStream.schema(MEMORY.schema).parquet(str(seed.folder))
-        rows = rows.unionByName(_as_arrivals(seed_stream), allowMissingColumns=True)
+        rows = rows.unionByName(_as_arrivals(seed_stream).drop("turn"), allowMissingColumns=True)
+    heavy_memory = Table.create(spark, f"{options.checkpoint}/heavy-cards", MEMORY)
+    is_heavy = F.coalesce(is_usable() & (F.col("_outcome") != SERVED), F.lit(False))
 
-    is_heavy = F.coalesce(is_usable() & F.col("card_id").isin(*options.heavy_cards), F.lit(False))
-    tracked = _with_tracked_features(rows, F.coalesce(is_usable(), F.lit(False)) & ~is_heavy, options.state_groups)
-    heavy_memory = Table.create(spark, f"{options.checkpoint}/heavy-cards", MEMORY) if options.heavy_cards else None
+    def deliver(batch: DataFrame, write_id: str) -> None:
+        count, heavy_count = batch.agg(F.count("*"), F.count_if(is_heavy)).first()
+        served = batch.where(~is_heavy).select(*columns)
+        heavy = heavy_count and _HeavyBatch(batch.where(is_heavy).select(*rows.columns), heavy_memory, write_id)
 
-    def write_featured(batch: DataFrame, staging: Staging) -> None:
-        featured = batch.where(~is_heavy).select(*columns)
-        if heavy_memory:
-            arrivals = batch.where(is_heavy).select(*rows.columns)
-            featured = featured.union(_with_sliced_features(arrivals, heavy_memory, staging).select(*columns))
-        write(featured, staging)
+        def write_featured(staging: Staging) -> None:
+            write(served.union(heavy.featured(options.check_order).select(*columns)) if heavy else served, staging)
 
-    return start_job(tracked, journal, write_featured, options)
+        if count:
+            write_once(journal, write_featured, write_id)
+        if heavy:
+            write_once(heavy_memory, heavy.keep_memory)
+
+    return start_batches(through_state_store(rows, options.check_order), deliver, options)
 
 
 def _as_arrivals(memory: DataFrame) -> DataFrame:
@@ -98,61 +84,42 @@ def _as_arrivals(memory: DataFrame) -> DataFrame:
     return memory.where(is_usable()).withColumns(placed).drop("is_last")
 
 
-def _with_sliced_features(arrivals: DataFrame, memory: Table, staging: Staging) -> DataFrame:
-    """Add features to a micro-batch of heavy cards, whose memory is a table that changes with the batch's outputs."""
-    files = memory.files()
-    timeline = materialize(arrivals).unionByName(_as_arrivals(memory.read(files)), allowMissingColumns=True)
-    featured, _ = run_together(
-        arrivals.sparkSession,
-        lambda: materialize(with_arrival_features(timeline, ORDER).where(F.col("_role") == LIVE)),
-        lambda: staging.add(memory, remembered(timeline, ORDER), replacing=files),
-    )
-    return featured
-
-
-def _with_tracked_features(rows: DataFrame, is_tracked: Column, groups: int) -> DataFrame:
-    """Add features from the state store. Other rows pass through it unchanged, spread evenly by ``seq``."""
-    key = F.when(F.col("_tracked"), F.xxhash64("card_id")).otherwise(F.col("seq"))
-    recalled = fold_groups(rows.withColumns({"_tracked": is_tracked, **spend_parts()}), key, groups, _track, RECALLED)
-
-    fields = zip(VISIT, ("at", "seq", "latitude", "longitude"), strict=True)
-    previous = F.struct(*(F.col(f"_previous_{column}").alias(field) for column, field in fields))
-    hop = hop_from(F.when(F.col("_has_previous"), previous))
-    spend = spend_columns({part: F.col(f"_sum{part}") for part in PARTS})
-    features = {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
-    return recalled.select(*rows.columns, *(F.when(F.col("_tracked"), it).alias(name) for name, it in features.items()))
-
-
-def _track(memory: pa.Table | None, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pa.Table]:
-    """Feed one group's new rows to their cards, and add the ``RECALLED`` columns. Absorbed history is not emitted."""
-    is_tracked = arrived["_tracked"].to_numpy()
-    in_order = np.lexsort([arrived[name].to_numpy() for name in reversed(ORDER)])
-    tracked = in_order[is_tracked[in_order]]
-    columns = {name: arrived[name].to_numpy()[tracked] for name in KEPT}
-    new = pa.table({**columns, "card_id": pa.array(columns["card_id"], pa.string())})
-    recalled, memory = _advance(new if memory is None else pa.concat_tables([memory, new]))
-
-    added = {name: np.zeros(len(arrived), values.dtype) for name, values in recalled.items()}
-    for name, values in recalled.items():
-        added[name][tracked] = values[len(values) - len(tracked) :]
-    emitted = pd.concat([arrived, pd.DataFrame(added)], axis=1)
-    return emitted[(arrived["_role"].to_numpy() == LIVE) | ~is_tracked], memory
-
-
-def _advance(arrivals: pa.Table) -> tuple[dict[str, np.ndarray], pa.Table]:
-    """The ``RECALLED`` columns for rows in order of arrival, and the rows that are still remembered after them."""
-    cards = arrivals["card_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-    if len(cards) > CROWDED_GROUP_ROWS:
-        busiest = arrivals["card_id"][int(np.argmax(np.bincount(cards)[cards]))]
-        log.warning("one state group has %d rows; consider declaring %s a heavy card", len(cards), busiest)
-    by_card = np.argsort(cards, kind="stable")
-    rows, starts_card = arrivals.take(by_card), np.diff(cards[by_card], prepend=-1) != 0
-    times, *parts = (rows[name].to_numpy() for name in ("event_ts", *PARTS))
-    sums, is_remembered = recall(starts_card, times, MEMORY_SPAN, parts)
-    recalled = {
-        "_has_previous": ~starts_card,
-        **{f"_previous_{name}": np.roll(rows[name].to_numpy(), 1) for name in VISIT},
-        **{f"_sum{part}": values for part, values in zip(PARTS, sums, strict=True)},
-    }
-    as_arrived = np.argsort(by_card)
-    return {name: values[as_arrived] for name, values in recalled.items()}, rows.filter(is_remembered)
+class _HeavyBatch:
+    """The rows that the state store has passed on in one micro-batch, behind what their cards remember.
+
+    Their new memory is stored after the outputs, and each card's only once for a ``write_id``. That also holds if a
+    repeated batch is divided differently, and finds a card heavy that was not the first time.
+    """
+
+    def __init__(self, passed: DataFrame, memory: Table, write_id: str):
+        finish_writes(memory)
+        is_live, names = F.col("_role") == LIVE, MEMORY.schema.names
+        passed = materialize(passed.withColumns({"turn": F.col("_turn"), "write_id": F.lit("")}))
+        cards = materialize(passed.groupBy("card_id").agg(F.bool_and(is_live).alias("continues")))
+        self._memory, self._write_id = memory, write_id
+        self._files = memory.files_holding(cards.select("card_id"))
+        self._stored = lookup(memory.read(self._files), cards, ["card_id"], "left")
+        brought = passed.where(~is_live).withColumn("is_last", F.col("_role") == LAST_REMEMBERED)
+        known = _as_arrivals(brought.select(*names).union(self._stored.where("continues").select(*names)))
+        self._timeline = materialize(passed.where(is_live).unionByName(known, allowMissingColumns=True))
+
+    def featured(self, check_order: bool) -> DataFrame:
+        """The live rows with their features."""
+        is_live, place = F.col("_role") == LIVE, F.struct("turn", "seq")
+        ends = F.max(F.when(~is_live, place)).alias("last"), F.min(F.when(is_live, place)).alias("next")
+        wrong = check_order and self._timeline.groupBy("card_id").agg(*ends).where("next < last").first()
+        if wrong:
+            raise OutOfOrderError(f"card {wrong.card_id} got seq {wrong.next.seq} after seq {wrong.last.seq}")
+        return materialize(with_arrival_features(self._timeline, ORDER).where(is_live))
+
+    def keep_memory(self, staging: Staging) -> None:
+        """Replace the memory of the batch's cards. Other cards of the same files move to files of their own."""
+        timeline, is_done = self._timeline, F.col("write_id") == self._write_id
+        done = timeline.where(is_done).select("card_id").distinct()
+        if not done.isEmpty():
+            timeline = materialize(lookup(timeline, done, ["card_id"], "left_anti"))
+        kept = remembered(timeline, ORDER).withColumn("write_id", F.lit(self._write_id))
+        staging.add(self._memory, kept, replacing=self._files)
+        unchanged = self._stored.where(F.isnull("continues") | (F.col("continues") & is_done))
+        if not unchanged.isEmpty():
+            staging.add(self._memory, unchanged)

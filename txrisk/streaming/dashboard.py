@@ -1,33 +1,39 @@
-"""Keep the dashboard's metric panels up to date from a stream of samples."""
+"""Keep the dashboard's panels up to date from streams of samples and log entries, in whatever order they come.
+
+Spark's state store holds the ids that were seen and each point's running value. There is no watermark, so a late
+row corrects its point and a repeat counts once however late it is. A micro-batch upserts the points that it changed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.operators.dashboard import SERIES, is_charted, panel_name, panel_value
-from txrisk.schemas import DOUBLE, STRING, TIMESTAMP, record
+from txrisk.operators.dashboard import FAILURE_POINT, LINE, SERIES, failure_counts, metric_panels
+from txrisk.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from txrisk.sources.tables import Layout, Partitioning, Table
-from txrisk.streaming.runner import StreamOptions, start_appending
+from txrisk.sources.writes import Staging
+from txrisk.streaming.runner import StreamOptions, start_job
+
+POINT_HOUR = Partitioning.by_hour("hour", "minute_start")
+PANELS = Layout(record(**dict.fromkeys(SERIES, STRING), minute_start=TIMESTAMP, panel_value=DOUBLE), POINT_HOUR)
+FAILURES = Layout(record(environment=STRING, job_name=STRING, minute_start=TIMESTAMP, failures=LONG), POINT_HOUR)
+
+
+def start_metric_panels(samples: DataFrame, panels: Table, options: StreamOptions) -> StreamingQuery:
+    """Keep each series' publish rate, backlog or lag per minute current."""
+    return _start_upserting(metric_panels(samples), LINE, panels, options)
 
-WAIT_FOR_SAMPLES = "2 minutes"
 
-PANELS = Layout(
-    record(**dict.fromkeys(SERIES, STRING), minute_start=TIMESTAMP, panel_value=DOUBLE),
-    Partitioning.by_day("sample_date", "minute_start"),
-)
+def start_failure_panel(logs: DataFrame, failures: Table, options: StreamOptions) -> StreamingQuery:
+    """Keep each job's number of logged validation failures per minute current."""
+    return _start_upserting(failure_counts(logs), FAILURE_POINT, failures, options)
 
 
-def start_dashboard(
-    samples: DataFrame, panels: Table, options: StreamOptions, wait: str = WAIT_FOR_SAMPLES
-) -> StreamingQuery:
-    """Append each series' point for a minute once the stream is ``wait`` past it. Later samples no longer change it.
+def _start_upserting(points: DataFrame, key: Sequence[str], table: Table, options: StreamOptions) -> StreamingQuery:
+    def write(changed: DataFrame, staging: Staging) -> None:
+        staging.upsert(table, changed, changed.select(*key), among=table.files(table.partitions_of(changed)))
 
-    A heartbeat, which has no ``sample_id``, only moves the watermark on.
-    """
-    charted = samples.where(is_charted() | F.isnull("sample_id")).withColumn("panel", panel_name())
-    distinct = charted.withWatermark("sample_ts", wait).dropDuplicates(["sample_id", "sample_ts"])
-    points = distinct.groupBy(*SERIES, F.window("sample_ts", "1 minute")).agg(panel_value())
-    finished = points.dropna(subset="panel_value").withColumn("minute_start", F.col("window.start"))
-    return start_appending(finished, panels, options)
+    return start_job(points, table, write, options, mode="update")

@@ -14,13 +14,15 @@ from txrisk.functions.clock import SECOND, micros_between, period_number
 from txrisk.schemas import STRING, TIMESTAMP, record
 from txrisk.session import run_together
 from txrisk.sources.feed import Feed, without_heartbeats
-from txrisk.sources.tables import Layout, Table
+from txrisk.sources.tables import Layout, Partitioning, Table
 from txrisk.sources.writes import Staging
 from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.upkeep import StreamClock
 
 ID_MEMORY_S = 3600
 INGEST_ORDER = ("ingest_ts", "seq")
-SIGHTINGS = Layout(record(transaction_id=STRING, ingest_ts=TIMESTAMP))
+BLOCKS_REMEMBERED = 2
+SIGHTING = record(transaction_id=STRING, ingest_ts=TIMESTAMP)
 
 
 def without_redeliveries(arrivals: DataFrame, seen: DataFrame, memory_s: int = ID_MEMORY_S) -> DataFrame:
@@ -30,7 +32,7 @@ def without_redeliveries(arrivals: DataFrame, seen: DataFrame, memory_s: int = I
     the shuffle, however often it comes.
     """
     memory, is_named = memory_s * SECOND, F.col("transaction_id").isNotNull()
-    new = arrivals.where(is_named).select(*SIGHTINGS.schema.names, F.struct(*arrivals.columns).alias("row"))
+    new = arrivals.where(is_named).select(*SIGHTING.names, F.struct(*arrivals.columns).alias("row"))
     blocks = (
         new.unionByName(seen, allowMissingColumns=True)
         .groupBy("transaction_id", period_number(F.unix_micros("ingest_ts"), memory + 1).alias("block"))
@@ -45,19 +47,28 @@ def without_redeliveries(arrivals: DataFrame, seen: DataFrame, memory_s: int = I
 def start_deduplicating(
     transactions: DataFrame, target: Feed, options: StreamOptions, memory_s: int = ID_MEMORY_S
 ) -> StreamingQuery:
-    """Pass a stream that comes in ``INGEST_ORDER`` on to a feed without its redeliveries, forgetting expired ids."""
-    sightings = Table.create(transactions.sparkSession, f"{options.checkpoint}/sightings", SIGHTINGS)
+    """Pass a stream that comes in ``INGEST_ORDER`` on to a feed without its redeliveries, forgetting expired ids.
+
+    A micro-batch appends its own sightings to their blocks of time, and only its own ids are taken from earlier ones.
+    A block is dropped whole once it has expired, so nothing is ever rewritten.
+    """
+    spark, memory = transactions.sparkSession, memory_s * SECOND
+    block_length = memory // BLOCKS_REMEMBERED + 1
+    layout = Layout(SIGHTING, Partitioning.by_period("block", "ingest_ts", block_length))
+    sightings = Table.create(spark, f"{options.checkpoint}/sightings", layout)
+    clock = StreamClock(spark, "ingest_ts", options)
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        files = sightings.files()
-        seen = sightings.read(files)
-        now = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
-        recent = batch.select(*seen.columns).union(seen).where(F.unix_micros("ingest_ts") >= now - memory_s * SECOND)
-        latest = recent.dropna().groupBy("transaction_id").agg(F.max("ingest_ts").alias("ingest_ts"))
+        oldest, files = clock.advance(batch, staging) - memory, sightings.files()
+        ids = batch.select("transaction_id").distinct()
+        seen = sightings.read(files).select(*SIGHTING.names).join(ids, "transaction_id", "left_semi")
+        recent = batch.select(*SIGHTING.names).dropna().where(F.unix_micros("ingest_ts") >= oldest)
+        latest = recent.groupBy("transaction_id").agg(F.max("ingest_ts").alias("ingest_ts"))
+        alive = sightings.files(range(oldest // block_length, (oldest + memory) // block_length + 1))
         run_together(
             batch.sparkSession,
             lambda: staging.add(target, without_redeliveries(batch, seen, memory_s)),
-            lambda: staging.add(sightings, latest, replacing=files),
+            lambda: staging.add(sightings, latest, replacing=sorted(set(files) - set(alive))),
         )
 
     return start_job(without_heartbeats(transactions), target, write, options)

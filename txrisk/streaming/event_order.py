@@ -13,6 +13,7 @@ from txrisk.sources.feed import CLOSING_TIME, Feed
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging
 from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.upkeep import StreamClock
 
 ALLOWANCE_S = 900
 EVENT_ORDER = ("event_ts", "seq")
@@ -34,10 +35,11 @@ def start_reordering(
         raise ValueError(f"the feed of released rows must be ordered by {EVENT_ORDER}")
     allowance = allowance_s * SECOND
     held = Feed.at(transactions.sparkSession, f"{options.checkpoint}/held", transactions.schema, EVENT_ORDER)
+    clock = StreamClock(transactions.sparkSession, "ingest_ts", options)
     is_late = micros_between("event_ts", "ingest_ts") > allowance
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        now = batch.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
+        now = clock.advance(batch, staging)
         closed = now >= to_micros(CLOSING_TIME)
         is_due = F.lit(True) if closed else F.col("event_ts") < F.timestamp_micros(F.lit(now - allowance))
         files = held.files_where(is_due)

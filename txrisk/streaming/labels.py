@@ -1,4 +1,8 @@
-"""Keep each transaction's current outcome in a table while verdicts stream in."""
+"""Keep each transaction's current outcome while verdicts stream in.
+
+Verdicts hit transactions all over a table, so rewriting their rows would rewrite most of it in every micro-batch.
+Instead each batch appends its own winners, and the winner among batches is picked when the table is read.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.operators.labels import is_decided, latest_verdicts
-from txrisk.schemas import VERDICT
 from txrisk.sources.tables import Table
-from txrisk.sources.writes import Staging
+from txrisk.sources.writes import Staging, write_once
 from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.upkeep import add_folding
 
 
 def start_label_upserts(verdicts: DataFrame, labels: Table, options: StreamOptions) -> StreamingQuery:
-    """Upsert verdicts that come in any order. An older one never overwrites a newer one.
-
-    Verdicts on new transactions are only appended. A file is rewritten only if it holds a transaction of the batch.
-    """
+    """Upsert verdicts that come in any order. An older one never hides a newer one."""
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        affected = labels.files_holding(batch.select("transaction_id").distinct())
-        contenders = labels.read(affected).select(*VERDICT.names).unionByName(batch)
-        staging.add(labels, latest_verdicts(contenders), replacing=affected)
+        add_folding(staging, labels, batch, latest_verdicts)
+
+    return start_job(verdicts.where(is_decided()), labels, write, options)
+
+
+def current_labels(labels: Table) -> DataFrame:
+    """One row for each transaction, with its latest verdict."""
+    return latest_verdicts(labels.read())
+
+
+def compact_labels(labels: Table) -> None:
+    """Drop the verdicts that have been superseded. Run it while the stream is stopped."""
+
+    def stage(staging: Staging) -> None:
+        files = labels.files()
+        staging.add(labels, latest_verdicts(labels.read(files)), replacing=files)
 
-    return start_job(verdicts.where(is_decided()).select(*VERDICT.names), labels, write, options)
+    write_once(labels, stage)

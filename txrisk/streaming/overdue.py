@@ -1,8 +1,8 @@
 """Find the messages that are not acknowledged in time.
 
-A stream-stream join would store every acknowledgement, all repeats of one in a single task, and forget at a restart
-how far each stream had come. Here a message and its acknowledgement cancel out in an ordinary aggregation, and only
-what is still unmatched is carried over to the next micro-batch.
+A stream-stream join would put all repeats of an acknowledgement in a single task, drop those beyond its watermark, and
+forget at a restart how far each stream had come. Here a message and its acknowledgement cancel out in an ordinary
+aggregation. What is left of a micro-batch is appended, and a message is looked at again only when it is due.
 """
 
 from __future__ import annotations
@@ -12,56 +12,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.clock import SECOND, shifted
-from txrisk.schemas import DELIVERY, TIMESTAMP, record
-from txrisk.session import cached
+from txrisk.schemas import DELIVERY, LONG, TIMESTAMP, record
+from txrisk.session import cached, run_together
 from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.layouts import INGEST_DAY
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import Staging
 from txrisk.streaming.runner import StreamOptions, start_job
+from txrisk.streaming.upkeep import StreamClock, add_folding
 
-# How long a worker has to acknowledge a message, and how far behind the queue's its clock may be.
+# How long a worker has to acknowledge a message.
 ACK_DEADLINE_S = 60
-MAX_CLOCK_SKEW_S = 3600
 
 OVERDUE = Layout(record(DELIVERY, deadline_ts=TIMESTAMP), INGEST_DAY)
-UNMATCHED = Layout(record(DELIVERY, ack_ts=TIMESTAMP))
-TIMES = ("ingest_ts", "ack_ts")
+WAITING = Layout(DELIVERY, INGEST_DAY)
+UNMATCHED_ACKS = Layout(record(seq=LONG, ack_ts=TIMESTAMP))
 
 
 def start_overdue_watch(
-    messages: DataFrame,
-    acks: DataFrame,
-    overdue: Table,
-    options: StreamOptions,
-    deadline_s: int = ACK_DEADLINE_S,
-    max_clock_skew_s: int | None = MAX_CLOCK_SKEW_S,
+    messages: DataFrame, acks: DataFrame, overdue: Table, options: StreamOptions, deadline_s: int = ACK_DEADLINE_S
 ) -> StreamingQuery:
     """Report a message once the acknowledgements have passed its deadline without one for it.
 
-    Both streams come in time order, and heartbeats move them on while they are quiet. An acknowledgement without a
-    message is forgotten when the messages have passed it by ``max_clock_skew_s``, or never if that is ``None``.
+    Acknowledgements come in time order, and heartbeats move them on while they are quiet. One that comes before its
+    message is kept for as long as it takes, so the result never depends on how the streams are batched.
     """
-    unmatched = Table.create(messages.sparkSession, f"{options.checkpoint}/unmatched", UNMATCHED)
-    deadline, acked = shifted("ingest_ts", deadline_s * SECOND), F.col("ack_ts")
+    spark = messages.sparkSession
+    clock = StreamClock(spark, "ack_ts", options)
+    waiting = Table.create(spark, f"{options.checkpoint}/waiting", WAITING)
+    unmatched = Table.create(spark, f"{options.checkpoint}/unmatched-acks", UNMATCHED_ACKS)
+    deadline = shifted("ingest_ts", deadline_s * SECOND)
+    is_unsettled = F.coalesce(F.col("ack_ts") > deadline, F.lit(True))
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        files = unmatched.files()
-        events = batch.unionByName(unmatched.read(files))
-        reached = events.agg(*(F.max(F.unix_micros(name)) for name in TIMES)).first()
-        clock = {name: F.timestamp_micros(F.lit(at).cast("long")) for name, at in zip(TIMES, reached, strict=True)}
-        heartbeat = batch.sparkSession.range(1, numPartitions=1).withColumns(clock).select(*TIMES)
-
-        is_overdue = deadline < clock["ack_ts"]
-        is_finished = is_overdue
-        if max_clock_skew_s is not None:
-            is_finished |= F.isnull("ingest_ts") & (shifted(acked, max_clock_skew_s * SECOND) < clock["ingest_ts"])
-
-        pairs = without_heartbeats(events).groupBy("seq").agg(*(F.min(name).alias(name) for name in TIMES))
-        with cached(pairs.where(F.coalesce(acked > deadline, F.lit(True)))) as unsettled:
-            staging.add(overdue, unsettled.where(is_overdue).withColumn("deadline_ts", deadline))
-            waiting = unsettled.where(F.coalesce(~is_finished, F.lit(True)))
-            staging.add(unmatched, waiting.unionByName(heartbeat, allowMissingColumns=True), replacing=files)
+        now = F.lit(clock.advance(batch, staging)).cast("long")
+        is_due = now.isNotNull() & (F.col("ingest_ts") < F.timestamp_micros(now - deadline_s * SECOND))
+        files = waiting.files_where(is_due)
+        with cached(_paired(without_heartbeats(batch)).where(is_unsettled)) as left:
+            new_messages, new_acks = left.dropna(subset="ingest_ts"), left.where(F.isnull("ingest_ts"))
+            pending = new_messages.select(*DELIVERY.names).union(waiting.read(files).select(*DELIVERY.names))
+            due = pending.where(is_due)
+            # The range lets the scan skip the files of long ago.
+            in_range = F.col("seq").between(*due.agg(F.min("seq"), F.max("seq")).first())
+            known_acks = new_acks.drop("ingest_ts").union(unmatched.read()).where(in_range)
+            judged = _paired(due.unionByName(known_acks, allowMissingColumns=True)).dropna(subset="ingest_ts")
+            missed = judged.where(is_unsettled).withColumn("deadline_ts", deadline)
+            run_together(
+                batch.sparkSession,
+                lambda: staging.add(overdue, missed),
+                lambda: staging.add(waiting, pending.where(~is_due), replacing=files),
+                lambda: add_folding(staging, unmatched, new_acks),
+            )
 
     both = messages.select("seq", "ingest_ts").unionByName(acks.select("seq", "ack_ts"), allowMissingColumns=True)
     return start_job(both, overdue, write, options)
+
+
+def _paired(events: DataFrame) -> DataFrame:
+    """One row for each ``seq``, with its message's time and that of its first acknowledgement, where there are any."""
+    return events.groupBy("seq").agg(F.min("ingest_ts").alias("ingest_ts"), F.min("ack_ts").alias("ack_ts"))

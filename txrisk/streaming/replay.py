@@ -4,22 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from txrisk.operators.features import usable
-from txrisk.operators.skew import HEAVY_SLICES, slice_rows
 from txrisk.session import scratch_folder
 from txrisk.sources.feed import ROWS_PER_FILE, Feed
 from txrisk.sources.writes import append
-from txrisk.streaming.heavy_cards import ToTransactions, find_heavy_cards
 from txrisk.streaming.runner import StreamOptions
 
 # Even a small table is divided, so that state really passes from one micro-batch to the next.
 MIN_BATCHES = 2
 MAX_FILES = 100_000
-ROWS_PER_STATE_GROUP = 20_000
 
 
 class Replay:
@@ -51,13 +46,5 @@ class Replay:
         return feed.stream(max(1, min(self._cores, math.ceil(len(feed.files()) / MIN_BATCHES))))
 
     def options(self) -> StreamOptions:
-        """A new checkpoint, with state sized for this table."""
-        groups = max(self._cores, self._size // ROWS_PER_STATE_GROUP)
-        return StreamOptions(scratch_folder(self._spark, "checkpoint"), state_groups=groups)
-
-    def card_options(self, to_transactions: ToTransactions = usable) -> StreamOptions:
-        """:meth:`options` for a job with card state, naming the table's heavy cards."""
-        if self._size <= HEAVY_SLICES * slice_rows(self._spark):
-            return self.options()
-        batches = max(MIN_BATCHES, self._size / (self._rows_per_file * self._cores))
-        return replace(self.options(), heavy_cards=find_heavy_cards(self._rows, batches, to_transactions))
+        """A new checkpoint, with a state partition for each core."""
+        return StreamOptions(scratch_folder(self._spark, "checkpoint"), partitions=self._cores)

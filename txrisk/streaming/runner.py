@@ -27,43 +27,60 @@ _starting = threading.Lock()
 BatchWriter = Callable[[DataFrame, Staging], object]
 
 
+class OutOfOrderError(Exception):
+    """A stream has delivered a row after one that should have followed it."""
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs.
 
-    Without an ``interval``, such as ``"1 second"``, the job works off what has arrived and stops.
-
-    Card state is hashed into ``state_groups`` groups, and a group is the unit that is loaded and stored. Aim at
-    about a thousand cards in each. ``heavy_cards`` names cards too busy for one task, whose rows and state are spread
-    over the cluster instead. Both decide where state lives, so a checkpoint refuses to resume with other values.
+    Without an ``interval``, such as ``"1 second"``, the job works off what has arrived and stops. Its state is divided
+    into ``partitions`` for the life of the checkpoint, by default the session's number of shuffle partitions. A job
+    that needs its stream in order fails if a micro-batch goes backwards, unless ``check_order`` is off.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_groups: int = 16_384
-    heavy_cards: tuple[str, ...] = ()
+    partitions: int | None = None
+    check_order: bool = True
+
 
+def start_batches(
+    stream: DataFrame, deliver: Callable[[DataFrame, str], None], options: StreamOptions, mode: str = "append"
+) -> StreamingQuery:
+    """Give ``deliver`` each micro-batch, cached, and a write id that is the same if the batch is repeated.
 
-def start_job(stream: DataFrame, journal: Table, write: BatchWriter, options: StreamOptions) -> StreamingQuery:
-    """Run ``write`` on each micro-batch and apply its changes once. ``journal`` records which batches are done."""
+    It must read all rows even then, since stateful operators store their state only when they have run to their end.
+    """
     spark = stream.sparkSession
     job_id = _job_id(spark, options)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows, short_lived_scratch():
-            # Counting runs the stateful operators to their end, which a batch needs even when it is only repeated.
-            if rows.count():
-                # A stream's own session has this off, and every task would then leave a small file.
-                with _setting(rows.sparkSession, ADAPTIVE_SETTING, "true"):
-                    write_once(journal, lambda staging: write(rows, staging), f"{job_id}-{batch_id}")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # A stream's own session has adaptive execution off, and every task would then leave a small file.
+        with cached(batch) as rows, short_lived_scratch(), _setting(rows.sparkSession, ADAPTIVE_SETTING, "true"):
+            deliver(rows, f"{job_id}-{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("append").foreachBatch(deliver).trigger(**trigger)
-    # A stream copies the session's settings as it starts. State partitions beyond its groups would stay empty.
-    with _starting:
-        partitions = min(int(spark.conf.get(PARTITIONS_SETTING)), options.state_groups)
-        with _setting(spark, PARTITIONS_SETTING, str(partitions)):
-            return writer.option("checkpointLocation", options.checkpoint).start()
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    # A stream copies the session's settings as it starts.
+    with _starting, _setting(spark, PARTITIONS_SETTING, str(options.partitions or spark.conf.get(PARTITIONS_SETTING))):
+        return writer.option("checkpointLocation", options.checkpoint).start()
+
+
+def start_job(
+    stream: DataFrame, journal: Table, write: BatchWriter, options: StreamOptions, mode: str = "append"
+) -> StreamingQuery:
+    """Run ``write`` on each micro-batch and apply its changes once. ``journal`` records which batches are done.
+
+    In the ``mode`` ``update``, a micro-batch holds the rows of a streaming aggregation that have changed.
+    """
+
+    def deliver(rows: DataFrame, write_id: str) -> None:
+        if rows.count():
+            write_once(journal, lambda staging: write(rows, staging), write_id)
+
+    return start_batches(stream, deliver, options, mode)
 
 
 def start_appending(stream: DataFrame, target: Table, options: StreamOptions) -> StreamingQuery:
@@ -71,12 +88,6 @@ def start_appending(stream: DataFrame, target: Table, options: StreamOptions) ->
     return start_job(stream, target, lambda batch, staging: staging.add(target, batch), options)
 
 
-def stored_heavy_cards(spark: SparkSession, checkpoint: str) -> tuple[str, ...] | None:
-    """The heavy cards that a checkpoint was made with, or ``None`` if it is new."""
-    identity = Location.of(spark, checkpoint) / IDENTITY_FILE
-    return tuple(json.loads(identity.read_text())["placement"]["heavy_cards"]) if identity.exists() else None
-
-
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
@@ -90,10 +101,6 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def _job_id(spark: SparkSession, options: StreamOptions) -> str:
     """An id that lasts as long as the checkpoint, since batch numbers start again with a new one."""
     folder = Location.of(spark, options.checkpoint)
-    placement = {"state_groups": options.state_groups, "heavy_cards": sorted(options.heavy_cards)}
     if not (folder / IDENTITY_FILE).exists():
-        folder.add_text(IDENTITY_FILE, json.dumps({"id": uuid.uuid4().hex, "placement": placement}))
-    identity = json.loads((folder / IDENTITY_FILE).read_text())
-    if identity["placement"] != placement:
-        raise ValueError(f"the checkpoint {folder} was made with {identity['placement']}")
-    return identity["id"]
+        folder.add_text(IDENTITY_FILE, json.dumps({"id": uuid.uuid4().hex}))
+    return json.loads((folder / IDENTITY_FILE).read_text())["id"]

@@ -35,9 +35,11 @@ def start_scoring(
 
     def write(batch: DataFrame, staging: Staging) -> None:
         def write_scored() -> None:
-            archived = staging.add(outputs.archive, stamped(with_scores(batch.where(is_valid()), scorer(), threshold)))
+            valid = batch.where(is_valid())
+            archived = staging.add(outputs.archive, stamped(with_scores(valid, scorer(valid), threshold)))
             # Alerts come from the written rows, since a hosted model need not answer the same way twice.
-            staging.add(outputs.alerts, alert_rows(archived.table.read()))
+            if archived.files:
+                staging.add(outputs.alerts, alert_rows(archived.table.read()))
 
         run_together(batch.sparkSession, write_scored, lambda: staging.add(outputs.dead_letters, dead_letters(batch)))
 
@@ -56,7 +58,7 @@ def start_enriching(
     """Add features and scores to a stream of typed transactions, and store the columns that ``target`` has."""
 
     def write(batch: DataFrame, staging: Staging) -> None:
-        staging.add(target, stamped(with_scores(batch, scorer())))
+        staging.add(target, stamped(with_scores(batch, scorer(batch))))
 
     return start_feature_job(usable(transactions), target, write, options, memory, ordered_by)
 

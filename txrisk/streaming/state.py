@@ -1,47 +1,175 @@
-"""Keyed state for streams, held in Spark's state store as one small table per group of keys.
+"""Each card's memory in Spark's state store, one state row per card, so that a micro-batch costs what it touches.
 
-Spark calls Python once per key and micro-batch, which costs far more than the arithmetic for a card with one new
-row. Hashing keys into groups lets a single call serve many keys with array operations.
+A card that is too busy for one task leaves the store. That is noticed where its rows are read, before any shuffle, or
+when its memory has grown too large. Its rows are then spread over all tasks and passed on without features, and the
+store gives up what it remembered of the card, once. :mod:`txrisk.streaming.card_state` takes it from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
-from txrisk.schemas import BINARY, TIMESTAMP, record
+from txrisk.functions.reuse import computed_once
+from txrisk.operators.arrival import MEMORY_SPAN
+from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
+from txrisk.operators.recall import recall
+from txrisk.operators.skew import HEAVY_SLICES, slice_rows
+from txrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from txrisk.streaming.runner import OutOfOrderError
 
-NO_TIME = -(2**63)
+# Rows that only restore a card's memory come before live ones, and its last position comes last among them.
+REMEMBERED, LAST_REMEMBERED, LIVE, SUMMONS = range(4)
+ORDER = ("_role", "_turn", "seq")
 
-# Takes what a group has kept (``None`` at first) and its new rows. Returns the rows to emit and what to keep.
-Step = Callable[[pa.Table | None, pd.DataFrame], tuple[pd.DataFrame, pa.Table]]
+# What the store did with a row: gave it features, passed it on, or made it from the memory of a card that has left.
+SERVED, PASSED, HANDED_OVER = range(3)
 
+# A card is busy where it has more than one in this many rows of a slice. Its first row there summons its memory.
+BUSY_ONE_IN = 8
+ORDINARY, BUSY, FIRST_BUSY = range(3)
 
-def fold_groups(stream: DataFrame, key: Column, groups: int, step: Step, added: StructType) -> DataFrame:
-    """Apply ``step`` to each group of keys in each micro-batch. It emits the stream's columns and then those ``added``.
+# Python pays for every column of every card, so a row travels as two arrays and a text that only the JVM reads.
+#   Going in: the ORDER and the event time; the MEASURES and the PARTS of the row's spend.
+#   Coming out: the outcome and the counters of the visit before; that visit's MEASURES and the sums of the PARTS.
+MEASURES = ("location_latitude", "location_longitude", "amount")
+COUNTERS = (*ORDER, "at")
+PACKED = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), row=STRING)
+STATE = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), has_left=BOOLEAN)
+CARD_PREFIX = "card:"
+LONGEST_TEXT = {"maxStringLen": str(2**31 - 1)}
 
-    ``step`` sees timestamps as microseconds, since pandas would overflow on far dates.
+
+def through_state_store(rows: DataFrame, check_order: bool) -> DataFrame:
+    """Add ``_outcome``, and ``prev_seq`` and the card features for the rows that were ``SERVED``.
+
+    ``rows`` have the columns of ``ORDER``. Remembered rows that the store absorbs are not returned.
     """
-    times = [field.name for field in stream.schema.fields if field.dataType == TIMESTAMP]
-    packed = stream.withColumns({name: F.coalesce(F.unix_micros(name), F.lit(NO_TIME)) for name in times})
-    grouped = packed.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(groups)))
-
-    def run(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else None
-        emitted, kept = step(kept, pd.concat(chunks, ignore_index=True))
-        stored = pa.BufferOutputStream()
-        with pa.ipc.new_stream(stored, kept.schema) as writer:
-            writer.write_table(kept)
-        state.update((stored.getvalue().to_pybytes(),))
-        yield emitted
-
-    folded = grouped.groupBy("_group").applyInPandasWithState(
-        run, record(grouped.schema, added), record(kept=BINARY), "append", GroupStateTimeout.NoTimeout
+    times = [field.name for field in rows.schema.fields if field.dataType == TIMESTAMP]
+    plain = rows.withColumns({name: F.unix_micros(name) for name in times})
+    by_key = _routed(plain, F.when(is_usable(), F.col("card_id"))).groupBy("key")
+    on_key = partial(_on_key, HEAVY_SLICES * slice_rows(rows.sparkSession), check_order)
+    stored = by_key.applyInPandasWithState(on_key, PACKED, STATE, "append", GroupStateTimeout.NoTimeout)
+
+    outcome = F.col("counters")[0]
+    visit = {name: F.get("counters", 1 + index) for index, name in enumerate(COUNTERS)}
+    visit |= {name: F.get("measures", index) for index, name in enumerate(MEASURES)}
+    handed_over = {**visit, "event_ts": visit["at"]}
+
+    def restored(name: str) -> Column:
+        value = F.col("row")[name]
+        if name in handed_over:
+            value = F.when(outcome == HANDED_OVER, handed_over[name]).otherwise(value)
+        return (F.timestamp_micros(value) if name in times else value).alias(name)
+
+    names = {"at": "at", "seq": "seq", "location_latitude": "latitude", "location_longitude": "longitude"}
+    hop = hop_from(F.when(visit["_role"] >= 0, F.struct(*(visit[name].alias(field) for name, field in names.items()))))
+    spend = spend_columns({part: F.get("measures", len(MEASURES) + index) for index, part in enumerate(PARTS)})
+    features = {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
+    return computed_once(stored, "row", F.from_json("row", plain.schema, LONGEST_TEXT)).select(
+        *map(restored, rows.columns),
+        *(F.when(outcome == SERVED, value).alias(name) for name, value in features.items()),
+        outcome.alias("_outcome"),
+    )
+
+
+def _routed(rows: DataFrame, card: Column) -> DataFrame:
+    """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks."""
+    spark = rows.sparkSession
+    size, lanes = slice_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @F.arrow_udf("tinyint")
+    def busyness(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(batch.to_numpy())
+            if sum(map(len, held)) >= size:
+                yield _busyness(np.concatenate(held), size // BUSY_ONE_IN)
+                held = []
+        if held:
+            yield _busyness(np.concatenate(held), size // BUSY_ONE_IN)
+
+    counters = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in (*ORDER, "event_ts")]
+    measures = [F.when(card.isNotNull(), it).otherwise(0.0) for it in (*map(F.col, MEASURES), *spend_parts().values())]
+    packed = rows.select(
+        F.concat(F.lit(CARD_PREFIX), card).alias("card"),
+        busyness(F.xxhash64(card)).alias("busyness"),
+        F.pmod(F.xxhash64(*counters), F.lit(lanes)).cast("string").alias("lane"),
+        F.array(*counters).alias("counters"),
+        F.array(*measures).alias("measures"),
+        F.to_json(F.struct("*")).alias("row"),
     )
-    return folded.drop("_group").withColumns({it: F.timestamp_micros(F.nullif(it, F.lit(NO_TIME))) for it in times})
+    own_key = F.coalesce(F.when(F.col("busyness") == ORDINARY, F.col("card")), "lane")
+    summons_key = F.when(F.col("busyness") == FIRST_BUSY, F.col("card"))
+    sent = packed.select("*", F.posexplode(F.array_compact(F.array(own_key, summons_key))).alias("is_summons", "key"))
+    as_summons = F.when(F.col("is_summons") == 1, F.array_repeat(F.lit(SUMMONS).cast("long"), len(COUNTERS)))
+    return sent.select("key", F.coalesce(as_summons, "counters").alias("counters"), "measures", "row")
+
+
+def _busyness(cards: np.ndarray, limit: int) -> pa.Array:
+    _, first, which, counts = np.unique(cards, return_index=True, return_inverse=True, return_counts=True)
+    marks = np.where(counts[which] > limit, BUSY, ORDINARY)
+    marks[first[counts > limit]] = FIRST_BUSY
+    return pa.array(marks, pa.int8())
+
+
+def _on_key(
+    max_memory: int, check_order: bool, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Serve one card's new rows from its memory, or pass rows on."""
+    if not key[0].startswith(CARD_PREFIX):
+        yield from (_passed(chunk["row"].to_numpy()) for chunk in chunks)
+        return
+    card, arrived = key[0].removeprefix(CARD_PREFIX), np.concatenate([chunk.to_numpy()[:, -3:] for chunk in chunks])
+    counters, measures, rows = np.stack(arrived[:, 0]), np.stack(arrived[:, 1]), arrived[:, 2]
+    order = np.lexsort(counters.T[len(ORDER) - 1 :: -1])[: np.count_nonzero(counters[:, 0] != SUMMONS)]
+    kept_counters, kept_measures, has_left = state.getOption or ([], [], False)
+    kept_counters = np.array(kept_counters, np.int64).reshape(-1, counters.shape[1])
+    kept_measures = np.array(kept_measures, float).reshape(-1, measures.shape[1])
+
+    if has_left or len(order) < len(rows) or len(kept_counters) > max_memory:
+        state.update(([], [], True))
+        yield _passed(rows[order])
+        if len(kept_counters):
+            yield _handed_over(card, kept_counters, kept_measures)
+        return
+
+    known = len(kept_counters)
+    counters, measures = np.vstack([kept_counters, counters[order]]), np.vstack([kept_measures, measures[order]])
+    if check_order and known and counters[known, :-1].tolist() < counters[known - 1, :-1].tolist():
+        raise OutOfOrderError(f"card {card} got seq {counters[known, 2]} after seq {counters[known - 1, 2]}")
+    starts_card = np.arange(len(counters)) == 0
+    sums, is_remembered = recall(starts_card, counters[:, -1], MEMORY_SPAN, measures.T[len(MEASURES) :])
+    state.update((counters[is_remembered].ravel().tolist(), measures[is_remembered].ravel().tolist(), False))
+
+    live = known + np.flatnonzero(counters[known:, 0] == LIVE)
+    visits_before = np.where(starts_card[live, None], -1, counters[live - 1])
+    results = np.column_stack([measures[live - 1, : len(MEASURES)], *(values[live] for values in sums)])
+    yield _emitted(SERVED, visits_before, results, rows[order][live - known])
+
+
+def _passed(rows: np.ndarray) -> pd.DataFrame:
+    return _emitted(PASSED, np.empty((len(rows), 0), np.int64), np.empty((len(rows), 0)), rows)
+
+
+def _handed_over(card: str, counters: np.ndarray, measures: np.ndarray) -> pd.DataFrame:
+    """The memory in the order in which it arrived. A turn is kept only where the stream itself delivered the row."""
+    counters[counters[:, 0] != LIVE, 1] = np.iinfo(np.int64).min
+    counters[:, 0], counters[-1, 0] = REMEMBERED, LAST_REMEMBERED
+    return _emitted(HANDED_OVER, counters, measures, [json.dumps({"card_id": card})] * len(counters))
+
+
+def _emitted(outcome: int, counters: np.ndarray, measures: np.ndarray, rows: np.ndarray | list[str]) -> pd.DataFrame:
+    table = np.empty((len(rows), len(PACKED)), object)
+    table[:, 0] = np.fromiter(np.column_stack([np.full(len(rows), outcome), counters]), object, len(rows))
+    table[:, 1], table[:, 2] = np.fromiter(measures, object, len(rows)), rows
+    return pd.DataFrame(table, columns=PACKED.names, dtype=object)
