@@ -17,7 +17,7 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def scores(texts, target, models):
     words = [words_of((text or "").translate(LOWER)) for text in texts]
-    known = {word for word, count in Counter(w for n in target for w in words[n]).items() if count >= models.min_count}
+    known = {word for word, count in Counter(w for it in words for w in it).items() if count >= models.min_count}
     tokens = [[word if word in known else "unknown " for word in it] for it in words]
     padded = [["start "] * (models.order - 1) + it + ["end "] for it in tokens]
     events = [[tuple(it[n : n + models.order]) for n in range(len(it) - models.order + 1)] for it in padded]

@@ -2,7 +2,7 @@
 
 This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010).
 The two n-gram models are matched: they have the same order, the same smoothing and one vocabulary, the words that
-the target has seen often enough. Their counts are exact, cover every document and stay partitioned over the cluster.
+the corpus has often enough. Their counts are exact, cover every document and stay partitioned over the cluster.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ LOSSES = record(doc_id=LONG, in_target=BOOLEAN, n_tokens=LONG, target_loss=DOUBL
 class MatchedModels:
     """The form of both models.
 
-    Words are taken with A to Z in lower case, and one that the target has fewer than ``min_count`` times is unknown
+    Words are taken with A to Z in lower case, and one that the corpus has fewer than ``min_count`` times is unknown
     to both. Each order falls back on the one below it as if that had been seen ``prior_tokens`` times (Dirichlet
     smoothing), and single words on the uniform distribution over the vocabulary (add-one smoothing).
     """
@@ -39,15 +39,13 @@ class MatchedModels:
     prior_tokens: float = 1_000.0
 
     def count_words(self, shard: Shard) -> Columns:
-        words = _words(shard)
-        keys, spelling = np.unique(words.hashes, return_inverse=True)
-        in_target = np.bincount(spelling[np.repeat(shard.marked, words.counts)], minlength=len(keys))
-        return {"key": keys, "target": np.minimum(in_target, self.min_count).astype(np.int32)}
+        keys, counts = np.unique(_words(shard).hashes, return_counts=True)
+        return {"key": keys, "count": np.minimum(counts, self.min_count).astype(np.int32)}
 
     def choose_vocabulary(self, words: pa.Table) -> Columns:
         """Tell each shard which of its words are known. The first to ask for a word is to count it for the size."""
         _, first, spelling = np.unique(words["key"].to_numpy(), return_index=True, return_inverse=True)
-        is_known = np.bincount(spelling, words["target"].to_numpy())[spelling] >= self.min_count
+        is_known = np.bincount(spelling, words["count"].to_numpy())[spelling] >= self.min_count
         return {"is_known": is_known, "is_counted": is_known & (first[spelling] == np.arange(len(words)))}
 
     def count_ngrams(self, shard: Shard, vocabulary: pa.Table) -> Columns:
@@ -89,8 +87,8 @@ def cross_entropy_difference(
     losses in bits per token, and their ``difference``, which is lower the more the document is like the target. Each
     token is left out of the counts that predict it, so that a document does not gain from being in the target.
 
-    The end of a text is a token, so a null or empty text has a score too. With an empty target every word is unknown,
-    and scores reflect only length.
+    The end of a text is a token, so a null or empty text has a score too. An empty target finds all tokens equally
+    likely.
     """
     corpus = ShardedCorpus.of(docs, marked_ids=target_ids)
     vocabulary = corpus.consult(models.count_words, models.choose_vocabulary)
