@@ -73,7 +73,7 @@ def fit_detector(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
 
     distinct = [sum(row.distinct for row in patterns if row.kind == kind) for kind in range(len(KINDS))]
     turn = F.pmod(F.xxhash64("features"), F.lit(2**30)) / 2**30 * F.get(F.lit(distinct), "kind")
-    sample = examples.orderBy(turn, "features").limit(max_examples).collect()
+    sample = examples.where(turn < max_examples).orderBy(turn, "features").limit(max_examples).collect()
     kinds, votes, counts = _as_arrays(sample)
     features = np.array([row.features for row in sample] or np.empty((0, 1)), np.int64)
     targets = np.where(is_base[kinds], 1.0, labels.probability(kinds, votes))

@@ -63,7 +63,7 @@ class ShardedCorpus:
     def of(cls, docs: DataFrame, marked_ids: DataFrame | None = None) -> ShardedCorpus:
         """Choose the number of shards from the size of the texts. No result depends on it."""
         spark = docs.sparkSession
-        docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+        docs = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
         total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
         default = max(MIN_SHARD_BYTES, math.isqrt(MIN_TEXT_PER_PARCEL * total))
         needed = math.ceil(total / int(spark.conf.get(SHARD_BYTES_SETTING, str(default))))
