@@ -50,13 +50,15 @@ def reply_probability(prediction: Column) -> Column:
 
 def with_logged_scores(rows: DataFrame, calls: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     """Score rows from the log of calls to a hosted model. Only the last call for a ``seq`` counts."""
-    first_prediction = F.when(F.col("http_status") == HTTP_OK, member(F.col("_reply"), "predictions", 0))
-    replies = with_json(calls, "_reply", F.col("response")).withColumn("_prediction", first_prediction)
-    replies = replies.withColumn("probability", reply_probability(F.col("_prediction")))
-    call = F.struct("called_ts", "call_id", "probability", "model_version")
-    last_calls = replies.groupBy("seq").agg(F.max(call).alias("_call"))
-    prediction = Prediction(F.col("_call.probability"), F.col("_call.model_version"))
-    return with_scores(rows.join(last_calls, "seq", "left"), prediction, threshold).drop("_call")
+    good_reply = F.when(F.col("http_status") == HTTP_OK, F.col("response")).alias("response")
+    call = F.max(F.struct("called_ts", "call_id", good_reply, "model_version")).alias("call")
+    last_calls = calls.groupBy("seq").agg(call).where(F.col("call.response").isNotNull())
+    probability = reply_probability(member(F.col("reply"), "predictions", 0))
+    answers = with_json(last_calls, "reply", F.col("call.response")).select(
+        "seq", probability.alias("_probability"), F.col("call.model_version").alias("_version")
+    )
+    prediction = Prediction(F.col("_probability"), F.col("_version"))
+    return with_scores(rows.join(answers, "seq", "left"), prediction, threshold).drop("_probability", "_version")
 
 
 def decision_changes(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.functions.clock import instant
 from txrisk.models.scorers import Scorer, rules_only
 from txrisk.operators.contract import Contract
 from txrisk.operators.features import usable
@@ -34,14 +38,24 @@ def start_scoring(
     """
 
     def write(batch: DataFrame, staging: Staging) -> None:
+        valid = batch.where(is_valid())
+        prediction = scorer(valid)
+        scored = with_scores(valid, prediction, threshold).withColumn("processed_timestamp", instant(datetime.now(UTC)))
+
+        def write_if_any(table: Table, rows: DataFrame) -> None:
+            if not rows.isEmpty():
+                staging.add(table, rows)
+
         def write_scored() -> None:
-            valid = batch.where(is_valid())
-            archived = staging.add(outputs.archive, stamped(with_scores(valid, scorer(valid), threshold)))
-            # Alerts come from the written rows, since a hosted model need not answer the same way twice.
-            if archived.files:
+            archived = staging.add(outputs.archive, scored)
+            # A model is costly and need not answer the same way twice, so its alerts come from the written rows.
+            if prediction and archived.files:
                 staging.add(outputs.alerts, alert_rows(archived.table.read()))
 
-        run_together(batch.sparkSession, write_scored, lambda: staging.add(outputs.dead_letters, dead_letters(batch)))
+        writes = [write_scored, partial(write_if_any, outputs.dead_letters, dead_letters(batch))]
+        if prediction is None:
+            writes.append(partial(write_if_any, outputs.alerts, alert_rows(scored)))
+        run_together(batch.sparkSession, *writes)
 
     decoded = without_valid_payloads(decode(messages, contract))
     return start_feature_job(decoded, outputs.archive, write, options, memory)

@@ -34,8 +34,9 @@ ORDER = ("_role", "_turn", "seq")
 # What the store did with a row: gave it features, passed it on, or made it from the memory of a card that has left.
 SERVED, PASSED, HANDED_OVER = range(3)
 
-# A card is busy where it has more than one in this many rows of a slice. Its first row there summons its memory.
-BUSY_ONE_IN = 8
+# A card is busy in a slice of the input if it has more than the fair share of HEAVY_SLICES tasks, out of at least
+# MIN_TASKS. Its first row there summons its memory.
+MIN_TASKS = 16
 ORDINARY, BUSY, FIRST_BUSY = range(3)
 
 # Python pays for every column of every card, so a row travels as two arrays and a text that only the JVM reads.
@@ -86,6 +87,7 @@ def _routed(rows: DataFrame, card: Column) -> DataFrame:
     """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks."""
     spark = rows.sparkSession
     size, lanes = slice_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = HEAVY_SLICES * size // max(lanes, MIN_TASKS)
 
     @F.arrow_udf("tinyint")
     def busyness(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -93,10 +95,10 @@ def _routed(rows: DataFrame, card: Column) -> DataFrame:
         for batch in batches:
             held.append(batch.to_numpy())
             if sum(map(len, held)) >= size:
-                yield _busyness(np.concatenate(held), size // BUSY_ONE_IN)
+                yield _busyness(np.concatenate(held), limit)
                 held = []
         if held:
-            yield _busyness(np.concatenate(held), size // BUSY_ONE_IN)
+            yield _busyness(np.concatenate(held), limit)
 
     counters = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in (*ORDER, "event_ts")]
     measures = [F.when(card.isNotNull(), it).otherwise(0.0) for it in (*map(F.col, MEASURES), *spend_parts().values())]
