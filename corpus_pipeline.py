@@ -6,6 +6,7 @@ return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from txrisk.llm import bpe, jaccard_join, mixing, pii, quality_rules
 from txrisk.llm.corpus import load
 from txrisk.llm.queries import SOURCE_WEIGHTS, TOKENIZER_FILE
-from txrisk.session import materialize_step, release
+from txrisk.session import build_session, materialize_step, release
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="new folder for the tokenized mix")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.target)
