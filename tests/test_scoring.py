@@ -220,10 +220,11 @@ def test_a_wait_is_as_long_as_the_endpoint_asks(monkeypatch):
     assert waits == [7.0]
 
 
-def test_adjacent_refused_rows_cost_only_their_own_answers():
+@pytest.mark.parametrize("refusal", [400, 500])
+def test_adjacent_refused_rows_cost_only_their_own_answers(refusal):
     def picky(body):
         values = [row[0] for row in json.loads(body)["instances"]]
-        return 400 if {10, 11, 12} & set(values) else 200, json.dumps({"predictions": values})
+        return refusal if {10, 11, 12} & set(values) else 200, json.dumps({"predictions": values})
 
     answers = EndpointClient(picky, NO_WAITING).predict([(number,) for number in range(10_000)])
     assert [number for number, answer in enumerate(answers) if answer is None] == [10, 11, 12]

@@ -84,6 +84,7 @@ class EndpointClient:
         self._policy = policy
         self._failures = 0
         self._resting_until = 0.0
+        self._answered: tuple | None = None
 
     def predict(self, instances: Sequence[tuple]) -> list[str | None]:
         """Each instance's prediction as JSON text, or ``None``. Equal instances are sent only once."""
@@ -96,25 +97,28 @@ class EndpointClient:
     def _ask(self, instances: list[tuple]) -> dict[tuple, str]:
         if time.monotonic() < self._resting_until:
             return {}
-        status, body, _ = self._post(json.dumps({"instances": instances}).encode())
-        # An endpoint that refuses a row is up and well.
-        self._failures = 0 if status in (HTTPStatus.OK, *REFUSED_CONTENT) else self._failures + 1
+        status, body, _ = self._post(instances)
+        # An endpoint that only refuses some rows is up and well.
+        refused = status in REFUSED_CONTENT or (status == HTTPStatus.INTERNAL_SERVER_ERROR and self._is_up(instances))
+        self._failures = 0 if status == HTTPStatus.OK or refused else self._failures + 1
         if self._failures >= self._policy.max_failures:
             log.warning("the endpoint seems to be down, so the rules will score for %s s", self._policy.rest_s)
             self._resting_until = time.monotonic() + self._policy.rest_s
-        if status in REFUSED_CONTENT and len(instances) > 1:
+        if refused and len(instances) > 1:
             middle = len(instances) // 2
             return self._ask(instances[:middle]) | self._ask(instances[middle:])
         return _match_predictions(instances, body) if status == HTTPStatus.OK else {}
 
-    def _post(self, request: bytes) -> Reply:
+    def _is_up(self, instances: list[tuple]) -> bool:
+        """Tell a row that crashes the model from an outage, by asking for one that was or may be answered."""
+        probes = [self._answered] if self._answered else dict.fromkeys((instances[0], instances[-1]))
+        return any(self._send([probe]).status == HTTPStatus.OK for probe in probes)
+
+    def _post(self, instances: list[tuple]) -> Reply:
         """Retry throttled, failed and unanswered calls, waiting twice as long each time, or as long as was asked."""
         attempts_left, wait_s = self._policy.attempts, self._policy.first_wait_s
         while True:
-            try:
-                reply = Reply(*self._transport(request))
-            except Exception:
-                reply = Reply(None)
+            reply = self._send(instances)
             if reply.status != HTTPStatus.TOO_MANY_REQUESTS:
                 attempts_left -= 1
                 if attempts_left <= 0 or (reply.status and reply.status < HTTPStatus.INTERNAL_SERVER_ERROR):
@@ -122,6 +126,15 @@ class EndpointClient:
             time.sleep(max(reply.retry_after_s, wait_s * random.uniform(0.75, 1.0)))
             wait_s = min(2 * wait_s, self._policy.max_wait_s)
 
+    def _send(self, instances: list[tuple]) -> Reply:
+        try:
+            reply = Reply(*self._transport(json.dumps({"instances": instances}).encode()))
+        except Exception:
+            return Reply(None)
+        if reply.status == HTTPStatus.OK:
+            self._answered = instances[0]
+        return reply
+
 
 def hosted_prediction(transport: Transport, version: str, policy: CallPolicy | None = None) -> Prediction:
     """Score rows by calling an endpoint from the executors."""
