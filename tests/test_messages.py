@@ -14,6 +14,7 @@ from txrisk.operators import messages as ops
 from txrisk.operators.contract import Contract
 from txrisk.plans import ingest, ingest_sql
 from txrisk.sources import kafka
+from txrisk.sources.datasets import load_transactions
 
 
 def with_amount(text):
@@ -261,3 +262,10 @@ def test_records_for_a_topic_are_keyed_by_seq_and_name_their_reason(spark):
     notices = spark.createDataFrame([(1, b"", "bad_json"), (2, b"{}", None)], "seq long, payload binary, reason string")
     expected = [("1", b"", [{"key": "reason", "value": b"bad_json"}]), ("2", b"{}", None)]
     assert rows_of(kafka.keyed_by_seq(notices)) == expected
+
+
+def test_the_publishers_check_agrees_with_decoding(spark, data_dir):
+    encoded = ops.with_message(load_transactions(spark, data_dir), "test")
+    accepted = encoded.where(ops.is_deliverable(Contract.bundled()))
+    decoded = ops.decode(encoded.select("seq", "payload"), Contract.bundled())
+    assert rows_of(accepted, "seq") == rows_of(decoded.where(ops.is_valid()), "seq") != rows_of(encoded, "seq")

@@ -41,9 +41,9 @@ def publish(
     Repeating a ``write_id`` on a feed publishes nothing, and reports that.
     """
     counts = Observation()
-    encoded = ops.encode(transactions.orderBy("seq"), producer).withColumn("accepted", ops.is_deliverable(contract))
+    encoded = ops.with_message(transactions.orderBy("seq"), producer)
     tally = F.count_if("accepted").alias("published"), F.count_if(~F.col("accepted")).alias("discarded")
-    accepted = encoded.observe(counts, *tally).where("accepted")
+    accepted = encoded.withColumn("accepted", ops.is_deliverable(contract)).observe(counts, *tally).where("accepted")
     if kafka.is_topic(target):
         kafka.write_topic(kafka.to_records(accepted), target)
     else:

@@ -76,7 +76,12 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") -> DataFrame:
-    """Add the ``payload`` and ``attributes`` of each transaction's message. They are not checked here."""
+    """Write transactions as messages. They are not checked here; :func:`decode` tells which are valid."""
+    return with_message(transactions, producer, fraud_type).select(*MESSAGE.names)
+
+
+def with_message(transactions: DataFrame, producer: str, fraud_type: str = "none") -> DataFrame:
+    """Add the ``payload`` and ``attributes`` of each transaction's message."""
     location = F.struct(F.col("location_latitude").alias("latitude"), F.col("location_longitude").alias("longitude"))
     wire_form = F.struct(
         "transaction_id",
@@ -94,7 +99,7 @@ def encode(transactions: DataFrame, producer: str, fraud_type: str = "none") ->
 
 
 def is_deliverable(contract: Contract) -> Column:
-    """Whether :func:`decode` would find an encoded transaction valid.
+    """Whether :func:`decode` would find the result of :func:`with_message` valid.
 
     The payload is known to be one JSON object and the typed fields are at hand, so only the contract's rules and the
     four digits of the year are left to check.
