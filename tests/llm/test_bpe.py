@@ -34,11 +34,11 @@ def both(request):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join), max_size=12))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=25).map("".join), min_size=1))
 def test_any_texts_get_the_librarys_ids(both, texts):
     vocabulary, tokenizer = both
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    packed = vocabulary.encode(Texts.of(pa.array(texts, pa.string())))
+    [packed] = vocabulary.encode(Texts.of(pa.array(texts, pa.string())))
     assert packed.to_arrow().to_pylist() == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
     assert vocabulary.decode(packed) == [tokenizer.decode(ids, skip_special_tokens=False) for ids in expected]
 

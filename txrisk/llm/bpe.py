@@ -21,7 +21,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from txrisk.llm.arrays import list_array, offsets_of
+from txrisk.llm.arrays import list_array, offsets_of, stretches
 from txrisk.llm.merges import Merges
 from txrisk.llm.text import Columns, Texts, with_text_columns
 from txrisk.schemas import BINARY, INT, LONG, STRING, record
@@ -29,8 +29,9 @@ from txrisk.schemas import BINARY, INT, LONG, STRING, record
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 PACKED_ID = np.dtype("<u4")
 OUTPUTS = {"n_tokens": LONG, "token_ids": ArrayType(INT), "packed_ids": BINARY, "decoded": STRING}
-# Larger slices repeat more of their chunks, which are then encoded only once.
+# Larger slices repeat more of their chunks, which are then encoded only once. They are worked off in small steps.
 SLICE_BYTES = 2**23
+BYTES_AT_ONCE = 2**18
 # The first UTF-8 bytes of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -72,12 +73,17 @@ class Vocabulary:
             separator=b"" if settings["decoder"] else b" ",
         )
 
-    def encode(self, texts: Texts) -> Texts:
-        """The packed ids of each text."""
+    def encode(self, texts: Texts) -> Iterator[Texts]:
+        """The packed ids of each text, a few texts at a time."""
         cuts = np.flatnonzero(_is_chunk_start(texts))
         chunks = Texts(texts.data, np.append(cuts, len(texts.data))).to_arrow().dictionary_encode()
-        encoded = Texts.of(self._encode_chunks(chunks.dictionary).to_arrow().take(chunks.indices))
-        return Texts(encoded.data, encoded.offsets[np.searchsorted(cuts, texts.offsets)])
+        distinct, first_chunks = chunks.dictionary, np.searchsorted(cuts, texts.offsets)
+        steps = stretches(pc.binary_length(distinct).to_numpy(), BYTES_AT_ONCE)
+        encoded = pa.concat_arrays([distinct[:0], *(self._encode_chunks(distinct[step]).to_arrow() for step in steps)])
+        for part in stretches(texts.lengths, BYTES_AT_ONCE):
+            bounds = first_chunks[part.start : part.stop + 1]
+            ids = Texts.of(encoded.take(chunks.indices[bounds[0] : bounds[-1]]))
+            yield Texts(ids.data, ids.offsets[bounds - bounds[0]])
 
     def decode(self, packed: Texts) -> list[str]:
         """The text of each list of packed ids. Ids outside the vocabulary are skipped."""
@@ -118,8 +124,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: tuple[str, ...] = (
     gets its id. A null or empty text has no tokens.
     """
 
-    def compute(texts: Texts) -> Columns:
-        packed = vocabulary.encode(texts)
+    def as_columns(packed: Texts) -> Columns:
         counts = packed.lengths // PACKED_ID.itemsize
         columns = {
             "n_tokens": lambda: counts,
@@ -129,7 +134,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, outputs: tuple[str, ...] = (
         }
         return {name: columns[name]() for name in outputs}
 
-    return with_text_columns(docs, compute, record(**{name: OUTPUTS[name] for name in outputs}), "text", SLICE_BYTES)
+    added = record(**{name: OUTPUTS[name] for name in outputs})
+    return with_text_columns(docs, lambda texts: map(as_columns, vocabulary.encode(texts)), added, "text", SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

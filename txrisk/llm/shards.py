@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.llm.arrays import offsets_of
 from txrisk.llm.corpus import one_per_id
-from txrisk.llm.text import Columns, Texts
+from txrisk.llm.text import Columns, Texts, release_memory
 from txrisk.schemas import BINARY, INT, record
 
 SHARD_BYTES_SETTING = "spark.txrisk.llm.shardBytes"
@@ -82,6 +82,7 @@ class ShardedCorpus:
             shard = Shard(rows["shard"][0].as_py(), ids[docs], texts, np.isin(ids[docs], ids[is_mark]))
             received = (parcels.filter(pc.equal(parcels["turn"], turn)) for turn in range(consultations))
             tables = [pa.concat_tables(_unpack(part.sort_by("owner"))) for part in received]
+            release_memory()
             return pa.Table.from_pydict(work(shard, *tables), schema)
 
         rows = self.docs.fillna({"text": ""})
@@ -114,6 +115,7 @@ class ShardedCorpus:
             return {"shard": [shard.number] * len(owners), "owner": owners, "content": _pack(questions, sizes)}
 
         def reply(parcels: pa.Table) -> pa.Table:
+            release_memory()
             parcels = parcels.sort_by("shard")
             questions = _unpack(parcels)
             replies = _pack(pa.table(answer(pa.concat_tables(questions))), [len(part) for part in questions])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +22,7 @@ from txrisk.llm.arrays import owners_of, ranges, stretches
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -41,9 +43,9 @@ class Texts:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> Texts:
         """View a column of strings or bytes. Nulls become empty."""
+        if isinstance(column, pa.ChunkedArray):
+            column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
         array = column.cast(pa.large_binary()).fill_null(b"")
-        if isinstance(array, pa.ChunkedArray):
-            array = array.combine_chunks()
         _, offsets, data = array.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(array) + 1, 8 * array.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -113,7 +115,7 @@ class Words:
 
 def with_text_columns(
     rows: DataFrame,
-    compute: Callable[[Texts], Columns],
+    compute: Callable[[Texts], Columns | Iterator[Columns]],
     added: StructType,
     source: str = "text",
     slice_bytes: int = SLICE_BYTES,
@@ -121,14 +123,24 @@ def with_text_columns(
     """Add the columns that ``compute`` derives from the column ``source``, with one value for each text.
 
     Only that column goes to Python. ``compute`` gets whole texts of about ``slice_bytes`` together, which bounds its
-    memory whatever the size of Spark's batches.
+    memory whatever the size of Spark's batches. It may yield a large answer in consecutive parts.
     """
     schema = to_arrow_schema(added)
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in stretches(pc.binary_length(batch).fill_null(0).to_numpy(), slice_bytes):
-                yield pa.RecordBatch.from_pydict(compute(Texts.of(batch[part])), schema).to_struct_array()
+                answer = compute(Texts.of(batch[part]))
+                for columns in [answer] if isinstance(answer, Mapping) else answer:
+                    yield pa.RecordBatch.from_pydict(columns, schema).to_struct_array()
+            release_memory()
 
     computed = F.arrow_udf(by_slice, added)(F.col(source).cast("binary"))
     return rows.withColumns({name: computed[name] for name in added.names})
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
