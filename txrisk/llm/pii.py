@@ -15,11 +15,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from txrisk.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
+from txrisk.llm.pii_labelers import KINDS, LABELERS, MAY_HOLD_SPAN, Candidate, find_candidates
 from txrisk.llm.text import Columns, Texts, with_text_columns
 from txrisk.llm.weak_labels import LabelModel, SparseLogistic
 from txrisk.schemas import DOUBLE, INT, LONG, STRING, record
@@ -87,7 +88,7 @@ def with_spans(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     """
     detector = detector or fit_detector(docs)
     return with_text_columns(
-        docs, lambda texts: {"pii": [detector.spans(text) for text in _decoded(texts)]}, record(pii=ArrayType(SPAN))
+        docs, lambda texts: {"pii": [detector.spans(text) for text in _worth_searching(texts)]}, record(pii=ArrayType(SPAN))
     )
 
 
@@ -99,7 +100,7 @@ def redact(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     detector = detector or fit_detector(docs)
 
     def rewrite(texts: Texts) -> Columns:
-        return {"redacted": [_redacted(text, detector.spans(text)) for text in _decoded(texts)]}
+        return {"redacted": [_redacted(text, detector.spans(text)) for text in _worth_searching(texts)]}
 
     rewritten = with_text_columns(docs.select(F.struct("*").alias("row")), rewrite, record(redacted=STRING), "row.text")
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
@@ -108,8 +109,11 @@ def redact(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     return rewritten.select(row.alias("row")).select("row.*")
 
 
-def _decoded(texts: Texts) -> Iterator[str]:
-    return (text.decode(errors="replace") for text in texts.to_arrow().to_numpy(False))
+def _worth_searching(texts: Texts) -> Iterator[str]:
+    """Each text, or an empty one where a quick scan shows that it holds no span."""
+    column = texts.to_arrow()
+    promising = pc.if_else(pc.match_substring_regex(column, MAY_HOLD_SPAN.pattern), column, b"")
+    return (text.decode(errors="replace") for text in promising.to_numpy(False))
 
 
 def _features(candidate: Candidate) -> list[int]:
@@ -121,7 +125,7 @@ def _features(candidate: Candidate) -> list[int]:
 
 
 def _examples(texts: Texts) -> Columns:
-    by_text = map(find_candidates, _decoded(texts))
+    by_text = map(find_candidates, _worth_searching(texts))
     return {"examples": [[(it.kind, it.votes, _features(it)) for it in candidates] for candidates in by_text]}
 
 

@@ -12,8 +12,9 @@ CONTEXT_CHARACTERS = 48
 CONTEXT_WORDS = 3
 
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+")
+TITLE = r"(?:Dr|Mr|Mrs|Ms|Prof)\."
 # No shape spans lines, and a line that does not match this holds none.
-MAY_HOLD_SPAN = re.compile(r"[0-9@=:]|[A-Z][a-z]+\.? [A-Z][a-z]")
+MAY_HOLD_SPAN = re.compile(rf"[0-9@=:]|(?:[A-Z][a-z]+|{TITLE}) [A-Z][a-z]")
 
 # Words that mark a span, or a span beside them, as harmless.
 HARMLESS_WITHIN = frozenset(
@@ -156,7 +157,7 @@ KINDS = (
     Kind(
         "person",
         # A lookahead, so that each pair in a run of capitalized words is proposed.
-        re.compile(r"\b(?=((?:(?:Dr|Mr|Mrs|Ms|Prof)\. (?:[A-Z][a-z]{1,20} )?|[A-Z][a-z]{1,20} )[A-Z][a-z]{1,20})\b)"),
+        re.compile(rf"\b(?=((?:{TITLE} (?:[A-Z][a-z]+ )?|[A-Z][a-z]+ )[A-Z][a-z]+)\b)"),
         re.compile(r"(Dr|Frau|Herr|Mme|Mr|Mrs|Ms|Prof)\.? .*"),
         cues="author dear name named patient regards signed sincerely wrote",
         gazetteer=GIVEN_NAMES,
