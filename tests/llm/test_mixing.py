@@ -16,7 +16,7 @@ def weights_of(spark, **weights):
     return spark.createDataFrame(list(weights.items()), "source string, weight long")
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_repeat_by_code_point_with_null_last(spark):
     sources = ["b", None, "a", "Z", "src10", "src2", "🙂", "￿", "a"]
     weights = dict(cyclic_weights(documents(spark, ["x"] * len(sources), sources), (5, 2, 1)).collect())
     assert weights == {"Z": 5, "a": 2, "b": 1, "src10": 5, "src2": 2, "￿": 1, "🙂": 5, None: 2}

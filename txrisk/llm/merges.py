@@ -77,7 +77,7 @@ class Merges:
             if len(row):
                 parts[row, best] = self.products[lowest[~done]]
                 ranks[row, best] = self._rank(parts[row, best], parts[row, best + 1])
-                # Before the first part, the index wraps round to the word's end, which never has a rank.
+                # Before the first part, the index wraps to the word's end, which never has a rank.
                 ranks[row, best - 1] = self._rank(parts[row, best - 1], parts[row, best])
         return tokens, counts
 

@@ -61,7 +61,7 @@ class Detector:
 def fit_detector(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
     """Estimate reliabilities from all candidates, and train on at most ``max_examples`` distinct ones.
 
-    The kinds take turns in that sample, so that a rare one is not crowded out. The driver also gets one row for
+    The kinds take turns in that sample, so that a rare one is not crowded out. One row is also collected for
     each kind and pattern of votes, of which there are a few thousand at most.
     """
     found = with_text_columns(docs.select("text"), _examples, record(examples=ArrayType(EXAMPLE)))

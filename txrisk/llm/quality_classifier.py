@@ -25,7 +25,7 @@ def train(
     """Fit the network on a bounded, repeatable sample of the documents that have ``labels`` (``doc_id``, ``label``).
 
     The sample has at most ``max_examples`` documents, chosen by hash. A longer one than ``max_example_bytes`` gives
-    an excerpt from a random place, so the driver gets 32 MB at most by default. Labels other than 0 and 1 are
+    an excerpt from a random place, so at most 32 MB are collected by default. Labels other than 0 and 1 are
     ignored, and several for one document are averaged. Without any example, every score will be one half.
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
