@@ -31,6 +31,8 @@ StartingMemory = Callable[[], DataFrame]
 
 # ``turn`` and ``seq`` tell where the stream delivered a row, if it did, and ``write_id`` which micro-batch stored it.
 MEMORY = Layout(record(CARD_MEMORY, turn=LONG, seq=LONG, write_id=STRING))
+# The turns of remembered rows are counted from here, so that they lie before that of any live row.
+LONG_AGO = -(2**62)
 
 
 def start_feature_job(
@@ -80,7 +82,7 @@ def start_feature_job(
 def _as_arrivals(memory: DataFrame) -> DataFrame:
     """Order remembered rows newest first, so that none of them makes its card forget another."""
     role = F.when(F.col("is_last"), LAST_REMEMBERED).otherwise(REMEMBERED)
-    placed = {"_role": role, "_turn": -F.unix_micros("event_ts"), "seq": F.coalesce("seq", F.lit(0))}
+    placed = {"_role": role, "_turn": LONG_AGO - F.unix_micros("event_ts"), "seq": F.coalesce("seq", F.lit(0))}
     return memory.where(is_usable()).withColumns(placed).drop("is_last")
 
 

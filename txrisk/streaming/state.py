@@ -164,8 +164,6 @@ def _passed(rows: np.ndarray) -> pd.DataFrame:
 
 
 def _handed_over(card: str, counters: np.ndarray, measures: np.ndarray) -> pd.DataFrame:
-    """The memory in the order in which it arrived. A turn is kept only where the stream itself delivered the row."""
-    counters[counters[:, 0] != LIVE, 1] = np.iinfo(np.int64).min
     counters[:, 0], counters[-1, 0] = REMEMBERED, LAST_REMEMBERED
     return _emitted(HANDED_OVER, counters, measures, [json.dumps({"card_id": card})] * len(counters))
 
