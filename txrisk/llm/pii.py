@@ -87,9 +87,11 @@ def with_spans(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
     Without a ``detector``, one is fitted on ``docs``, which are then read twice. Spans of different kinds may overlap.
     """
     detector = detector or fit_detector(docs)
-    return with_text_columns(
-        docs, lambda texts: {"pii": [detector.spans(text) for text in _worth_searching(texts)]}, record(pii=ArrayType(SPAN))
-    )
+
+    def search(texts: Texts) -> Columns:
+        return {"pii": [detector.spans(text) for text in _worth_searching(texts)]}
+
+    return with_text_columns(docs, search, record(pii=ArrayType(SPAN)))
 
 
 def redact(docs: DataFrame, detector: Detector | None = None) -> DataFrame:
