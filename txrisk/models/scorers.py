@@ -20,7 +20,6 @@ from txrisk.models.store import ModelStore
 from txrisk.models.trees import MAX_NODES, ModelTooLargeError, TreeEnsemble
 from txrisk.operators.features import model_input
 from txrisk.operators.scoring import Prediction
-from txrisk.schemas import MODEL_INPUT
 
 log = logging.getLogger(__name__)
 
