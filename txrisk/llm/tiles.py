@@ -54,7 +54,9 @@ def link_tiles(
         roots = ids[_lowest_reachable(len(ids), first, second)]
         return pa.table({"id": ids, "n_links": n_links.astype(np.int64), "root": roots}).filter(n_links > 0)
 
-    return tiles.groupBy(*group, "low", "high").applyInArrow(summarize, LINK_SUMMARY)
+    # Left to itself, Spark would keep an earlier partitioning by group, with all tiles of a large one in one task.
+    tile = [*group, "low", "high"]
+    return tiles.repartition(*tile).groupBy(*tile).applyInArrow(summarize, LINK_SUMMARY)
 
 
 def with_classes(rows: DataFrame, key: Sequence[str], originals: DataFrame, links: DataFrame, own_id: str) -> DataFrame:
