@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import assert_matches_sql, rows_of
 from tests.llm.corpora import ODD_TEXTS, classes_of, documents, edited, prose, with_clashing_columns, words_of
 from txrisk.llm import queries
-from txrisk.llm.jaccard_join import drop_near_duplicates, overlap_counts, similarity_classes
+from txrisk.llm.jaccard_join import drop_near_duplicates, duplicate_classes, overlap_counts, similarity_classes
 from txrisk.llm.queries_sql import SHINGLE_CLASSES
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -28,6 +28,16 @@ def all_pairs(texts, width, threshold):
     return [(n, len(sets[n]), count, lowest, n == lowest) for n, (count, lowest) in classes.items()]
 
 
+def related_texts():
+    """Odd texts, exact and edited copies, a chain of overlapping excerpts, growing copies and short look-alikes."""
+    original, run = prose("original", 120), words_of(prose("run", 400, 10**6))
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords", "ünï", "Ünï", *[original] * 20]
+    texts += [edited(original, seed, seed % 4) for seed in range(60)]
+    texts += [" ".join(run[start : start + 150]) for start in range(240, 0, -6)]
+    texts += [f"{original} {prose(seed, seed)}" for seed in range(1, 40, 2)]
+    return texts + [prose(seed, 4 + seed % 9, vocabulary=12) for seed in range(80)]
+
+
 def test_the_sparse_product_equals_the_dense_one():
     random = np.random.default_rng(0)
     density = np.where(np.arange(9_000) % 3, 0.004, 0.4)
@@ -38,16 +48,17 @@ def test_the_sparse_product_equals_the_dense_one():
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, 0.9), (5, 0.8), (1, 0.5)])
 def test_classes_and_link_counts_equal_a_comparison_of_all_pairs(spark, tiny_shards, width, threshold):
-    original, run = prose("original", 120), words_of(prose("run", 400, 10**6))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords", "ünï", "Ünï", *[original] * 20]
-    texts += [edited(original, seed, seed % 4) for seed in range(60)]
-    texts += [" ".join(run[start : start + 150]) for start in range(240, 0, -6)]
-    texts += [f"{original} {prose(seed, seed)}" for seed in range(1, 40, 2)]
-    texts += [prose(seed, 4 + seed % 9, vocabulary=12) for seed in range(80)]
+    texts = related_texts()
     found = similarity_classes(documents(spark, texts), width, threshold, block_rows=16)
     assert rows_of(found) == all_pairs(texts, width, threshold)
 
 
+def test_classes_without_link_counts_equal_a_comparison_of_all_pairs(spark):
+    texts = related_texts()
+    found = duplicate_classes(documents(spark, texts), 5, 0.8, block_rows=4)
+    assert rows_of(found) == [(n, size, lowest, kept) for n, size, _, lowest, kept in all_pairs(texts, 5, 0.8)]
+
+
 def test_the_threshold_itself_links_and_so_do_very_long_texts(spark):
     run, long = words_of(prose(0, 102, 10**9)), prose(1, 600_000, 10**5)
     texts = [" ".join(run), " ".join(run[:92]), " ".join(run[11:]), long, edited(long, 0, 50)]

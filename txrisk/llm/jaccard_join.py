@@ -27,10 +27,10 @@ from txrisk.llm.arrays import list_array, offsets_of, owners_of, ranges, run_sta
 from txrisk.llm.corpus import one_per_id, split_by_ids, without_ids
 from txrisk.llm.shards import Shard, ShardedCorpus, totals_by_key
 from txrisk.llm.text import SLICE_BYTES, Columns, Texts, Words, with_text_columns
-from txrisk.llm.tiles import link_tiles, tiled, with_classes
+from txrisk.llm.tiles import connect, link_tiles, tiled, with_classes, with_components
 from txrisk.operators.skew import lookup
 from txrisk.schemas import BINARY, LONG, record
-from txrisk.session import materialize
+from txrisk.session import materialize, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -58,34 +58,62 @@ def similarity_classes(
     Returns for each ``doc_id`` its ``n_shingles``, ``n_links`` (other documents linked directly), ``component_id``
     (the lowest id that links lead to) and ``kept`` (whether that is its own).
     """
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    corpus = ShardedCorpus.of(docs)
-    frequencies = corpus.consult(partial(_count_shingles, words), totals_by_key)
-    profiles = materialize(corpus.map(partial(_profile, words, ratio), PROFILE, frequencies))
-    originals = materialize(
-        profiles.where(F.size("prefix") > 0)
-        .groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
-    )
-    residents = materialize(_with_homes(originals))
-    members = materialize(_members(residents, ratio))
-    load = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES))
+    join = _SelfJoin(docs, words, threshold, block_rows)
+    links = join.link(tiled(join.members, ["home"], join.load))
+    return with_classes(join.profiles, ["digest"], join.originals, links, "doc_id").drop("digest")
+
+
+def duplicate_classes(
+    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The result of :func:`similarity_classes` without ``n_links``.
 
-    needed, _ = split_by_ids(corpus.docs, residents.select(F.col("id").alias("doc_id")))
-    sets = with_text_columns(needed, partial(_packed_sets, words), record(shingles=BINARY))
-    tiles = tiled(members, ["home"], load).join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
-    links = link_tiles(tiles, ["home"], partial(_similar_pairs, ratio))
-    return with_classes(profiles.drop("prefix"), ["digest"], originals, links, "doc_id").drop("digest")
+    Counting links takes every pair of a group of near copies, whereas connecting it takes a few tiles for each block.
+    """
+    join = _SelfJoin(docs, words, threshold, block_rows)
+    components = connect(join.members, ["home"], join.load, join.link)
+    originals = join.originals.select("digest", "id")
+    return with_components(join.profiles, ["digest"], originals, components, "doc_id").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Keep one row, with all its columns, of each class: that of its lowest id. Rows without an id all stay."""
-    dropped = materialize(similarity_classes(docs, words, threshold).where(~F.col("kept")).select("doc_id"))
+    dropped = materialize(duplicate_classes(docs, words, threshold).where(~F.col("kept")).select("doc_id"))
     return without_ids(one_per_id(docs), dropped).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
+class _SelfJoin:
+    """The ``profiles`` of all documents, the ``originals`` of their distinct sets, and the ``members`` of each home.
+
+    ``load`` is the share of a block that a member fills.
+    """
+
+    def __init__(self, docs: DataFrame, words: int, threshold: float, block_rows: int):
+        if words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
+        corpus = ShardedCorpus.of(docs)
+        self._docs, self._words, self._ratio = corpus.docs, words, Fraction(threshold).limit_denominator(10**6)
+        frequencies = corpus.consult(partial(_count_shingles, words), totals_by_key)
+        profiles = materialize(corpus.map(partial(_profile, words, self._ratio), PROFILE, frequencies))
+        self.profiles = profiles.drop("prefix")
+        self.originals = materialize(
+            profiles.where(F.size("prefix") > 0)
+            .groupBy("digest", "n_shingles")
+            .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("prefix").alias("prefix"))
+        )
+        residents = materialize(_with_homes(self.originals))
+        self.members = materialize(_members(residents, self._ratio))
+        release(residents)
+        self.load = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_rows), F.col("n_shingles") / BLOCK_SHINGLES))
+
+    def link(self, tiles: DataFrame) -> DataFrame:
+        """Fetch the sets of the members in ``tiles``, and multiply the two blocks of each tile."""
+        needed, _ = split_by_ids(self._docs, tiles.select(F.col("id").alias("doc_id")))
+        sets = with_text_columns(needed, partial(_packed_sets, self._words), record(shingles=BINARY))
+        filled = tiles.join(sets.select(F.col("doc_id").alias("id"), "shingles"), "id")
+        return link_tiles(filled, ["home"], partial(_similar_pairs, self._ratio))
+
+
 def _shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     sets = []

@@ -1,7 +1,8 @@
 """What the similarity joins share: cutting a group of candidates into bounded tasks, and turning links into classes.
 
 A large group of near copies has a quadratic number of links. They are counted where they are found and never become
-rows: a task reports, for each of its members, how many links it saw and the lowest member that these lead to.
+rows: a task reports, for each of its members, how many links it saw and the lowest member that these lead to. Where
+only the classes matter, :func:`connect` does not even look for links between members that it has already connected.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from txrisk.schemas import LONG, record
 from txrisk.session import materialize
 
 LINK_SUMMARY = record(id=LONG, n_links=LONG, root=LONG)
+# In a ring of this many blocks, every two are neighbours.
+RING_BLOCKS = 3
 
 
 def tiled(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
@@ -27,12 +30,30 @@ def tiled(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
     A tile is a pair of blocks, ``low`` and ``high``. Any two members of a group are compared in exactly one tile, and
     a group that fits into one block is not copied at all. ``members`` are read more than once.
     """
-    large = members.groupBy(*group).agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    dealt = lookup(members, large, group, "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    copies = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return copies.withColumns(tile).drop("blocks", "other")
+    return _copied_to_tiles(_dealt(members, group, load), F.sequence(F.lit(0), F.col("blocks") - 1))
+
+
+def connect(
+    members: DataFrame, group: Sequence[str], load: Column, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``component_id`` of each ``id`` that has a link, exactly as if all tiles of :func:`tiled` had been compared.
+
+    ``link`` turns tiles into the result of :func:`link_tiles`. Each block first meets only itself and its two
+    neighbours in a ring, which connects a group of near copies in linear time. Then only the members that are still
+    outside their group's largest component meet all others.
+    """
+    dealt = _dealt(members, group, load)
+    ring = F.array(*(F.pmod(F.col("block") + step, F.col("blocks")) for step in (-1, 0, 1)))
+    found = _components(link(_copied_to_tiles(dealt, F.array_distinct(ring))))
+
+    large = dealt.where(F.col("blocks") > RING_BLOCKS).select(*members.columns)
+    if large.isEmpty():
+        return found
+    placed = materialize(large.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    open_tiles = _tiles_outside_cores(placed, group, load)
+    if open_tiles.isEmpty():
+        return found
+    return _components(link(open_tiles).select("id", "root").union(found))
 
 
 def link_tiles(
@@ -66,21 +87,56 @@ def with_classes(rows: DataFrame, key: Sequence[str], originals: DataFrame, link
     result of :func:`link_tiles` on those ids. Any other row is a class of its own.
     """
     links = materialize(links)
-    edges = links.where("id != root").select(F.col("id").alias("high"), F.col("root").alias("low"))
-    classes = (
-        originals.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
-        .join(connected_components(edges).toDF("id", "component_id"), "id", "left")
-        .select(
-            *key,
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
-        )
-    )
-    alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", own_id)}
-    classified = lookup(rows, classes, key, "left").withColumns(alone)
+    counted = originals.join(links.groupBy("id").agg(F.sum("n_links").alias("n_links")), "id", "left")
+    counted = counted.select(*key, "id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return with_components(rows, key, counted, _components(links), own_id).fillna({"n_links": 0})
+
+
+def with_components(
+    rows: DataFrame, key: Sequence[str], originals: DataFrame, components: DataFrame, own_id: str
+) -> DataFrame:
+    """Add ``component_id``, ``kept`` and the other columns of ``originals``, given their ``components``."""
+    classes = originals.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    classified = lookup(rows, classes.drop("id"), key, "left")
+    classified = classified.withColumn("component_id", F.coalesce("component_id", own_id))
     return classified.withColumn("kept", F.col(own_id) == F.col("component_id"))
 
 
+def _dealt(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+    """Add each member's ``block``, and the number of ``blocks`` in its group."""
+    large = members.groupBy(*group).agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
+    sized = lookup(members, large, group, "left").fillna({"blocks": 1})
+    return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+
+
+def _copied_to_tiles(dealt: DataFrame, others: Column) -> DataFrame:
+    """Copy each member to the tiles in which its block meets the blocks ``others``."""
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return dealt.withColumn("other", F.explode(others)).withColumns(tile).drop("blocks", "other")
+
+
+def _tiles_outside_cores(placed: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
+    """Tiles for all pairs of a group but those within its largest component, its core, which fills the last blocks."""
+    components = placed.groupBy(*group, "component_id").agg(F.sum(load).alias("load"))
+    plans = components.groupBy(*group).agg(
+        F.count("*").alias("components"),
+        F.max(F.struct("load", "component_id"))["component_id"].alias("core"),
+        F.ceil(F.max("load")).alias("core_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
+    )
+    planned = lookup(placed, materialize(plans.where("components > 1").drop("components")), group)
+    in_core, core, loose = F.col("component_id") == F.col("core"), F.col("core_blocks"), F.col("loose_blocks")
+    block = F.when(in_core, loose + F.pmod(F.xxhash64("id"), core)).otherwise(F.pmod(F.xxhash64("id"), loose))
+    others = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
+    tiles = _copied_to_tiles(planned.withColumn("block", block), others)
+    return tiles.drop("component_id", "core", "core_blocks", "loose_blocks")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.where("id != root").select(F.col("id").alias("high"), F.col("root").alias("low"))
+    return connected_components(edges).toDF("id", "component_id")
+
+
 def _lowest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hook the higher root of each link under the lower one, and shorten paths, until no link joins two roots."""
     roots = np.arange(count)
