@@ -104,7 +104,9 @@ def with_components(
 
 def _dealt(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
     """Add each member's ``block``, and the number of ``blocks`` in its group."""
-    large = members.groupBy(*group).agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1")
+    # Unlike a sum of doubles, a sum of decimals is the same however often and in whatever order it is computed.
+    blocks = F.ceil(F.sum(load.cast("decimal(11, 10)"))).cast("long")
+    large = members.groupBy(*group).agg(blocks.alias("blocks")).where("blocks > 1")
     sized = lookup(members, large, group, "left").fillna({"blocks": 1})
     return sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
 
