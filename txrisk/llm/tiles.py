@@ -20,8 +20,8 @@ from txrisk.schemas import LONG, record
 from txrisk.session import materialize
 
 LINK_SUMMARY = record(id=LONG, n_links=LONG, root=LONG)
-# In a ring of this many blocks, every two are neighbours.
-RING_BLOCKS = 3
+# Up to this many blocks, comparing all tiles of a group at once costs less than two passes. No result depends on it.
+FEW_BLOCKS = 8
 
 
 def tiled(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
@@ -38,15 +38,16 @@ def connect(
 ) -> DataFrame:
     """The ``component_id`` of each ``id`` that has a link, exactly as if all tiles of :func:`tiled` had been compared.
 
-    ``link`` turns tiles into the result of :func:`link_tiles`. Each block first meets only itself and its two
-    neighbours in a ring, which connects a group of near copies in linear time. Then only the members that are still
+    ``link`` turns tiles into the result of :func:`link_tiles`. Each block of a large group first meets only itself and
+    its two neighbours in a ring, which connects near copies in linear time. Then only the members that are still
     outside their group's largest component meet all others.
     """
-    dealt = _dealt(members, group, load)
+    dealt, is_large = _dealt(members, group, load), F.col("blocks") > FEW_BLOCKS
     ring = F.array(*(F.pmod(F.col("block") + step, F.col("blocks")) for step in (-1, 0, 1)))
-    found = _components(link(_copied_to_tiles(dealt, F.array_distinct(ring))))
+    met = F.when(is_large, ring).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    found = _components(link(_copied_to_tiles(dealt, met)))
 
-    large = dealt.where(F.col("blocks") > RING_BLOCKS).select(*members.columns)
+    large = dealt.where(is_large).select(*members.columns)
     if large.isEmpty():
         return found
     placed = materialize(large.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
