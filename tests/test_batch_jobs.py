@@ -28,10 +28,10 @@ from txrisk.operators.contract import Contract
 from txrisk.operators.scoring import Prediction
 from txrisk.plans.scratch import scratch_outputs, scratch_table
 from txrisk.schemas import CARD_FEATURES, MESSAGE
-from txrisk.session import materialize
+from txrisk.session import checkpoint_root, materialize
 from txrisk.sources import layouts
 from txrisk.sources.feed import Feed
-from txrisk.sources.storage import new_name
+from txrisk.sources.storage import Location, new_name
 from txrisk.sources.writes import append
 
 DAY = 86_400
@@ -226,6 +226,17 @@ def test_dead_letters_are_recovered_once_and_the_rest_stay_unchanged(spark):
         assert contents(rejected) == before[2:]
 
 
+def test_a_finished_job_leaves_no_copy_of_its_rows_in_the_shared_folder(spark):
+    outputs, valid = scratch_outputs(spark), scratch_table(spark, layouts.TRANSACTIONS)
+    sent = materialize(messages(spark, [event()]))
+    shared = Location.of(spark, checkpoint_root(spark))
+    before = shared.names()
+    message_jobs.route(sent, Contract.bundled(), valid, outputs.dead_letters)
+    message_jobs.rebuild(sent, Contract.bundled(), outputs)
+    assert shared.names() == before
+    assert sent.count() == valid.read().count() == outputs.archive.read().count() == 1
+
+
 def test_publishing_reports_what_it_discards(spark, tmp_path):
     feed = Feed.at(spark, tmp_path / "feed", MESSAGE)
     source = transactions(spark, [transaction(1), transaction(2, amount=0.0), transaction(3)])

@@ -14,7 +14,7 @@ from txrisk.operators.features import has_model_input, usable, with_card_feature
 from txrisk.operators.rules import FALLBACK_VERSION
 from txrisk.operators.scoring import FRAUD_THRESHOLD, Prediction, with_scores
 from txrisk.schemas import ARCHIVE_ROW
-from txrisk.session import materialize, run_together
+from txrisk.session import materialize, release, run_together, short_lived_scratch
 from txrisk.sources.layouts import alert_rows, stamped
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging, append, finish_writes, write_once
@@ -25,11 +25,12 @@ def score_table(transactions: DataFrame, prediction: Prediction | None = None) -
     return with_scores(with_card_features(usable(transactions)), prediction)
 
 
+@short_lived_scratch()
 def append_scored(scored: DataFrame, archive: Table, set_aside: Table, write_id: str | None = None) -> list[str]:
     """Append scored transactions, setting aside those that lack a required value. Returns the new files."""
 
     def stage(staging: Staging) -> list[str]:
-        complete, incomplete = _split_complete(scored, archive)
+        complete, incomplete = _split_complete(materialize(stamped(scored)), archive)
         added, _ = run_together(
             archive.spark, lambda: staging.add(archive, complete), lambda: staging.add(set_aside, incomplete)
         )
@@ -43,7 +44,8 @@ def merge_scored(scored: DataFrame, archive: Table, set_aside: Table) -> DataFra
 
     Returns each merged ``transaction_id`` with its ``outcome``, ``updated`` or ``inserted``.
     """
-    complete, incomplete = _split_complete(scored, archive)
+    rows = materialize(stamped(scored))
+    complete, incomplete = _split_complete(rows, archive)
     newest = materialize(last_deliveries(complete))
     ids = newest.select("transaction_id")
     finish_writes(archive)
@@ -59,6 +61,8 @@ def merge_scored(scored: DataFrame, archive: Table, set_aside: Table) -> DataFra
         )
 
     write_once(archive, stage)
+    release(rows)
+    release(newest)
     return outcomes
 
 
@@ -72,6 +76,7 @@ def awaits_model() -> Column:
     return ((F.col("model_version") == FALLBACK_VERSION) | F.isnull("fraud_probability")) & has_model_input()
 
 
+@short_lived_scratch()
 def rescore(archive: Table, alerts: Table, prediction: Prediction, threshold: float = FRAUD_THRESHOLD) -> list[str]:
     """Give a model's score to the rows that await one, and alert on those that become flagged, in a single write.
 
@@ -117,6 +122,5 @@ def compact(archive: Table, days: Iterable[date] | None = None) -> None:
     write_once(archive, stage)
 
 
-def _split_complete(scored: DataFrame, archive: Table) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(stamped(scored))
+def _split_complete(rows: DataFrame, archive: Table) -> tuple[DataFrame, DataFrame]:
     return rows.where(archive.layout.is_complete()), rows.where(~archive.layout.is_complete())

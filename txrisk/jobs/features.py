@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import SECOND, instant, shifted
 from txrisk.operators.features import FEATURE_INPUT, SPEND_WINDOW_S, usable, with_card_features
-from txrisk.session import materialize
+from txrisk.session import materialize, short_lived_scratch
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import replace
 
@@ -30,6 +30,7 @@ def features_for_days(transactions: DataFrame, first_day: date, last_day: date)
     return with_card_features(timeline).where(event_ts >= start)
 
 
+@short_lived_scratch()
 def backfill(transactions: DataFrame, features: Table, first_day: date, last_day: date) -> None:
     """Recompute the days from ``first_day`` to ``last_day``, both included, and leave all others untouched."""
     if last_day < first_day:

@@ -14,7 +14,7 @@ from txrisk.operators.contract import Contract
 from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.scoring import Prediction
 from txrisk.schemas import DELIVERY, MESSAGE
-from txrisk.session import materialize, release, run_together
+from txrisk.session import materialize, release, run_together, short_lived_scratch
 from txrisk.sources import kafka
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import Outputs, alert_rows, stamped
@@ -55,6 +55,7 @@ def publish(
     return publication
 
 
+@short_lived_scratch()
 def route(messages: DataFrame, contract: Contract, transactions: Table, dead_letters: Table) -> None:
     """Deliver each message to exactly one of two tables. A rerun replaces what these messages left there before."""
     decoded = _decode_once(messages, contract)
@@ -71,6 +72,7 @@ def route(messages: DataFrame, contract: Contract, transactions: Table, dead_let
     write_once(dead_letters, stage)
 
 
+@short_lived_scratch()
 def rebuild(messages: DataFrame, contract: Contract, outputs: Outputs, prediction: Prediction | None = None) -> None:
     """Score retained messages in event order, without redeliveries, into the three outputs.
 
@@ -97,6 +99,7 @@ def rebuild(messages: DataFrame, contract: Contract, outputs: Outputs, predictio
     write_once(outputs.archive, stage)
 
 
+@short_lived_scratch()
 def recover_dead_letters(dead_letters: Table, contract: Contract, recovered: Table) -> None:
     """Move the dead letters that meet another contract into a table of transactions. The rest stay as they are."""
 
