@@ -15,11 +15,14 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """One row for each id that is not null: that with the greatest ``content``. Unique ids cost no wide shuffle."""
+    """One row for each id that is not null: that with the greatest ``content``. Unique ids cost no wide shuffle.
+
+    Among equal contents, the greatest JSON form of the other columns wins, so a repeated task picks the same row.
+    """
     rows = rows.where(F.col(key).isNotNull())
     if not rows.groupBy(key).count().agg(F.max("count") > 1).first()[0]:
         return rows
-    best = F.max_by(F.struct("*"), F.struct(content))
+    best = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*").dropFields(content))))
     return rows.groupBy(key).agg(best.alias("best")).select("best.*")
 
 

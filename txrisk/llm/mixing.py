@@ -64,7 +64,8 @@ def allot(
     targets = _targets(ranges.select("source", "source_size").distinct(), weights, share, max_epochs)
     planned = lookup(keyed, ranges.join(targets, "source"), ["source", "range"])
 
-    ties = ["row.doc_id", "size", *([F.xxhash64("row.text")] if "text" in sized.columns else [])]
+    content = [F.to_json(F.col("row").dropFields("text")), *(["row.text"] if "text" in sized.columns else [])]
+    ties = ["row.doc_id", "size", F.xxhash64(*content)]
     in_range = Window.partitionBy("source", "range").orderBy("key", *ties).rowsBetween(Window.unboundedPreceding, 0)
     size, source_size, budget = F.col("size"), F.col("source_size"), F.round("target").cast("long")
     before = F.col("before_range") + F.sum("size").over(in_range) - size
