@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, plan_of, rows_of
 from txrisk.operators import skew
+from txrisk.operators.features import with_trailing_spend
 from txrisk.operators.running import RunningMax, RunningSum, with_running
 from txrisk.plans import archive, archive_sql, evaluation, evaluation_sql, ingest, monitoring, monitoring_sql, scoring
 
@@ -81,6 +82,13 @@ def test_results_do_not_depend_on_slicing(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("size", [500_000, 1_500_000])
+def test_more_transactions_get_more_tasks_and_not_larger_ones(spark, size):
+    columns = "id AS seq", "string(id % 5000) AS card_id", "timestamp_seconds(id) AS event_ts", "1D AS amount"
+    spend = with_trailing_spend(spark.range(size).selectExpr(*columns), {"1m": 60, "1h": 3600, "24h": 86_400})
+    assert size / spend.rdd.getNumPartitions() < 80_000
+
+
 def test_batch_scoring_is_one_shuffle_without_python(spark, data_dir):
     plan = plan_of(scoring.score_transactions(spark, data_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numeric import all_of
-from txrisk.operators.skew import SLICE, Sliced, slice_heavy_keys
+from txrisk.operators.skew import SLICE, Sliced, shuffled_by_size, slice_heavy_keys
 from txrisk.session import materialize
 
 
@@ -83,7 +83,7 @@ def running_columns(sliced: Sliced, aggregates: Mapping[str, Running]) -> tuple[
         name: running.combine(running.over(running.value, group, sliced.order), carried[name])
         for name, running in aggregates.items()
     }
-    return (rows.repartition(*group) if group else rows), columns
+    return (shuffled_by_size(rows, group, sliced.size) if group else rows), columns
 
 
 def _with_carried_in(sliced: Sliced, aggregates: Mapping[str, Running]) -> DataFrame:

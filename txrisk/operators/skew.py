@@ -8,6 +8,7 @@ done: every row is processed, and results are the same whichever keys it finds.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ SLICE_ROWS_SETTING = "spark.txrisk.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLED_PER_SLICE = 16
 HEAVY_SLICES = 2
+ROWS_PER_TASK = 250_000
 
 # These bound what is collected and shipped with tasks. A key that misses the list is processed whole, and holds
 # less than one in MAX_HEAVY_KEYS of the rows. Slices grow when more than MAX_CUTS of them would be needed.
@@ -40,7 +42,23 @@ def slice_rows(spark: SparkSession) -> int:
 
 def sample_by_slice(rows: DataFrame) -> DataFrame:
     """About ``SAMPLED_PER_SLICE`` rows out of every slice's worth."""
-    return rows.sample(min(1.0, SAMPLED_PER_SLICE / slice_rows(rows.sparkSession)), seed=0)
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
+
+def task_count(spark: SparkSession, size: int, rows_per_task: int) -> int:
+    """Enough tasks for ``size`` rows, and equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(size / rows_per_task / cores))
+
+
+def shuffled_by_size(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle by ``keys`` into tasks that share ``size`` rows of work, about ``ROWS_PER_TASK`` at most for each.
+
+    Spark would size them by their compressed input, which says little about what a chain of sorts holds in memory.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(task_count(rows.sparkSession, size, ROWS_PER_TASK), *keys)
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,13 +67,14 @@ class Sliced:
 
     Within a key, the slice number never falls along the order. Rows of all other keys have ``UNSLICED``. There are
     at most ``MAX_CUTS + MAX_HEAVY_KEYS`` pairs of heavy key and slice. If no key is heavy, the column is absent and
-    ``is_heavy`` is ``None``.
+    ``is_heavy`` is ``None``. ``size`` is the number of rows as the sample suggests it.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_heavy: Column | None
+    size: int
 
     @property
     def group(self) -> tuple[str, ...]:
@@ -73,12 +92,12 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     place = F.struct(_key_hash(keys).alias("_key"), *order)
     with cached(sample_by_slice(rows.select(place.alias("place")).select("place.*"))) as sample:
-        heavy = _most_sampled(sample)
+        heavy, size = _most_sampled(sample), round(sample.count() / _sampled_share(rows.sparkSession))
         cuts = _cut_points(sample, heavy, order) if heavy else []
     if not cuts:
-        return Sliced(rows, tuple(keys), tuple(order), None)
+        return Sliced(rows, tuple(keys), tuple(order), None, size)
     is_heavy = _is_among(_key_hash_sql(keys), heavy)
-    return Sliced(_with_slice(rows, F.when(is_heavy, place), cuts), tuple(keys), tuple(order), is_heavy)
+    return Sliced(_with_slice(rows, F.when(is_heavy, place), cuts), tuple(keys), tuple(order), is_heavy, size)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,6 +123,10 @@ def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, SAMPLED_PER_SLICE / slice_rows(spark))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.expr(_key_hash_sql(keys))
 
