@@ -168,3 +168,13 @@ def test_array_helpers_agree_with_a_plain_search(rows):
     (sums,), to_the_end = recall.recall(starts, times, 10, [values])
     assert sums.tolist() == expected
     assert to_the_end.tolist() == [found == len(rows) or starts[found] for found in forgotten_at]
+
+
+@pytest.mark.parametrize("size", [1, 2, 40, recall.FEW_ROWS, recall.FEW_ROWS + 1])
+def test_a_card_alone_recalls_what_it_does_among_others(size):
+    generator = np.random.default_rng(size)
+    times, values = np.arange(size) + generator.integers(-15, 15, size), generator.integers(0, 99, (size, 3)) * 1.0
+    values[0, 1] = 1e300
+    expected, to_the_end = recall.recall(np.arange(size) == 0, times, 10, values.T)
+    sums, is_remembered = recall.recall_card(times, 10, values)
+    assert (sums.tolist(), is_remembered.tolist()) == (np.column_stack(expected).tolist(), to_the_end.tolist())

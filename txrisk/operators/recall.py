@@ -11,6 +11,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# Up to this many rows of a card, comparing all pairs is quicker than the passes.
+FEW_ROWS = 128
+
 
 def group_ends(starts_group: np.ndarray) -> np.ndarray:
     """For each row, the index just past the end of its group."""
@@ -56,3 +59,14 @@ def recall(
     rows, ends = np.arange(len(times)), group_ends(starts_card)
     forgotten_at = first_above(times, rows + 1, ends, times + span)
     return [covering_sums(rows, forgotten_at, column, len(rows)) for column in values], forgotten_at == ends
+
+
+def recall_card(times: np.ndarray, span: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`recall` for a single card, with a line of finite ``values`` and of their sums for each row."""
+    rows = np.arange(len(times))
+    if len(rows) > FEW_ROWS:
+        sums, is_remembered = recall(rows == 0, times, span, values.T)
+        return np.column_stack(sums), is_remembered
+    has_arrived = rows[:, None] >= rows
+    remembers = has_arrived & ~np.logical_or.accumulate(has_arrived & (times[:, None] > times + span))
+    return np.einsum("ij,jk->ik", remembers, values), remembers[-1]

@@ -76,7 +76,7 @@ def start_feature_job(
         if heavy:
             write_once(heavy_memory, heavy.keep_memory)
 
-    return start_batches(through_state_store(rows, options.check_order), deliver, options)
+    return start_batches(through_state_store(rows, options), deliver, options)
 
 
 def _as_arrivals(memory: DataFrame) -> DataFrame:

@@ -7,18 +7,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from txrisk.operators.skew import task_count
 from txrisk.session import scratch_folder
 from txrisk.sources.feed import ROWS_PER_FILE, Feed
 from txrisk.sources.writes import append
 from txrisk.streaming.runner import StreamOptions
 
-# Even a small table is divided, so that state really passes from one micro-batch to the next.
-MIN_BATCHES = 2
+# Even a small table is divided, so that state really passes from one micro-batch to the next. A large one gets
+# more tasks and not more micro-batches: each of those visits the state of nearly every key again, and keys grow too.
+BATCHES = 2
 MAX_FILES = 100_000
 
 
 class Replay:
-    """A whole table as a stream in ``order``, with up to one file per core in each micro-batch.
+    """A whole table as a stream in ``order``, divided into ``BATCHES`` micro-batches.
 
     ``closed`` tells the readers of a time-ordered stream that the table is all there is.
     """
@@ -28,9 +30,8 @@ class Replay:
         self._order = order
         self._closed = closed
         self._spark = rows.sparkSession
-        self._cores = self._spark.sparkContext.defaultParallelism
         self._size = max(rows.count(), 1)
-        self._rows_per_file = max(self._size // MAX_FILES, min(ROWS_PER_FILE, math.ceil(self._size / MIN_BATCHES)))
+        self._rows_per_file = max(self._size // MAX_FILES, min(ROWS_PER_FILE, math.ceil(self._size / BATCHES)))
 
     def stream(self) -> DataFrame:
         """Copy the table to a new scratch feed, and read that."""
@@ -43,8 +44,9 @@ class Replay:
 
     def read(self, feed: Feed) -> DataFrame:
         """Stream a finished feed, such as one that an earlier job of this replay has filled."""
-        return feed.stream(max(1, min(self._cores, math.ceil(len(feed.files()) / MIN_BATCHES))))
+        return feed.stream(max(1, math.ceil(len(feed.files()) / BATCHES)))
 
     def options(self) -> StreamOptions:
-        """A new checkpoint, with a state partition for each core."""
-        return StreamOptions(scratch_folder(self._spark, "checkpoint"), partitions=self._cores)
+        """A new checkpoint, with enough state partitions that none gets more than a file's worth of a micro-batch."""
+        partitions = task_count(self._spark, self._size // BATCHES, self._rows_per_file)
+        return StreamOptions(scratch_folder(self._spark, "checkpoint"), partitions=partitions)

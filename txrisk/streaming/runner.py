@@ -46,6 +46,11 @@ class StreamOptions:
     check_order: bool = True
 
 
+def state_partitions(spark: SparkSession, options: StreamOptions) -> int:
+    """How many tasks share the state of a job that starts with these options."""
+    return options.partitions or int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def start_batches(
     stream: DataFrame, deliver: Callable[[DataFrame, str], None], options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
@@ -64,7 +69,7 @@ def start_batches(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with _starting, _setting(spark, PARTITIONS_SETTING, str(options.partitions or spark.conf.get(PARTITIONS_SETTING))):
+    with _starting, _setting(spark, PARTITIONS_SETTING, str(state_partitions(spark, options))):
         return writer.option("checkpointLocation", options.checkpoint).start()
 
 

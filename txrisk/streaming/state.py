@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, ByteType
 
 from txrisk.functions.reuse import computed_once
 from txrisk.operators.arrival import MEMORY_SPAN
 from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
-from txrisk.operators.recall import recall
+from txrisk.operators.recall import recall_card
 from txrisk.operators.skew import HEAVY_SLICES, slice_rows
-from txrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
-from txrisk.streaming.runner import OutOfOrderError
+from txrisk.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from txrisk.streaming.runner import OutOfOrderError, StreamOptions, state_partitions
 
 # Rows that only restore a card's memory come before live ones, and its last position comes last among them.
 REMEMBERED, LAST_REMEMBERED, LIVE, SUMMONS = range(4)
@@ -35,35 +35,45 @@ ORDER = ("_role", "_turn", "seq")
 SERVED, PASSED, HANDED_OVER = range(3)
 
 # A card is busy in a slice of the input if it has more than the fair share of HEAVY_SLICES tasks, out of at least
-# MIN_TASKS. Its first row there summons its memory.
+# MIN_TASKS and at most MAX_TASKS, beyond which a short burst would do. Its first row there summons its memory.
 MIN_TASKS = 16
+MAX_TASKS = 2_000
 ORDINARY, BUSY, FIRST_BUSY = range(3)
 
-# Python pays for every column of every card, so a row travels as two arrays and a text that only the JVM reads.
-#   Going in: the ORDER and the event time; the MEASURES and the PARTS of the row's spend.
-#   Coming out: the outcome and the counters of the visit before; that visit's MEASURES and the sums of the PARTS.
+# Python pays for every column of every card that goes in, and for every element of an array that comes out.
+#   Going in: one string of bytes. It starts with the NUMBERS, which are the ORDER and the event time, then the MEASURES
+#   and the PARTS of the row's spend. The rest is the row as a text that only the JVM reads.
+#   Coming out: the outcome, the COUNTERS and MEASURES of the visit before, the sums of the PARTS, and that text.
 MEASURES = ("location_latitude", "location_longitude", "amount")
 COUNTERS = (*ORDER, "at")
-PACKED = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), row=STRING)
+NUMBERS = np.dtype([("counters", np.int64, len(COUNTERS)), ("measures", float, len(MEASURES) + len(PARTS))])
+MARKED = record(busyness=ByteType(), numbers=BINARY)
+EMITTED = record(
+    outcome=LONG,
+    **{f"previous_{name}": LONG for name in COUNTERS},
+    **{f"previous_{name}": DOUBLE for name in MEASURES},
+    **dict.fromkeys(PARTS, DOUBLE),
+    row=BINARY,
+)
+EMITTED_COLUMNS = pd.Index(EMITTED.names)
 STATE = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), has_left=BOOLEAN)
 CARD_PREFIX = "card:"
 LONGEST_TEXT = {"maxStringLen": str(2**31 - 1)}
 
 
-def through_state_store(rows: DataFrame, check_order: bool) -> DataFrame:
+def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
     """Add ``_outcome``, and ``prev_seq`` and the card features for the rows that were ``SERVED``.
 
     ``rows`` have the columns of ``ORDER``. Remembered rows that the store absorbs are not returned.
     """
     times = [field.name for field in rows.schema.fields if field.dataType == TIMESTAMP]
     plain = rows.withColumns({name: F.unix_micros(name) for name in times})
-    by_key = _routed(plain, F.when(is_usable(), F.col("card_id"))).groupBy("key")
-    on_key = partial(_on_key, HEAVY_SLICES * slice_rows(rows.sparkSession), check_order)
-    stored = by_key.applyInPandasWithState(on_key, PACKED, STATE, "append", GroupStateTimeout.NoTimeout)
+    lanes = state_partitions(rows.sparkSession, options)
+    by_key = _routed(plain, F.when(is_usable(), F.col("card_id")), lanes).groupBy("key")
+    on_key = partial(_on_key, HEAVY_SLICES * slice_rows(rows.sparkSession), options.check_order)
+    stored = by_key.applyInPandasWithState(on_key, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout)
 
-    outcome = F.col("counters")[0]
-    visit = {name: F.get("counters", 1 + index) for index, name in enumerate(COUNTERS)}
-    visit |= {name: F.get("measures", index) for index, name in enumerate(MEASURES)}
+    outcome, visit = F.col("outcome"), {name: F.col(f"previous_{name}") for name in (*COUNTERS, *MEASURES)}
     handed_over = {**visit, "event_ts": visit["at"]}
 
     def restored(name: str) -> Column:
@@ -74,47 +84,52 @@ def through_state_store(rows: DataFrame, check_order: bool) -> DataFrame:
 
     names = {"at": "at", "seq": "seq", "location_latitude": "latitude", "location_longitude": "longitude"}
     hop = hop_from(F.when(visit["_role"] >= 0, F.struct(*(visit[name].alias(field) for name, field in names.items()))))
-    spend = spend_columns({part: F.get("measures", len(MEASURES) + index) for index, part in enumerate(PARTS)})
+    spend = spend_columns({part: F.col(part) for part in PARTS})
     features = {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
-    return computed_once(stored, "row", F.from_json("row", plain.schema, LONGEST_TEXT)).select(
+    return computed_once(stored, "row", F.from_json(F.col("row").cast(STRING), plain.schema, LONGEST_TEXT)).select(
         *map(restored, rows.columns),
         *(F.when(outcome == SERVED, value).alias(name) for name, value in features.items()),
         outcome.alias("_outcome"),
     )
 
 
-def _routed(rows: DataFrame, card: Column) -> DataFrame:
+def _routed(rows: DataFrame, card: Column, lanes: int) -> DataFrame:
     """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks."""
-    spark = rows.sparkSession
-    size, lanes = slice_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = HEAVY_SLICES * size // max(lanes, MIN_TASKS)
+    size = slice_rows(rows.sparkSession)
+    limit = HEAVY_SLICES * size // min(max(lanes, MIN_TASKS), MAX_TASKS)
 
-    @F.arrow_udf("tinyint")
-    def busyness(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held: list[np.ndarray] = []
+    @F.arrow_udf(MARKED)
+    def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held: list[pa.Array] = []
         for batch in batches:
-            held.append(batch.to_numpy())
+            held.append(batch)
             if sum(map(len, held)) >= size:
-                yield _busyness(np.concatenate(held), limit)
+                yield _marked(pa.concat_arrays(held), limit)
                 held = []
         if held:
-            yield _busyness(np.concatenate(held), limit)
+            yield _marked(pa.concat_arrays(held), limit)
 
     counters = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in (*ORDER, "event_ts")]
     measures = [F.when(card.isNotNull(), it).otherwise(0.0) for it in (*map(F.col, MEASURES), *spend_parts().values())]
     packed = rows.select(
         F.concat(F.lit(CARD_PREFIX), card).alias("card"),
-        busyness(F.xxhash64(card)).alias("busyness"),
+        marked(F.struct(F.xxhash64(card), *counters, *measures)).alias("marked"),
         F.pmod(F.xxhash64(*counters), F.lit(lanes)).cast("string").alias("lane"),
-        F.array(*counters).alias("counters"),
-        F.array(*measures).alias("measures"),
-        F.to_json(F.struct("*")).alias("row"),
+        F.to_json(F.struct("*")).cast("binary").alias("row"),
     )
-    own_key = F.coalesce(F.when(F.col("busyness") == ORDINARY, F.col("card")), "lane")
-    summons_key = F.when(F.col("busyness") == FIRST_BUSY, F.col("card"))
+    own_key = F.coalesce(F.when(F.col("marked.busyness") == ORDINARY, F.col("card")), "lane")
+    summons_key = F.when(F.col("marked.busyness") == FIRST_BUSY, F.col("card"))
     sent = packed.select("*", F.posexplode(F.array_compact(F.array(own_key, summons_key))).alias("is_summons", "key"))
-    as_summons = F.when(F.col("is_summons") == 1, F.array_repeat(F.lit(SUMMONS).cast("long"), len(COUNTERS)))
-    return sent.select("key", F.coalesce(as_summons, "counters").alias("counters"), "measures", "row")
+    as_summons = F.when(F.col("is_summons") == 1, F.lit(np.full(1, SUMMONS, NUMBERS).tobytes()))
+    return sent.select("key", F.coalesce(as_summons, F.concat("marked.numbers", "row")).alias("packed"))
+
+
+def _marked(rows: pa.StructArray, limit: int) -> pa.StructArray:
+    """How busy the card is whose hash comes first in each row, and the row's other fields as ``NUMBERS``."""
+    cards, *fields = (field.to_numpy().view(np.int64) for field in rows.flatten())
+    buffers = [None, pa.py_buffer(np.column_stack(fields).tobytes())]
+    numbers = pa.Array.from_buffers(pa.binary(NUMBERS.itemsize), len(rows), buffers)
+    return pa.StructArray.from_arrays([_busyness(cards, limit), numbers.cast(pa.binary())], MARKED.names)
 
 
 def _busyness(cards: np.ndarray, limit: int) -> pa.Array:
@@ -129,10 +144,11 @@ def _on_key(
 ) -> Iterator[pd.DataFrame]:
     """Serve one card's new rows from its memory, or pass rows on."""
     if not key[0].startswith(CARD_PREFIX):
-        yield from (_passed(chunk["row"].to_numpy()) for chunk in chunks)
+        yield from (_passed(chunk.to_numpy()[:, -1]) for chunk in chunks)
         return
-    card, arrived = key[0].removeprefix(CARD_PREFIX), np.concatenate([chunk.to_numpy()[:, -3:] for chunk in chunks])
-    counters, measures, rows = np.stack(arrived[:, 0]), np.stack(arrived[:, 1]), arrived[:, 2]
+    card, rows = key[0].removeprefix(CARD_PREFIX), np.concatenate([chunk.to_numpy()[:, -1] for chunk in chunks])
+    numbers = np.frombuffer(b"".join([row[: NUMBERS.itemsize] for row in rows]), NUMBERS)
+    counters, measures = numbers["counters"], numbers["measures"]
     order = np.lexsort(counters.T[len(ORDER) - 1 :: -1])[: np.count_nonzero(counters[:, 0] != SUMMONS)]
     kept_counters, kept_measures, has_left = state.getOption or ([], [], False)
     kept_counters = np.array(kept_counters, np.int64).reshape(-1, counters.shape[1])
@@ -146,30 +162,37 @@ def _on_key(
         return
 
     known = len(kept_counters)
-    counters, measures = np.vstack([kept_counters, counters[order]]), np.vstack([kept_measures, measures[order]])
+    counters = np.concatenate([kept_counters, counters[order]])
+    measures = np.concatenate([kept_measures, measures[order]])
     if check_order and known and counters[known, :-1].tolist() < counters[known - 1, :-1].tolist():
         raise OutOfOrderError(f"card {card} got seq {counters[known, 2]} after seq {counters[known - 1, 2]}")
-    starts_card = np.arange(len(counters)) == 0
-    sums, is_remembered = recall(starts_card, counters[:, -1], MEMORY_SPAN, measures.T[len(MEASURES) :])
+    sums, is_remembered = recall_card(counters[:, -1], MEMORY_SPAN, measures[:, len(MEASURES) :])
     state.update((counters[is_remembered].ravel().tolist(), measures[is_remembered].ravel().tolist(), False))
 
     live = known + np.flatnonzero(counters[known:, 0] == LIVE)
-    visits_before = np.where(starts_card[live, None], -1, counters[live - 1])
-    results = np.column_stack([measures[live - 1, : len(MEASURES)], *(values[live] for values in sums)])
-    yield _emitted(SERVED, visits_before, results, rows[order][live - known])
+    if len(live):
+        visits_before = np.where(live[:, None] == 0, -1, counters[live - 1])
+        results = np.concatenate([measures[live - 1, : len(MEASURES)], sums[live]], axis=1)
+        yield _emitted(SERVED, visits_before, results, _texts(rows[order[live - known]]))
+
+
+def _texts(rows: np.ndarray) -> list[bytes]:
+    return [row[NUMBERS.itemsize :] for row in rows]
 
 
 def _passed(rows: np.ndarray) -> pd.DataFrame:
-    return _emitted(PASSED, np.empty((len(rows), 0), np.int64), np.empty((len(rows), 0)), rows)
+    return _emitted(PASSED, None, None, _texts(rows))
 
 
 def _handed_over(card: str, counters: np.ndarray, measures: np.ndarray) -> pd.DataFrame:
     counters[:, 0], counters[-1, 0] = REMEMBERED, LAST_REMEMBERED
-    return _emitted(HANDED_OVER, counters, measures, [json.dumps({"card_id": card})] * len(counters))
+    return _emitted(HANDED_OVER, counters, measures, [json.dumps({"card_id": card}).encode()] * len(counters))
 
 
-def _emitted(outcome: int, counters: np.ndarray, measures: np.ndarray, rows: np.ndarray | list[str]) -> pd.DataFrame:
-    table = np.empty((len(rows), len(PACKED)), object)
-    table[:, 0] = np.fromiter(np.column_stack([np.full(len(rows), outcome), counters]), object, len(rows))
-    table[:, 1], table[:, 2] = np.fromiter(measures, object, len(rows)), rows
-    return pd.DataFrame(table, columns=PACKED.names, dtype=object)
+def _emitted(
+    outcome: int, counters: np.ndarray | None, measures: np.ndarray | None, texts: list[bytes]
+) -> pd.DataFrame:
+    """Rows of ``EMITTED`` as a single block of objects, which is the frame that pandas makes and joins fastest."""
+    table, split = np.empty((len(texts), len(EMITTED_COLUMNS)), object), 1 + len(COUNTERS)
+    table[:, 0], table[:, 1:split], table[:, split:-1], table[:, -1] = outcome, counters, measures, texts
+    return pd.DataFrame(table, columns=EMITTED_COLUMNS, dtype=object, copy=False)
