@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, transaction, transactions
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from txrisk import schemas
 from txrisk.models import endpoint, scorers, trees
 from txrisk.models.endpoint import CallPolicy, EndpointClient, HttpTransport, hosted_prediction
@@ -276,3 +276,18 @@ def test_http_transport_posts_json_and_reports_refusals(monkeypatch):
     assert transport(b"{}") == (429, b"later", 3.0)
     assert sent == [("POST", b"{}", "Bearer made-up", 1)]
     assert "made-up" not in repr(transport)
+
+
+def test_the_answers_of_a_long_log_of_calls_are_not_broadcast(spark):
+    size, features = 3_000_000, [f"double(id) AS {name}" for name in schemas.MODEL_INPUT.names]
+    # The replies are made up for the test.
+    calls = spark.range(size).selectExpr(
+        "id AS call_id",
+        "id AS seq",
+        "timestamp_seconds(id) AS called_ts",
+        "'hosted' AS model_version",
+        "200 AS http_status",
+        "to_json(named_struct('predictions', array(1 / (id + 1)))) AS response",
+    )
+    scored = with_logged_scores(spark.range(size).selectExpr("id AS seq", *features), calls)
+    assert "Broadcast" not in plan_of(scored)

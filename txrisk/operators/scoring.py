@@ -58,7 +58,9 @@ def with_logged_scores(rows: DataFrame, calls: DataFrame, threshold: float = FRA
         "seq", probability.alias("_probability"), F.col("call.model_version").alias("_version")
     )
     prediction = Prediction(F.col("_probability"), F.col("_version"))
-    return with_scores(rows.join(answers, "seq", "left"), prediction, threshold).drop("_probability", "_version")
+    # Spark takes what is left of a parsed variant for far smaller than it is, and would broadcast every answer.
+    answered = rows.join(answers.hint("merge"), "seq", "left")
+    return with_scores(answered, prediction, threshold).drop("_probability", "_version")
 
 
 def decision_changes(
