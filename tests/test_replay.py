@@ -66,3 +66,11 @@ def test_a_card_is_busy_by_the_number_of_state_partitions_of_its_job(spark, opti
     start_enriching(feed.stream(), scores, replace(options, partitions=24)).awaitTermination()
     assert rows_of(scores.read(), "seq", *CARD_FEATURES.names) == features_as_listed(rows)
     assert set(rows_of(spark.read.parquet(f"{options.checkpoint}/heavy-cards"), "card_id")) == {(CARD,)}
+
+
+@pytest.mark.usefixtures("tiny_files")
+def test_a_trained_model_serves_many_files_in_two_micro_batches(spark, small_data_dir, batch_counts):
+    columns = ["seq", *CARD_FEATURES.names]
+    sql = f"SELECT {', '.join(columns)} FROM ({streams_sql.FEATURED_MESSAGES}) WHERE ingest_ts >= '2025-03-12'"
+    assert_matches_sql(streams.train_and_serve(spark, small_data_dir).select(columns), sql, small_data_dir)
+    assert batch_counts() == [2]
