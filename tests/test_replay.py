@@ -26,6 +26,9 @@ STATEMENTS = {
     "stream_event_order_features": streams_sql.HELD_FEATURES,
     "stream_rolling_features": streams_sql.LIVE_SPEND,
 }
+WITH_CARD_STATE = [
+    "stream_model_swap",
+]
 
 
 @pytest.fixture
@@ -35,8 +38,8 @@ def tiny_files(monkeypatch):
 
 
 @pytest.fixture
-def batch_counts(monkeypatch):
-    """Tells how many micro-batches with rows each job of the test has run."""
+def jobs(monkeypatch):
+    """The streaming jobs that the test has started."""
     jobs, start = [], DataStreamWriter.start
 
     def recorded(writer):
@@ -44,9 +47,21 @@ def batch_counts(monkeypatch):
         return jobs[-1]
 
     monkeypatch.setattr(DataStreamWriter, "start", recorded)
+    return jobs
+
+
+@pytest.fixture
+def batch_counts(jobs):
+    """Tells how many micro-batches with rows each job of the test has run."""
     return lambda: [sum(progress.numInputRows > 0 for progress in job.recentProgress) for job in jobs]
 
 
+@pytest.fixture
+def state_visits(jobs):
+    """Tells how many state rows each micro-batch of the test's last job has visited."""
+    return lambda: [progress.stateOperators[0].numRowsUpdated for progress in jobs[-1].recentProgress]
+
+
 @pytest.mark.usefixtures("tiny_files")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_more_files_do_not_make_more_micro_batches(spark, small_data_dir, batch_counts, name):
@@ -77,3 +92,13 @@ def test_a_trained_model_serves_many_files_in_two_micro_batches(spark, small_dat
     sql = f"SELECT {', '.join(columns)} FROM ({streams_sql.FEATURED_MESSAGES}) WHERE ingest_ts >= '2025-03-12'"
     assert_matches_sql(streams.train_and_serve(spark, small_data_dir).select(columns), sql, small_data_dir)
     assert batch_counts() == [2]
+
+
+def test_a_longer_table_gets_more_card_groups(spark):
+    assert [replay.Replay(spark.range(size)).options().card_groups for size in (10, 160_000, 1_600_000)] == [4, 40, 400]
+
+
+@pytest.mark.parametrize("name", WITH_CARD_STATE)
+def test_state_is_visited_once_per_group_and_not_per_card(spark, small_data_dir, state_visits, name):
+    assert_matches_sql(getattr(streams, name)(spark, small_data_dir), STATEMENTS[name], small_data_dir)
+    assert 0 < max(state_visits()) <= 4

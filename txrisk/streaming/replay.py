@@ -17,6 +17,7 @@ from txrisk.streaming.runner import StreamOptions
 # more tasks and not more micro-batches: each of those visits the state of nearly every key again, and keys grow too.
 BATCHES = 2
 MAX_FILES = 100_000
+ROWS_PER_CARD_GROUP = 2_000
 
 
 class Replay:
@@ -47,6 +48,13 @@ class Replay:
         return feed.stream(max(1, math.ceil(len(feed.files()) / BATCHES)))
 
     def options(self) -> StreamOptions:
-        """A new checkpoint, with enough state partitions that none gets more than a file's worth of a micro-batch."""
-        partitions = task_count(self._spark, self._size // BATCHES, self._rows_per_file)
-        return StreamOptions(scratch_folder(self._spark, "checkpoint"), partitions=partitions)
+        """A new checkpoint, with enough state partitions that none gets more than a file's worth of a micro-batch.
+
+        Cards share their state rows in groups, whose number grows with the table so that their size does not.
+        """
+        batch_size = self._size // BATCHES
+        return StreamOptions(
+            scratch_folder(self._spark, "checkpoint"),
+            partitions=task_count(self._spark, batch_size, self._rows_per_file),
+            card_groups=task_count(self._spark, batch_size, ROWS_PER_CARD_GROUP),
+        )

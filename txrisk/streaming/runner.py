@@ -38,12 +38,16 @@ class StreamOptions:
     Without an ``interval``, such as ``"1 second"``, the job works off what has arrived and stops. Its state is divided
     into ``partitions`` for the life of the checkpoint, by default the session's number of shuffle partitions. A job
     that needs its stream in order fails if a micro-batch goes backwards, unless ``check_order`` is off.
+
+    Each card has a state row of its own, which suits a live job. ``card_groups`` makes the cards share that many rows,
+    also for the life of the checkpoint. That is several times faster where each micro-batch touches most cards.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
     check_order: bool = True
+    card_groups: int | None = None
 
 
 def state_partitions(spark: SparkSession, options: StreamOptions) -> int:
@@ -104,8 +108,14 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def _job_id(spark: SparkSession, options: StreamOptions) -> str:
-    """An id that lasts as long as the checkpoint, since batch numbers start again with a new one."""
+    """An id that lasts as long as the checkpoint, since batch numbers start again with a new one.
+
+    Other card groups than the checkpoint began with are refused, because cards would not find their memory.
+    """
     folder = Location.of(spark, options.checkpoint)
     if not (folder / IDENTITY_FILE).exists():
-        folder.add_text(IDENTITY_FILE, json.dumps({"id": uuid.uuid4().hex}))
-    return json.loads((folder / IDENTITY_FILE).read_text())["id"]
+        folder.add_text(IDENTITY_FILE, json.dumps({"id": uuid.uuid4().hex, "card_groups": options.card_groups}))
+    job = json.loads((folder / IDENTITY_FILE).read_text())
+    if job.get("card_groups") != options.card_groups:
+        raise ValueError(f"{folder} was started with card_groups={job.get('card_groups')}, not {options.card_groups}")
+    return job["id"]

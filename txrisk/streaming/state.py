@@ -3,12 +3,15 @@
 A card that is too busy for one task leaves the store. That is noticed where its rows are read, before any shuffle, or
 when its memory has grown too large. Its rows are then spread over all tasks and passed on without features, and the
 store gives up what it remembered of the card, once. :mod:`txrisk.streaming.card_state` takes it from there.
+
+Visiting a state row costs a call to Python, which is far more than the work on a card's few rows. So a job whose
+micro-batches touch most cards anyway, as those of a backlog do, can have a group of cards share each state row.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql.types import ArrayType, ByteType
 from txrisk.functions.reuse import computed_once
 from txrisk.operators.arrival import MEMORY_SPAN
 from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns, spend_parts
-from txrisk.operators.recall import recall_card
+from txrisk.operators.recall import recall, recall_card
 from txrisk.operators.skew import HEAVY_SLICES, slice_rows
 from txrisk.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
 from txrisk.streaming.runner import OutOfOrderError, StreamOptions, state_partitions
@@ -57,7 +60,10 @@ EMITTED = record(
 )
 EMITTED_COLUMNS = pd.Index(EMITTED.names)
 STATE = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), has_left=BOOLEAN)
+# How many rows each card of a group remembers, none if it has left, and the NUMBERS of those rows card by card.
+GROUP_STATE = record(cards=ArrayType(STRING), sizes=ArrayType(LONG), numbers=BINARY)
 CARD_PREFIX = "card:"
+GROUP_PREFIX = "group:"
 LONGEST_TEXT = {"maxStringLen": str(2**31 - 1)}
 
 
@@ -69,9 +75,10 @@ def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
     times = [field.name for field in rows.schema.fields if field.dataType == TIMESTAMP]
     plain = rows.withColumns({name: F.unix_micros(name) for name in times})
     lanes = state_partitions(rows.sparkSession, options)
-    by_key = _routed(plain, F.when(is_usable(), F.col("card_id")), lanes).groupBy("key")
-    on_key = partial(_on_key, HEAVY_SLICES * slice_rows(rows.sparkSession), options.check_order)
-    stored = by_key.applyInPandasWithState(on_key, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout)
+    by_key = _routed(plain, F.when(is_usable(), F.col("card_id")), lanes, options.card_groups).groupBy("key")
+    serve, state = (_on_group, GROUP_STATE) if options.card_groups else (_on_key, STATE)
+    on_key = partial(serve, HEAVY_SLICES * slice_rows(rows.sparkSession), options.check_order)
+    stored = by_key.applyInPandasWithState(on_key, EMITTED, state, "append", GroupStateTimeout.NoTimeout)
 
     outcome, visit = F.col("outcome"), {name: F.col(f"previous_{name}") for name in (*COUNTERS, *MEASURES)}
     handed_over = {**visit, "event_ts": visit["at"]}
@@ -93,8 +100,11 @@ def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
     )
 
 
-def _routed(rows: DataFrame, card: Column, lanes: int) -> DataFrame:
-    """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks."""
+def _routed(rows: DataFrame, card: Column, lanes: int, groups: int | None) -> DataFrame:
+    """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks.
+
+    With ``groups``, the cards share that many keys, and a row's card goes beside it.
+    """
     size = slice_rows(rows.sparkSession)
     limit = HEAVY_SLICES * size // min(max(lanes, MIN_TASKS), MAX_TASKS)
 
@@ -111,17 +121,20 @@ def _routed(rows: DataFrame, card: Column, lanes: int) -> DataFrame:
 
     counters = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in (*ORDER, "event_ts")]
     measures = [F.when(card.isNotNull(), it).otherwise(0.0) for it in (*map(F.col, MEASURES), *spend_parts().values())]
+    prefix, owner = (GROUP_PREFIX, F.pmod(F.xxhash64(card), F.lit(groups))) if groups else (CARD_PREFIX, card)
     packed = rows.select(
-        F.concat(F.lit(CARD_PREFIX), card).alias("card"),
+        card.alias("card"),
+        F.when(card.isNotNull(), F.concat(F.lit(prefix), owner.cast("string"))).alias("card_key"),
         marked(F.struct(F.xxhash64(card), *counters, *measures)).alias("marked"),
         F.pmod(F.xxhash64(*counters), F.lit(lanes)).cast("string").alias("lane"),
         F.to_json(F.struct("*")).cast("binary").alias("row"),
     )
-    own_key = F.coalesce(F.when(F.col("marked.busyness") == ORDINARY, F.col("card")), "lane")
-    summons_key = F.when(F.col("marked.busyness") == FIRST_BUSY, F.col("card"))
+    own_key = F.coalesce(F.when(F.col("marked.busyness") == ORDINARY, F.col("card_key")), "lane")
+    summons_key = F.when(F.col("marked.busyness") == FIRST_BUSY, F.col("card_key"))
     sent = packed.select("*", F.posexplode(F.array_compact(F.array(own_key, summons_key))).alias("is_summons", "key"))
     as_summons = F.when(F.col("is_summons") == 1, F.lit(np.full(1, SUMMONS, NUMBERS).tobytes()))
-    return sent.select("key", F.coalesce(as_summons, F.concat("marked.numbers", "row")).alias("packed"))
+    address = ("key", "card") if groups else ("key",)
+    return sent.select(*address, F.coalesce(as_summons, F.concat("marked.numbers", "row")).alias("packed"))
 
 
 def _marked(rows: pa.StructArray, limit: int) -> pa.StructArray:
@@ -147,7 +160,7 @@ def _on_key(
         yield from (_passed(chunk.to_numpy()[:, -1]) for chunk in chunks)
         return
     card, rows = key[0].removeprefix(CARD_PREFIX), np.concatenate([chunk.to_numpy()[:, -1] for chunk in chunks])
-    numbers = np.frombuffer(b"".join([row[: NUMBERS.itemsize] for row in rows]), NUMBERS)
+    numbers = _numbers(rows)
     counters, measures = numbers["counters"], numbers["measures"]
     order = np.lexsort(counters.T[len(ORDER) - 1 :: -1])[: np.count_nonzero(counters[:, 0] != SUMMONS)]
     kept_counters, kept_measures, has_left = state.getOption or ([], [], False)
@@ -164,8 +177,8 @@ def _on_key(
     known = len(kept_counters)
     counters = np.concatenate([kept_counters, counters[order]])
     measures = np.concatenate([kept_measures, measures[order]])
-    if check_order and known and counters[known, :-1].tolist() < counters[known - 1, :-1].tolist():
-        raise OutOfOrderError(f"card {card} got seq {counters[known, 2]} after seq {counters[known - 1, 2]}")
+    if check_order and known:
+        _check_order(card, counters[known - 1].tolist(), counters[known].tolist())
     sums, is_remembered = recall_card(counters[:, -1], MEMORY_SPAN, measures[:, len(MEASURES) :])
     state.update((counters[is_remembered].ravel().tolist(), measures[is_remembered].ravel().tolist(), False))
 
@@ -176,6 +189,62 @@ def _on_key(
         yield _emitted(SERVED, visits_before, results, _texts(rows[order[live - known]]))
 
 
+def _on_group(
+    max_memory: int, check_order: bool, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Do what :func:`_on_key` does for one card, for all the cards of a group at once."""
+    if not key[0].startswith(GROUP_PREFIX):
+        yield from (_passed(chunk["packed"].to_numpy()) for chunk in chunks)
+        return
+    names, rows = np.concatenate([chunk.to_numpy()[:, -2:] for chunk in chunks]).T
+    known_cards, known_sizes, kept = state.getOption or ([], [], b"")
+    cards = {card: number for number, card in enumerate(known_cards)}
+    new_owners = np.array([cards.setdefault(name, len(cards)) for name in names])
+    cards, sizes = list(cards), np.array(known_sizes, np.int64)
+    new, kept, kept_owners = _numbers(rows), np.frombuffer(kept, NUMBERS), np.repeat(np.arange(len(sizes)), sizes)
+
+    has_left = np.zeros(len(cards), bool)
+    has_left[: len(sizes)] = sizes == 0
+    has_left[np.intersect1d(np.flatnonzero(sizes > max_memory), new_owners)] = True
+    has_left[new_owners[new["counters"][:, 0] == SUMMONS]] = True
+    if has_left.any():
+        yield _passed(rows[has_left[new_owners] & (new["counters"][:, 0] != SUMMONS)])
+        for owner in np.unique(kept_owners[has_left[kept_owners]]):
+            memory = kept[kept_owners == owner]
+            yield _handed_over(cards[owner], memory["counters"], memory["measures"])
+
+    # Line up the cards that stay, each with its memory and then its new rows. A remembered row has no source.
+    order = np.lexsort(new["counters"].T[len(ORDER) - 1 :: -1])
+    owners = np.concatenate([kept_owners, new_owners[order]])
+    lined_up = np.argsort(owners, kind="stable")
+    lined_up = lined_up[~has_left[owners[lined_up]]]
+    owners, sources = owners[lined_up], np.concatenate([np.full(len(kept), -1), order])[lined_up]
+    numbers = np.concatenate([kept, new[order]])[lined_up]
+    counters, measures, starts_card = numbers["counters"], numbers["measures"], np.diff(owners, prepend=-1) != 0
+    if check_order:
+        for first in 1 + np.flatnonzero((sources[:-1] < 0) & (sources[1:] >= 0) & ~starts_card[1:]):
+            _check_order(cards[owners[first]], counters[first - 1].tolist(), counters[first].tolist())
+    sums, is_remembered = recall(starts_card, counters[:, -1], MEMORY_SPAN, measures[:, len(MEASURES) :].T)
+    sizes = np.bincount(owners[is_remembered], minlength=len(cards))
+    state.update((cards, sizes.tolist(), numbers[is_remembered].tobytes()))
+
+    live = np.flatnonzero((sources >= 0) & (counters[:, 0] == LIVE))
+    if len(live):
+        visits_before = np.where(starts_card[live, None], -1, counters[live - 1])
+        results = np.column_stack([measures[live - 1, : len(MEASURES)], *(part[live] for part in sums)])
+        yield _emitted(SERVED, visits_before, results, _texts(rows[sources[live]]))
+
+
+def _check_order(card: str, last: Sequence[int], following: Sequence[int]) -> None:
+    """Fail if a card's first new row belongs before the last one that it had. Both are given by their ``COUNTERS``."""
+    if following[: len(ORDER)] < last[: len(ORDER)]:
+        raise OutOfOrderError(f"card {card} got seq {following[2]} after seq {last[2]}")
+
+
+def _numbers(rows: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join([row[: NUMBERS.itemsize] for row in rows]), NUMBERS)
+
+
 def _texts(rows: np.ndarray) -> list[bytes]:
     return [row[NUMBERS.itemsize :] for row in rows]
 
