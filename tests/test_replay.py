@@ -28,6 +28,7 @@ STATEMENTS = {
 }
 WITH_CARD_STATE = [
     "stream_model_swap",
+    "stream_dedup_transactions",
 ]
 
 
