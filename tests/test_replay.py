@@ -29,6 +29,7 @@ STATEMENTS = {
 WITH_CARD_STATE = [
     "stream_model_swap",
     "stream_dedup_transactions",
+    "stream_fraud_volume_alert",
 ]
 
 
