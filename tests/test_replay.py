@@ -89,11 +89,12 @@ def test_a_card_is_busy_by_the_number_of_state_partitions_of_its_job(spark, opti
 
 
 @pytest.mark.usefixtures("tiny_files")
-def test_a_trained_model_serves_many_files_in_two_micro_batches(spark, small_data_dir, batch_counts):
+def test_a_trained_model_serves_many_files_in_two_micro_batches(spark, small_data_dir, batch_counts, state_visits):
     columns = ["seq", *CARD_FEATURES.names]
     sql = f"SELECT {', '.join(columns)} FROM ({streams_sql.FEATURED_MESSAGES}) WHERE ingest_ts >= '2025-03-12'"
     assert_matches_sql(streams.train_and_serve(spark, small_data_dir).select(columns), sql, small_data_dir)
     assert batch_counts() == [2]
+    assert 0 < max(state_visits()) <= 4
 
 
 def test_a_longer_table_gets_more_card_groups(spark):
