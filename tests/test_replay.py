@@ -30,6 +30,7 @@ WITH_CARD_STATE = [
     "stream_model_swap",
     "stream_dedup_transactions",
     "stream_fraud_volume_alert",
+    "stream_warm_start",
 ]
 
 
@@ -105,3 +106,8 @@ def test_a_longer_table_gets_more_card_groups(spark):
 def test_state_is_visited_once_per_group_and_not_per_card(spark, small_data_dir, state_visits, name):
     assert_matches_sql(getattr(streams, name)(spark, small_data_dir), STATEMENTS[name], small_data_dir)
     assert 0 < max(state_visits()) <= 4
+
+
+def test_a_long_history_spreads_the_state_of_a_short_table(spark):
+    options = replay.Replay(spark.range(10)).options(remembered=2_000_000 - 5)
+    assert (options.partitions, options.card_groups) == (20, 1_000)

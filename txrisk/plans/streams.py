@@ -117,7 +117,8 @@ def stream_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of a new stream whose cards start with the memory that the archive left them."""
     history = usable(load(spark, data_dir, "tx_archive"))
-    featured = _replay_enriching(spark, data_dir, memory=lambda: memory_from_archive(history))
+    size = history.count()
+    featured = _replay_enriching(spark, data_dir, memory=lambda: memory_from_archive(history), remembered=size)
     return featured.select("seq", "card_id", *CARD_FEATURES.names)
 
 
@@ -219,10 +220,14 @@ def _replay_transactions(
 
 
 def _replay_enriching(
-    spark: SparkSession, data_dir: str, scorer: Scorer = rules_only, memory: StartingMemory | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scorer: Scorer = rules_only,
+    memory: StartingMemory | None = None,
+    remembered: int = 0,
 ) -> DataFrame:
     replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
-    scoring.start_enriching(replay.stream(), scores, replay.options(), scorer, memory).awaitTermination()
+    scoring.start_enriching(replay.stream(), scores, replay.options(remembered), scorer, memory).awaitTermination()
     return scores.read()
 
 

@@ -47,14 +47,15 @@ class Replay:
         """Stream a finished feed, such as one that an earlier job of this replay has filled."""
         return feed.stream(max(1, math.ceil(len(feed.files()) / BATCHES)))
 
-    def options(self) -> StreamOptions:
+    def options(self, remembered: int = 0) -> StreamOptions:
         """A new checkpoint, with enough state partitions that none gets more than a file's worth of a micro-batch.
 
-        Cards share their state rows in groups, whose number grows with the table so that their size does not.
+        Cards share their state rows in groups, whose number grows with the table so that their size does not. Up to
+        ``remembered`` rows of starting memory come with the first micro-batch, and count towards both numbers.
         """
-        batch_size = self._size // BATCHES
+        batch_size = self._size // BATCHES + remembered
         return StreamOptions(
             scratch_folder(self._spark, "checkpoint"),
-            partitions=task_count(self._spark, batch_size, self._rows_per_file),
+            partitions=task_count(self._spark, batch_size, max(self._rows_per_file, ROWS_PER_FILE)),
             card_groups=task_count(self._spark, batch_size, ROWS_PER_CARD_GROUP),
         )
