@@ -31,6 +31,7 @@ WITH_CARD_STATE = [
     "stream_dedup_transactions",
     "stream_fraud_volume_alert",
     "stream_warm_start",
+    "stream_event_order_features",
 ]
 
 
