@@ -32,6 +32,7 @@ WITH_CARD_STATE = [
     "stream_fraud_volume_alert",
     "stream_warm_start",
     "stream_event_order_features",
+    "stream_rolling_features",
 ]
 
 
