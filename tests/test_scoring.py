@@ -291,3 +291,16 @@ def test_the_answers_of_a_long_log_of_calls_are_not_broadcast(spark):
     )
     scored = with_logged_scores(spark.range(size).selectExpr("id AS seq", *features), calls)
     assert "Broadcast" not in plan_of(scored)
+
+
+@pytest.mark.parametrize("depth", [0, 1, trees.SHALLOW_DEPTH, trees.SHALLOW_DEPTH + 1])
+def test_many_rows_at_once_get_the_scores_of_a_few_at_a_time(depth):
+    draw, inner = np.random.default_rng(depth), 2**depth - 1
+    splits, thresholds = draw.integers(0, 4, inner).tolist(), draw.integers(2, 8, inner).tolist()
+    if depth > 1:
+        thresholds[5] = None
+    model = TreeEnsemble([Tree(splits, thresholds, draw.normal(size=inner + 1).tolist())] * 2)
+    matrix = draw.integers(0, 10, (2 * trees.MANY_ROWS, 4)).astype(float)
+    matrix[7, 2] = math.nan
+    in_pieces = np.concatenate([model.predict(piece) for piece in np.array_split(matrix, 8)])
+    np.testing.assert_array_equal(model.predict(matrix), in_pieces)

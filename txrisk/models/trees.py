@@ -16,6 +16,9 @@ FEATURE_COUNT = len(MODEL_INPUT)
 
 # A model travels to every executor, so its size is checked first. This allows about 100 MB.
 MAX_NODES = 3_000_000
+# Up to this depth, and from this many rows on, testing every node on whole columns beats walking each row down.
+SHALLOW_DEPTH = 6
+MANY_ROWS = 2_000
 
 
 class ModelTooLargeError(ValueError):
@@ -57,12 +60,11 @@ class TreeEnsemble:
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The sum over the trees that :meth:`predict` is made from."""
-        values = np.ascontiguousarray(features, dtype=float).ravel()
-        row_starts = np.arange(len(features)) * FEATURE_COUNT
+        columns = np.ascontiguousarray(np.transpose(features), dtype=float)
         usable = np.isfinite(features).all(axis=1) & bool(self._walks)
         log_odds = np.where(usable, 0.0, np.nan)
         for walk in self._walks:
-            log_odds += walk.leaves(values, row_starts)
+            log_odds += walk.leaves(columns)
         return log_odds
 
 
@@ -83,9 +85,21 @@ class _Walk:
             if value is not None and math.isfinite(value):
                 self._value[inner + leaf] = value
 
-    def leaves(self, values: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-        node = np.zeros_like(row_starts)
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
+        """The value that each row ends at. ``columns`` has a line for each feature."""
+        by_columns = self._depth <= SHALLOW_DEPTH and columns.shape[1] >= MANY_ROWS
+        return self._value.take(self._ends_below(0, columns) if by_columns else self._walked(columns))
+
+    def _ends_below(self, node: int, columns: np.ndarray) -> np.ndarray | np.int8:
+        if self._left[node] == node:
+            return np.int8(node)
+        left, right = self._ends_below(2 * node + 1, columns), self._ends_below(2 * node + 2, columns)
+        return left + (columns[self._feature[node]] >= self._threshold[node]).view(np.int8) * (right - left)
+
+    def _walked(self, columns: np.ndarray) -> np.ndarray:
+        rows = np.arange(columns.shape[1])
+        node, column_starts = np.zeros_like(rows), self._feature * len(rows)
         for _ in range(self._depth):
-            goes_right = values.take(row_starts + self._feature.take(node)) >= self._threshold.take(node)
+            goes_right = columns.take(column_starts.take(node) + rows) >= self._threshold.take(node)
             node = self._left.take(node) + goes_right
-        return self._value.take(node)
+        return node

@@ -10,6 +10,7 @@ operator instead, and its memory lies in a table that is spread over the cluster
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from txrisk.operators.arrival import remembered, with_arrival_features
 from txrisk.operators.features import is_usable
 from txrisk.operators.skew import lookup
 from txrisk.schemas import CARD_FEATURES, CARD_MEMORY, LONG, STRING, record
-from txrisk.session import materialize
+from txrisk.session import materialize, run_together
 from txrisk.sources.feed import without_heartbeats
 from txrisk.sources.tables import Layout, Table
 from txrisk.sources.writes import Staging, finish_writes, write_once
@@ -71,10 +72,12 @@ def start_feature_job(
         def write_featured(staging: Staging) -> None:
             write(served.union(heavy.featured(options.check_order).select(*columns)) if heavy else served, staging)
 
-        if count:
-            write_once(journal, write_featured, write_id)
+        write_outputs = partial(write_once, journal, write_featured, write_id)
         if heavy:
-            write_once(heavy_memory, heavy.keep_memory)
+            _, kept = run_together(batch.sparkSession, write_outputs, heavy.kept)
+            write_once(heavy_memory, partial(heavy.keep_memory, kept))
+        elif count:
+            write_outputs()
 
     return start_batches(through_state_store(rows, options), deliver, options)
 
@@ -107,20 +110,30 @@ class _HeavyBatch:
 
     def featured(self, check_order: bool) -> DataFrame:
         """The live rows with their features."""
+
+        def compute() -> DataFrame:
+            return materialize(with_arrival_features(self._timeline, ORDER).where(F.col("_role") == LIVE))
+
+        return run_together(self._timeline.sparkSession, compute, self._check_order)[0] if check_order else compute()
+
+    def _check_order(self) -> None:
         is_live, place = F.col("_role") == LIVE, F.struct("turn", "seq")
         ends = F.max(F.when(~is_live, place)).alias("last"), F.min(F.when(is_live, place)).alias("next")
-        wrong = check_order and self._timeline.groupBy("card_id").agg(*ends).where("next < last").first()
+        wrong = self._timeline.groupBy("card_id").agg(*ends).where("next < last").first()
         if wrong:
             raise OutOfOrderError(f"card {wrong.card_id} got seq {wrong.next.seq} after seq {wrong.last.seq}")
-        return materialize(with_arrival_features(self._timeline, ORDER).where(is_live))
 
-    def keep_memory(self, staging: Staging) -> None:
-        """Replace the memory of the batch's cards. Other cards of the same files move to files of their own."""
-        timeline, is_done = self._timeline, F.col("write_id") == self._write_id
-        done = timeline.where(is_done).select("card_id").distinct()
+    def kept(self) -> DataFrame:
+        """What the batch's cards remember after it. Nothing is stored yet, so this need not wait for the outputs."""
+        timeline = self._timeline
+        done = timeline.where(F.col("write_id") == self._write_id).select("card_id").distinct()
         if not done.isEmpty():
             timeline = materialize(lookup(timeline, done, ["card_id"], "left_anti"))
-        kept = remembered(timeline, ORDER).withColumn("write_id", F.lit(self._write_id))
+        return materialize(MEMORY.conform(remembered(timeline, ORDER).withColumn("write_id", F.lit(self._write_id))))
+
+    def keep_memory(self, kept: DataFrame, staging: Staging) -> None:
+        """Make ``kept`` the memory of the batch's cards. Other cards of the same files move to files of their own."""
+        is_done = F.col("write_id") == self._write_id
         staging.add(self._memory, kept, replacing=self._files)
         unchanged = self._stored.where(F.isnull("continues") | (F.col("continues") & is_done))
         if not unchanged.isEmpty():

@@ -6,21 +6,23 @@ store gives up what it remembered of the card, once. :mod:`txrisk.streaming.card
 
 Visiting a state row costs a call to Python, which is far more than the work on a card's few rows. So a job whose
 micro-batches touch most cards anyway, as those of a backlog do, can have a group of cards share each state row.
+Rows then pass the shuffle and the store in bundles, so that neither Spark nor Python handles them one by one there.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, ByteType
+from pyspark.sql.types import ArrayType, ByteType, StructType
 
 from txrisk.functions.reuse import computed_once
 from txrisk.operators.arrival import MEMORY_SPAN
@@ -28,6 +30,7 @@ from txrisk.operators.features import PARTS, hop_from, is_usable, spend_columns,
 from txrisk.operators.recall import recall, recall_card
 from txrisk.operators.skew import HEAVY_SLICES, slice_rows
 from txrisk.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
+from txrisk.streaming.bundles import LONGEST_TEXT, Bundling
 from txrisk.streaming.runner import OutOfOrderError, StreamOptions, state_partitions
 
 # Rows that only restore a card's memory come before live ones, and its last position comes last among them.
@@ -62,9 +65,10 @@ EMITTED_COLUMNS = pd.Index(EMITTED.names)
 STATE = record(counters=ArrayType(LONG), measures=ArrayType(DOUBLE), has_left=BOOLEAN)
 # How many rows each card of a group remembers, none if it has left, and the NUMBERS of those rows card by card.
 GROUP_STATE = record(cards=ArrayType(STRING), sizes=ArrayType(LONG), numbers=BINARY)
+# A group emits its rows as one Arrow batch of EMITTED, with a struct in place of the text.
+EMITTED_BATCH = record(batch=BINARY)
 CARD_PREFIX = "card:"
 GROUP_PREFIX = "group:"
-LONGEST_TEXT = {"maxStringLen": str(2**31 - 1)}
 
 
 def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
@@ -74,11 +78,8 @@ def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
     """
     times = [field.name for field in rows.schema.fields if field.dataType == TIMESTAMP]
     plain = rows.withColumns({name: F.unix_micros(name) for name in times})
-    lanes = state_partitions(rows.sparkSession, options)
-    by_key = _routed(plain, F.when(is_usable(), F.col("card_id")), lanes, options.card_groups).groupBy("key")
-    serve, state = (_on_group, GROUP_STATE) if options.card_groups else (_on_key, STATE)
-    on_key = partial(serve, HEAVY_SLICES * slice_rows(rows.sparkSession), options.check_order)
-    stored = by_key.applyInPandasWithState(on_key, EMITTED, state, "append", GroupStateTimeout.NoTimeout)
+    serve = _by_group if options.card_groups else _by_card
+    stored = serve(plain, F.when(is_usable(), F.col("card_id")), options)
 
     outcome, visit = F.col("outcome"), {name: F.col(f"previous_{name}") for name in (*COUNTERS, *MEASURES)}
     handed_over = {**visit, "event_ts": visit["at"]}
@@ -93,38 +94,99 @@ def through_state_store(rows: DataFrame, options: StreamOptions) -> DataFrame:
     hop = hop_from(F.when(visit["_role"] >= 0, F.struct(*(visit[name].alias(field) for name, field in names.items()))))
     spend = spend_columns({part: F.col(part) for part in PARTS})
     features = {"prev_seq": hop["prev_seq"], **spend, "impossible_travel": hop["impossible_travel"]}
-    return computed_once(stored, "row", F.from_json(F.col("row").cast(STRING), plain.schema, LONGEST_TEXT)).select(
+    return stored.select(
         *map(restored, rows.columns),
         *(F.when(outcome == SERVED, value).alias(name) for name, value in features.items()),
         outcome.alias("_outcome"),
     )
 
 
-def _routed(rows: DataFrame, card: Column, lanes: int, groups: int | None) -> DataFrame:
-    """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks.
+def _by_card(rows: DataFrame, card: Column, options: StreamOptions) -> DataFrame:
+    """What the store emits with a state row for each card. ``row`` is a struct again."""
+    routed = _routed(rows, card, state_partitions(rows.sparkSession, options))
+    stored = _visit_state(routed, _on_key, EMITTED, STATE, options)
+    return computed_once(stored, "row", F.from_json(F.col("row").cast(STRING), rows.schema, LONGEST_TEXT))
 
-    With ``groups``, the cards share that many keys, and a row's card goes beside it.
-    """
-    size = slice_rows(rows.sparkSession)
-    limit = HEAVY_SLICES * size // min(max(lanes, MIN_TASKS), MAX_TASKS)
+
+def _by_group(rows: DataFrame, card: Column, options: StreamOptions) -> DataFrame:
+    """The same with a state row for each group of cards."""
+    spark, lanes = rows.sparkSession, state_partitions(rows.sparkSession, options)
+    measured = rows.withColumns(spend_parts())
+    bundling = Bundling(measured.schema)
+    addressed = measured.select(
+        *bundling.flat_columns(),
+        F.when(card.isNotNull(), F.xxhash64(card)).alias("_card"),
+        F.pmod(F.xxhash64(*ORDER, "event_ts"), F.lit(lanes)).alias("_lane"),
+    )
+    bundle = partial(_bundled, bundling, options.card_groups, slice_rows(spark), _busy_limit(spark, lanes))
+    bundles = addressed.mapInArrow(bundle, record(bundling.bundle_schema, key=STRING))
+    stored = _visit_state(bundles, partial(_on_group, bundling), EMITTED_BATCH, GROUP_STATE, options)
+    emitted = record(EMITTED[:-1], row=bundling.flat_schema)
+    opened = stored.mapInArrow(partial(_opened, to_arrow_schema(emitted)), emitted)
+    return opened.withColumn("row", bundling.restored(F.col("row")))
+
+
+def _visit_state(
+    keyed: DataFrame, serve: Callable, emitted: StructType, state: StructType, options: StreamOptions
+) -> DataFrame:
+    on_key = partial(serve, HEAVY_SLICES * slice_rows(keyed.sparkSession), options.check_order)
+    return keyed.groupBy("key").applyInPandasWithState(on_key, emitted, state, "append", GroupStateTimeout.NoTimeout)
+
+
+def _busy_limit(spark: SparkSession, lanes: int) -> int:
+    return HEAVY_SLICES * slice_rows(spark) // min(max(lanes, MIN_TASKS), MAX_TASKS)
+
+
+def _slices(batches: Iterator[pa.StructArray], size: int) -> Iterator[pa.StructArray]:
+    """Join batches until they have ``size`` rows."""
+    held: list[pa.StructArray] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.concat_arrays(held)
+            held = []
+    if held:
+        yield pa.concat_arrays(held)
+
+
+def _bundled(
+    bundling: Bundling, groups: int, size: int, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Route rows as :func:`_routed` does, but to ``groups`` keys, and with one bundle for each key in a slice."""
+    for piece in _slices((batch.to_struct_array() for batch in batches), size):
+        rows = pa.RecordBatch.from_struct_array(piece)
+        cards, has_card = rows["_card"].fill_null(0).to_numpy(), rows["_card"].is_valid().to_numpy(zero_copy_only=False)
+        busyness = _busyness(cards, limit).to_numpy()
+        summoning = np.flatnonzero(has_card & (busyness == FIRST_BUSY))
+        # Lanes are numbered on from the groups.
+        targets = np.where(has_card & (busyness == ORDINARY), cards % groups, groups + rows["_lane"].to_numpy())
+        targets = np.append(targets, cards[summoning] % groups)
+        order = np.argsort(targets, kind="stable")
+        sent = rows.take(np.append(np.arange(len(rows)), summoning)[order])
+        roles = np.where(order < len(rows), sent["_role"].to_numpy(), SUMMONS)
+        sent = sent.set_column(sent.schema.get_field_index("_role"), "_role", pa.array(roles))
+        starts = np.flatnonzero(np.diff(targets[order], prepend=-1))
+        keys = [f"{GROUP_PREFIX}{it}" if it < groups else str(it - groups) for it in targets[order[starts]].tolist()]
+        yield pa.record_batch([*bundling.pack(sent, starts), pa.array(keys)], [*bundling.bundle_schema.names, "key"])
+
+
+def _opened(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (pa.ipc.read_record_batch(pa.py_buffer(emitted.as_py()), schema) for emitted in batch["batch"])
+
+
+def _routed(rows: DataFrame, card: Column, lanes: int) -> DataFrame:
+    """Pack each row under its card's key or, if it has no card or a busy one, under one of as many lanes as tasks."""
+    size, limit = slice_rows(rows.sparkSession), _busy_limit(rows.sparkSession, lanes)
 
     @F.arrow_udf(MARKED)
     def marked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held: list[pa.Array] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= size:
-                yield _marked(pa.concat_arrays(held), limit)
-                held = []
-        if held:
-            yield _marked(pa.concat_arrays(held), limit)
+        yield from (_marked(piece, limit) for piece in _slices(batches, size))
 
     counters = [F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in (*ORDER, "event_ts")]
     measures = [F.when(card.isNotNull(), it).otherwise(0.0) for it in (*map(F.col, MEASURES), *spend_parts().values())]
-    prefix, owner = (GROUP_PREFIX, F.pmod(F.xxhash64(card), F.lit(groups))) if groups else (CARD_PREFIX, card)
     packed = rows.select(
-        card.alias("card"),
-        F.when(card.isNotNull(), F.concat(F.lit(prefix), owner.cast("string"))).alias("card_key"),
+        F.concat(F.lit(CARD_PREFIX), card).alias("card_key"),
         marked(F.struct(F.xxhash64(card), *counters, *measures)).alias("marked"),
         F.pmod(F.xxhash64(*counters), F.lit(lanes)).cast("string").alias("lane"),
         F.to_json(F.struct("*")).cast("binary").alias("row"),
@@ -133,8 +195,7 @@ def _routed(rows: DataFrame, card: Column, lanes: int, groups: int | None) -> Da
     summons_key = F.when(F.col("marked.busyness") == FIRST_BUSY, F.col("card_key"))
     sent = packed.select("*", F.posexplode(F.array_compact(F.array(own_key, summons_key))).alias("is_summons", "key"))
     as_summons = F.when(F.col("is_summons") == 1, F.lit(np.full(1, SUMMONS, NUMBERS).tobytes()))
-    address = ("key", "card") if groups else ("key",)
-    return sent.select(*address, F.coalesce(as_summons, F.concat("marked.numbers", "row")).alias("packed"))
+    return sent.select("key", F.coalesce(as_summons, F.concat("marked.numbers", "row")).alias("packed"))
 
 
 def _marked(rows: pa.StructArray, limit: int) -> pa.StructArray:
@@ -190,28 +251,37 @@ def _on_key(
 
 
 def _on_group(
-    max_memory: int, check_order: bool, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
+    bundling: Bundling,
+    max_memory: int,
+    check_order: bool,
+    key: tuple[str],
+    chunks: Iterator[pd.DataFrame],
+    state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     """Do what :func:`_on_key` does for one card, for all the cards of a group at once."""
     if not key[0].startswith(GROUP_PREFIX):
-        yield from (_passed(chunk["packed"].to_numpy()) for chunk in chunks)
+        yield from (_passed_batch(bundling.unpack(chunk)) for chunk in chunks)
         return
-    names, rows = np.concatenate([chunk.to_numpy()[:, -2:] for chunk in chunks]).T
+    rows = bundling.unpack(pd.concat(chunks))
+    new = np.empty(len(rows), NUMBERS)
+    new["counters"] = np.column_stack([rows[name].fill_null(0).to_numpy() for name in (*ORDER, "event_ts")])
+    new["measures"] = np.column_stack([rows[name].to_numpy() for name in (*MEASURES, *PARTS)])
     known_cards, known_sizes, kept = state.getOption or ([], [], b"")
-    cards = {card: number for number, card in enumerate(known_cards)}
-    new_owners = np.array([cards.setdefault(name, len(cards)) for name in names])
-    cards, sizes = list(cards), np.array(known_sizes, np.int64)
-    new, kept, kept_owners = _numbers(rows), np.frombuffer(kept, NUMBERS), np.repeat(np.arange(len(sizes)), sizes)
+    names = pa.concat_arrays([pa.array(known_cards, pa.string()), rows["card_id"].cast("string")]).dictionary_encode()
+    cards, new_owners = names.dictionary.to_pylist(), names.indices.to_numpy()[len(known_cards) :]
+    sizes = np.array(known_sizes, np.int64)
+    kept, kept_owners = np.frombuffer(kept, NUMBERS), np.repeat(np.arange(len(sizes)), sizes)
 
     has_left = np.zeros(len(cards), bool)
     has_left[: len(sizes)] = sizes == 0
     has_left[np.intersect1d(np.flatnonzero(sizes > max_memory), new_owners)] = True
     has_left[new_owners[new["counters"][:, 0] == SUMMONS]] = True
     if has_left.any():
-        yield _passed(rows[has_left[new_owners] & (new["counters"][:, 0] != SUMMONS)])
+        yield _passed_batch(rows.filter(has_left[new_owners] & (new["counters"][:, 0] != SUMMONS)))
         for owner in np.unique(kept_owners[has_left[kept_owners]]):
             memory = kept[kept_owners == owner]
-            yield _handed_over(cards[owner], memory["counters"], memory["measures"])
+            named = bundling.rows({"card_id": pa.repeat(cards[owner].encode(), len(memory))})
+            yield _emitted_batch(HANDED_OVER, _as_remembered(memory["counters"]), memory["measures"], named)
 
     # Line up the cards that stay, each with its memory and then its new rows. A remembered row has no source.
     order = np.lexsort(new["counters"].T[len(ORDER) - 1 :: -1])
@@ -219,20 +289,20 @@ def _on_group(
     lined_up = np.argsort(owners, kind="stable")
     lined_up = lined_up[~has_left[owners[lined_up]]]
     owners, sources = owners[lined_up], np.concatenate([np.full(len(kept), -1), order])[lined_up]
-    numbers = np.concatenate([kept, new[order]])[lined_up]
+    numbers = np.concatenate([kept, new.take(order)]).take(lined_up)
     counters, measures, starts_card = numbers["counters"], numbers["measures"], np.diff(owners, prepend=-1) != 0
     if check_order:
         for first in 1 + np.flatnonzero((sources[:-1] < 0) & (sources[1:] >= 0) & ~starts_card[1:]):
             _check_order(cards[owners[first]], counters[first - 1].tolist(), counters[first].tolist())
     sums, is_remembered = recall(starts_card, counters[:, -1], MEMORY_SPAN, measures[:, len(MEASURES) :].T)
     sizes = np.bincount(owners[is_remembered], minlength=len(cards))
-    state.update((cards, sizes.tolist(), numbers[is_remembered].tobytes()))
+    state.update((cards, sizes.tolist(), numbers.compress(is_remembered).tobytes()))
 
     live = np.flatnonzero((sources >= 0) & (counters[:, 0] == LIVE))
     if len(live):
         visits_before = np.where(starts_card[live, None], -1, counters[live - 1])
         results = np.column_stack([measures[live - 1, : len(MEASURES)], *(part[live] for part in sums)])
-        yield _emitted(SERVED, visits_before, results, _texts(rows[sources[live]]))
+        yield _emitted_batch(SERVED, visits_before, results, rows.take(sources[live]))
 
 
 def _check_order(card: str, last: Sequence[int], following: Sequence[int]) -> None:
@@ -254,8 +324,23 @@ def _passed(rows: np.ndarray) -> pd.DataFrame:
 
 
 def _handed_over(card: str, counters: np.ndarray, measures: np.ndarray) -> pd.DataFrame:
+    texts = [json.dumps({"card_id": card}).encode()] * len(counters)
+    return _emitted(HANDED_OVER, _as_remembered(counters), measures, texts)
+
+
+def _as_remembered(counters: np.ndarray) -> np.ndarray:
     counters[:, 0], counters[-1, 0] = REMEMBERED, LAST_REMEMBERED
-    return _emitted(HANDED_OVER, counters, measures, [json.dumps({"card_id": card}).encode()] * len(counters))
+    return counters
+
+
+def _passed_batch(rows: pa.RecordBatch) -> pd.DataFrame:
+    blank = np.zeros(len(rows), NUMBERS)
+    return _emitted_batch(PASSED, blank["counters"], blank["measures"], rows)
+
+
+def _emitted_batch(outcome: int, counters: np.ndarray, measures: np.ndarray, rows: pa.RecordBatch) -> pd.DataFrame:
+    columns = [np.full(len(rows), outcome, np.int64), *counters.T, *measures.T, rows.to_struct_array()]
+    return pd.DataFrame({"batch": [pa.record_batch(columns, EMITTED.names).serialize().to_pybytes()]}, dtype=object)
 
 
 def _emitted(
