@@ -6,13 +6,14 @@ near the limit depends on where micro-batches end. It would also send all rows o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import SECOND, micros_between, period_number
+from txrisk.functions.clock import SECOND
+from txrisk.operators.running import RunningMax, with_running
 from txrisk.schemas import STRING, TIMESTAMP, record
-from txrisk.session import run_together
+from txrisk.session import cached, materialize, run_together
 from txrisk.sources.feed import Feed, without_heartbeats
 from txrisk.sources.tables import Layout, Partitioning, Table
 from txrisk.sources.writes import Staging
@@ -28,20 +29,14 @@ SIGHTING = record(transaction_id=STRING, ingest_ts=TIMESTAMP)
 def without_redeliveries(arrivals: DataFrame, seen: DataFrame, memory_s: int = ID_MEMORY_S) -> DataFrame:
     """Drop each arrival whose id was last there at most ``memory_s`` earlier, among the arrivals or in ``seen``.
 
-    Within a block of that length only an id's first row can be kept. So an id is reduced to one row per block before
-    the shuffle, however often it comes.
+    This is one shuffle and one sort by id. The rows of an id that comes very often are sliced over several tasks.
     """
     memory, is_named = memory_s * SECOND, F.col("transaction_id").isNotNull()
-    new = arrivals.where(is_named).select(*SIGHTING.names, F.struct(*arrivals.columns).alias("row"))
-    blocks = (
-        new.unionByName(seen, allowMissingColumns=True)
-        .groupBy("transaction_id", period_number(F.unix_micros("ingest_ts"), memory + 1).alias("block"))
-        .agg(F.min_by("row", F.struct("ingest_ts", "row.seq")).alias("first"), F.max("ingest_ts").alias("last_seen"))
-    )
-    in_time = Window.partitionBy("transaction_id").orderBy("block")
-    gap = micros_between(F.lag("last_seen").over(in_time), "first.ingest_ts")
-    fresh = blocks.withColumn("is_fresh", F.coalesce(gap > memory, F.col("first").isNotNull())).where("is_fresh")
-    return fresh.select("first.*").unionByName(arrivals.where(~is_named))
+    new, old = arrivals.where(is_named).withColumn("_is_new", F.lit(1)), seen.withColumn("_is_new", F.lit(0))
+    timeline = new.unionByName(old, allowMissingColumns=True).withColumn("_at", F.unix_micros("ingest_ts"))
+    scanned = with_running(timeline, ["transaction_id"], ["_at", "_is_new", "seq"], _last_seen=RunningMax(F.col("_at")))
+    is_fresh = (F.col("_is_new") == 1) & F.coalesce(F.col("_at") - F.col("_last_seen") > memory, F.lit(True))
+    return scanned.where(is_fresh).select(*arrivals.columns).unionByName(arrivals.where(~is_named))
 
 
 def start_deduplicating(
@@ -60,14 +55,23 @@ def start_deduplicating(
 
     def write(batch: DataFrame, staging: Staging) -> None:
         oldest, files = clock.advance(batch, staging) - memory, sightings.files()
-        ids = batch.select("transaction_id").distinct()
-        seen = sightings.read(files).select(*SIGHTING.names).join(ids, "transaction_id", "left_semi")
+        stored = sightings.read(files).select(*SIGHTING.names)
+        # An arrival from after the last sighting has expired cannot repeat any of them.
+        expiry = F.lit(stored.agg(F.max(F.unix_micros("ingest_ts")) + memory).first()[0])
+        ids = batch.where(F.unix_micros("ingest_ts") <= expiry).select("transaction_id").distinct()
+        seen = materialize(stored.join(ids, "transaction_id", "left_semi"))
         recent = batch.select(*SIGHTING.names).dropna().where(F.unix_micros("ingest_ts") >= oldest)
         latest = recent.groupBy("transaction_id").agg(F.max("ingest_ts").alias("ingest_ts"))
         alive = sightings.files(range(oldest // block_length, (oldest + memory) // block_length + 1))
+
+        def pass_on() -> None:
+            # A feed reads its rows twice to sort them.
+            with cached(without_redeliveries(batch, seen, memory_s)) as fresh:
+                staging.add(target, fresh)
+
         run_together(
             batch.sparkSession,
-            lambda: staging.add(target, without_redeliveries(batch, seen, memory_s)),
+            pass_on,
             lambda: staging.add(sightings, latest, replacing=sorted(set(files) - set(alive))),
         )
 
