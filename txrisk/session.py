@@ -36,6 +36,17 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# What streams and the jobs around them run with where a session has no value of its own.
+JOB_DEFAULTS = {
+    # The JVM never compiles a longer method, and the fused stage that computes card features is one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch is cached too briefly to repay its compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The next micro-batch waits for the last write, so that must not be left to a few large tasks.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 _short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
 _materialized: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
@@ -45,6 +56,19 @@ def build_session(name: str = "txrisk", settings: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def job_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the ``JOB_DEFAULTS`` for the length of a block."""
+    missing = [name for name in JOB_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, JOB_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the folder that all executors share. Only a local session may go without naming one."""
     context = spark.sparkContext

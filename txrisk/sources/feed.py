@@ -79,7 +79,9 @@ class Feed(Table):
         """Write rows in order into files of bounded size, dated in that order too."""
         rows = self.layout.conform(rows)
         ordered = sorted_evenly(rows, *self.order) if self.order else rows
-        ordered.write.option("maxRecordsPerFile", self.rows_per_file).parquet(str(folder))
+        # A file this short repeats few ids and times, so dictionaries would mostly be built and then given up.
+        options = {"maxRecordsPerFile": self.rows_per_file, "parquet.enable.dictionary": False}
+        ordered.write.options(**options).parquet(str(folder))
         written = Table(self.spark, folder, self.layout)
         # The file source goes by modification time, to the millisecond.
         files, now_ms = [folder / name for name in written.files()], time.time_ns() // 1_000_000

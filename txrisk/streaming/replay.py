@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from txrisk.operators.skew import task_count
-from txrisk.session import scratch_folder
+from txrisk.session import job_defaults, scratch_folder
 from txrisk.sources.feed import ROWS_PER_FILE, Feed
 from txrisk.sources.writes import append
 from txrisk.streaming.runner import StreamOptions
@@ -38,7 +38,8 @@ class Replay:
         """Copy the table to a new scratch feed, and read that."""
         folder = scratch_folder(self._spark, "feed")
         feed = Feed.at(self._spark, folder, self._rows.schema, self._order, self._rows_per_file)
-        append(feed, self._rows)
+        with job_defaults(self._spark):
+            append(feed, self._rows)
         if self._closed:
             feed.close()
         return self.read(feed)

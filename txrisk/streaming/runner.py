@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.session import cached, short_lived_scratch
+from txrisk.session import cached, job_defaults, short_lived_scratch
 from txrisk.sources.storage import Location
 from txrisk.sources.tables import Table
 from txrisk.sources.writes import Staging, write_once
@@ -73,7 +73,7 @@ def start_batches(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with _starting, _setting(spark, PARTITIONS_SETTING, str(state_partitions(spark, options))):
+    with _starting, job_defaults(spark), _setting(spark, PARTITIONS_SETTING, str(state_partitions(spark, options))):
         return writer.option("checkpointLocation", options.checkpoint).start()
 
 
