@@ -221,3 +221,10 @@ def test_replayed_cycles_hand_the_serving_model_on(trained):
     for cycle in (first, second):
         auc = {cycle[role]: cycle[f"{role}_auc"] for role in ("champion", "challenger", "predecessor")}
         assert auc[cycle.serving_version] >= max(auc.values()) - promotion.PromotionPolicy.margin
+
+
+def test_tens_of_thousands_of_cells_are_boosted_in_several_tasks(spark):
+    features = [(F.xxhash64("id", F.lit(name)) % 50).alias(name) for name in schemas.MODEL_INPUT.names]
+    binned = bin_examples(spark.range(35_000).select(*features, (F.col("id") % 2).alias("label")))
+    assert binned.cells.rdd.getNumPartitions() == 4
+    assert binned.cells.agg(F.sum("count")).first()[0] == 35_000

@@ -24,7 +24,8 @@ from txrisk.operators.features import FEATURE_INPUT
 from txrisk.operators.labels import complete_examples, training_rows
 from txrisk.operators.messages import decode, is_valid
 from txrisk.operators.splits import split_balance, with_folds, with_split
-from txrisk.session import materialize, run_together
+from txrisk.schemas import MODEL_INPUT
+from txrisk.session import job_defaults, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +90,9 @@ def train_on_messages(
     """
     is_fraud = F.col("attributes.fraud_type") != GENUINE
     label = F.when(F.col("ingest_ts") < instant(before), is_fraud.cast("int")).alias("label")
-    arrivals = materialize(decode(messages, contract).where(is_valid()).select(*FEATURE_INPUT, label))
-    examples = materialize(complete_examples(with_arrival_features(arrivals)))
+    with job_defaults(messages.sparkSession):
+        arrivals = materialize(decode(messages, contract).where(is_valid()).select(*FEATURE_INPUT, label))
+        examples = materialize(complete_examples(with_arrival_features(arrivals)).select(*MODEL_INPUT.names, "label"))
     return store.save(fit(bin_examples(examples), settings))
 
 

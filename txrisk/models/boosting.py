@@ -2,7 +2,7 @@
 
 Boosting passes over its input once for every level of every tree, several hundred times in all. Tree learners only
 see which bin a feature falls into, so the examples are first counted by label and combination of bins. MLlib then
-learns from those weighted cells, whose number does not grow with the data.
+learns from those weighted cells, whose number the bins limit however large the data is.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 BINS = 256
 CELLS_PER_TASK = 100_000
+# Every pass waits for its slowest task, so the first few tasks are added long before one is full.
+EARLY_TASKS = 12
+CELLS_PER_EARLY_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def bin_examples(examples: DataFrame) -> BinnedExamples:
     ordered = binned.select(*(F.col(name).alias(name, metadata={"ordered": True}) for name in bins), "label")
     cells = materialize(ordered.groupBy(*bins, "label").count())
     cell_count = cells.count()
-    spread = cells.repartition(1 + cell_count // CELLS_PER_TASK, *bins).sortWithinPartitions(*bins, "label")
+    tasks = max(1 + cell_count // CELLS_PER_TASK, min(1 + cell_count // CELLS_PER_EARLY_TASK, EARLY_TASKS))
+    spread = cells.repartition(tasks, *bins).sortWithinPartitions(*bins, "label")
     return BinnedExamples(VectorAssembler(inputCols=bins, outputCol="features").transform(spread), cell_count, edges)
 
 
