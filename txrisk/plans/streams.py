@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.functions.clock import instant
 from txrisk.jobs.training import train_on_messages
@@ -27,7 +28,7 @@ from txrisk.session import scratch_folder
 from txrisk.sources.datasets import load, load_transactions
 from txrisk.sources.feed import Feed
 from txrisk.sources.layouts import CURRENT_LABELS, DEAD_LETTERS, LIVE_SCORES, MESSAGES, TRANSACTIONS, Outputs
-from txrisk.sources.tables import Layout
+from txrisk.sources.tables import Layout, Table
 from txrisk.streaming import alerts, dashboard, dedup, event_order, incidents, overdue, scoring, topics
 from txrisk.streaming.card_state import StartingMemory
 from txrisk.streaming.dedup import INGEST_ORDER
@@ -35,6 +36,7 @@ from txrisk.streaming.labels import current_labels, start_label_upserts
 from txrisk.streaming.replay import Replay
 
 ANY_ORDER = ()
+TRANSACTION_ID = ("transaction_id",)
 SERVE_FROM = datetime(2025, 3, 12, tzinfo=UTC)
 ROLLOUT = {
     FROM_THE_START: CURRENT_MODEL,
@@ -133,21 +135,22 @@ def stream_model_swap(spark: SparkSession, data_dir: str, rollout: Mapping[datet
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, memory_s: int = dedup.ID_MEMORY_S) -> DataFrame:
     """The features of the stream once redeliveries are dropped. One job keeps the ids and a second the cards."""
-    replay = _replay_transactions(spark, data_dir, INGEST_ORDER)
+    replay = _replay_transactions(spark, data_dir, INGEST_ORDER, ids=TRANSACTION_ID)
     arrivals = usable(replay.stream())
     kept = Feed.at(spark, scratch_folder(spark, "feed"), arrivals.schema, INGEST_ORDER)
     dedup.start_deduplicating(arrivals, kept, replay.options(), memory_s).awaitTermination()
-    return _enrich_feed(kept, replay).select("seq", "transaction_id", *CARD_FEATURES.names)
+    return _enrich_feed(kept, replay, TRANSACTION_ID).select("seq", "transaction_id", *CARD_FEATURES.names)
 
 
 def stream_event_order_features(
     spark: SparkSession, data_dir: str, allowance_s: int = event_order.ALLOWANCE_S
 ) -> DataFrame:
     """Event-order features from a stream that waits ``allowance_s`` for late rows, with those that came too late."""
-    replay = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True)
+    replay = _replay_transactions(spark, data_dir, INGEST_ORDER, closed=True, ids=TRANSACTION_ID)
     too_late = scratch_table(spark, TRANSACTIONS)
     arrivals = replay.stream()
-    released = Feed.at(spark, scratch_folder(spark, "feed"), arrivals.schema, event_order.EVENT_ORDER)
+    needed = arrivals.drop(*TRANSACTION_ID).schema
+    released = Feed.at(spark, scratch_folder(spark, "feed"), needed, event_order.EVENT_ORDER)
     event_order.start_reordering(arrivals, released, too_late, replay.options(), allowance_s).awaitTermination()
     featured = _enrich_feed(released, replay).select("seq", F.lit(False).alias("too_late"), *CARD_FEATURES.names)
     return featured.unionByName(too_late.read().select("seq", F.lit(True).alias("too_late")), allowMissingColumns=True)
@@ -213,9 +216,14 @@ def _replay_scoring(messages: DataFrame, scorer: Scorer = rules_only, threshold:
 
 
 def _replay_transactions(
-    spark: SparkSession, data_dir: str, order: tuple[str, ...] = ("seq",), closed: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    order: tuple[str, ...] = ("seq",),
+    closed: bool = False,
+    ids: tuple[str, ...] = (),
 ) -> Replay:
-    transactions = load_transactions(spark, data_dir).select("ingest_ts", "transaction_id", *FEATURE_INPUT)
+    """All transactions, with what features need and with ``ids``. Spark cannot prune columns across a stream."""
+    transactions = load_transactions(spark, data_dir).select("ingest_ts", *ids, *FEATURE_INPUT)
     return Replay(transactions, order, closed)
 
 
@@ -226,13 +234,19 @@ def _replay_enriching(
     memory: StartingMemory | None = None,
     remembered: int = 0,
 ) -> DataFrame:
-    replay, scores = _replay_transactions(spark, data_dir), scratch_table(spark, LIVE_SCORES)
+    replay, scores = _replay_transactions(spark, data_dir, ids=TRANSACTION_ID), scratch_table(spark, LIVE_SCORES)
     scoring.start_enriching(replay.stream(), scores, replay.options(remembered), scorer, memory).awaitTermination()
     return scores.read()
 
 
-def _enrich_feed(feed: Feed, origin: Replay) -> DataFrame:
+def _enrich_feed(feed: Feed, origin: Replay, ids: tuple[str, ...] = ()) -> DataFrame:
     """Run the feature job over what an earlier job of the same replay has passed on, in that feed's order."""
-    scores, arrivals = scratch_table(feed.spark, LIVE_SCORES), origin.read(feed)
+    scores, arrivals = _scratch_scores(feed.spark, ids), origin.read(feed)
     scoring.start_enriching(arrivals, scores, origin.options(), ordered_by=feed.order[0]).awaitTermination()
     return scores.read()
+
+
+def _scratch_scores(spark: SparkSession, ids: tuple[str, ...]) -> Table:
+    """A table for ``ids`` and all that the feature job computes. It is read whole, so it is not sorted into days."""
+    names = ("seq", *ids, "prev_seq", *CARD_FEATURES.names, *SCORE.names)
+    return scratch_table(spark, Layout(StructType([LIVE_SCORES.schema[name] for name in names])))
