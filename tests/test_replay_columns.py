@@ -27,3 +27,8 @@ def test_ids_reach_the_job_that_sets_rows_aside_and_go_no_further(spark, small_d
     featured = streams.stream_event_order_features(spark, small_data_dir)
     assert_matches_sql(featured, streams_sql.HELD_FEATURES, small_data_dir)
     assert streamed == [NEEDED | {"transaction_id"}, NEEDED]
+
+
+def test_rolling_features_carry_no_transaction_ids(spark, small_data_dir, streamed):
+    assert_matches_sql(streams.stream_rolling_features(spark, small_data_dir), streams_sql.LIVE_SPEND, small_data_dir)
+    assert streamed == [NEEDED]

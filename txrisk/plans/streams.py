@@ -130,7 +130,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str, rollout: Mapping[datet
     store.add(load(spark, data_dir, "model_trees"))
     for effective_from, version in rollout.items():
         store.release(version, effective_from)
-    return _replay_enriching(spark, data_dir, released_models(store)).select("seq", *SCORE.names)
+    return _replay_enriching(spark, data_dir, released_models(store), ids=()).select("seq", *SCORE.names)
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, memory_s: int = dedup.ID_MEMORY_S) -> DataFrame:
@@ -233,8 +233,9 @@ def _replay_enriching(
     scorer: Scorer = rules_only,
     memory: StartingMemory | None = None,
     remembered: int = 0,
+    ids: tuple[str, ...] = ("card_id",),
 ) -> DataFrame:
-    replay, scores = _replay_transactions(spark, data_dir, ids=TRANSACTION_ID), scratch_table(spark, LIVE_SCORES)
+    replay, scores = _replay_transactions(spark, data_dir), _scratch_scores(spark, ids)
     scoring.start_enriching(replay.stream(), scores, replay.options(remembered), scorer, memory).awaitTermination()
     return scores.read()
 
